@@ -60,6 +60,7 @@ def winning_bars(bars: DataFrame) -> DataFrame:
 def with_histories(raw_bars: DataFrame, histories: DataFrame) -> DataFrame:
     """Add fetched histories to the raw bars. Each is one file, which voids its ticker's earlier files."""
     fetched = histories.groupBy("ticker").agg(F.max("landed_at").alias("fetched_at"))
-    superseded = (file_ticker(F.col("file_name")) == F.col("ticker")) & (F.col("landed_at") < F.col("fetched_at"))
+    superseded = [file_ticker(F.col("file_name")) == F.col("ticker"), F.col("landed_at") < F.col("fetched_at")]
     as_files = histories.withColumn("file_name", F.concat("ticker", F.lit(PRICE_FILE_SUFFIX)))
-    return raw_bars.join(fetched, superseded, "left_anti").unionByName(as_files.select(*raw_bars.columns))
+    files = raw_bars.join(fetched, superseded, "left_anti").unionByName(as_files, allowMissingColumns=True)
+    return files.select(*raw_bars.columns)

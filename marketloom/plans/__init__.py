@@ -5,3 +5,21 @@ Those that load or stream write to a working copy in the shared folder and leave
 A constant ending in ``_SQL`` states the result of the query above it in plain DuckDB SQL, over the tables
 by name. The library never runs these; the tests compare each query with its statement.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All ready-made queries of this package."""
+    modules = [importlib.import_module(module.name) for module in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+    }
