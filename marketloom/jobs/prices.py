@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.dates import Day, day_start
 from marketloom.operators.price_responses import HISTORY_START, latest_histories
-from marketloom.operators.raw_bars import BAR_PRECEDENCE, accepted_bars, load_report, winning_bars, with_histories
+from marketloom.operators.raw_bars import (
+    BAR_PRECEDENCE,
+    bars_except,
+    load_report,
+    rejected_files,
+    winning_bars,
+    with_histories,
+)
 from marketloom.operators.summaries import freshest_tickers, table_summary
 from marketloom.operators.universe import file_freshness, price_worklist, responses_for, ticker_universe
 from marketloom.session import run_together
@@ -83,7 +90,7 @@ def upsert_prices(bars: DataFrame, warehouse: Warehouse, keep_newer: bool = Fals
 def check_files(raw_bars: DataFrame, warehouse: Warehouse, run: str | None = None) -> tuple[Report, DataFrame]:
     """Report every file as loaded or rejected, and return that with the bars of the loaded ones."""
     report = warehouse.write_report("price_files", load_report(raw_bars), run)
-    return report, accepted_bars(raw_bars, report.rows)
+    return report, bars_except(raw_bars, rejected_files(report.rows))
 
 
 def load_price_table(raw_bars: DataFrame, warehouse: Warehouse) -> Report:

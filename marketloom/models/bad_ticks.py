@@ -1,11 +1,13 @@
 """Telling vendor errors in landed bars from real moves.
 
 A real move, however large, is borne out by the other prices of its bar or by the next bar. An error
-stands alone. So each field is measured by how far it strays from the nearest figure that should support
+stands alone. So each field is measured by how far it strays beyond the figures that should support
 it, in units of the ticker's usual daily range, and the stored history teaches how far is normal.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +43,7 @@ def fit_tick_model(prices: DataFrame) -> TickModel:
     ranges = (
         prices.where((F.col("low") > 0) & (F.col("high") > F.col("low")))
         .groupBy("ticker")
-        .agg(F.percentile_approx(_gap("high", "low"), 0.5).alias("own"), F.count("*").alias("bars"))
+        .agg(F.exp(F.avg(F.log(_distance("high", "low")))).alias("own"), F.count("*").alias("bars"))
     )
     ranges = storage.materialize(ranges)
     market_range = ranges.agg(F.percentile_approx("own", 0.5)).first()[0] or DEFAULT_RANGE
@@ -55,11 +57,11 @@ def fit_tick_model(prices: DataFrame) -> TickModel:
     return TickModel(ranges, market_range, limits)
 
 
-def score_ticks(raw_bars: DataFrame, prices: DataFrame, model: TickModel) -> DataFrame:
-    """Every landed bar with a valid date, its ``score``, and the ``reason`` to doubt it, if there is one.
+def flag_ticks(raw_bars: DataFrame, prices: DataFrame, model: TickModel) -> DataFrame:
+    """The doubtful ones among the landed bars with a valid date, once per file, with ``score`` and ``reason``.
 
-    The score is the worst straying as a multiple of its limit. Above 1 that is the reason; otherwise the
-    reason is any value that no real bar can have.
+    The score is a bar's worst straying as a multiple of its limit. Above 1 that straying is the reason;
+    otherwise the reason is a value that no real bar can have.
     """
     landed = conform_bars(raw_bars).where(F.col("dt").isNotNull())
     timeline = landed.select(*BAR_KEY, "landed_at", "close", "volume").unionByName(
@@ -67,57 +69,57 @@ def score_ticks(raw_bars: DataFrame, prices: DataFrame, model: TickModel) -> Dat
     )
     context = (
         _with_neighbours(dedupe_by_key(timeline, BAR_KEY, ["landed_at"]))
+        .where(F.col("landed_at").isNotNull())
         .drop("landed_at", "close", "volume")
         .join(model.ranges, "ticker", "left")
         .fillna({"usual_range": model.market_range})
     )
-    scores = [
-        F.struct(F.zeroifnull(value / model.limits[name]).alias("score"), F.lit(name).alias("name"))
-        for name, value in _strays().items()
-    ]
+    scores = {name: value / model.limits[name] for name, value in _strays().items()}
     impossible = bar_faults() | {"move_without_volume": (F.col("volume") == 0) & (F.col("high") > F.col("low"))}
-    reasons = [F.when(F.col("worst.score") > 1, F.col("worst.name"))]
-    reasons += [F.when(applies, name) for name, applies in impossible.items()]
+    score = F.col("score")
+    reasons = {name: (score > 1) & (value == score) for name, value in scores.items()} | impossible
+    reason = F.coalesce(*[F.when(applies, name) for name, applies in reasons.items()])
     return (
         landed.join(context, list(BAR_KEY))
-        .withColumn("worst", F.greatest(*scores))
-        .select(*FILE_KEY, *BAR_KEY, *BAR_VALUES, "worst.score", F.coalesce(*reasons).alias("reason"))
+        .withColumn("score", F.greatest(F.lit(0.0), *scores.values()))
+        .where(reduce(or_, impossible.values(), score > 1))
+        .select(*FILE_KEY, *BAR_KEY, *BAR_VALUES, "score", reason.alias("reason"))
+        .distinct()
     )
 
 
 def detect_bad_ticks(raw_bars: DataFrame, prices: DataFrame) -> DataFrame:
-    """The landed bars that are probably errors, once per file. The model is fitted at once."""
-    return score_ticks(raw_bars, prices, fit_tick_model(prices)).where(F.col("reason").isNotNull()).distinct()
+    """Fit the model to the stored bars, at once, and flag the landed ones with it."""
+    return flag_ticks(raw_bars, prices, fit_tick_model(prices))
 
 
 def _with_neighbours(bars: DataFrame) -> DataFrame:
     """Add the nearest positive close and volume before and after each bar."""
+    nearest = "{look}(if({name} > 0, {name}, null)) IGNORE NULLS OVER (PARTITION BY ticker ORDER BY dt)"
     return bars.withColumns(
         {
-            f"{side}_{name}": F.expr(f"{look}(if({name} > 0, {name}, null)) IGNORE NULLS OVER (PARTITION BY ticker ORDER BY dt)")
+            f"{side}_{name}": F.expr(nearest.format(look=look, name=name))
             for name in ("close", "volume")
             for side, look in (("last", "lag"), ("next", "lead"))
         }
     )
 
 
-def _gap(value: str, other: str) -> Column:
-    """The distance between two positive figures as a logarithm; null if either is not positive."""
-    return F.abs(F.log(value) - F.log(other))
+def _distance(value: str, *witnesses: str) -> Column:
+    """How far a figure lies outside the span of its witnesses, as a logarithm. Only positive figures count."""
+    own, *others = [F.when(F.col(name) > 0, F.col(name)) for name in (value, *witnesses)]
+    ratio = F.greatest(own / reduce(F.greatest, others), reduce(F.least, others) / own, F.lit(1.0))
+    return F.log(ratio)
 
 
 def _strays() -> dict[str, Column]:
-    def from_nearest(value: str, *witnesses: str) -> Column:
-        return F.least(*[_gap(value, witness) for witness in witnesses])
-
     usual = F.col("usual_range")
     has_both_neighbours = F.col("last_close").isNotNull() & F.col("next_close").isNotNull()
     return {
-        "wild_open": from_nearest("open", "close", "last_close", "high", "low") / usual,
-        "wild_high": from_nearest("high", "open", "close") / usual,
-        "wild_low": from_nearest("low", "open", "close") / usual,
-        "wild_close": from_nearest("close", "open", "next_close", "high", "low") / usual,
-        # A split or a crash moves the level for good, so one of the neighbours agrees with the bar.
-        "wild_bar": F.when(has_both_neighbours, from_nearest("close", "last_close", "next_close") / usual),
-        "wild_volume": from_nearest("volume", "last_volume", "next_volume"),
+        "wild_open": _distance("open", "close", "last_close") / usual,
+        "wild_high": _distance("high", "open", "close") / usual,
+        "wild_low": _distance("low", "open", "close") / usual,
+        # A split or a crash moves the level for good, so one of the neighbours agrees with the close.
+        "wild_close": F.when(has_both_neighbours, _distance("close", "last_close", "next_close") / usual),
+        "wild_volume": _distance("volume", "last_volume", "next_volume"),
     }

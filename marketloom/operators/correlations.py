@@ -25,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TIE_DECIMALS = 12
 # Below this share of the sum of squares, a one-pass variance has lost too many digits to be trusted.
 CANCELLATION_LIMIT = 1e-4
+DAYS_PER_PRODUCT = 256
 
 
 def peer_correlations(
@@ -83,17 +84,31 @@ def _as_matrix(block: pd.DataFrame, calendar: np.ndarray) -> np.ndarray:
     return matrix
 
 
+def _common_sums(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For every two rows, over their common days: the count and the sums of x, y, x², y² and xy.
+
+    Most histories are short, so the products run a year at a time, over the rows that traded in it.
+    """
+    sums = np.zeros((6, len(left), len(right)))
+    for start in range(0, left.shape[1], DAYS_PER_PRODUCT):
+        x, y = left[:, start : start + DAYS_PER_PRODUCT], right[:, start : start + DAYS_PER_PRODUCT]
+        rows, columns = np.isfinite(x).any(axis=1), np.isfinite(y).any(axis=1)
+        x, y = x[rows], y[columns].T
+        has_x, has_y = np.isfinite(x).astype(float), np.isfinite(y).astype(float)
+        x, y = np.where(has_x, x, 0), np.where(has_y, y, 0)
+        factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
+        for total, (first, second) in zip(sums, factors):
+            total[np.ix_(rows, columns)] += first @ second
+    return sums
+
+
 def _correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """The number of common days of every two rows, and their correlation over those days or NaN."""
-    x, y = np.nan_to_num(left), np.nan_to_num(right).T
-    has_x, has_y = np.isfinite(left).astype(float), np.isfinite(right).astype(float).T
-    common = has_x @ has_y
-    sum_x, sum_y = x @ has_y, has_x @ y
-    squares_x, squares_y = (x * x) @ has_y, has_x @ (y * y)
+    common, sum_x, sum_y, squares_x, squares_y, products = _common_sums(left, right)
     eligible = (common >= min_days) & (squares_x > 0) & (squares_y > 0)
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = squares_x - sum_x**2 / common, squares_y - sum_y**2 / common
-        correlation = np.where(eligible, (x @ y - sum_x * sum_y / common) / np.sqrt(spread_x * spread_y), np.nan)
+        correlation = np.where(eligible, (products - sum_x * sum_y / common) / np.sqrt(spread_x * spread_y), np.nan)
     doubtful = (spread_x < CANCELLATION_LIMIT * squares_x) | (spread_y < CANCELLATION_LIMIT * squares_y)
     for row, column in np.argwhere(eligible & doubtful):
         correlation[row, column] = _correlate_pair(left[row], right[column])

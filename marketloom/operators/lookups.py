@@ -28,8 +28,7 @@ def _bars_of(prices: DataFrame, ticker: str) -> DataFrame:
 
 def ticker_history(prices: DataFrame, ticker: str) -> DataFrame:
     """All bars of one ticker, oldest first."""
-    # One ticker has at most a row per day, so one task sorts it, without a sampling scan of the table.
-    return _bars_of(prices, ticker).repartition(1).orderBy("dt")
+    return _bars_of(prices, ticker).orderBy("dt")
 
 
 def ticker_tail(prices: DataFrame, ticker: str, days: int = 10) -> DataFrame:

@@ -77,9 +77,7 @@ def mart_quarterly(star: Star) -> DataFrame:
 
 def metric_history(mart: DataFrame, ticker: str, metric: str = "shares_out") -> DataFrame:
     """One metric of the companies with exactly this ticker, oldest period first."""
-    # One ticker has a few rows a year, so one task sorts them, without a sampling run of the mart.
-    rows = mart.where(F.col("ticker") == ticker).select("period_end", metric)
-    return rows.repartition(1).orderBy(F.asc_nulls_last("period_end"))
+    return mart.where(F.col("ticker") == ticker).select("period_end", metric).orderBy(F.asc_nulls_last("period_end"))
 
 
 def peer_revenue(mart: DataFrame, entities: DataFrame, industry: str, fy: int, fp: str) -> DataFrame:

@@ -35,8 +35,13 @@ def absent_from(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataF
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows, and the stored rows of all other keys."""
-    return absent_from(stored, incoming, key).unionByName(incoming)
+    """The incoming rows, whole, and the stored rows of all other keys. Keys are unique and never null.
+
+    An outer join reads each side once, where an anti-join and a union would compute ``incoming`` twice.
+    """
+    values = F.struct(*[name for name in stored.columns if name not in key])
+    paired = stored.select(*key, values.alias("old")).join(incoming.select(*key, values.alias("new")), list(key), "full")
+    return paired.withColumn("row", F.coalesce("new", "old")).select(*key, "row.*").select(*stored.columns)
 
 
 def insert_if_absent(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import leading_day
 from marketloom.functions.symbols import PRICE_FILE_SUFFIX, file_ticker, is_price_file
 from marketloom.operators.merge import dedupe_by_key
+from marketloom.sources import storage
 
 FILE_KEY = ("file_name", "landed_at")
 BAR_KEY = ("ticker", "dt")
@@ -45,11 +46,23 @@ def load_report(raw_bars: DataFrame) -> DataFrame:
     return counts.select(*FILE_KEY, ticker.alias("ticker"), "row_count", "bad_rows", status.alias("status"))
 
 
-def accepted_bars(raw_bars: DataFrame, report: DataFrame | None = None) -> DataFrame:
-    """Every bar of the files that load. Pass their ``load_report`` if it has been computed already."""
-    report = load_report(raw_bars) if report is None else report
-    rejected = report.where(F.col("status") == "rejected")
-    return conform_bars(raw_bars).join(rejected, list(FILE_KEY), "left_anti").drop("file_name")
+def rejected_files(report: DataFrame) -> DataFrame:
+    """The files that a ``load_report`` rejects."""
+    return report.where(F.col("status") == "rejected").select(*FILE_KEY)
+
+
+def bars_except(raw_bars: DataFrame, files: DataFrame) -> DataFrame:
+    """The conformed bars of all price files but these."""
+    return conform_bars(raw_bars).join(files, list(FILE_KEY), "left_anti").drop("file_name")
+
+
+def accepted_bars(raw_bars: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Every bar of the files that load.
+
+    The rejected files are listed in shared storage at once. Knowing that list's size, Spark broadcasts it
+    when it is short, and shuffles the bars by file only when it is not.
+    """
+    return bars_except(raw_bars, storage.materialize(rejected_files(load_report(raw_bars)), scratch))
 
 
 def winning_bars(bars: DataFrame) -> DataFrame:

@@ -55,8 +55,9 @@ def stream_latest_bars(raw_bars: DataFrame, warehouse: Warehouse, every: str | N
     precedence = ("dt", *BAR_PRECEDENCE)
 
     def merge(batch: DataFrame, _: str) -> None:
-        newest = dedupe_by_key(accepted_bars(batch), ["ticker"], precedence)
-        warehouse.table(LATEST_BARS).upsert(newest, newest_by=precedence)
+        with storage.scratch_folder(warehouse.spark) as scratch:
+            newest = dedupe_by_key(accepted_bars(batch, scratch), ["ticker"], precedence)
+            warehouse.table(LATEST_BARS).upsert(newest, newest_by=precedence)
 
     return start_stream(raw_bars, warehouse, LATEST_BARS.name, merge, every)
 
@@ -77,7 +78,8 @@ def stream_volume_ratios(
 
     def merge(batch: DataFrame, _: str) -> None:
         with storage.scratch_folder(warehouse.spark) as scratch:
-            arrived = storage.materialize(winning_bars(within(accepted_bars(batch), *change.periods)), scratch)
+            in_periods = within(accepted_bars(batch, scratch), *change.periods)
+            arrived = storage.materialize(winning_bars(in_periods), scratch)
             bars.upsert(arrived, newest_by=BAR_PRECEDENCE)
             touched = bars.scan().join(arrived.select("ticker").distinct(), "ticker", "left_semi")
             ratios.upsert(measure(touched, change))
@@ -105,7 +107,7 @@ def stream_moving_average(
 
     def merge(batch: DataFrame, _: str) -> None:
         with storage.scratch_folder(warehouse.spark) as scratch:
-            arrived = storage.materialize(winning_bars(accepted_bars(batch)), scratch)
+            arrived = storage.materialize(winning_bars(accepted_bars(batch, scratch)), scratch)
             bars.upsert(arrived, newest_by=BAR_PRECEDENCE)
             touched = arrived.groupBy("ticker").agg(F.min("dt").alias("since"))
             revised = moving_average(bars.read().join(touched, "ticker", "left_semi"), span).join(touched, "ticker")
