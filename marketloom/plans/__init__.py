@@ -3,7 +3,8 @@
 Those that load or stream write to a working copy in the shared folder and leave the given tables alone.
 
 A constant ending in ``_SQL`` states the result of the query above it in plain DuckDB SQL, over the tables
-by name. The library never runs these; the tests compare each query with its statement.
+by name. For an estimate or a model it states the part that is exact. The library never runs these; the
+tests compare each query with its statement.
 """
 
 import importlib

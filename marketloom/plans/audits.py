@@ -29,6 +29,13 @@ def approx_landing_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_landing_summary(Warehouse(spark, folder).read(RAW_BARS))
 
 
+EXACT_LANDING_SUMMARY_SQL = f"""
+    SELECT year(dt)::INT AS year, count(*) AS total_rows, min(dt) AS earliest_date, max(dt) AS latest_date,
+           count(DISTINCT ticker) AS num_tickers, count(DISTINCT (ticker, dt)) AS num_bars
+    FROM {sql.FILE_BARS} WHERE dt IS NOT NULL GROUP BY 1
+"""
+
+
 def load_change_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What loading the landed files would do to each ticker's stored rows. Nothing is written."""
     source = Warehouse(spark, folder)

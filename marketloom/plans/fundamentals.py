@@ -147,6 +147,13 @@ def approx_concept_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return fundamentals.approx_concept_coverage(source.read(NUMERIC_FACTS), source.read(CONCEPTS))
 
 
+EXACT_CONCEPT_COVERAGE_SQL = """
+    SELECT concept_id, ns, name, year(period_end)::INT AS year, count(*) AS num_facts,
+           count(DISTINCT cik) AS num_companies, count(DISTINCT accn) AS num_filings
+    FROM fact_numeric JOIN dim_concept USING (concept_id) WHERE period_end IS NOT NULL GROUP BY ALL
+"""
+
+
 def prices_with_fundamentals(spark: SparkSession, folder: str) -> DataFrame:
     """Every daily bar with the latest report that was public by then."""
     source = Warehouse(spark, folder)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.dates import Day
 from marketloom.models import bad_ticks, clustering, industry, volume
+from marketloom.plans import sql_parts as sql
 from marketloom.plans.standard import MODEL_CUTOFF
 from marketloom.sources.catalog import ENTITIES, RAW_BARS
 from marketloom.sources.warehouse import Warehouse
@@ -14,22 +15,49 @@ def cluster_tickers(spark: SparkSession, folder: str, clusters: int = 4) -> Data
     return clustering.cluster_tickers(Warehouse(spark, folder).prices(), clusters)
 
 
+TICKER_TRAITS_SQL = f"""
+    SELECT ticker, stddev_samp(r) AS volatility, avg(adj_close) AS avg_price, avg(volume) AS avg_volume
+    FROM fact_price_daily LEFT JOIN {sql.DAILY_RETURNS} USING (ticker, dt) WHERE adj_close > 0
+    GROUP BY ticker HAVING count(r) >= 20 AND volatility > 0 AND avg_volume > 0
+"""
+
+
 def forecast_volume(spark: SparkSession, folder: str, cutoff: Day = MODEL_CUTOFF) -> DataFrame:
     """Next-bar volume forecasts from the cutoff on, as a baseline for spotting unusual trading."""
     return volume.forecast_volume(Warehouse(spark, folder).prices(), cutoff)
 
 
+_HELD_OUT_BARS = """
+    FROM fact_price_daily WHERE volume > 0
+    WINDOW earlier AS (PARTITION BY ticker ORDER BY dt ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+    QUALIFY count(*) OVER earlier = 20 AND dt >= '2025-10-01'
+"""
+HELD_OUT_VOLUMES_SQL = f"""
+    SELECT ticker, dt, ln(volume) AS log_volume, ln(last_value(volume) OVER earlier) AS prior_log_volume
+    {_HELD_OUT_BARS}
+"""
+
+
 def predict_volume_surge(spark: SparkSession, folder: str, cutoff: Day = MODEL_CUTOFF) -> DataFrame:
     """For each bar from the cutoff on, the chance beforehand that it would trade twice the recent mean."""
     return volume.predict_volume_surge(Warehouse(spark, folder).prices(), cutoff)
 
 
+HELD_OUT_SURGES_SQL = f"SELECT ticker, dt, 10 * volume >= sum(volume) OVER earlier AS surged {_HELD_OUT_BARS}"
+
+
 def infer_industry(spark: SparkSession, folder: str) -> DataFrame:
     """The industry that each company's price moves suggest, to fill and check the stored labels."""
     source = Warehouse(spark, folder)
     return industry.infer_industry(source.prices(), source.read(ENTITIES))
 
 
+COMPANIES_WITH_HISTORY_SQL = f"""
+    SELECT cik, ticker, industry FROM dim_entity
+    WHERE ticker IN (SELECT ticker FROM {sql.DAILY_RETURNS} GROUP BY 1 HAVING count(*) >= 60)
+"""
+
+
 def detect_bad_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """The landed bars that are probably vendor errors, with a score and a reason."""
     source = Warehouse(spark, folder)

@@ -158,3 +158,9 @@ def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_liquidity_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Ten liquidity tiers per month, by which screens can leave out thinly traded tickers."""
     return market.approx_liquidity_tiers(Warehouse(spark, folder).prices())
+
+
+MONTHLY_DOLLAR_VOLUME_SQL = """
+    SELECT ticker, date_trunc('month', dt)::DATE AS month_start, avg(close * volume) AS dollar_volume
+    FROM fact_price_daily WHERE close > 0 AND volume >= 0 GROUP BY 1, 2
+"""

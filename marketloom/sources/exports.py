@@ -37,7 +37,9 @@ def read_result_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
     """Read an export back. A missing one gives no rows; one with other columns is an error."""
     if not storage.exists(spark, path):
         return storage.empty_frame(spark, schema)
-    return spark.read.schema(schema).options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST").csv(path)
+    # With a null marker that no text holds, only a bare empty field is null and a quoted one stays text.
+    reader = spark.read.options(**CSV_DIALECT, nullValue="\0null\0", enforceSchema=False, mode="FAILFAST")
+    return reader.schema(schema).csv(path)
 
 
 def exported(rows: DataFrame, path: str | None) -> DataFrame:

@@ -108,3 +108,13 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_on_the_sample_market(spark, sample_market, query):
     assert_matches_sql(query(spark, sample_market), STATEMENTS[query], sample_market)
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_on_odd_rows(spark, odd_market, query):
+    assert_matches_sql(query(spark, odd_market), STATEMENTS[query], odd_market)
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_on_empty_tables(spark, empty_market, query):
+    assert_matches_sql(query(spark, empty_market), STATEMENTS[query], empty_market)
