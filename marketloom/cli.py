@@ -21,7 +21,14 @@ from marketloom.operators.price_responses import HISTORY_START
 from marketloom.operators.screens import PriceMove, VolumeChange, price_change_screen, volume_surge_screen
 from marketloom.operators.summaries import price_summary
 from marketloom.session import get_session
-from marketloom.sources.catalog import CIK_MAP, COMPANY_FACTS, LISTINGS, PRICE_RESPONSES, PROFILE_RESPONSES, RAW_BARS
+from marketloom.sources.catalog import (
+    CIK_MAP,
+    COMPANY_FACTS,
+    LISTINGS,
+    PRICE_RESPONSES,
+    PROFILE_RESPONSES,
+    RAW_BARS,
+)
 from marketloom.sources.company_facts import read_company_facts
 from marketloom.sources.exports import exported
 from marketloom.sources.listings import read_listings
@@ -80,6 +87,12 @@ def _create_tables(spark: SparkSession, options: Options) -> None:
         print(f"{table}: {', '.join(' '.join(column) for column in columns)}")
 
 
+def _superseded(spark: SparkSession, options: Options) -> None:
+    """List the folders that later writes have replaced. Nothing is deleted."""
+    for folder in _warehouse(spark, options).superseded_folders():
+        print(folder)
+
+
 def _refresh_prices(spark: SparkSession, options: Options) -> None:
     """The daily update: land the histories of the due tickers, load all files and summarise."""
     refresh_prices(
@@ -144,6 +157,14 @@ def _volume_screen(spark: SparkSession, options: Options) -> None:
     _show(volume_surge_screen(_warehouse(spark, options).prices(), change, options.ratio), options)
 
 
+def _watch_volume(spark: SparkSession, options: Options) -> None:
+    """Bring the volume screen up to date with the files that have landed since it last ran."""
+    change, warehouse = VolumeChange(Period(*options.recent), Period(*options.baseline)), _warehouse(spark, options)
+    landing = Warehouse(spark, options.input).stream(RAW_BARS)
+    monitors.stream_volume_ratios(landing, warehouse, change).awaitTermination()
+    _show(monitors.current_volume_surges(warehouse, change, options.ratio), options)
+
+
 def _cik(spark: SparkSession, options: Options) -> None:
     """Look up the company numbers of some tickers."""
     symbols = spark.createDataFrame([(symbol,) for symbol in options.tickers], "symbol string")
@@ -183,6 +204,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add("create-tables", _create_tables, stored)
+    add("superseded", _superseded, stored)
 
     command = add("refresh-prices", _refresh_prices, landed, stored, lists)
     command.add_argument("--price-files", help=price_files_help)
@@ -217,10 +239,12 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("end", type=day)
     command.add_argument("--band", type=float, nargs=2, required=True, metavar=("LOW", "HIGH"), help="as fractions")
 
-    command = add("volume-screen", _volume_screen, stored, shown)
-    command.add_argument("--recent", type=day, nargs=2, required=True, metavar=("START", "END"))
-    command.add_argument("--baseline", type=day, nargs=2, required=True, metavar=("START", "END"))
-    command.add_argument("--ratio", type=float, required=True, help="least ratio that passes")
+    surge = argparse.ArgumentParser(add_help=False)
+    surge.add_argument("--recent", type=day, nargs=2, required=True, metavar=("START", "END"))
+    surge.add_argument("--baseline", type=day, nargs=2, required=True, metavar=("START", "END"))
+    surge.add_argument("--ratio", type=float, required=True, help="least ratio that passes")
+    add("volume-screen", _volume_screen, stored, surge, shown)
+    add("watch-volume", _watch_volume, landed, stored, surge, shown)
 
     add("cik", _cik, landed, shown).add_argument("tickers", nargs="+")
 

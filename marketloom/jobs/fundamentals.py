@@ -95,7 +95,7 @@ def publish_mart(warehouse: Warehouse) -> None:
     A corrected filing can take its facts from one row to another company's, so the mart is not patched.
     Rebuilding it scans three columns of the facts, which is less than merging into them does.
     """
-    warehouse.table(catalog.MART).overwrite(mart_quarterly(warehouse.star()))
+    warehouse.table(catalog.MART).replace_all(mart_quarterly(warehouse.star()))
     register_views(warehouse, [catalog.MART])
 
 

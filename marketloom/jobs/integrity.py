@@ -1,13 +1,13 @@
 """The keys that the stored tables declare, and a report of their breaches."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import leading_day
 from marketloom.functions.symbols import file_ticker
-from marketloom.operators.integrity import ForeignKey, UniqueKey, offending_keys, orphan_keys
+from marketloom.operators.integrity import ForeignKey, UniqueKey, key_violations, offending_keys, orphan_keys
 from marketloom.sources.catalog import (
     CONCEPTS,
     ENTITIES,
@@ -59,13 +59,15 @@ def foreign_keys(warehouse: Warehouse) -> list[ForeignKey]:
     ]
 
 
+def check_unique_keys(keys: Sequence[UniqueKey], warehouse: Warehouse) -> DataFrame:
+    """Report the offending key values with their counts, and return the totals of each key."""
+    return key_violations(keys, warehouse.write_report("offending_keys", offending_keys(keys)).rows)
+
+
 def check_star_schema(warehouse: Warehouse) -> Report:
     """Report every null, repeated and orphaned key of the star schema."""
     offenders = offending_keys(unique_keys(warehouse, STAR_SCHEMA)).select(
-        F.concat_ws(".", "table_name", "key_name").alias("relation"),
-        "key_value",
-        "occurrences",
-        F.when(F.col("has_null"), "null_key").otherwise("repeated_key").alias("status"),
+        F.concat_ws(".", "table_name", "key_name").alias("relation"), "key_value", "occurrences", "status"
     )
     orphans = orphan_keys(foreign_keys(warehouse)).select(
         "relation", F.col("missing_key").alias("key_value"), "child_key", F.lit("orphan").alias("status")

@@ -85,4 +85,5 @@ def _split(labelled: DataFrame, cutoff: Day) -> tuple[DataFrame, DataFrame]:
 
 def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
     """The model's linear part as a plain expression, which spares scoring the trip through vectors."""
-    return sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)), F.lit(model.intercept))
+    terms = [F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)]
+    return sum(terms, F.lit(model.intercept))

@@ -29,36 +29,37 @@ class ForeignKey:
     parents: DataFrame
 
 
-def _key_counts(key: UniqueKey) -> DataFrame:
-    counts = key.rows.groupBy(*key.columns).agg(F.count("*").alias("occurrences"))
-    return counts.withColumn("has_null", reduce(or_, map(F.isnull, key.columns)))
-
-
 def _labelled(key: UniqueKey, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(key.table_name).alias("table_name"), F.lit(",".join(key.columns)).alias("key_name"), "*")
 
 
-def key_violations(keys: Iterable[UniqueKey]) -> DataFrame:
-    """One row per key: the table's rows, those with a null key, the repeated values and their surplus rows."""
-    occurrences, has_null = F.col("occurrences"), F.col("has_null")
-    totals = [
-        F.zeroifnull(F.sum(occurrences)).alias("row_count"),
-        F.zeroifnull(F.sum(F.when(has_null, occurrences))).alias("null_key_rows"),
-        F.count_if(~has_null & (occurrences > 1)).alias("repeated_keys"),
-        F.zeroifnull(F.sum(F.when(~has_null, occurrences - 1))).alias("surplus_rows"),
-    ]
-    return reduce(DataFrame.unionByName, [_labelled(key, _key_counts(key).agg(*totals)) for key in keys])
-
-
 def offending_keys(keys: Iterable[UniqueKey]) -> DataFrame:
-    """Every key value, as JSON, that holds a null or is repeated, with its number of rows."""
+    """Every key value, as JSON, with the ``status`` ``null_key`` or ``repeated_key``, and its number of rows."""
 
     def offenders(key: UniqueKey) -> DataFrame:
         value = F.to_json(F.struct(*key.columns), {"ignoreNullFields": "false"})
-        bad = _key_counts(key).where(F.col("has_null") | (F.col("occurrences") > 1))
-        return _labelled(key, bad.select(value.alias("key_value"), "has_null", "occurrences"))
-
-    return reduce(DataFrame.unionByName, map(offenders, keys))
+        has_null = reduce(or_, map(F.isnull, key.columns))
+        status = F.when(has_null, "null_key").when(F.col("count") > 1, "repeated_key")
+        counts = key.rows.groupBy(*key.columns).count().where(status.isNotNull())
+        return counts.select(value.alias("key_value"), F.col("count").alias("occurrences"), status.alias("status"))
+
+    return reduce(DataFrame.unionByName, [_labelled(key, offenders(key)) for key in keys])
+
+
+def key_violations(keys: Iterable[UniqueKey], offenders: DataFrame) -> DataFrame:
+    """Sum ``offending_keys`` up per key: all rows, those with a null, the repeated values and their surplus."""
+    sizes = [_labelled(key, key.rows.agg(F.count("*").alias("row_count"))) for key in keys]
+    occurrences, is_repeated = F.col("occurrences"), F.col("status") == "repeated_key"
+    return (
+        offenders.unionByName(reduce(DataFrame.unionByName, sizes), allowMissingColumns=True)
+        .groupBy("table_name", "key_name")
+        .agg(
+            F.max("row_count").alias("row_count"),
+            F.zeroifnull(F.sum(F.when(~is_repeated, occurrences))).alias("null_key_rows"),
+            F.count_if(is_repeated).alias("repeated_keys"),
+            F.zeroifnull(F.sum(F.when(is_repeated, occurrences - 1))).alias("surplus_rows"),
+        )
+    )
 
 
 def orphan_keys(foreign_keys: Iterable[ForeignKey]) -> DataFrame:

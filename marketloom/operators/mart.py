@@ -50,7 +50,8 @@ def filing_metrics(star: Star) -> DataFrame:
 
     The fact table is reduced to this before it meets any table that grows.
     """
-    greatest = [F.max(F.when(F.col("concept") == name, F.col("value"))).alias(metric) for metric, name in METRICS.items()]
+    concept, value = F.col("concept"), F.col("value")
+    greatest = [F.max(F.when(concept == name, value)).alias(metric) for metric, name in METRICS.items()]
     return star.named_facts.groupBy("accn").agg(*greatest)
 
 

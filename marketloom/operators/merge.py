@@ -34,19 +34,24 @@ def absent_from(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataF
     return rows.alias("these").join(others.alias("others"), _same_key(key), "left_anti")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows, whole, and the stored rows of all other keys. Keys are unique and never null.
+def replace_keys(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The incoming rows, and the stored rows of all other keys.
 
-    An outer join reads each side once, where an anti-join and a union would compute ``incoming`` twice.
+    This reads ``incoming`` twice, but when that is small the stored rows need no shuffle.
     """
-    values = F.struct(*[name for name in stored.columns if name not in key])
-    paired = stored.select(*key, values.alias("old")).join(incoming.select(*key, values.alias("new")), list(key), "full")
-    return paired.withColumn("row", F.coalesce("new", "old")).select(*key, "row.*").select(*stored.columns)
+    return absent_from(stored, incoming.select(*key).distinct(), key).unionByName(incoming)
+
 
+def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], newest_by: Sequence[str] = ()) -> DataFrame:
+    """Per key the incoming row, whole, unless there is none or the stored one is newer by ``newest_by``.
 
-def insert_if_absent(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows, and the incoming rows of all other keys."""
-    return stored.unionByName(absent_from(incoming, stored, key))
+    This reads each side once. Their keys must be unique and not null.
+    """
+    values = F.struct(*[name for name in stored.columns if name not in key])
+    old, new = stored.select(*key, values.alias("old")), incoming.select(*key, values.alias("new"))
+    is_outdated = _values("new", newest_by) < _values("old", newest_by) if newest_by else F.lit(False)
+    row = F.when(F.isnull("new") | is_outdated, F.col("old")).otherwise(F.col("new"))
+    return old.join(new, list(key), "full").withColumn("row", row).select(*key, "row.*").select(*stored.columns)
 
 
 def effective_changes(

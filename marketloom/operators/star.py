@@ -47,8 +47,8 @@ def build_concepts(outline: DataFrame) -> DataFrame:
 
 def build_units(outline: DataFrame) -> DataFrame:
     """One unit per distinct key, with or without facts."""
-    keys = outline.select("unit_key").dropna().distinct()
-    return keys.select(hash_id(F.col("unit_key")).alias("unit_id"), "unit_key", F.lit(None).cast("string").alias("detail"))
+    units = outline.select("unit_key").dropna().distinct().withColumn("detail", F.lit(None).cast("string"))
+    return units.select(hash_id(F.col("unit_key")).alias("unit_id"), "*")
 
 
 def _latest_facts(facts: DataFrame, *fields: str) -> DataFrame:

@@ -22,5 +22,5 @@ def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+        if function.__module__ == module.__name__ and "folder" in inspect.signature(function).parameters
     }

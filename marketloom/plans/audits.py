@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.jobs.integrity import foreign_keys, landed_bar_key, unique_keys
+from marketloom.jobs.integrity import check_unique_keys, foreign_keys, landed_bar_key, unique_keys
 from marketloom.operators import integrity, quality
 from marketloom.plans import sql_parts as sql
 from marketloom.sources.catalog import CONCEPTS, ENTITIES, FILINGS, NUMERIC_FACTS, PRICES, RAW_BARS, UNITS
@@ -69,8 +69,8 @@ BAR_REVISIONS_SQL = f"""
         QUALIFY row_number() OVER (PARTITION BY ticker, dt, landed_at ORDER BY {sql.GREATEST_BAR_FIRST}) = 1
     ),
     compared AS (
-        SELECT *, row_number() OVER w > 1
-                  AND (close IS DISTINCT FROM lag(close) OVER w OR volume IS DISTINCT FROM lag(volume) OVER w) AS revised
+        SELECT *, (close IS DISTINCT FROM lag(close) OVER w OR volume IS DISTINCT FROM lag(volume) OVER w)
+                  AND row_number() OVER w > 1 AS revised
         FROM delivered WINDOW w AS (PARTITION BY ticker, dt ORDER BY landed_at)
     )
     SELECT ticker, dt, count(*) AS versions, count(*) FILTER (revised) AS revisions,
@@ -86,8 +86,9 @@ def _declared_keys(source: Warehouse) -> list[integrity.UniqueKey]:
 
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Nulls and repeats in each declared key of the stored tables, and in that of the landed bars."""
-    return integrity.key_violations(_declared_keys(Warehouse(spark, folder)))
+    """Count the nulls and repeats in the keys of the stored tables and landed bars, and report the values."""
+    source = Warehouse(spark, folder)
+    return check_unique_keys(_declared_keys(source), source.working_copy())
 
 
 _LANDED_KEYS = f"""(
@@ -130,7 +131,11 @@ def offending_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 OFFENDING_KEYS_SQL = " UNION ALL ".join(
-    f"SELECT {label}, * FROM {counts} WHERE has_null OR occurrences > 1" for label, counts in _KEY_COUNTS.items()
+    f"""
+    SELECT {label}, key_value, occurrences, if(has_null, 'null_key', 'repeated_key') AS status
+    FROM {counts} WHERE has_null OR occurrences > 1
+    """
+    for label, counts in _KEY_COUNTS.items()
 )
 
 

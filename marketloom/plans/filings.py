@@ -11,6 +11,7 @@ from marketloom.plans import sql_parts as sql
 from marketloom.plans.fundamentals import mart_sql
 from marketloom.sources import catalog
 from marketloom.sources.catalog import CIK_MAP, COMPANY_FACTS, TableSpec
+from marketloom.sources.company_facts import read_company_facts
 from marketloom.sources.warehouse import Warehouse
 
 
@@ -63,9 +64,10 @@ def _table_after(source: Warehouse, step: Callable[[DataFrame, Warehouse], None]
     return warehouse.read(table)
 
 
-def flatten_company_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The nested documents as one typed row per fact."""
-    return documents.flatten_company_facts(Warehouse(spark, folder).read(COMPANY_FACTS))
+def flatten_company_facts(spark: SparkSession, folder: str, json_files: bool = False) -> DataFrame:
+    """The nested documents as one typed row per fact. With ``json_files``, the folder has one per company."""
+    landed = read_company_facts(spark, folder) if json_files else Warehouse(spark, folder).read(COMPANY_FACTS)
+    return documents.flatten_company_facts(landed)
 
 
 FLATTEN_COMPANY_FACTS_SQL = f"""
@@ -153,7 +155,8 @@ def build_text_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 BUILD_TEXT_FACTS_SQL = f"""
-    SELECT fact_id, cik, accn, concept_id, value_text FROM {_FILED_FACTS} WHERE value_text IS NOT NULL {_LAST_ENTRY_WINS}
+    SELECT fact_id, cik, accn, concept_id, value_text
+    FROM {_FILED_FACTS} WHERE value_text IS NOT NULL {_LAST_ENTRY_WINS}
 """
 
 

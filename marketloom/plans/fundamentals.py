@@ -170,7 +170,8 @@ PRICES_WITH_FUNDAMENTALS_SQL = f"""
         SELECT ticker, dt, close, company.cik, accn
         FROM fact_price_daily
         LEFT JOIN {sql.TICKER_COMPANIES} company USING (ticker)
-        LEFT JOIN (FROM dim_filing WHERE form IN ('10-Q', '10-K')) report ON report.cik = company.cik AND filed_date < dt
+        LEFT JOIN (FROM dim_filing WHERE form IN ('10-Q', '10-K')) report
+            ON report.cik = company.cik AND filed_date < dt
         QUALIFY row_number() OVER (PARTITION BY ticker, dt ORDER BY filed_date DESC, accn DESC) = 1
     ) LEFT JOIN {_FILING_METRICS} USING (accn)
 """

@@ -55,14 +55,15 @@ DAILY_FEATURES_SQL = """
            if(count(return_1) OVER recent = 20, stddev_samp(return_1) OVER recent, NULL) AS volatility_20,
            if(avg(volume) OVER earlier > 0, volume / avg(volume) OVER earlier, NULL) AS relative_volume,
            adj_close / max(adj_close) OVER (PARTITION BY ticker ORDER BY dt) - 1 AS drawdown,
-           if(return_20 IS NULL, NULL, rank() OVER (PARTITION BY dt ORDER BY return_20 DESC NULLS LAST)) AS momentum_rank
+           if(return_20 IS NULL, NULL, rank() OVER same_day) AS momentum_rank
     FROM (
         SELECT *, adj_close / lag(adj_close) OVER w - 1 AS return_1,
                adj_close / lag(adj_close, 20) OVER w - 1 AS return_20
         FROM fact_price_daily WHERE adj_close > 0 WINDOW w AS (PARTITION BY ticker ORDER BY dt)
     )
     WINDOW recent AS (PARTITION BY ticker ORDER BY dt ROWS 19 PRECEDING),
-           earlier AS (PARTITION BY ticker ORDER BY dt ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+           earlier AS (PARTITION BY ticker ORDER BY dt ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING),
+           same_day AS (PARTITION BY dt ORDER BY return_20 DESC NULLS LAST)
 """
 
 

@@ -120,7 +120,9 @@ TOP_MOVERS_SQL = f"""
 """
 
 
-def breakout_screen(spark: SparkSession, folder: str, band: Band = BANDS["gainers"], threshold: float = 1.5) -> DataFrame:
+def breakout_screen(
+    spark: SparkSession, folder: str, band: Band = BANDS["gainers"], threshold: float = 1.5
+) -> DataFrame:
     """The tickers that gained strongly on rising volume, with company name and size."""
     source = Warehouse(spark, folder)
     names = latest_names(source.read(PROFILE_RESPONSES))

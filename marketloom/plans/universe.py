@@ -64,4 +64,6 @@ def profile_worklist(spark: SparkSession, folder: str) -> DataFrame:
     return universe.profile_worklist(ticker_universe(spark, folder, PROFILE_FUNDS), profiles)
 
 
-PROFILE_WORKLIST_SQL = f"SELECT ticker FROM {sql.universe(PROFILE_FUNDS)} EXCEPT SELECT ticker FROM {sql.VALID_PROFILES}"
+PROFILE_WORKLIST_SQL = f"""
+    SELECT ticker FROM {sql.universe(PROFILE_FUNDS)} EXCEPT SELECT ticker FROM {sql.VALID_PROFILES}
+"""

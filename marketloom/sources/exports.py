@@ -1,11 +1,14 @@
 """Results as CSV, written so that they read back with the same rows and types."""
 
-from fnmatch import fnmatchcase
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from marketloom.sources import storage
+from marketloom.sources.versions import Snapshot, new_version
+
+log = logging.getLogger(__name__)
 
 # CSV as spreadsheets write it: a header, doubled quotes, line breaks within quotes, and no trimming.
 CSV_DIALECT = {
@@ -15,31 +18,22 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# The files that an export consists of.
-EXPORT_FILES = ("part-*.csv", "_SUCCESS", ".*.crc")
 
 
-def export_csv(rows: DataFrame, path: str) -> bool:
-    """Write a result as a folder of CSV parts, in order, and tell whether there was anything to write.
+def export_csv(rows: DataFrame, path: str) -> str | None:
+    """Write a result as CSV parts, in order, and return their folder. An empty result writes nothing.
 
-    An earlier export at ``path`` is replaced. If anything else is there, nothing is touched.
+    The folder is a new one under ``path``. Once complete, it takes the place of any earlier export there.
     """
-    for name in storage.list_names(rows.sparkSession, path):
-        if not any(fnmatchcase(name, pattern) for pattern in EXPORT_FILES):
-            raise FileExistsError(f"{path} holds {name}, which is not part of an export.")
     if rows.isEmpty():
-        return False
-    rows.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
-    return True
-
-
-def read_result_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export back. A missing one gives no rows; one with other columns is an error."""
-    if not storage.exists(spark, path):
-        return storage.empty_frame(spark, schema)
-    # With a null marker that no text holds, only a bare empty field is null and a quoted one stays text.
-    reader = spark.read.options(**CSV_DIALECT, nullValue="\0null\0", enforceSchema=False, mode="FAILFAST")
-    return reader.schema(schema).csv(path)
+        log.info("Nothing to export")
+        return None
+    earlier, version = Snapshot.latest(rows.sparkSession, path), new_version()
+    folder = f"{path.rstrip('/')}/{version}"
+    rows.write.options(**CSV_DIALECT).csv(folder)
+    earlier.commit([version])
+    log.info("Exported to %s", folder)
+    return folder
 
 
 def exported(rows: DataFrame, path: str | None) -> DataFrame:
@@ -47,3 +41,13 @@ def exported(rows: DataFrame, path: str | None) -> DataFrame:
     if path is not None:
         export_csv(rows, path)
     return rows
+
+
+def read_result_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back the export at ``path``. A missing one gives no rows; one with other columns is an error."""
+    folders = Snapshot.latest(spark, path).paths
+    if not folders:
+        return storage.empty_frame(spark, schema)
+    # With a null marker that no text holds, only a bare empty field is null and a quoted one stays text.
+    reader = spark.read.options(**CSV_DIALECT, nullValue="\0null\0", enforceSchema=False, mode="FAILFAST")
+    return reader.schema(schema).csv(folders)

@@ -1,12 +1,13 @@
 """Small file operations on any Hadoop file system, and working folders in shared storage.
 
-Only ``scratch_folder`` and ``marker`` delete anything, and only what they have just made.
+Only ``scratch_folder`` deletes anything, and only the folder that it has just made.
 """
 
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,18 +33,24 @@ def list_names(spark: SparkSession, path: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
-def is_hidden(name: str) -> bool:
-    """Whether Spark's readers pass over a file or folder of this name."""
-    return name.startswith(("_", "."))
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among those matching a glob."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that appears whole or not at all, and never in place of another."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+    draft = location.suffix(f".{unique_name()}")
+    stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -55,6 +62,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def unique_name() -> str:
+    """A name that sorts after those made earlier."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach: ``spark.checkpoint.dir``. Only a local session may lack it."""
     context = spark.sparkContext
@@ -69,26 +81,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, parent: str | None = None) -> str:
     """An unused path under ``parent``, by default in the shared folder."""
-    return f"{parent or shared_folder(spark)}/marketloom-{uuid.uuid4().hex}"
+    return f"{parent or shared_folder(spark)}/marketloom-{unique_name()}"
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
-    """A new folder for the length of the block. It stays behind if the block fails."""
-    path = new_folder(spark, parent)
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one, for the length of the block."""
+    path = new_folder(spark)
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
-    yield path
-    file_system.delete(location, True)
-
-
-@contextmanager
-def marker(spark: SparkSession, path: str, text: str = "") -> Iterator[None]:
-    """A file that exists for the length of the block. Left behind, it tells of an unfinished write."""
-    write_text(spark, path, text)
-    yield
-    file_system, location = _locate(spark, path)
-    file_system.delete(location, False)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:

@@ -1,12 +1,9 @@
 """Merging rows into a partitioned Parquet table, which has no ``MERGE INTO``.
 
-A merge rewrites only the partitions in which something changes, with Spark's dynamic partition
-overwrite. That commit is not atomic, so the new contents are staged in full first: if a run stops
-halfway, readers see the staged rows and the next write finishes the job. A table has one writer at a
-time, and a DataFrame read before a write must be read again after it.
+A merge writes anew only the partitions in which something changes. It takes effect whole or not at all,
+and a DataFrame that was read before it goes on seeing the earlier rows.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,29 +13,20 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from marketloom.operators import merge
 from marketloom.sources import storage
 from marketloom.sources.catalog import TableSpec
+from marketloom.sources.versions import VERSION, Snapshot, new_version
 
 Partitions = list[int | None]
 
-# Entries of a table's folder that Parquet readers pass over.
-FIRST_WRITE = "_FIRST_WRITE"
-WRITTEN = "_WRITTEN"
-STAGING = "_staging"
-# Markers in a staged folder: it is complete and being published; a later run has published it.
-PENDING = "_PENDING"
-RECOVERED = "_RECOVERED"
-
-
-def overwrite_partitions(rows: DataFrame, path: str, partition: str) -> None:
-    """Replace the partitions that ``rows`` fall in, and leave everything else in the folder alone."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition).parquet(path)
+# What Spark calls the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ParquetTable:
-    """The table ``spec`` at ``path``.
+    """The table ``spec`` at ``path``, for one writer at a time.
 
-    Until its first write the table holds the rows of ``seed``, if given. That write merges straight
-    from the seed, so adopting an existing table costs one pass instead of a copy and a rewrite.
+    Until its first write the table holds the rows of ``seed``, if given. That write merges straight from
+    the seed, so adopting an existing table costs one pass instead of a copy and a rewrite. Plain Parquet
+    that another program left at ``path`` can be read, and so serve as a seed, but not be written to.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str, seed: DataFrame | None = None):
@@ -50,30 +38,19 @@ class ParquetTable:
         fields = [field for field in (*spec.schema, *spec.provenance) if field.name != self._partition]
         self._layout = StructType([*fields, StructField(self._partition, IntegerType())])
 
-    def exists(self) -> bool:
-        return storage.exists(self.spark, self.path)
-
     def read(self) -> DataFrame:
         """The rows, with the declared columns."""
         return self.scan().select(*self.spec.schema.names)
 
     def scan(self) -> DataFrame:
         """The rows with their provenance and partition column. A filter on the latter prunes folders."""
-        if not self._is_written():
-            if self._seed is None:
-                return storage.empty_frame(self.spark, self._layout)
-            return self._conform(self._seed)
-        if self._is_flat():
-            return self._conform(self._load(self.path))
-        rows = self._load(self.path)
-        for staged, partitions in self._unfinished():
-            rows = rows.where(~self._among(partitions)).unionByName(self._load(staged))
-        return rows
+        return self._rows(Snapshot.latest(self.spark, self.path))
 
     def create(self) -> None:
-        """Write the table out, empty or from its seed, unless that has been done."""
-        if not self._is_written():
-            self._write_first(self.scan())
+        """Write the table out, empty or from its seed, unless it is there already."""
+        base = Snapshot.latest(self.spark, self.path)
+        if not base.number and self._foreign_entry() is None:
+            self._write(base, self._rows(base))
 
     def upsert(self, rows: DataFrame, newest_by: Sequence[str] = (), ignore: Sequence[str] = ()) -> None:
         """Replace or add ``rows``, which hold one row per key.
@@ -81,14 +58,14 @@ class ParquetTable:
         With ``newest_by``, a row that is older than the stored one by those columns is passed over. So
         is a row that repeats the stored one in all but the ``ignore`` columns.
         """
-        rows, key = self._conform(rows), self.spec.key
-        if not self._prepare_write():
-            self._write_first(merge.upsert(self.scan(), rows, key))
+        base, key = self._begin(), self.spec.key
+        stored, rows = self._rows(base), self._conform(rows)
+        if not base.number:
+            self._write(base, merge.upsert(stored, rows, key, newest_by))
             return
         compared = [name for name in self.spec.schema.names if name not in (*ignore, *newest_by)]
         rows_can_move = self.spec.partitioning.source not in key
         with storage.scratch_folder(self.spark) as scratch:
-            stored = self.scan()
             if not rows_can_move:
                 rows = storage.materialize(rows, scratch)
                 stored = stored.where(self._among(self._partitions_of(rows)))
@@ -96,113 +73,77 @@ class ParquetTable:
             changes = touched = storage.materialize(changes, scratch)
             if rows_can_move:
                 touched = changes.unionByName(stored.join(changes, list(key), "left_semi"))
-            self._rewrite(merge.upsert(stored, changes, key), self._partitions_of(touched))
+            self._rewrite(base, merge.replace_keys(stored, changes, key), self._partitions_of(touched))
 
     def replace_groups(self, rows: DataFrame) -> None:
         """Where a key has many rows: replace all stored rows of each key that occurs in ``rows``."""
-        rows, key = self._conform(rows), self.spec.key
-        written = self._prepare_write()
-        merged = merge.absent_from(self.scan(), rows.select(*key).distinct(), key).unionByName(rows)
-        if written:
-            self._rewrite(merged, self._partitions_of(rows))
+        base, rows = self._begin(), self._conform(rows)
+        merged = merge.replace_keys(self._rows(base), rows, self.spec.key)
+        if base.number:
+            self._rewrite(base, merged, self._partitions_of(rows))
         else:
-            self._write_first(merged)
+            self._write(base, merged)
 
     def insert_if_absent(self, rows: DataFrame) -> None:
-        """Append those of ``rows`` whose key is new. No stored file is rewritten."""
-        rows = self._conform(rows)
-        if self._prepare_write():
-            new_rows = merge.absent_from(rows, self.scan(), self.spec.key)
-            self._arrange(new_rows).write.mode("append").partitionBy(self._partition).parquet(self.path)
-        else:
-            self._write_first(merge.insert_if_absent(self.scan(), rows, self.spec.key))
+        """Append those of ``rows`` whose key is new. Stored rows win, and are not written again."""
+        if self._seed is not None:
+            self.create()
+        base = self._begin()
+        self._write(base, merge.absent_from(self._conform(rows), self._rows(base), self.spec.key), keep=base.folders)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        rows = self._conform(rows)
-        if not self._prepare_write():
-            self._write_first(rows)
-            return
-        with storage.scratch_folder(self.spark) as scratch:
-            rows = storage.materialize(rows, scratch)
-            self._rewrite(rows, self._partitions_of(self.scan().unionByName(rows)))
+        self._write(self._begin(), self._conform(rows))
 
-    def _load(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self._layout).parquet(path)
+    def _begin(self) -> Snapshot:
+        base = Snapshot.latest(self.spark, self.path)
+        if not base.number and self._foreign_entry() is not None:
+            raise ValueError(f"{self.path} was written by another program; use it as the seed of a new table.")
+        return base
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        present = rows.columns
-        unknown = {f.name: F.lit(None).cast(f.dataType) for f in self.spec.provenance if f.name not in present}
-        added = {**unknown, self._partition: self.spec.partitioning.value}
-        return rows.withColumns(added).select(*self._layout.names)
+    def _foreign_entry(self) -> str | None:
+        names = storage.list_names(self.spark, self.path)
+        return next((name for name in names if not name.startswith(("_", ".", f"{VERSION}="))), None)
+
+    def _rows(self, snapshot: Snapshot) -> DataFrame:
+        reader = self.spark.read.schema(self._layout)
+        if snapshot.folders:
+            return reader.option("basePath", self.path).parquet(*snapshot.paths).drop(VERSION)
+        if not snapshot.number:
+            if entry := self._foreign_entry():
+                rows = reader.parquet(self.path)
+                return rows if entry.startswith(f"{self._partition}=") else self._conform(rows)
+            if self._seed is not None:
+                return self._conform(self._seed)
+        return storage.empty_frame(self.spark, self._layout)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        # Unlike repartition, rebalance spreads a large partition over as many tasks as its size needs.
-        balanced = rows.hint("rebalance", self._partition)
-        return balanced.sortWithinPartitions(self._partition, *(self.spec.order or self.spec.key))
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        unknown = [field for field in self.spec.provenance if field.name not in rows.columns]
+        added = {field.name: F.lit(None).cast(field.dataType) for field in unknown}
+        return rows.withColumns(added | {self._partition: self.spec.partitioning.value}).select(*self._layout.names)
 
     def _partitions_of(self, rows: DataFrame) -> Partitions:
         """The years or buckets that occur: a short list, however many rows there are."""
         return [row[0] for row in rows.select(self._partition).distinct().collect()]
 
     def _among(self, partitions: Partitions) -> Column:
-        partition = F.col(self._partition)
-        named = partition.isNotNull() & partition.isin([value for value in partitions if value is not None])
-        return named | partition.isNull() if None in partitions else named
-
-    def _first_entry(self) -> str | None:
-        names = storage.list_names(self.spark, self.path)
-        return next((name for name in names if not storage.is_hidden(name)), None)
-
-    def _is_written(self) -> bool:
-        if storage.exists(self.spark, f"{self.path}/{FIRST_WRITE}"):
-            return False
-        return self._first_entry() is not None or storage.exists(self.spark, f"{self.path}/{WRITTEN}")
-
-    def _is_flat(self) -> bool:
-        entry = self._first_entry()
-        return entry is not None and not entry.startswith(f"{self._partition}=")
-
-    def _unfinished(self) -> list[tuple[str, Partitions]]:
-        """The folder and partitions of a rewrite that was staged in full but not seen through."""
-        found = []
-        for name in storage.list_names(self.spark, f"{self.path}/{STAGING}"):
-            staged = f"{self.path}/{STAGING}/{name}"
-            pending = storage.exists(self.spark, f"{staged}/{PENDING}")
-            if pending and not storage.exists(self.spark, f"{staged}/{RECOVERED}"):
-                # An empty marker means that the run stopped while writing it, before touching the table.
-                if text := storage.read_text(self.spark, f"{staged}/{PENDING}"):
-                    found.append((staged, json.loads(text)))
-        return found
-
-    def _prepare_write(self) -> bool:
-        """Finish what a stopped run left undone, and tell whether the table has been written before."""
-        if self._is_flat():
-            raise ValueError(
-                f"{self.path} is not laid out in {self._partition}= folders; use it as the seed of a new table."
-            )
-        for staged, partitions in self._unfinished():
-            self._publish(staged, partitions)
-            storage.write_text(self.spark, f"{staged}/{RECOVERED}")
-        return self._is_written()
-
-    def _write_first(self, rows: DataFrame) -> None:
-        with storage.marker(self.spark, f"{self.path}/{FIRST_WRITE}"):
-            overwrite_partitions(self._arrange(rows), self.path, self._partition)
-            storage.write_text(self.spark, f"{self.path}/{WRITTEN}")
-
-    def _rewrite(self, rows: DataFrame, partitions: Partitions) -> None:
-        if not partitions:
-            return
-        with storage.scratch_folder(self.spark, f"{self.path}/{STAGING}") as staged:
-            rows.where(self._among(partitions)).write.mode("append").parquet(staged)
-            with storage.marker(self.spark, f"{staged}/{PENDING}", json.dumps(partitions)):
-                self._publish(staged, partitions)
-
-    def _publish(self, staged: str, partitions: Partitions) -> None:
-        rows = self._load(staged)
-        overwrite_partitions(self._arrange(rows), self.path, self._partition)
-        # Dynamic overwrite passes over a partition that has lost its last row.
-        for value in set(partitions) - set(self._partitions_of(rows)):
-            folder = f"{self._partition}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
-            rows.drop(self._partition).limit(0).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        named = F.col(self._partition).isin([value for value in partitions if value is not None])
+        return named | F.isnull(self._partition) if None in partitions else named
+
+    def _rewrite(self, base: Snapshot, rows: DataFrame, partitions: Partitions) -> None:
+        """Replace the given partitions by their share of ``rows``."""
+        if partitions:
+            replaced = tuple(f"={NULL_PARTITION if value is None else value}" for value in partitions)
+            others = [folder for folder in base.folders if not folder.endswith(replaced)]
+            self._write(base, rows.where(self._among(partitions)), keep=others)
+
+    def _write(self, base: Snapshot, rows: DataFrame, keep: Sequence[str] = ()) -> None:
+        """Make the table consist of ``rows`` and the folders to ``keep``."""
+        version = new_version()
+        # Unlike repartition, rebalance spreads a large partition over as many tasks as its size needs.
+        balanced = rows.hint("rebalance", self._partition)
+        ordered = balanced.sortWithinPartitions(self._partition, *(self.spec.order or self.spec.key))
+        ordered.write.partitionBy(self._partition).parquet(f"{self.path}/{version}")
+        folders = [*keep, *base.partition_folders(version)]
+        if folders != base.folders or not base.number:
+            base.commit(folders)

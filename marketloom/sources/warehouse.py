@@ -1,10 +1,8 @@
 """A folder of tables, with the reports and stream checkpoints of the jobs that fill it."""
 
 import logging
-import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +19,8 @@ from marketloom.sources.catalog import (
     Feed,
     TableSpec,
 )
-from marketloom.sources.tables import ParquetTable, overwrite_partitions
+from marketloom.sources.tables import ParquetTable
+from marketloom.sources.versions import Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -96,26 +95,31 @@ class Warehouse:
         """A new warehouse in the shared folder that starts from this one."""
         return Warehouse(self.spark, storage.new_folder(self.spark), seed=self)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table needs any more, provided that no job or query is running."""
+        tables = [name for name in storage.list_names(self.spark, self.root) if name.endswith(".parquet")]
+        snapshots = [Snapshot.latest(self.spark, f"{self.root}/{name}") for name in sorted(tables)]
+        return [path for snapshot in snapshots for path in snapshot.superseded_paths()]
+
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream records its progress: beside the tables whose state it describes."""
         return f"{self.root}/checkpoints/{stream_name}"
 
     def write_report(self, name: str, rows: DataFrame, run: str | None = None) -> Report:
-        """Keep ``rows`` under ``reports/<name>`` and log their totals. A repeated ``run`` replaces its rows."""
-        run = run or f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self.root}/reports/{name}"
-        overwrite_partitions(rows.withColumn("run", F.lit(run)), folder, "run")
-        if storage.exists(self.spark, f"{folder}/run={run}"):
-            written = self.spark.read.schema(rows.schema).parquet(f"{folder}/run={run}")
-            totals = dict(sorted(written.groupBy("status").count().collect()))
-        else:
-            written, totals = storage.empty_frame(self.spark, rows.schema), {}
+        """Keep ``rows`` under ``reports/<name>`` and log their totals. A repeated ``run`` supersedes itself."""
+        attempt = storage.unique_name()
+        folder = f"{self.root}/reports/{name}/run={run or attempt}/attempt={attempt}"
+        rows.write.parquet(folder)
+        written = self.spark.read.schema(rows.schema).parquet(folder)
+        totals = dict(sorted(written.groupBy("status").count().collect()))
         log.info("%s: %s", name, totals or "nothing to report")
         return Report(written, totals)
 
     def read_report(self, name: str) -> DataFrame:
-        """A report over all runs, told apart by the column ``run``."""
-        return self.spark.read.parquet(f"{self.root}/reports/{name}")
+        """A report over all runs, told apart by the column ``run``. Of a repeated run the last attempt counts."""
+        attempts = self.spark.read.parquet(f"{self.root}/reports/{name}")
+        last = attempts.groupBy("run").agg(F.max("attempt").alias("attempt"))
+        return attempts.join(last, ["run", "attempt"], "left_semi").drop("attempt")
 
     def _is_seeded(self, spec: Feed | TableSpec) -> bool:
         return isinstance(spec, TableSpec) and self._seed is not None and self._seed.has(spec)

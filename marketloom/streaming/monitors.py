@@ -46,8 +46,11 @@ def stream_fetch_outcomes(responses: DataFrame, warehouse: Warehouse, every: str
     Spark's state store holds the counts and every response id seen, as a repeat may come at any time.
     Use its RocksDB provider once the ids outgrow the executors' memory.
     """
-    table = warehouse.table(FETCH_OUTCOMES)
-    return start_stream(fetch_outcomes(responses), warehouse, table.spec.name, lambda hours, _: table.upsert(hours), every)
+
+    def merge(updated_hours: DataFrame, _: str) -> None:
+        warehouse.table(FETCH_OUTCOMES).upsert(updated_hours)
+
+    return start_stream(fetch_outcomes(responses), warehouse, FETCH_OUTCOMES.name, merge, every)
 
 
 def stream_latest_bars(raw_bars: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -28,7 +28,7 @@ def test_update_then_query(spark, odd_market, warehouse, tmp_path, capsys):
     for question in questions:
         main([*question, *stored])
         assert "|CCC " in capsys.readouterr().out
-    assert next((tmp_path / "screen").glob("*.csv")).read_text().startswith("ticker,start_date,start_price,")
+    assert next((tmp_path / "screen").rglob("*.csv")).read_text().startswith("ticker,start_date,start_price,")
 
 
 def test_load_a_folder_of_files_and_show_a_ticker(spark, warehouse, tmp_path, capsys, caplog):
@@ -58,6 +58,12 @@ def test_jobs(spark, odd_market, warehouse, command, table, statement):
     assert_matches_sql(warehouse.read(table), statement, odd_market)
 
 
+def test_watching_the_volume_screen(spark, odd_market, warehouse, capsys):
+    periods = ["--recent", "2025-11-10", "2025-11-18", "--baseline", "2025-10-01", "2025-11-09"]
+    main(["watch-volume", "--input", odd_market, "--warehouse", warehouse.root, *periods, "--ratio", "0"])
+    assert "|ZQVX " in capsys.readouterr().out
+
+
 def test_lookups_in_landed_input(spark, odd_market, capsys):
     main(["cik", "brk.b", "--input", odd_market])
     assert "|BRK-B |0000000030|" in capsys.readouterr().out

@@ -16,7 +16,7 @@ from tests.comparison import assert_matches_sql, assert_rows
 
 
 def table_files(warehouse, specs):
-    return {path for spec in specs for path in Path(warehouse.path(spec)).glob("*=*/*.parquet")}
+    return {path for spec in specs for path in Path(warehouse.path(spec)).rglob("part-*.parquet")}
 
 
 def vendor_bar(close, date="2025-11-17", **others):
@@ -126,7 +126,7 @@ def test_the_archive_gives_back_every_fact_as_reported(spark, warehouse):
     place = {"ns": "us-gaap", "concept": "Revenues", "unit_key": "USD"}
     expected = [{"place": place | {"position": position}, "fact": entry} for position, entry in enumerate(entries)]
     assert sorted(kept, key=lambda entry: entry["place"]["position"]) == expected
-    assert Path(warehouse.path(catalog.FILING_ARCHIVE), "year=2024").is_dir()
+    assert any(Path(warehouse.path(catalog.FILING_ARCHIVE)).glob("*/year=2024"))
 
 
 def test_the_archive_of_the_sample_market_is_complete(spark, sample_market):

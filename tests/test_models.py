@@ -55,8 +55,8 @@ def test_the_volume_forecast_beats_yesterdays_volume(spark, sample_market):
     forecast = models.forecast_volume(spark, sample_market)
     assert_matches_sql(forecast.drop("predicted_log_volume"), models.HELD_OUT_VOLUMES_SQL, sample_market)
     rows = forecast.toPandas()
-    error, naive = (np.linalg.norm(rows[name] - rows["log_volume"]) for name in ("predicted_log_volume", "prior_log_volume"))
-    assert error < 0.95 * naive
+    error = np.linalg.norm(rows["predicted_log_volume"] - rows["log_volume"])
+    assert error < 0.95 * np.linalg.norm(rows["prior_log_volume"] - rows["log_volume"])
 
 
 def test_surge_chances_beat_the_base_rate(spark, sample_market):

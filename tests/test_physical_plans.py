@@ -53,7 +53,8 @@ def test_leaders_are_picked_before_the_shuffle(spark, by_year, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["moving_average", "moving_average_crossings", "exponential_moving_average", "split_events", "price_summary"]
+    "name",
+    ["moving_average", "moving_average_crossings", "exponential_moving_average", "split_events", "price_summary"],
 )
 def test_windows_over_a_ticker_share_one_shuffle(spark, by_year, name):
     assert plan_of(QUERIES[name](spark, by_year)).count("Exchange") == 1

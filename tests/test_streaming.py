@@ -124,7 +124,10 @@ def test_a_correction_withdraws_a_surge_from_a_running_stream(spark, tmp_path, w
 
 def test_a_replaced_filing_takes_its_facts_to_another_mart_row(spark, tmp_path, warehouse):
     inbox, cik_map = Inbox(spark, tmp_path, COMPANY_FACTS), frame(spark, catalog.CIK_MAP, [("b", "2")])
-    bodies = [company(1, Revenues=[fact(val=9)], NetIncomeLoss=[fact(val=2)]), company(2, Revenues=[fact(val=5, fp="FY")])]
+    bodies = [
+        company(1, Revenues=[fact(val=9)], NetIncomeLoss=[fact(val=2)]),
+        company(2, Revenues=[fact(val=5, fp="FY")]),
+    ]
     for number, body in enumerate(bodies):
         companies.stream_company_facts(inbox.deliver([document(number, body)]), cik_map, warehouse).awaitTermination()
     mart = warehouse.read(catalog.MART).select("cik", "ticker", "fp", "revenue", "net_income")

@@ -1,17 +1,18 @@
 """Merging into written tables: what changes, what stays untouched, and what a stop leaves behind."""
 
-import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketloom import Warehouse
-from marketloom.sources import storage, tables
+from marketloom.sources import storage
 from marketloom.sources.catalog import MART, NUMERIC_FACTS, PRICES, UNITS
 from marketloom.sources.tables import ParquetTable
-from tests.builders import frame
+from marketloom.sources.versions import Snapshot
+from tests.builders import at, frame
 from tests.comparison import assert_rows
 
 OLD, NEW, NEWER = date(2020, 1, 2), date(2025, 1, 2), date(2025, 1, 3)
@@ -32,28 +33,27 @@ def opens(table):
 
 
 def files(table, pattern="*"):
-    return set(Path(table.path).glob(f"{pattern}/*.parquet"))
+    return set(Path(table.path).glob(f"version=*/{pattern}/*.parquet"))
 
 
-def stop_while_committing(patch, lost_partition):
-    """Imitate a stop between the removal of a partition and the arrival of its replacement."""
-    commit = tables.overwrite_partitions
-
-    def interrupted(rows, path, partition):
-        commit(rows, path, partition)
-        shutil.rmtree(f"{path}/{lost_partition}")
-        raise InterruptedError
-
-    patch.setattr(tables, "overwrite_partitions", interrupted)
+def stop(*_):
+    raise InterruptedError
 
 
 def test_upsert_rewrites_only_the_years_that_change(spark, table):
-    old_year = files(table, "year=2020")
+    old_year, read_before = files(table, "year=2020"), opens(table)
     table.upsert(frame(spark, PRICES, [STORED[0], *INCOMING]))
     assert_rows(opens(table), MERGED)
     assert files(table, "year=2020") == old_year
-    assert_rows(spark.read.parquet(table.path).select("ticker", "dt", "open"), MERGED)
-    assert not list(Path(table.path, tables.STAGING).iterdir())
+    assert_rows(read_before, STORED)
+
+
+def test_the_table_does_without_its_superseded_folders(spark, warehouse, table):
+    (replaced,) = files(table, "year=2025")
+    table.upsert(frame(spark, PRICES, INCOMING))
+    assert warehouse.superseded_folders() == [str(replaced.parent)]
+    replaced.unlink()
+    assert_rows(opens(table), MERGED)
 
 
 def test_repeating_an_upsert_writes_nothing(spark, table):
@@ -62,27 +62,37 @@ def test_repeating_an_upsert_writes_nothing(spark, table):
     assert files(table) == before
 
 
-def test_a_stop_during_the_commit_loses_no_row(spark, table, monkeypatch):
+@pytest.mark.parametrize("written", [True, False])
+def test_a_stopped_merge_changes_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch, written):
+    table = ParquetTable(spark, PRICES, str(tmp_path / "prices"), seed=frame(spark, PRICES, STORED))
+    if written:
+        table.create()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_while_committing(patch, "year=2025")
+        patch.setattr(Snapshot, "commit", stop)
         table.upsert(frame(spark, PRICES, INCOMING))
+    assert_rows(opens(table), STORED)
+    table.upsert(frame(spark, PRICES, INCOMING))
     assert_rows(opens(table), MERGED)
 
-    table.upsert(frame(spark, PRICES, [("C", NEW, 5.0)]))
-    assert_rows(opens(table), [*MERGED, ("C", NEW, 5.0)])
-    assert spark.read.parquet(table.path).count() == 5
 
-
-def test_a_stop_during_the_first_write_loses_no_seed_row(spark, tmp_path, monkeypatch):
-    table = ParquetTable(spark, PRICES, str(tmp_path / "prices"), seed=frame(spark, PRICES, STORED))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_while_committing(patch, "year=2020")
-        table.upsert(frame(spark, PRICES, INCOMING))
-    assert_rows(opens(table), STORED)
+def test_a_writer_that_was_overtaken_fails(spark, table):
+    overtaken = Snapshot.latest(spark, table.path)
     table.upsert(frame(spark, PRICES, INCOMING))
+    with pytest.raises(FileExistsError):
+        overtaken.commit([])
     assert_rows(opens(table), MERGED)
 
 
+def test_a_seed_keeps_its_newer_rows(spark, warehouse):
+    def delivered(rows, hours):
+        return frame(spark, PRICES, rows).withColumn("landed_at", F.lit(at(hours)))
+
+    warehouse.table(PRICES).upsert(delivered(STORED, 2))
+    copy = warehouse.working_copy().table(PRICES)
+    copy.upsert(delivered(INCOMING, 1), newest_by=["landed_at"])
+    assert_rows(opens(copy), [*STORED, INCOMING[1]])
+
+
 def test_a_replaced_row_leaves_its_old_partition(spark, warehouse):
     facts = warehouse.table(NUMERIC_FACTS)
     stored = [{"fact_id": 1}, {"fact_id": 2, "period_end": OLD}, {"fact_id": 3, "period_end": OLD}]
@@ -100,10 +110,10 @@ def test_stored_rows_win_an_insert(spark, warehouse):
     assert before < files(units)
 
 
-def test_overwrite_leaves_no_outdated_row(spark, warehouse):
+def test_replacing_all_leaves_no_outdated_row(spark, warehouse):
     mart = warehouse.table(MART)
     for companies in (range(20), [3], []):
-        mart.overwrite(frame(spark, MART, [(cik,) for cik in companies]))
+        mart.replace_all(frame(spark, MART, [(cik,) for cik in companies]))
         assert_rows(mart.read().select("cik"), [(cik,) for cik in companies])
 
 
@@ -114,8 +124,10 @@ def test_creating_tables_keeps_existing_ones(warehouse, table):
     assert_rows(warehouse.read(UNITS), [])
 
 
-def test_a_table_in_another_layout_is_read_but_never_written(spark, warehouse):
-    frame(spark, PRICES, STORED).write.parquet(warehouse.path(PRICES))
+@pytest.mark.parametrize("layout", [[], ["year"], ["ticker", "year"], ["year", "ticker"]])
+def test_another_programs_table_is_read_but_never_written(spark, warehouse, layout):
+    rows = frame(spark, PRICES, STORED).withColumn("year", F.year("dt"))
+    rows.write.partitionBy(layout).parquet(warehouse.path(PRICES))
     with pytest.raises(ValueError, match="seed"):
         warehouse.table(PRICES).upsert(frame(spark, PRICES, INCOMING))
     copy = warehouse.working_copy().table(PRICES)
