@@ -10,11 +10,12 @@ from marketloom.functions.dates import Day, day_start
 from marketloom.operators.price_responses import HISTORY_START, latest_histories
 from marketloom.operators.raw_bars import (
     BAR_PRECEDENCE,
+    as_files,
     bars_except,
     load_report,
-    rejected_files,
+    supersede,
+    unloaded_files,
     winning_bars,
-    with_histories,
 )
 from marketloom.operators.summaries import freshest_tickers, table_summary
 from marketloom.operators.universe import file_freshness, price_worklist, responses_for, ticker_universe
@@ -52,8 +53,11 @@ def write_raw_prices(histories: DataFrame, requested: DataFrame, warehouse: Ware
         histories = storage.materialize(histories, scratch)
         sizes = histories.groupBy("ticker").agg(F.count("*").alias("bars"), F.lit("landed").alias("status"))
         outcomes = requested.join(sizes, "ticker", "left").fillna({"bars": 0, "status": "no_data"})
-        report = warehouse.write_report("price_fetch", outcomes)
-        warehouse.table(PRICE_HISTORIES).replace_groups(histories)
+        report, _ = run_together(
+            warehouse.spark,
+            lambda: warehouse.write_report("price_fetch", outcomes),
+            lambda: warehouse.table(PRICE_HISTORIES).replace_groups(histories),
+        )
     return report
 
 
@@ -65,16 +69,12 @@ def land_price_history(
     return write_raw_prices(latest_histories(responses, start, end), requested, warehouse)
 
 
-def landed_bars(raw_bars: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """All files that count: the delivered ``raw_bars`` and the histories landed in the warehouse."""
-    return with_histories(raw_bars, warehouse.read(PRICE_HISTORIES, missing_ok=True))
-
-
 def land_due_prices(
-    listings: DataFrame, responses: DataFrame, raw_bars: DataFrame, warehouse: Warehouse, run_day: Day, start: Day
+    listings: DataFrame, responses: DataFrame, files: DataFrame, warehouse: Warehouse, run_day: Day, start: Day
 ) -> Report:
-    """Land the histories of the listed tickers that have no file from ``run_day``. They then have one."""
-    freshness = file_freshness(landed_bars(raw_bars, warehouse), run_day)
+    """Land the histories of the listed tickers that have neither a file nor a history from ``run_day``."""
+    fetched = as_files(warehouse.read(PRICE_HISTORIES, missing_ok=True))
+    freshness = file_freshness(files.unionByName(fetched, allowMissingColumns=True), run_day)
     with storage.scratch_folder(warehouse.spark) as scratch:
         due = storage.materialize(price_worklist(ticker_universe(listings), freshness), scratch)
         histories = latest_histories(responses_for(responses, due), start)
@@ -87,16 +87,23 @@ def upsert_prices(bars: DataFrame, warehouse: Warehouse, keep_newer: bool = Fals
     warehouse.table(PRICES).upsert(winning_bars(bars), newest_by=BAR_PRECEDENCE if keep_newer else ())
 
 
-def check_files(raw_bars: DataFrame, warehouse: Warehouse, run: str | None = None) -> tuple[Report, DataFrame]:
-    """Report every file as loaded or rejected, and return that with the bars of the loaded ones."""
-    report = warehouse.write_report("price_files", load_report(raw_bars), run)
-    return report, bars_except(raw_bars, rejected_files(report.rows))
+def report_files(files: DataFrame, warehouse: Warehouse, run: str | None = None) -> Report:
+    """Keep a ``load_report`` and log its totals."""
+    return warehouse.write_report("price_files", files, run)
+
 
+def load_price_table(raw_bars: DataFrame, warehouse: Warehouse, files: DataFrame | None = None) -> Report:
+    """Upsert the sound files and the warehouse's raw histories into the price table, creating it if absent.
 
-def load_price_table(raw_bars: DataFrame, warehouse: Warehouse) -> Report:
-    """Upsert all sound files into the price table, which is created if absent."""
-    report, bars = check_files(raw_bars, warehouse)
-    upsert_prices(bars, warehouse)
+    ``files`` is the ``load_report`` of the raw bars, if that is at hand.
+    """
+    files = load_report(raw_bars) if files is None else files
+    if warehouse.has(PRICE_HISTORIES):
+        fetched = as_files(warehouse.read(PRICE_HISTORIES))
+        files = supersede(files, load_report(fetched))
+        raw_bars = raw_bars.unionByName(fetched, allowMissingColumns=True)
+    report = report_files(files, warehouse)
+    upsert_prices(bars_except(raw_bars, unloaded_files(report.rows)), warehouse)
     log.info("%s has the columns %s", PRICES.name, PRICES.schema.simpleString())
     return report
 
@@ -122,8 +129,9 @@ def refresh_prices(
     load: bool = True,
 ) -> PriceRefresh:
     """Run the update, or only one of its two stages. A stage that fails raises, and no later one runs."""
-    fetched = land_due_prices(listings, responses, raw_bars, warehouse, run_day, start) if fetch else None
-    if not load:
-        return PriceRefresh(fetched, None, None)
-    loaded = load_price_table(landed_bars(raw_bars, warehouse), warehouse)
-    return PriceRefresh(fetched, loaded, price_table_status(warehouse))
+    with storage.scratch_folder(warehouse.spark) as scratch:
+        # Both stages decide on this list of files, so the bars themselves are read just once more, to load.
+        files = storage.materialize(load_report(raw_bars), scratch)
+        fetched = land_due_prices(listings, responses, files, warehouse, run_day, start) if fetch else None
+        loaded = load_price_table(raw_bars, warehouse, files) if load else None
+    return PriceRefresh(fetched, loaded, price_table_status(warehouse) if load else None)

@@ -19,6 +19,8 @@ BASELINE_BARS = 20
 FEATURES = ("last_bar", "bar_before", "last_week", "whole_history")
 # Just enough of a penalty to keep the fit defined when features coincide.
 RIDGE = 1e-4
+# Weights keep this many decimals. Later ones vary with the order in which tasks finish.
+DECIMALS = 6
 
 
 def volume_features(prices: DataFrame) -> DataFrame:
@@ -85,5 +87,5 @@ def _split(labelled: DataFrame, cutoff: Day) -> tuple[DataFrame, DataFrame]:
 
 def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
     """The model's linear part as a plain expression, which spares scoring the trip through vectors."""
-    terms = [F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)]
-    return sum(terms, F.lit(model.intercept))
+    terms = [F.col(name) * round(float(weight), DECIMALS) for name, weight in zip(FEATURES, model.coefficients)]
+    return sum(terms, F.lit(round(model.intercept, DECIMALS)))

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.sources import storage
+
 # The quarterly and the annual report. Amendments have other form names.
 REPORT_FORMS = ("10-Q", "10-K")
 # The mart's columns, and the reported concepts that fill them.
@@ -76,16 +78,24 @@ def mart_quarterly(star: Star) -> DataFrame:
     )
 
 
-def metric_history(mart: DataFrame, ticker: str, metric: str = "shares_out") -> DataFrame:
-    """One metric of the companies with exactly this ticker, oldest period first."""
-    return mart.where(F.col("ticker") == ticker).select("period_end", metric).orderBy(F.asc_nulls_last("period_end"))
+def metric_history(star: Star, ticker: str, metric: str = "shares_out") -> DataFrame:
+    """One mart metric of the companies with exactly this ticker, oldest period first.
+
+    Their reports are listed in shared storage at once. Knowing that list to be short, Spark filters the
+    facts with it in the scan, instead of aggregating those of all companies.
+    """
+    companies = star.entities.where(F.col("ticker") == ticker)
+    reports = storage.materialize(star.reports.join(companies, "cik", "left_semi"))
+    mart = mart_quarterly(Star(star.facts.join(reports, "accn", "left_semi"), reports, companies, star.concepts))
+    return mart.select("period_end", metric).orderBy(F.asc_nulls_last("period_end"))
 
 
-def peer_revenue(mart: DataFrame, entities: DataFrame, industry: str, fy: int, fp: str) -> DataFrame:
+def peer_revenue(star: Star, industry: str, fy: int, fp: str) -> DataFrame:
     """The revenue of one industry's companies in one fiscal period, highest first."""
     return (
-        mart.where((F.col("fy") == fy) & (F.col("fp") == fp))
-        .join(entities.where(F.col("industry") == industry), "cik", "left_semi")
+        mart_quarterly(star)
+        .where((F.col("fy") == fy) & (F.col("fp") == fp))
+        .join(star.entities.where(F.col("industry") == industry), "cik", "left_semi")
         .select("ticker", "revenue")
         .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("ticker"))
     )

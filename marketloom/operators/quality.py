@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import hour_start
-from marketloom.functions.measures import approx_distinct
+from marketloom.functions.measures import approx_distinct, varies
 from marketloom.operators.merge import dedupe_by_key
 from marketloom.operators.raw_bars import BAR_KEY, BAR_VALUES, accepted_bars, conform_bars, winning_bars
+from marketloom.sources import storage
 
 PRICE_COLUMNS = ("open", "high", "low", "close", "adj_close")
 
@@ -78,8 +79,16 @@ def bar_revisions(raw_bars: DataFrame) -> DataFrame:
     A ticker can land any number of times, so a bar's versions are first chained within each hour and the
     hours then chained in turn. No window holds all versions of a bar.
     """
+
+    def differs(name: str) -> Column:
+        return varies(name) | F.count(name).between(1, F.count("*") - 1)
+
+    # Few bars are ever revised. Finding those by hashing first spares all others the sorting below.
+    bars = accepted_bars(raw_bars)
+    verdicts = bars.groupBy(*BAR_KEY).agg((differs("close") | differs("volume")).alias("disputed"))
+    disputed = bars.join(storage.materialize(verdicts.where("disputed")), list(BAR_KEY), "left_semi")
     figures = F.struct("close", "volume")
-    versions = dedupe_by_key(accepted_bars(raw_bars), [*BAR_KEY, "landed_at"], BAR_VALUES).select(
+    versions = dedupe_by_key(disputed, [*BAR_KEY, "landed_at"], BAR_VALUES).select(
         *BAR_KEY,
         hour_start(F.col("landed_at")).alias("hour"),
         "landed_at",

@@ -46,9 +46,9 @@ def load_report(raw_bars: DataFrame) -> DataFrame:
     return counts.select(*FILE_KEY, ticker.alias("ticker"), "row_count", "bad_rows", status.alias("status"))
 
 
-def rejected_files(report: DataFrame) -> DataFrame:
-    """The files that a ``load_report`` rejects."""
-    return report.where(F.col("status") == "rejected").select(*FILE_KEY)
+def unloaded_files(report: DataFrame) -> DataFrame:
+    """The files of a ``load_report`` that don't load."""
+    return report.where(F.col("status") != "loaded").select(*FILE_KEY)
 
 
 def bars_except(raw_bars: DataFrame, files: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def accepted_bars(raw_bars: DataFrame, scratch: str | None = None) -> DataFrame:
     The rejected files are listed in shared storage at once. Knowing that list's size, Spark broadcasts it
     when it is short, and shuffles the bars by file only when it is not.
     """
-    return bars_except(raw_bars, storage.materialize(rejected_files(load_report(raw_bars)), scratch))
+    return bars_except(raw_bars, storage.materialize(unloaded_files(load_report(raw_bars)), scratch))
 
 
 def winning_bars(bars: DataFrame) -> DataFrame:
@@ -70,10 +70,14 @@ def winning_bars(bars: DataFrame) -> DataFrame:
     return dedupe_by_key(bars, BAR_KEY, BAR_PRECEDENCE)
 
 
-def with_histories(raw_bars: DataFrame, histories: DataFrame) -> DataFrame:
-    """Add fetched histories to the raw bars. Each is one file, which voids its ticker's earlier files."""
-    fetched = histories.groupBy("ticker").agg(F.max("landed_at").alias("fetched_at"))
-    superseded = [file_ticker(F.col("file_name")) == F.col("ticker"), F.col("landed_at") < F.col("fetched_at")]
-    as_files = histories.withColumn("file_name", F.concat("ticker", F.lit(PRICE_FILE_SUFFIX)))
-    files = raw_bars.join(fetched, superseded, "left_anti").unionByName(as_files, allowMissingColumns=True)
-    return files.select(*raw_bars.columns)
+def as_files(histories: DataFrame) -> DataFrame:
+    """Fetched histories as raw bars, each ticker's as one file."""
+    return histories.withColumn("file_name", F.concat("ticker", F.lit(PRICE_FILE_SUFFIX))).drop("ticker")
+
+
+def supersede(report: DataFrame, history_report: DataFrame) -> DataFrame:
+    """Both reports as one, in which a whole history makes its ticker's earlier files ``superseded``."""
+    fetched = history_report.select("ticker", F.col("landed_at").alias("fetched_at"))
+    status = F.when(F.col("landed_at") < F.col("fetched_at"), "superseded").otherwise(F.col("status"))
+    marked = report.join(fetched, "ticker", "left").withColumn("status", status)
+    return history_report.unionByName(marked.drop("fetched_at"))

@@ -54,7 +54,7 @@ MART_QUARTERLY_SQL = mart_sql(*_STORED_STAR)
 
 def metric_history(spark: SparkSession, folder: str, ticker: str = TICKER, metric: str = "shares_out") -> DataFrame:
     """One of a ticker's mart metrics over time."""
-    return mart.metric_history(mart.mart_quarterly(Warehouse(spark, folder).star()), ticker, metric)
+    return mart.metric_history(Warehouse(spark, folder).star(), ticker, metric)
 
 
 METRIC_HISTORY_SQL = f"""
@@ -64,8 +64,7 @@ METRIC_HISTORY_SQL = f"""
 
 def peer_revenue(spark: SparkSession, folder: str, industry: str = "Semi", fy: int = 2025, fp: str = "Q2") -> DataFrame:
     """The revenues of one industry's companies in one fiscal period."""
-    star = Warehouse(spark, folder).star()
-    return mart.peer_revenue(mart.mart_quarterly(star), star.entities, industry, fy, fp)
+    return mart.peer_revenue(Warehouse(spark, folder).star(), industry, fy, fp)
 
 
 PEER_REVENUE_SQL = f"""

@@ -68,8 +68,7 @@ LAND_PRICE_HISTORY_SQL = f"""
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write, log the totals of and return the verdict on each landed file."""
     source = Warehouse(spark, folder)
-    report, _ = jobs.check_files(source.read(RAW_BARS), source.working_copy())
-    return report.rows
+    return jobs.report_files(raw_bars.load_report(source.read(RAW_BARS)), source.working_copy()).rows
 
 
 LOAD_REPORT_SQL = f"""

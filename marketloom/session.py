@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the aggregate that follows then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON compresses so well that the default of 1 MB would leave a small batch to a single task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # One merge generates more classes than the default cache holds, and a stream needs them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression costs more than a short query does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

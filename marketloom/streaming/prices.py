@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marketloom.functions.dates import Day
-from marketloom.jobs.prices import check_files, upsert_prices
+from marketloom.jobs.prices import report_files, upsert_prices
 from marketloom.operators.price_responses import HISTORY_START, accepted_response_bars, check_responses
+from marketloom.operators.raw_bars import bars_except, load_report, unloaded_files
 from marketloom.sources import storage
 from marketloom.sources.warehouse import Warehouse
 from marketloom.streaming.runner import start_stream
@@ -15,8 +16,8 @@ def incremental_price_load(raw_bars: DataFrame, warehouse: Warehouse, every: str
     """Load files as they land. A file is judged as a whole, so all its rows must arrive in one batch."""
 
     def merge(batch: DataFrame, run: str) -> None:
-        _, bars = check_files(batch, warehouse, run)
-        upsert_prices(bars, warehouse, keep_newer=True)
+        report = report_files(load_report(batch), warehouse, run)
+        upsert_prices(bars_except(batch, unloaded_files(report.rows)), warehouse, keep_newer=True)
 
     return start_stream(raw_bars, warehouse, "price_files", merge, every)
 
