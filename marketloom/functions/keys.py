@@ -1,4 +1,4 @@
-"""Company numbers (CIK) and the hashed keys of the star schema."""
+"""Company numbers (CIK), hash buckets and the hashed keys of the star schema."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +22,13 @@ def hash_id(text: Column) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 16), 16, -10).cast("bigint")
 
 
+def bucket_of(value: Column, buckets: int) -> Column:
+    """Which of a table's hash buckets a ticker or company belongs to."""
+    return F.pmod(F.xxhash64(value.cast("string")), F.lit(buckets)).cast("int")
+
+
 def concept_id(namespace: Column, name: Column) -> Column:
+    """The key of a concept."""
     return hash_id(F.concat_ws(":", namespace, name))
 
 

@@ -8,7 +8,9 @@ PRICE_FILE_SUFFIX = ".parquet"
 
 def strip_space(text: Column) -> Column:
     """Remove surrounding Unicode white space; ``trim`` would leave tabs and no-break spaces."""
-    return F.regexp_replace(text, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
+    space = r"\p{IsWhite_Space}"
+    # Without the look-behind, an inner run of spaces would be scanned again from each of its characters.
+    return F.regexp_replace(text, rf"^{space}++|(?<!{space}){space}++\z", "")
 
 
 def clean_symbol(symbol: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import Period
+from marketloom.functions.keys import bucket_of
 from marketloom.operators.raw_bars import BAR_KEY, BAR_VALUES
 
 
@@ -22,8 +23,12 @@ def within(prices: DataFrame, *periods: Period) -> DataFrame:
 
 
 def _bars_of(prices: DataFrame, ticker: str) -> DataFrame:
+    """One ticker's bars. If ``prices`` is a table stored in buckets, the other buckets are not read."""
     # Tickers are stored in upper case. Comparing the bare column lets the filter reach the Parquet reader.
-    return prices.where(F.col("ticker") == ticker.upper()).select(*BAR_KEY, *BAR_VALUES)
+    wanted = F.lit(ticker.upper())
+    if "bucket" in prices.columns and (buckets := prices.schema["bucket"].metadata.get("buckets")):
+        prices = prices.where(F.col("bucket") == bucket_of(wanted, buckets))
+    return prices.where(F.col("ticker") == wanted).select(*BAR_KEY, *BAR_VALUES)
 
 
 def ticker_history(prices: DataFrame, ticker: str) -> DataFrame:

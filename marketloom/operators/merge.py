@@ -21,17 +21,14 @@ def dedupe_by_key(
     return kept.select(*key, "kept.*").select(*rows.columns)
 
 
-def _same_key(key: Sequence[str]) -> list[Column]:
-    return [F.col(f"these.{name}").eqNullSafe(F.col(f"others.{name}")) for name in key]
-
-
 def _values(side: str, names: Sequence[str]) -> Column:
     return F.struct(*[f"{side}.{name}" for name in names])
 
 
 def absent_from(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key doesn't occur in ``others``. Nulls in a key match each other."""
-    return rows.alias("these").join(others.alias("others"), _same_key(key), "left_anti")
+    same_key = [F.col(f"these.{name}").eqNullSafe(F.col(f"others.{name}")) for name in key]
+    return rows.alias("these").join(others.alias("others"), same_key, "left_anti")
 
 
 def replace_keys(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -62,7 +59,10 @@ def effective_changes(
     newest_by: Sequence[str] = (),
 ) -> DataFrame:
     """The incoming rows that neither repeat their stored row nor, by ``newest_by``, are older than it."""
-    redundant = _values("these", compared) == _values("others", compared)
+    redundant = _values("new", compared) == _values("old", compared)
     if newest_by:
-        redundant |= _values("these", newest_by) < _values("others", newest_by)
-    return incoming.alias("these").join(stored.alias("others"), [*_same_key(key), redundant], "left_anti")
+        redundant |= _values("new", newest_by) < _values("old", newest_by)
+    # An anti-join can't broadcast its left side, so the stored rows are first cut down by a join that can.
+    matched = stored.join(incoming.select(*key), list(key), "left_semi")
+    same_key = [F.col(f"new.{name}") == F.col(f"old.{name}") for name in key]
+    return incoming.alias("new").join(matched.alias("old"), [*same_key, redundant], "left_anti")

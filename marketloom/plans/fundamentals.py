@@ -81,7 +81,7 @@ def partitioned_fact_store(
     source = Warehouse(spark, folder)
     store = source.working_copy().table(NUMERIC_FACTS)
     store.create()
-    facts = store.scan().drop("created_at", *NUMERIC_FACTS.provenance.names)
+    facts = store.scan().drop("created_at", "bucket", *NUMERIC_FACTS.provenance.names)
     return mart.concept_facts(facts, source.read(CONCEPTS), namespace, concept, year)
 
 

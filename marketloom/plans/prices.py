@@ -71,7 +71,7 @@ def partitioned_price_store(spark: SparkSession, folder: str, period: Period = Y
     """Write the price table in folders by year, and read a period back from the years that it touches."""
     warehouse = Warehouse(spark, folder).working_copy()
     warehouse.table(PRICES).create()
-    return lookups.within(warehouse.prices(), period)
+    return lookups.within(warehouse.prices(), period).drop("bucket")
 
 
 PARTITIONED_PRICE_STORE_SQL = """

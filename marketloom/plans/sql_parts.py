@@ -8,34 +8,41 @@ GREATEST_BAR_FIRST = ", ".join(f"{name} DESC NULLS LAST" for name in PRICE_COLUM
 
 
 def iso_day(text: str) -> str:
+    """The day that the text spells as yyyy-mm-dd, else null."""
     is_day = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND ({text}) NOT LIKE '0000%'"
     return f"CASE WHEN {is_day} THEN TRY_CAST({text} AS DATE) END"
 
 
 def stripped(text: str) -> str:
+    """The text without surrounding Unicode white space."""
     return f"regexp_replace({text}, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g')"
 
 
 def json_of_type(text: str, json_type: str) -> str:
+    """The text if it is well-formed JSON of this type, else null."""
     return f"CASE WHEN json_type(CASE WHEN json_valid({text}) THEN {text} END) = '{json_type}' THEN {text} END"
 
 
 def json_number(holder: str, key: str) -> str:
+    """A key's value if it is a JSON number."""
     is_number = f"json_type({holder}, '$.{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
     return f"CASE WHEN {is_number} THEN ({holder} ->> '$.{key}')::DOUBLE END"
 
 
 def json_integer(holder: str, key: str) -> str:
+    """A key's value if it is a JSON integer."""
     is_integer = f"json_type({holder}, '$.{key}') IN ('BIGINT', 'UBIGINT')"
     return f"CASE WHEN {is_integer} THEN TRY_CAST({holder} ->> '$.{key}' AS BIGINT) END"
 
 
 def hash_id(text: str) -> str:
+    """The first 64 bits of the text's MD5, signed."""
     unsigned = f"('0x' || left(md5({text}), 16))::UBIGINT::HUGEINT"
     return f"(({unsigned} + {2**63}) % {2**64} - {2**63})::BIGINT"
 
 
 def universe(funds: Sequence[str]) -> str:
+    """The cleaned symbols of the listings and the funds."""
     return f"""(
         SELECT DISTINCT translate(upper({stripped("symbol")}), '^.', '--') AS ticker
         FROM (SELECT symbol FROM listings UNION ALL SELECT unnest({list(funds)}))
@@ -44,10 +51,12 @@ def universe(funds: Sequence[str]) -> str:
 
 
 def accepted(files: str) -> str:
+    """The bars of the files whose dates are all valid."""
     return f"(FROM {files} QUALIFY bool_and(dt IS NOT NULL) OVER (PARTITION BY file_name, landed_at))"
 
 
 def winners(bars: str) -> str:
+    """The version of each bar that counts."""
     return f"""(
         SELECT {PRICE_COLUMNS} FROM {bars}
         QUALIFY row_number() OVER (PARTITION BY ticker, dt ORDER BY landed_at DESC, {GREATEST_BAR_FIRST}) = 1
@@ -55,14 +64,16 @@ def winners(bars: str) -> str:
 
 
 def merged(preferred: str, other: str, key: str) -> str:
+    """The preferred rows, and the other rows of all other keys."""
     return f"""
-        SELECT * EXCLUDE (preference)
-        FROM (SELECT *, 1 AS preference FROM {preferred} UNION ALL SELECT *, 2 FROM {other})
-        QUALIFY preference = min(preference) OVER (PARTITION BY {key})
+        SELECT * EXCLUDE (priority)
+        FROM (SELECT *, 1 AS priority FROM {preferred} UNION ALL SELECT *, 2 FROM {other})
+        QUALIFY priority = min(priority) OVER (PARTITION BY {key})
     """
 
 
 def moving_averages(bars: str) -> str:
+    """Each bar with its 20-bar mean close."""
     return f"""
         SELECT ticker, dt, close, avg(close) OVER (PARTITION BY ticker ORDER BY dt ROWS 19 PRECEDING) AS ma_20
         FROM {bars}
@@ -70,6 +81,8 @@ def moving_averages(bars: str) -> str:
 
 
 def volume_ratios(bars: str, recent: tuple[str, str], baseline: tuple[str, str]) -> str:
+    """Each ticker's mean volumes in two periods and their ratio, where the baseline is positive."""
+
     def means(start: str, end: str) -> str:
         period = f"dt BETWEEN '{start}' AND '{end}'"
         return f"(SELECT ticker, avg(volume) AS mean, count(*) AS days FROM {bars} WHERE {period} GROUP BY 1)"

@@ -1,10 +1,7 @@
 """The tables: their columns, keys and folder layouts."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STRING = T.StringType()
@@ -20,29 +17,6 @@ def columns(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """How rows go to ``name=value`` folders: by an integer derived from the column ``source``."""
-
-    name: str
-    source: str
-    derive: Callable[[str], Column]
-
-    @property
-    def value(self) -> Column:
-        return self.derive(self.source)
-
-
-def by_year(source: str) -> Partitioning:
-    """Folders by calendar year: a date range reads, and a daily load rewrites, only a few of them."""
-    return Partitioning("year", source, F.year)
-
-
-def by_bucket(source: str, buckets: int = 8) -> Partitioning:
-    """Folders by hash, for tables without a time axis. The count is fixed for the life of a table."""
-    return Partitioning("bucket", source, lambda name: F.pmod(F.xxhash64(name), F.lit(buckets)).cast("int"))
-
-
 @dataclass(frozen=True)
 class Feed:
     """Landed input, which the library only reads."""
@@ -55,16 +29,27 @@ class Feed:
 class TableSpec:
     """A table that the library keeps.
 
-    ``provenance`` columns are stored beside the data and say which delivery a row came from. ``order``
-    sorts the rows within each file, by default by the key, so that Parquet statistics act as an index.
+    Rows go to folders by a hash of ``bucket_by`` and by year: that of the date ``year_of``, or a column
+    called ``year``. ``order`` sorts each file, by default by the key, so that Parquet statistics act as an
+    index. ``provenance`` columns are stored beside the data and say which delivery a row came from.
     """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...]
-    partitioning: Partitioning
-    provenance: T.StructType = field(default_factory=T.StructType)
+    bucket_by: str | None = None
+    year_of: str | None = None
     order: tuple[str, ...] = ()
+    provenance: T.StructType = field(default_factory=T.StructType)
+
+    @property
+    def partition_columns(self) -> list[str]:
+        return ["year", "bucket"] if self.year_of or "year" in self.schema.names else ["bucket"]
+
+    @property
+    def key_decides_partition(self) -> bool:
+        """Whether a row is sure to lie in the same folder as the row that it replaces."""
+        return "year" not in self.schema.names and {self.bucket_by, self.year_of} <= {None, *self.key}
 
 
 _RESPONSE = columns(response_id=BIGINT, ticker=STRING, status=INT, body=STRING, fetched_at=TIMESTAMP)
@@ -100,28 +85,29 @@ PRICES = TableSpec(
         volume=BIGINT,
     ),
     key=("ticker", "dt"),
-    partitioning=by_year("dt"),
+    bucket_by="ticker",
+    year_of="dt",
     provenance=columns(landed_at=TIMESTAMP),
 )
 PRICE_HISTORIES = TableSpec(
     "raw_price_history",
     columns(ticker=STRING, landed_at=TIMESTAMP, **_VENDOR_BAR, other_fields=STRING),
     key=("ticker",),
-    partitioning=by_bucket("ticker"),
+    bucket_by="ticker",
     order=("ticker", "date"),
 )
 PROFILES = TableSpec(
     "company_profile",
     columns(ticker=STRING, name=STRING, market_cap=DOUBLE, body=STRING, fetched_at=TIMESTAMP),
     key=("ticker",),
-    partitioning=by_bucket("ticker"),
+    bucket_by="ticker",
     provenance=columns(response_id=BIGINT),
 )
 ENTITIES = TableSpec(
     "dim_entity",
     columns(cik=BIGINT, ticker=STRING, entity_name=STRING, industry=STRING),
     key=("cik",),
-    partitioning=by_bucket("cik"),
+    bucket_by="cik",
     provenance=_FROM_DOCUMENT,
 )
 FILINGS = TableSpec(
@@ -137,7 +123,7 @@ FILINGS = TableSpec(
         frame=STRING,
     ),
     key=("accn",),
-    partitioning=by_bucket("accn"),
+    bucket_by="cik",
     provenance=_FROM_DOCUMENT,
     order=("cik", "filed_date"),
 )
@@ -145,13 +131,11 @@ CONCEPTS = TableSpec(
     "dim_concept",
     columns(concept_id=BIGINT, ns=STRING, name=STRING, label=STRING, description=STRING),
     key=("concept_id",),
-    partitioning=by_bucket("concept_id", 1),
 )
 UNITS = TableSpec(
     "dim_unit",
     columns(unit_id=BIGINT, unit_key=STRING, detail=STRING),
     key=("unit_id",),
-    partitioning=by_bucket("unit_id", 1),
 )
 NUMERIC_FACTS = TableSpec(
     "fact_numeric",
@@ -169,7 +153,8 @@ NUMERIC_FACTS = TableSpec(
         created_at=TIMESTAMP,
     ),
     key=("fact_id",),
-    partitioning=by_year("period_end"),
+    bucket_by="cik",
+    year_of="period_end",
     provenance=_FROM_DOCUMENT,
     order=("cik", "concept_id", "period_end"),
 )
@@ -177,14 +162,13 @@ TEXT_FACTS = TableSpec(
     "fact_text",
     columns(fact_id=BIGINT, cik=BIGINT, accn=STRING, concept_id=BIGINT, value_text=STRING),
     key=("fact_id",),
-    partitioning=by_bucket("fact_id"),
+    bucket_by="cik",
     provenance=_FROM_DOCUMENT,
 )
 FILING_ARCHIVE = TableSpec(
     "raw_filing",
     columns(doc_id=BIGINT, cik=BIGINT, year=INT, accn=STRING, fact_count=BIGINT, facts_json=STRING),
     key=("doc_id", "accn"),
-    partitioning=Partitioning("year", "year", F.col),
     order=("cik", "accn"),
 )
 MART = TableSpec(
@@ -201,7 +185,7 @@ MART = TableSpec(
         net_income=DOUBLE,
     ),
     key=("cik", "fy", "fp", "period_end"),
-    partitioning=by_bucket("cik"),
+    bucket_by="cik",
 )
 
 STAR_SCHEMA = (ENTITIES, FILINGS, CONCEPTS, UNITS, NUMERIC_FACTS, TEXT_FACTS)

@@ -1,22 +1,25 @@
 """Merging rows into a partitioned Parquet table, which has no ``MERGE INTO``.
 
-A merge writes anew only the partitions in which something changes. It takes effect whole or not at all,
-and a DataFrame that was read before it goes on seeing the earlier rows.
+Rows lie in folders by a hash bucket of their ticker or company and, where they are dated, by year. A merge
+writes anew only the folders in which something changes. It takes effect whole or not at all, and a
+DataFrame that was read before it goes on seeing the earlier rows.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from marketloom.functions.keys import bucket_of
 from marketloom.operators import merge
 from marketloom.sources import storage
 from marketloom.sources.catalog import TableSpec
 from marketloom.sources.versions import VERSION, Snapshot, new_version
 
-Partitions = list[int | None]
-
+# Unless told otherwise, a new table gets one bucket for this many cores of the cluster that creates it.
+CORES_PER_BUCKET = 8
 # What Spark calls the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -25,31 +28,31 @@ class ParquetTable:
     """The table ``spec`` at ``path``, for one writer at a time.
 
     Until its first write the table holds the rows of ``seed``, if given. That write merges straight from
-    the seed, so adopting an existing table costs one pass instead of a copy and a rewrite. Plain Parquet
-    that another program left at ``path`` can be read, and so serve as a seed, but not be written to.
+    the seed, so adopting an existing table costs one pass instead of a copy and a rewrite. It also fixes
+    the number of ``buckets``. Plain Parquet that another program left at ``path`` can be read, and so
+    serve as a seed, but not be written to.
     """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, path: str, seed: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, spec: TableSpec, path: str, seed: DataFrame | None = None, buckets: int | None = None
+    ):
         self.spark = spark
         self.spec = spec
         self.path = path.rstrip("/")
         self._seed = seed
-        self._partition = spec.partitioning.name
-        fields = [field for field in (*spec.schema, *spec.provenance) if field.name != self._partition]
-        self._layout = StructType([*fields, StructField(self._partition, IntegerType())])
+        self._buckets = buckets
 
     def read(self) -> DataFrame:
         """The rows, with the declared columns."""
         return self.scan().select(*self.spec.schema.names)
 
     def scan(self) -> DataFrame:
-        """The rows with their provenance and partition column. A filter on the latter prunes folders."""
+        """The rows with their provenance and partition columns. A filter on the latter prunes folders."""
         return self._rows(Snapshot.latest(self.spark, self.path))
 
     def create(self) -> None:
         """Write the table out, empty or from its seed, unless it is there already."""
-        base = Snapshot.latest(self.spark, self.path)
-        if not base.number and self._foreign_entry() is None:
+        if self._foreign_entry() is None and not (base := self._begin()).number:
             self._write(base, self._rows(base))
 
     def upsert(self, rows: DataFrame, newest_by: Sequence[str] = (), ignore: Sequence[str] = ()) -> None:
@@ -58,92 +61,109 @@ class ParquetTable:
         With ``newest_by``, a row that is older than the stored one by those columns is passed over. So
         is a row that repeats the stored one in all but the ``ignore`` columns.
         """
-        base, key = self._begin(), self.spec.key
-        stored, rows = self._rows(base), self._conform(rows)
+        base, key = self._begin(), list(self.spec.key)
+        rows = self._conform(rows, base)
         if not base.number:
-            self._write(base, merge.upsert(stored, rows, key, newest_by))
+            self._write(base, merge.upsert(self._rows(base), rows, key, newest_by))
             return
+
+        def stored_partitions(incoming: DataFrame) -> set[str]:
+            if self.spec.key_decides_partition:
+                return self._partitions_of(incoming)
+            return self._partitions_of(self._rows(base).join(incoming, key, "left_semi").unionByName(incoming))
+
         compared = [name for name in self.spec.schema.names if name not in (*ignore, *newest_by)]
-        rows_can_move = self.spec.partitioning.source not in key
         with storage.scratch_folder(self.spark) as scratch:
-            if not rows_can_move:
-                rows = storage.materialize(rows, scratch)
-                stored = stored.where(self._among(self._partitions_of(rows)))
+            rows = storage.materialize(rows, scratch)
+            stored = self._rows(base.within(stored_partitions(rows)))
             changes = merge.effective_changes(stored, rows, key, [*compared, *newest_by], newest_by)
-            changes = touched = storage.materialize(changes, scratch)
-            if rows_can_move:
-                touched = changes.unionByName(stored.join(changes, list(key), "left_semi"))
-            self._rewrite(base, merge.replace_keys(stored, changes, key), self._partitions_of(touched))
+            changes = storage.materialize(changes, scratch)
+            self._rewrite(base, changes, stored_partitions(changes))
 
     def replace_groups(self, rows: DataFrame) -> None:
         """Where a key has many rows: replace all stored rows of each key that occurs in ``rows``."""
-        base, rows = self._begin(), self._conform(rows)
-        merged = merge.replace_keys(self._rows(base), rows, self.spec.key)
+        base = self._begin_seeded()
+        rows = self._conform(rows, base)
         if base.number:
-            self._rewrite(base, merged, self._partitions_of(rows))
+            self._rewrite(base, rows, self._partitions_of(rows))
         else:
-            self._write(base, merged)
+            self._write(base, rows)
 
     def insert_if_absent(self, rows: DataFrame) -> None:
         """Append those of ``rows`` whose key is new. Stored rows win, and are not written again."""
-        if self._seed is not None:
-            self.create()
-        base = self._begin()
-        self._write(base, merge.absent_from(self._conform(rows), self._rows(base), self.spec.key), keep=base.folders)
+        base = self._begin_seeded()
+        new_rows = merge.absent_from(self._conform(rows, base), self._rows(base), self.spec.key)
+        self._write(base, new_rows, keep=base.folders)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(self._begin(), self._conform(rows))
+        base = self._begin()
+        self._write(base, self._conform(rows, base))
 
     def _begin(self) -> Snapshot:
         base = Snapshot.latest(self.spark, self.path)
-        if not base.number and self._foreign_entry() is not None:
+        if base.number:
+            return base
+        if self._foreign_entry() is not None:
             raise ValueError(f"{self.path} was written by another program; use it as the seed of a new table.")
-        return base
+        cores = self.spark.sparkContext.defaultParallelism
+        return replace(base, buckets=self._buckets or max(cores // CORES_PER_BUCKET, 1))
+
+    def _begin_seeded(self) -> Snapshot:
+        if self._seed is not None:
+            self.create()
+        return self._begin()
 
     def _foreign_entry(self) -> str | None:
         names = storage.list_names(self.spark, self.path)
         return next((name for name in names if not name.startswith(("_", ".", f"{VERSION}="))), None)
 
+    def _layout(self) -> StructType:
+        partitions = self.spec.partition_columns
+        fields = [field for field in (*self.spec.schema, *self.spec.provenance) if field.name not in partitions]
+        return StructType([*fields, *[StructField(name, IntegerType()) for name in partitions]])
+
     def _rows(self, snapshot: Snapshot) -> DataFrame:
-        reader = self.spark.read.schema(self._layout)
+        reader = self.spark.read.schema(self._layout())
         if snapshot.folders:
-            return reader.option("basePath", self.path).parquet(*snapshot.paths).drop(VERSION)
+            rows = reader.option("basePath", self.path).parquet(*snapshot.paths).drop(VERSION)
+            return rows.withMetadata("bucket", {"buckets": snapshot.buckets})
         if not snapshot.number:
             if entry := self._foreign_entry():
-                rows = reader.parquet(self.path)
-                return rows if entry.startswith(f"{self._partition}=") else self._conform(rows)
+                return self._conform(reader.parquet(self.path), snapshot, has_year=entry.startswith("year="))
             if self._seed is not None:
-                return self._conform(self._seed)
-        return storage.empty_frame(self.spark, self._layout)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        unknown = [field for field in self.spec.provenance if field.name not in rows.columns]
-        added = {field.name: F.lit(None).cast(field.dataType) for field in unknown}
-        return rows.withColumns(added | {self._partition: self.spec.partitioning.value}).select(*self._layout.names)
-
-    def _partitions_of(self, rows: DataFrame) -> Partitions:
-        """The years or buckets that occur: a short list, however many rows there are."""
-        return [row[0] for row in rows.select(self._partition).distinct().collect()]
-
-    def _among(self, partitions: Partitions) -> Column:
-        named = F.col(self._partition).isin([value for value in partitions if value is not None])
-        return named | F.isnull(self._partition) if None in partitions else named
-
-    def _rewrite(self, base: Snapshot, rows: DataFrame, partitions: Partitions) -> None:
-        """Replace the given partitions by their share of ``rows``."""
+                return self._conform(self._seed, snapshot, has_year="year" in self._seed.columns)
+        return storage.empty_frame(self.spark, self._layout())
+
+    def _conform(self, rows: DataFrame, snapshot: Snapshot, has_year: bool = False) -> DataFrame:
+        spec = self.spec
+        added = {old.name: F.lit(None).cast(old.dataType) for old in spec.provenance if old.name not in rows.columns}
+        added["bucket"] = bucket_of(F.col(spec.bucket_by), snapshot.buckets) if spec.bucket_by else F.lit(0)
+        if spec.year_of and not has_year:
+            added["year"] = F.year(spec.year_of)
+        return rows.withColumns(added).select(*self._layout().names)
+
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        """The folders, such as ``year=2025/bucket=3``, that rows fall in. Years times buckets bound their number."""
+        return {
+            "/".join(f"{name}={NULL_PARTITION if value is None else value}" for name, value in row.asDict().items())
+            for row in rows.select(*self.spec.partition_columns).distinct().collect()
+        }
+
+    def _rewrite(self, base: Snapshot, rows: DataFrame, partitions: set[str]) -> None:
+        """Write the given partitions anew, with ``rows`` in place of the stored rows of their keys."""
         if partitions:
-            replaced = tuple(f"={NULL_PARTITION if value is None else value}" for value in partitions)
-            others = [folder for folder in base.folders if not folder.endswith(replaced)]
-            self._write(base, rows.where(self._among(partitions)), keep=others)
+            touched = base.within(partitions)
+            untouched = sorted(set(base.folders) - set(touched.folders))
+            self._write(base, merge.replace_keys(self._rows(touched), rows, self.spec.key), keep=untouched)
 
     def _write(self, base: Snapshot, rows: DataFrame, keep: Sequence[str] = ()) -> None:
         """Make the table consist of ``rows`` and the folders to ``keep``."""
-        version = new_version()
+        version, partitions = new_version(), self.spec.partition_columns
         # Unlike repartition, rebalance spreads a large partition over as many tasks as its size needs.
-        balanced = rows.hint("rebalance", self._partition)
-        ordered = balanced.sortWithinPartitions(self._partition, *(self.spec.order or self.spec.key))
-        ordered.write.partitionBy(self._partition).parquet(f"{self.path}/{version}")
+        balanced = rows.hint("rebalance", *partitions)
+        ordered = balanced.sortWithinPartitions(*partitions, *(self.spec.order or self.spec.key))
+        ordered.write.partitionBy(*partitions).parquet(f"{self.path}/{version}")
         folders = [*keep, *base.partition_folders(version)]
         if folders != base.folders or not base.number:
             base.commit(folders)

@@ -6,7 +6,7 @@ current folders. Superseded folders stay until their owner removes them.
 """
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -18,28 +18,36 @@ COMMITS = "_commits"
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The ``folders`` under ``root`` that are current after ``number`` commits."""
+    """The ``folders`` under ``root`` that are current after ``number`` commits, and their number of ``buckets``."""
 
     spark: SparkSession
     root: str
     number: int
     folders: list[str]
+    buckets: int = 1
 
     @classmethod
     def latest(cls, spark: SparkSession, root: str) -> "Snapshot":
         name = storage.last_match(spark, f"{root}/{COMMITS}/*.json")
         if name is None:
             return cls(spark, root, 0, [])
-        folders = json.loads(storage.read_text(spark, f"{root}/{COMMITS}/{name}"))
-        return cls(spark, root, int(name.removesuffix(".json")), folders)
+        recorded = json.loads(storage.read_text(spark, f"{root}/{COMMITS}/{name}"))
+        return cls(spark, root, int(name.removesuffix(".json")), recorded["folders"], recorded["buckets"])
 
     @property
     def paths(self) -> list[str]:
         return [f"{self.root}/{folder}" for folder in self.folders]
 
-    def partition_folders(self, version: str) -> list[str]:
-        """The ``name=value`` folders that were written to a version."""
-        return [f"{version}/{name}" for name in storage.list_names(self.spark, f"{self.root}/{version}") if "=" in name]
+    def within(self, partitions: set[str]) -> "Snapshot":
+        """Only the folders of these partitions, to read from."""
+        return replace(self, folders=[folder for folder in self.folders if folder.partition("/")[2] in partitions])
+
+    def partition_folders(self, folder: str) -> list[str]:
+        """The ``bucket=`` folders that were written under a folder, at any depth."""
+        if folder.rpartition("/")[2].startswith("bucket="):
+            return [folder]
+        names = [name for name in storage.list_names(self.spark, f"{self.root}/{folder}") if "=" in name]
+        return [found for name in names for found in self.partition_folders(f"{folder}/{name}")]
 
     def superseded_paths(self) -> list[str]:
         """The partition folders that were replaced, or never committed."""
@@ -49,7 +57,8 @@ class Snapshot:
 
     def commit(self, folders: list[str]) -> None:
         """Make ``folders`` the current ones. Raises ``FileExistsError`` if another writer has come first."""
-        storage.create_text(self.spark, f"{self.root}/{COMMITS}/{self.number + 1:012}.json", json.dumps(folders))
+        recorded = json.dumps({"folders": folders, "buckets": self.buckets})
+        storage.create_text(self.spark, f"{self.root}/{COMMITS}/{self.number + 1:012}.json", recorded)
 
 
 def new_version() -> str:

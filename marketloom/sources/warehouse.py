@@ -36,13 +36,15 @@ class Report:
 class Warehouse:
     """Tables under one root, each a Parquet file or folder called ``<name>.parquet``.
 
-    A table that is not written here yet starts from the one in ``seed``, which is never changed.
+    A table that is not written here yet starts from the one in ``seed``, which is never changed. New
+    tables get ``buckets`` hash buckets, by default as many as suit the size of the cluster.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: "Warehouse | None" = None):
+    def __init__(self, spark: SparkSession, root: str, seed: "Warehouse | None" = None, buckets: int | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._seed = seed
+        self._buckets = buckets
 
     def path(self, spec: Feed | TableSpec) -> str:
         return f"{self.root}/{spec.name}.parquet"
@@ -59,7 +61,7 @@ class Warehouse:
         return self.spark.read.schema(spec.schema).parquet(self.path(spec))
 
     def prices(self) -> DataFrame:
-        """The price table with its ``year`` column, through which date filters skip whole folders."""
+        """The price table with its ``year`` and ``bucket``, through which lookups and screens skip whole folders."""
         self._found(PRICES, missing_ok=False)
         return self.table(PRICES).scan().drop(*PRICES.provenance.names)
 
@@ -80,7 +82,7 @@ class Warehouse:
     def table(self, spec: TableSpec) -> ParquetTable:
         """A table to write to."""
         seed = self._seed.table(spec).scan() if self._is_seeded(spec) else None
-        return ParquetTable(self.spark, spec, self.path(spec), seed)
+        return ParquetTable(self.spark, spec, self.path(spec), seed, self._buckets)
 
     def create_tables(self, specs: Iterable[TableSpec] = STORED_TABLES) -> dict[str, list[tuple[str, str]]]:
         """Create those of the tables that are absent, and return each table's columns and types."""
@@ -93,7 +95,7 @@ class Warehouse:
 
     def working_copy(self) -> "Warehouse":
         """A new warehouse in the shared folder that starts from this one."""
-        return Warehouse(self.spark, storage.new_folder(self.spark), seed=self)
+        return Warehouse(self.spark, storage.new_folder(self.spark), seed=self, buckets=self._buckets)
 
     def superseded_folders(self) -> list[str]:
         """The folders that no table needs any more, provided that no job or query is running."""

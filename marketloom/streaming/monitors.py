@@ -16,18 +16,7 @@ from marketloom.operators.price_responses import fetch_outcomes
 from marketloom.operators.raw_bars import BAR_PRECEDENCE, accepted_bars, winning_bars
 from marketloom.operators.screens import VolumeChange, measure
 from marketloom.sources import storage
-from marketloom.sources.catalog import (
-    BIGINT,
-    DATE,
-    DOUBLE,
-    PRICES,
-    STRING,
-    TIMESTAMP,
-    TableSpec,
-    by_bucket,
-    by_year,
-    columns,
-)
+from marketloom.sources.catalog import BIGINT, DATE, DOUBLE, PRICES, STRING, TIMESTAMP, TableSpec, columns
 from marketloom.sources.warehouse import Warehouse
 from marketloom.streaming.runner import start_stream
 
@@ -35,9 +24,8 @@ FETCH_OUTCOMES = TableSpec(
     "fetch_outcomes",
     columns(hour_start=TIMESTAMP, outcome=STRING, responses=BIGINT, bars=BIGINT),
     key=("hour_start", "outcome"),
-    partitioning=by_bucket("hour_start", 1),
 )
-LATEST_BARS = replace(PRICES, name="latest_bars", key=("ticker",), partitioning=by_bucket("ticker"))
+LATEST_BARS = replace(PRICES, name="latest_bars", key=("ticker",), year_of=None)
 
 
 def stream_fetch_outcomes(responses: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -69,7 +57,7 @@ def volume_ratio_table(change: VolumeChange) -> TableSpec:
     """The table of every ticker's volume ratio. Each pair of periods has its own."""
     days = "_".join(f"{period.start:%Y%m%d}_{period.end:%Y%m%d}" for period in change.periods)
     schema = columns(ticker=STRING, avg_volume_xy=DOUBLE, avg_volume_zw=DOUBLE, actual_ratio=DOUBLE)
-    return TableSpec(f"volume_ratio_{days}", schema, key=("ticker",), partitioning=by_bucket("ticker"))
+    return TableSpec(f"volume_ratio_{days}", schema, key=("ticker",), bucket_by="ticker")
 
 
 def stream_volume_ratios(
@@ -98,7 +86,7 @@ def current_volume_surges(warehouse: Warehouse, change: VolumeChange, threshold:
 def moving_average_table(span: int = 20) -> TableSpec:
     """The table of moving averages. Each span has its own."""
     schema = columns(ticker=STRING, dt=DATE, close=DOUBLE, **{f"ma_{span}": DOUBLE})
-    return TableSpec(f"moving_average_{span}", schema, key=("ticker", "dt"), partitioning=by_year("dt"))
+    return TableSpec(f"moving_average_{span}", schema, key=("ticker", "dt"), bucket_by="ticker", year_of="dt")
 
 
 def stream_moving_average(

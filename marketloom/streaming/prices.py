@@ -13,7 +13,7 @@ from marketloom.streaming.runner import start_stream
 
 
 def incremental_price_load(raw_bars: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Load files as they land. A file is judged as a whole, so all its rows must arrive in one batch."""
+    """Load files as they land. A file is checked as a whole, so all its rows must arrive in one batch."""
 
     def merge(batch: DataFrame, run: str) -> None:
         report = report_files(load_report(batch), warehouse, run)

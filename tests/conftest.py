@@ -35,7 +35,7 @@ def setting(spark):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "warehouse"), buckets=3)
 
 
 @pytest.fixture(scope="session")

@@ -40,7 +40,7 @@ def tables() -> list[tuple]:
 
 
 def _listings():
-    symbols = ["brk.b", " BRK^B", "BRK-B", "NA", " aaa ", "\tBBB\n", "c c", "é", "zqvx", "spy", "", " ", None]
+    symbols = ["brk.b", " BRK^B", "BRK-B", "NA", "\u00a0aaa\u2003", "\tBBB\n", "c c", "é", "zqvx", "spy", "", " ", None]
     return [(name, symbol, 'A "quoted", name') for name in ("a.csv", "b.txt") for symbol in symbols]
 
 
@@ -100,7 +100,7 @@ def _raw_bars(chance):
                 volume = chance.choice([None, -1, 0, 100, 100, 9000 if back < 2 else 100])
                 close, high = chance.choice([None, 0.0, 1.0, 1.0, 2.0]), chance.choice([None, 0.5, 3.0])
                 rows.append(raw_bar(name, hours, text, close, volume, high=high))
-    for hours, text in enumerate([None, "", "2025-1-5", "2025-02-30", "0000-01-01", " 2025-11-1", "２０２５-11-17"]):
+    for hours, text in enumerate([None, "", "2025-1-5", "2025-02-30", "0000-01-01", " 2025-11-1", "\uff12025-11-17"]):
         rows += [raw_bar("zqvx.parquet", hours, text), raw_bar("zqvx.parquet", hours, "2025-11-18", 77.0)]
     strays = [raw_bar(name, 1, "2025-11-18") for name in ("na.PARQUET", "na.parquet.tmp", "parquet")]
     return rows + rows[:30] + strays + [raw_bar("spy.parquet", 0, "1999-12-31")]

@@ -26,6 +26,10 @@ def test_symbols_are_cleaned(spark):
     assert_maps(spark, clean_symbol, cleaned)
 
 
+def test_a_long_inner_run_of_spaces_is_kept(spark):
+    assert_maps(spark, clean_symbol, {f" a{' ' * 500_000}b ": f"A{' ' * 500_000}B"})
+
+
 def test_only_finished_files_name_a_ticker(spark):
     assert_maps(spark, file_ticker, {"a.b.parquet": "A.B", "a.PARQUET": None, "a.parquet.tmp": None, "a": None})
 

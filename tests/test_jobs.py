@@ -24,7 +24,7 @@ def vendor_bar(close, date="2025-11-17", **others):
 
 
 def test_the_daily_update_in_stages_and_again(spark, odd_market):
-    source = Warehouse(spark, odd_market)
+    source = Warehouse(spark, odd_market, buckets=3)
     warehouse = source.working_copy()
     warehouse.create_tables([PRICES])
     arguments = [*map(source.read, (LISTINGS, PRICE_RESPONSES, RAW_BARS)), warehouse, "2025-11-18"]
@@ -84,7 +84,7 @@ def test_a_profile_run_goes_on_with_the_missing_tickers(spark, warehouse):
 
 
 def test_the_fundamentals_run_reports_and_repeats(spark, odd_market):
-    source = Warehouse(spark, odd_market)
+    source = Warehouse(spark, odd_market, buckets=3)
     warehouse = source.working_copy()
     warehouse.create_tables(catalog.STAR_SCHEMA)
     arguments = source.read(COMPANY_FACTS), source.read(CIK_MAP), warehouse

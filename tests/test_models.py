@@ -1,4 +1,4 @@
-"""The models, judged on held-out data, against brute force, and for leaks of what they may not know."""
+"""The models, scored on held-out data, against brute force, and for leaks of what they may not know."""
 
 import itertools
 import random

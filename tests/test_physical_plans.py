@@ -23,7 +23,7 @@ def as_if_large(setting):
 
 @pytest.fixture(scope="module")
 def by_year(spark, sample_market):
-    warehouse = Warehouse(spark, sample_market).working_copy()
+    warehouse = Warehouse(spark, sample_market, buckets=2).working_copy()
     warehouse.create_tables([PRICES])
     return warehouse.root
 
@@ -40,6 +40,7 @@ def test_a_screen_is_one_scan_of_three_columns_of_one_year(spark, by_year, name,
 def test_a_lookup_is_pushed_down_and_needs_no_shuffle(spark, by_year):
     plan = plan_of(QUERIES["recent_prices"](spark, by_year, "zqvx"))
     assert "EqualTo(ticker,ZQVX)" in plan and "TakeOrderedAndProject" in plan and "Exchange" not in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = [01]", plan)
 
 
 def test_a_concept_lookup_reads_one_year(spark, sample_market):

@@ -71,7 +71,7 @@ CASES = [
 @pytest.mark.parametrize(("job", "feed", "table", "statement"), CASES, ids=[case[0].__name__ for case in CASES])
 def test_order_restarts_and_replays_do_not_matter(spark, tmp_path, odd_market, job, feed, table, statement):
     source, inbox = Warehouse(spark, odd_market), Inbox(spark, tmp_path, feed)
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), seed=source)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), seed=source, buckets=3)
     static = [source.read(catalog.CIK_MAP)] if feed is COMPANY_FACTS else []
     first, second = shuffled_deliveries(feed)
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom import Warehouse
+from marketloom.operators.lookups import ticker_history
 from marketloom.sources import storage
 from marketloom.sources.catalog import MART, NUMERIC_FACTS, PRICES, UNITS
 from marketloom.sources.tables import ParquetTable
@@ -33,7 +34,7 @@ def opens(table):
 
 
 def files(table, pattern="*"):
-    return set(Path(table.path).glob(f"version=*/{pattern}/*.parquet"))
+    return set(Path(table.path).glob(f"version=*/{pattern}/**/*.parquet"))
 
 
 def stop(*_):
@@ -49,13 +50,31 @@ def test_upsert_rewrites_only_the_years_that_change(spark, table):
 
 
 def test_the_table_does_without_its_superseded_folders(spark, warehouse, table):
-    (replaced,) = files(table, "year=2025")
+    before = files(table, "year=2025")
     table.upsert(frame(spark, PRICES, INCOMING))
-    assert warehouse.superseded_folders() == [str(replaced.parent)]
+    (superseded,) = warehouse.superseded_folders()
+    (replaced,) = [file for file in before if file.parent == Path(superseded)]
     replaced.unlink()
     assert_rows(opens(table), MERGED)
 
 
+def test_a_small_batch_rewrites_one_bucket_of_those_the_table_was_created_with(spark, tmp_path):
+    stored = [(f"T{number}", NEW, 1.0) for number in range(200)]
+    ParquetTable(spark, PRICES, str(tmp_path), buckets=16).upsert(frame(spark, PRICES, stored))
+    table = ParquetTable(spark, PRICES, str(tmp_path), buckets=5)
+    table.upsert(frame(spark, PRICES, [("T0", NEW, 2.0)]))
+    assert len(files(table)) == 16 + 1
+    assert_rows(opens(table), [("T0", NEW, 2.0), *stored[1:]])
+
+
+@pytest.mark.parametrize("written", [True, False])
+def test_lookups_find_their_bucket_in_a_copy_with_another_count(spark, tmp_path, warehouse, table, written):
+    copy = Warehouse(spark, str(tmp_path / "copy"), seed=warehouse, buckets=7)
+    if written:
+        copy.create_tables([PRICES])
+    assert [ticker_history(copy.prices(), ticker).count() for ticker in "abc"] == [2, 1, 0]
+
+
 def test_repeating_an_upsert_writes_nothing(spark, table):
     before = files(table)
     table.upsert(frame(spark, PRICES, STORED))
@@ -97,7 +116,7 @@ def test_a_replaced_row_leaves_its_old_partition(spark, warehouse):
     facts = warehouse.table(NUMERIC_FACTS)
     stored = [{"fact_id": 1}, {"fact_id": 2, "period_end": OLD}, {"fact_id": 3, "period_end": OLD}]
     facts.upsert(frame(spark, NUMERIC_FACTS, stored))
-    facts.upsert(frame(spark, NUMERIC_FACTS, [{"fact_id": key, "period_end": NEW} for key in (1, 2)]))
+    facts.upsert(frame(spark, NUMERIC_FACTS, [{"fact_id": key, "cik": key, "period_end": NEW} for key in (1, 2)]))
     assert_rows(facts.read().select("fact_id", "period_end"), [(1, NEW), (2, NEW), (3, OLD)])
 
 
