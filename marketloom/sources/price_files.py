@@ -6,7 +6,6 @@ with Arrow, casts them to one schema and turns a failure into a row that names t
 """
 
 import math
-import os
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -86,7 +85,7 @@ class PriceFolder:
 
 def list_price_files(spark: SparkSession, folder: str) -> DataFrame:
     """Name, time, path and size of the price files directly in ``folder``. None is opened."""
-    return spark.createDataFrame(_listing(*arrow_location(folder)))
+    return spark.createDataFrame(_listing(*arrow_location(spark, folder)))
 
 
 def scan_raw_prices(spark: SparkSession, folder: str, bytes_per_task: int = BYTES_PER_TASK) -> PriceFolder:
@@ -94,7 +93,7 @@ def scan_raw_prices(spark: SparkSession, folder: str, bytes_per_task: int = BYTE
 
     The row groups of a file larger than ``bytes_per_task`` are shared out among several tasks.
     """
-    file_system, path = arrow_location(folder)
+    file_system, path = arrow_location(spark, folder)
     listing = _listing(file_system, path)
     total_bytes = pc.sum(listing["size"], min_count=0).as_py()
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / bytes_per_task))
@@ -108,11 +107,9 @@ def scan_raw_prices(spark: SparkSession, folder: str, bytes_per_task: int = BYTE
     return PriceFolder(files, storage.materialize(raw_bars))
 
 
-def arrow_location(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a local path or a URI."""
-    if ":" not in folder:
-        return fs.LocalFileSystem(), os.path.abspath(folder)
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+def arrow_location(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a folder."""
+    return fs.FileSystem.from_uri(storage.full_uri(spark, folder).replace("s3a://", "s3://", 1))
 
 
 def _listing(file_system: fs.FileSystem, path: str) -> pa.Table:

@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path as Spark understands it: one without a scheme lies on the cluster's default file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, path: str) -> Iterator[str]:
     """The names directly in a folder, lazily. A file gives its own name and a missing path none."""
     file_system, location = _locate(spark, path)

@@ -50,6 +50,13 @@ class ParquetTable:
         """The rows with their provenance and partition columns. A filter on the latter prunes folders."""
         return self._rows(Snapshot.latest(self.spark, self.path))
 
+    def read_for(self, owners: DataFrame) -> DataFrame:
+        """The rows of the tickers or companies that occur in ``owners``. Only their buckets are read."""
+        snapshot, column = Snapshot.latest(self.spark, self.path), self.spec.bucket_by
+        buckets = [row[0] for row in owners.select(bucket_of(F.col(column), snapshot.buckets)).distinct().collect()]
+        rows = self._rows(snapshot).where(F.col("bucket").isin(buckets))
+        return rows.join(owners.select(column).distinct(), column, "left_semi").select(*self.spec.schema.names)
+
     def create(self) -> None:
         """Write the table out, empty or from its seed, unless it is there already."""
         if self._foreign_entry() is None and not (base := self._begin()).number:
@@ -61,31 +68,25 @@ class ParquetTable:
         With ``newest_by``, a row that is older than the stored one by those columns is passed over. So
         is a row that repeats the stored one in all but the ``ignore`` columns.
         """
-        base, key = self._begin(), list(self.spec.key)
+        base, key = self._begin(), self.spec.key
         rows = self._conform(rows, base)
         if not base.number:
             self._write(base, merge.upsert(self._rows(base), rows, key, newest_by))
             return
-
-        def stored_partitions(incoming: DataFrame) -> set[str]:
-            if self.spec.key_decides_partition:
-                return self._partitions_of(incoming)
-            return self._partitions_of(self._rows(base).join(incoming, key, "left_semi").unionByName(incoming))
-
         compared = [name for name in self.spec.schema.names if name not in (*ignore, *newest_by)]
         with storage.scratch_folder(self.spark) as scratch:
             rows = storage.materialize(rows, scratch)
-            stored = self._rows(base.within(stored_partitions(rows)))
-            changes = merge.effective_changes(stored, rows, key, [*compared, *newest_by], newest_by)
+            nearby = base.within(self._partitions_touched(rows, base))
+            changes = merge.effective_changes(self._rows(nearby), rows, key, [*compared, *newest_by], newest_by)
             changes = storage.materialize(changes, scratch)
-            self._rewrite(base, changes, stored_partitions(changes))
+            self._rewrite(base, changes, self._partitions_touched(changes, nearby))
 
     def replace_groups(self, rows: DataFrame) -> None:
         """Where a key has many rows: replace all stored rows of each key that occurs in ``rows``."""
         base = self._begin_seeded()
         rows = self._conform(rows, base)
         if base.number:
-            self._rewrite(base, rows, self._partitions_of(rows))
+            self._rewrite(base, rows, self._partitions_touched(rows, base))
         else:
             self._write(base, rows)
 
@@ -143,8 +144,13 @@ class ParquetTable:
             added["year"] = F.year(spec.year_of)
         return rows.withColumns(added).select(*self._layout().names)
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        """The folders, such as ``year=2025/bucket=3``, that rows fall in. Years times buckets bound their number."""
+    def _partitions_touched(self, rows: DataFrame, stored: Snapshot) -> set[str]:
+        """The folders, such as ``year=2025/bucket=3``, of these rows and of the stored ones that they replace.
+
+        There are at most as many as years times buckets, however many rows there are.
+        """
+        if not self.spec.key_decides_partition:
+            rows = self._rows(stored).join(rows, list(self.spec.key), "left_semi").unionByName(rows)
         return {
             "/".join(f"{name}={NULL_PARTITION if value is None else value}" for name, value in row.asDict().items())
             for row in rows.select(*self.spec.partition_columns).distinct().collect()

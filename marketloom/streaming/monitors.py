@@ -72,8 +72,7 @@ def stream_volume_ratios(
             in_periods = within(accepted_bars(batch, scratch), *change.periods)
             arrived = storage.materialize(winning_bars(in_periods), scratch)
             bars.upsert(arrived, newest_by=BAR_PRECEDENCE)
-            touched = bars.scan().join(arrived.select("ticker").distinct(), "ticker", "left_semi")
-            ratios.upsert(measure(touched, change))
+            ratios.upsert(measure(bars.read_for(arrived), change))
 
     return start_stream(raw_bars, warehouse, ratios.spec.name, merge, every)
 
@@ -101,7 +100,7 @@ def stream_moving_average(
             arrived = storage.materialize(winning_bars(accepted_bars(batch, scratch)), scratch)
             bars.upsert(arrived, newest_by=BAR_PRECEDENCE)
             touched = arrived.groupBy("ticker").agg(F.min("dt").alias("since"))
-            revised = moving_average(bars.read().join(touched, "ticker", "left_semi"), span).join(touched, "ticker")
+            revised = moving_average(bars.read_for(arrived), span).join(touched, "ticker")
             averages.upsert(revised.where(F.col("dt") >= F.col("since")))
 
     return start_stream(raw_bars, warehouse, averages.spec.name, merge, every)

@@ -16,7 +16,8 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return get_session("local[*]", settings)
+    # A task may fail once, as on a cluster.
+    return get_session("local[*,2]", settings)
 
 
 @pytest.fixture

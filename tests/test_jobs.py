@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from marketloom import Warehouse
 from marketloom.jobs import fundamentals, prices, profiles
@@ -44,6 +45,20 @@ def test_the_daily_update_in_stages_and_again(spark, odd_market):
     assert table_files(warehouse, [PRICES, catalog.PRICE_HISTORIES]) == written
 
 
+def test_tasks_that_fail_halfway_neither_lose_nor_double_rows(spark, odd_market):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made up for the test")
+
+    source = Warehouse(spark, odd_market, buckets=3)
+    warehouse = source.working_copy()
+    warehouse.create_tables([PRICES])
+    report = prices.load_price_table(source.read(RAW_BARS).mapInArrow(fail_at_first, RAW_BARS.schema), warehouse)
+    assert_matches_sql(report.rows, loading.LOAD_REPORT_SQL, odd_market)
+    assert_matches_sql(warehouse.read(PRICES), loading.LOAD_PRICE_TABLE_SQL, odd_market)
+
+
 def test_a_file_that_lands_after_a_fetched_history_counts(spark, warehouse):
     listings = frame(spark, LISTINGS, [("list.txt", "a")])
     answers = frame(spark, PRICE_RESPONSES, [response(1, "a", [vendor_bar(2), vendor_bar(2, "2025-11-14")], hours=-9)])
