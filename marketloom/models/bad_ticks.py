@@ -74,17 +74,18 @@ def flag_ticks(raw_bars: DataFrame, prices: DataFrame, model: TickModel) -> Data
         .join(model.ranges, "ticker", "left")
         .fillna({"usual_range": model.market_range})
     )
-    scores = {name: value / model.limits[name] for name, value in _strays().items()}
+    scores = F.struct(*[(value / model.limits[name]).alias(name) for name, value in _strays().items()])
     impossible = bar_faults() | {"move_without_volume": (F.col("volume") == 0) & (F.col("high") > F.col("low"))}
-    score = F.col("score")
-    reasons = {name: (score > 1) & (value == score) for name, value in scores.items()} | impossible
+    score = F.greatest(*model.limits)
+    reasons = {name: (score > 1) & (F.col(name) == score) for name in model.limits} | impossible
     reason = F.coalesce(*[F.when(applies, name) for name, applies in reasons.items()])
     return (
         landed.join(context, list(BAR_KEY))
-        .withColumn("score", F.greatest(F.lit(0.0), *scores.values()))
+        # The generator keeps the filter from copying the scores' formulas, which is too much code for the JIT.
+        .select(*landed.columns, F.inline(F.array(scores)))
         .where(reduce(or_, impossible.values(), score > 1))
-        .select(*FILE_KEY, *BAR_KEY, *BAR_VALUES, "score", reason.alias("reason"))
         .distinct()
+        .select(*landed.columns, score.alias("score"), reason.alias("reason"))
     )
 
 
@@ -108,8 +109,8 @@ def _with_neighbours(bars: DataFrame) -> DataFrame:
 def _distance(value: str, *witnesses: str) -> Column:
     """How far a figure lies outside the span of its witnesses, as a logarithm. Only positive figures count."""
     own, *others = [F.when(F.col(name) > 0, F.col(name)) for name in (value, *witnesses)]
-    ratio = F.greatest(own / reduce(F.greatest, others), reduce(F.least, others) / own, F.lit(1.0))
-    return F.log(ratio)
+    above, below = F.try_divide(own, reduce(F.greatest, others)), F.try_divide(reduce(F.least, others), own)
+    return F.log(F.greatest(above, below, F.lit(1.0)))
 
 
 def _strays() -> dict[str, Column]:
