@@ -40,10 +40,10 @@ def list_names(spark: SparkSession, path: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name that sorts last among those matching a glob."""
-    file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location)
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The name that sorts last among those matching a glob below ``folder``, if that is a folder."""
+    file_system, location = _locate(spark, folder)
+    matches = file_system.isDirectory(location) and file_system.globStatus(location.suffix(f"/{pattern}"))
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 

@@ -28,7 +28,7 @@ class Snapshot:
 
     @classmethod
     def latest(cls, spark: SparkSession, root: str) -> "Snapshot":
-        name = storage.last_match(spark, f"{root}/{COMMITS}/*.json")
+        name = storage.last_match(spark, root, f"{COMMITS}/*.json")
         if name is None:
             return cls(spark, root, 0, [])
         recorded = json.loads(storage.read_text(spark, f"{root}/{COMMITS}/{name}"))
