@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.merge import dedupe_by_key
 from marketloom.operators.quality import bar_faults
-from marketloom.operators.raw_bars import BAR_KEY, BAR_VALUES, FILE_KEY, conform_bars
+from marketloom.operators.raw_bars import BAR_KEY, conform_bars
 from marketloom.sources import storage
 
 # The stored bars hold errors too, so the limit is a multiple of a quantile that they can't reach.

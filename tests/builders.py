@@ -4,6 +4,7 @@ import json
 from datetime import date, datetime, timedelta, timezone
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from marketloom.sources.catalog import PRICES
@@ -44,6 +45,13 @@ def raw_bar(file_name: str, hours: float, date_text, close=1.0, volume=100, **ot
     return {"file_name": file_name, "landed_at": at(hours), "date": date_text, **values, "volume": volume, **others}
 
 
+def write_price_file(path, rows=1, row_group_size=None, **changes):
+    """A vendor's file that repeats one bar. A column changed to ``...`` is left out."""
+    bar = {"date": "2025-11-17", "open": 1.0, "high": 2.0, "low": 0.5, "close": 1.5, "adjClose": 1.25, "volume": 2**33}
+    columns = {name: [value] * rows for name, value in (bar | changes).items() if value is not ...}
+    pq.write_table(pa.table(columns), path, row_group_size=row_group_size)
+
+
 def _text(body):
     return body if body is None or isinstance(body, str) else json.dumps(body)
 

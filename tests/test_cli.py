@@ -6,8 +6,8 @@ from marketloom import Warehouse
 from marketloom.cli import main
 from marketloom.plans import companies, filings, loading
 from marketloom.sources.catalog import MART, PRICES, PROFILES
+from tests.builders import write_price_file
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.test_sources import write_price_file
 
 
 def test_update_then_query(spark, odd_market, warehouse, tmp_path, capsys):
