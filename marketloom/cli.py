@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from marketloom import plans
 from marketloom.functions.dates import Period, today
 from marketloom.functions.symbols import clean_symbol
-from marketloom.jobs.fundamentals import refresh_fundamentals
-from marketloom.jobs.prices import load_price_table, price_table_status, refresh_prices
-from marketloom.jobs.profiles import refresh_profiles
+from marketloom.jobs.fundamentals import label_industries, refresh_fundamentals
+from marketloom.jobs.prices import due_tickers, load_price_table, price_table_status, refresh_prices
+from marketloom.jobs.profiles import missing_profiles, refresh_profiles
 from marketloom.operators.companies import resolve_cik
 from marketloom.operators.lookups import recent_prices, ticker_tail
 from marketloom.operators.price_responses import HISTORY_START
@@ -30,7 +30,7 @@ from marketloom.sources.catalog import (
     RAW_BARS,
 )
 from marketloom.sources.company_facts import read_company_facts
-from marketloom.sources.exports import exported
+from marketloom.sources.exports import CSV_DIALECT, exported
 from marketloom.sources.listings import read_listings
 from marketloom.sources.price_files import scan_raw_prices
 from marketloom.sources.views import run_sql
@@ -94,6 +94,15 @@ def _superseded(spark: SparkSession, options: Options) -> None:
         print(folder)
 
 
+def _worklist(spark: SparkSession, options: Options) -> None:
+    """List the tickers whose prices or profiles should be fetched."""
+    listings, warehouse = _listings(spark, options), _warehouse(spark, options)
+    if options.kind == "prices":
+        _show(due_tickers(listings, _raw_bars(spark, options), warehouse, options.run_day), options)
+    else:
+        _show(missing_profiles(listings, warehouse), options)
+
+
 def _refresh_prices(spark: SparkSession, options: Options) -> None:
     """The daily update: land the histories of the due tickers, load all files and summarise."""
     refresh_prices(
@@ -130,6 +139,12 @@ def _refresh_fundamentals(spark: SparkSession, options: Options) -> None:
     refresh_fundamentals(documents, landed.read(CIK_MAP), _warehouse(spark, options))
 
 
+def _label_industries(spark: SparkSession, options: Options) -> None:
+    """Set companies' industries, which the peer comparisons need."""
+    reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
+    label_industries(reader.schema("cik bigint, industry string").csv(options.labels), _warehouse(spark, options))
+
+
 def _stream(spark: SparkSession, options: Options) -> None:
     """Take the input that has landed since this stream last ran."""
     landed = Warehouse(spark, options.input)
@@ -208,9 +223,12 @@ def build_parser() -> argparse.ArgumentParser:
     add("create-tables", _create_tables, stored)
     add("superseded", _superseded, stored)
 
-    command = add("refresh-prices", _refresh_prices, landed, stored, lists)
-    command.add_argument("--price-files", help=price_files_help)
-    command.add_argument("--run-day", type=day, default=today(), help="by default today, in UTC")
+    daily = argparse.ArgumentParser(add_help=False, parents=[landed, stored, lists])
+    daily.add_argument("--price-files", help=price_files_help)
+    daily.add_argument("--run-day", type=day, default=today(), help="by default today, in UTC")
+    add("worklist", _worklist, daily, shown).add_argument("kind", choices=["prices", "profiles"])
+
+    command = add("refresh-prices", _refresh_prices, daily)
     command.add_argument("--start-date", type=day, default=HISTORY_START, help="first day of the landed histories")
     stage = command.add_mutually_exclusive_group()
     stage.add_argument("--fetch-only", action="store_true", help="land histories without loading them")
@@ -227,6 +245,9 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("refresh-fundamentals", _refresh_fundamentals, landed, stored)
     command.add_argument("--documents", help="folder of JSON files, in place of the company_facts table")
 
+    command = add("label-industries", _label_industries, stored)
+    command.add_argument("labels", help="CSV file with the header cik,industry")
+
     command = add("stream", _stream, landed, stored)
     command.add_argument("name", choices=STREAMS)
     command.add_argument("--every", help="keep running at this interval, such as '1 minute'")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketloom.jobs.integrity import check_star_schema
 from marketloom.operators import star
@@ -39,6 +40,13 @@ def upsert_entities(outline: DataFrame, warehouse: Warehouse, cik_map: DataFrame
     table.upsert(star.build_entities(outline, cik_map).join(industries, "cik", "left"), newest_by=DOCUMENT_ORDER)
 
 
+def label_industries(labels: DataFrame, warehouse: Warehouse) -> None:
+    """Set the ``industry`` of the stored companies whose ``cik`` is in ``labels``. Of several, the least counts."""
+    table = warehouse.table(catalog.ENTITIES)
+    industries = labels.groupBy("cik").agg(F.min("industry").alias("industry"))
+    table.upsert(table.scan().drop("industry").join(industries, "cik"))
+
+
 def upsert_filings(outline: DataFrame, warehouse: Warehouse) -> None:
     """Replace or add filings."""
     warehouse.table(catalog.FILINGS).upsert(star.build_filings(outline), newest_by=DOCUMENT_ORDER)

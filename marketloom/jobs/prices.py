@@ -69,14 +69,19 @@ def land_price_history(
     return write_raw_prices(latest_histories(responses, start, end), requested, warehouse)
 
 
+def due_tickers(listings: DataFrame, files: DataFrame, warehouse: Warehouse, run_day: Day) -> DataFrame:
+    """The listed tickers that have neither a file nor a landed history from ``run_day``, and why."""
+    fetched = as_files(warehouse.read(PRICE_HISTORIES, missing_ok=True))
+    freshness = file_freshness(files.unionByName(fetched, allowMissingColumns=True), run_day)
+    return price_worklist(ticker_universe(listings), freshness)
+
+
 def land_due_prices(
     listings: DataFrame, responses: DataFrame, files: DataFrame, warehouse: Warehouse, run_day: Day, start: Day
 ) -> Report:
-    """Land the histories of the listed tickers that have neither a file nor a history from ``run_day``."""
-    fetched = as_files(warehouse.read(PRICE_HISTORIES, missing_ok=True))
-    freshness = file_freshness(files.unionByName(fetched, allowMissingColumns=True), run_day)
+    """Land the histories of the due tickers. Those that get one are not due again on ``run_day``."""
     with storage.scratch_folder(warehouse.spark) as scratch:
-        due = storage.materialize(price_worklist(ticker_universe(listings), freshness), scratch)
+        due = storage.materialize(due_tickers(listings, files, warehouse, run_day), scratch)
         histories = latest_histories(responses_for(responses, due), start)
         landed_today = histories.withColumn("landed_at", F.greatest("landed_at", day_start(run_day)))
         return write_raw_prices(landed_today, due, warehouse)

@@ -15,14 +15,18 @@ def write_profiles(responses: DataFrame, warehouse: Warehouse) -> None:
     warehouse.table(PROFILES).upsert(latest_profiles(responses), newest_by=RESPONSE_ORDER)
 
 
+def missing_profiles(listings: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The listed tickers that have no stored profile."""
+    return profile_worklist(ticker_universe(listings, PROFILE_FUNDS), warehouse.read(PROFILES, missing_ok=True))
+
+
 def refresh_profiles(listings: DataFrame, responses: DataFrame, warehouse: Warehouse) -> Report:
     """Add a profile for each listed ticker that has none, and report those as ``stored`` or ``failed``."""
-    table = warehouse.table(PROFILES)
-    missing = profile_worklist(ticker_universe(listings, PROFILE_FUNDS), table.read())
+    missing = missing_profiles(listings, warehouse)
     found = first_profiles(responses_for(responses, missing))
     is_found = F.col("name").isNotNull()
     with storage.scratch_folder(warehouse.spark) as scratch:
         attempts = storage.materialize(missing.join(found, "ticker", "left"), scratch)
-        table.insert_if_absent(attempts.where(is_found))
+        warehouse.table(PROFILES).insert_if_absent(attempts.where(is_found))
         status = F.when(is_found, "stored").otherwise("failed")
         return warehouse.write_report("profile_fetch", attempts.select("ticker", status.alias("status")))

@@ -8,13 +8,13 @@ from marketloom.sources.catalog import COMPANY_FACTS
 
 
 def read_company_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.json`` files of a folder as landed documents. A missing folder gives none.
+    """The ``*.json`` files directly in a folder as landed documents. A missing folder gives none.
 
     ``fetched_at`` is the file's time. ``doc_id`` hashes its path and time, so a rewritten file is a new document.
     """
-    if not storage.exists(spark, folder):
+    if storage.last_match(spark, folder, "*.json") is None:
         return storage.empty_frame(spark, COMPANY_FACTS.schema)
-    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.json").select(
+    return spark.read.text(f"{folder}/*.json", wholetext=True).select(
         F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("doc_id"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("body"),

@@ -1,12 +1,14 @@
 """The command line, from landed input to answers."""
 
+import json
+
 import pytest
 
 from marketloom import Warehouse
 from marketloom.cli import main
 from marketloom.plans import companies, filings, loading
-from marketloom.sources.catalog import MART, PRICES, PROFILES
-from tests.builders import write_price_file
+from marketloom.sources.catalog import ENTITIES, MART, PRICES, PROFILES
+from tests.builders import company, write_price_file
 from tests.comparison import assert_matches_sql, assert_rows
 
 
@@ -58,6 +60,30 @@ def test_jobs(spark, odd_market, warehouse, command, table, statement):
     assert_matches_sql(warehouse.read(table), statement, odd_market)
 
 
+def test_a_worklist_shrinks_once_its_job_has_run(spark, odd_market, warehouse, capsys):
+    folders = ["--input", odd_market, "--warehouse", warehouse.root]
+    for kind, day in [("prices", ["--run-day", "2025-11-18"]), ("profiles", [])]:
+        main(["worklist", kind, *folders, *day])
+        assert "|AAA " in capsys.readouterr().out
+        main([f"refresh-{kind}", *folders, *day])
+        main(["worklist", kind, *folders, *day])
+        assert "|AAA " not in capsys.readouterr().out
+
+
+def test_industry_labels_outlast_later_documents(spark, odd_market, warehouse, tmp_path):
+    (tmp_path / "labels.csv").write_text("cik,industry\n0000000007,Semi\n8,Unknown company\n")
+    stored = ["--warehouse", warehouse.root]
+
+    def load(name):
+        (tmp_path / "seven.json").write_text(json.dumps(company(7, name)))
+        main(["refresh-fundamentals", "--input", odd_market, "--documents", str(tmp_path), *stored])
+
+    load("Old")
+    main(["label-industries", str(tmp_path / "labels.csv"), *stored])
+    load("New")
+    assert_rows(warehouse.read(ENTITIES), [(7, None, "New", "Semi")])
+
+
 def test_watching_the_volume_screen(spark, odd_market, warehouse, capsys):
     periods = ["--recent", "2025-11-10", "2025-11-18", "--baseline", "2025-10-01", "2025-11-09"]
     main(["watch-volume", "--input", odd_market, "--warehouse", warehouse.root, *periods, "--ratio", "0"])
