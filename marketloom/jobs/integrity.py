@@ -51,11 +51,11 @@ def landed_bar_key(raw_bars: DataFrame) -> UniqueKey:
 
 
 def foreign_keys(warehouse: Warehouse) -> list[ForeignKey]:
-    """The foreign keys of the star-schema tables that the warehouse has."""
+    """The foreign keys of the star schema, in which the table of text facts is optional."""
     return [
         ForeignKey(child.name, warehouse.read(child), child.key[0], parent.key[0], warehouse.read(parent))
         for child, parent in RELATIONS
-        if warehouse.has(child)
+        if child is not TEXT_FACTS or warehouse.has(child)
     ]
 
 

@@ -84,6 +84,8 @@ def flag_ticks(raw_bars: DataFrame, prices: DataFrame, model: TickModel) -> Data
         # The generator keeps the filter from copying the scores' formulas, which is too much code for the JIT.
         .select(*landed.columns, F.inline(F.array(scores)))
         .where(reduce(or_, impossible.values(), score > 1))
+        # Spark splits a hot bar in the join only if nothing after it relies on the join's partitioning.
+        .hint("rebalance")
         .distinct()
         .select(*landed.columns, score.alias("score"), reason.alias("reason"))
     )
