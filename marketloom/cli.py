@@ -163,8 +163,8 @@ def _recent(spark: SparkSession, options: Options) -> None:
 
 def _price_screen(spark: SparkSession, options: Options) -> None:
     """Find the tickers whose return between two days lies in a band."""
-    prices = _warehouse(spark, options).prices()
-    _show(price_change_screen(prices, PriceMove(options.start, options.end), tuple(options.band)), options)
+    move = PriceMove(options.start, options.end, options.adjusted)
+    _show(price_change_screen(_warehouse(spark, options).prices(), move, tuple(options.band)), options)
 
 
 def _volume_screen(spark: SparkSession, options: Options) -> None:
@@ -261,6 +261,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("start", type=day)
     command.add_argument("end", type=day)
     command.add_argument("--band", type=float, nargs=2, required=True, metavar=("LOW", "HIGH"), help="as fractions")
+    command.add_argument("--adjusted", action="store_true", help="use closes adjusted for splits and dividends")
 
     surge = argparse.ArgumentParser(add_help=False)
     surge.add_argument("--recent", type=day, nargs=2, required=True, metavar=("START", "END"))

@@ -1,15 +1,42 @@
 """Analyses of reported figures: growth, standing among peers, restatements and coverage."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.measures import approx_distinct, ratio_to_positive
-from marketloom.operators.mart import Star, filing_metric
+from marketloom.operators.mart import ANNUAL_FORM, METRICS, Star, filing_metric
 from marketloom.operators.ranking import with_rank
 
 FIGURE = ("cik", "concept_id", "unit_id", "period_start", "period_end")
 
 
+def current_period_figures(star: Star) -> DataFrame:
+    """Per quarterly or annual report, each mart metric for the period that the report is about.
+
+    A report repeats earlier periods for comparison, so of a concept's facts those that end last count.
+    Of these an annual report means the longest, and a quarterly one the shortest rather than year to date.
+    """
+
+    def current(concept: str, preferred: Column) -> Column:
+        fact = F.struct("span.end", preferred.alias("preferred"), "value")
+        return F.max(F.when(F.col("concept") == concept, fact))["value"]
+
+    def figures(preferred: Column) -> Column:
+        return F.struct(*[current(concept, preferred).alias(metric) for metric, concept in METRICS.items()])
+
+    length = F.datediff("span.end", "span.start")
+    is_usable = F.col("concept").isin(*METRICS.values()) & F.col("value").isNotNull() & F.col("span.end").isNotNull()
+    return (
+        star.named_facts.where(is_usable)
+        .groupBy("accn")
+        .agg(figures(length).alias("longest"), figures(-length).alias("shortest"))
+        .join(star.reports, "accn")
+        .join(star.entities, "cik")
+        .withColumn("figures", F.when(F.col("form") == ANNUAL_FORM, F.col("longest")).otherwise(F.col("shortest")))
+        .select("accn", "cik", "ticker", "form", "fy", "fp", "figures.*")
+    )
+
+
 def fiscal_revenue(star: Star) -> DataFrame:
     """The greatest revenue that each company reported for each fiscal year and period."""
     return (

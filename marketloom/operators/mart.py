@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from marketloom.sources import storage
 
 # The quarterly and the annual report. Amendments have other form names.
-REPORT_FORMS = ("10-Q", "10-K")
+QUARTERLY_FORM = "10-Q"
+ANNUAL_FORM = "10-K"
 # The mart's columns, and the reported concepts that fill them.
 METRICS = {
     "shares_out": "EntityCommonStockSharesOutstanding",
@@ -31,13 +32,14 @@ class Star:
     @property
     def reports(self) -> DataFrame:
         """The quarterly and annual filings."""
-        return self.filings.where(F.col("form").isin(*REPORT_FORMS))
+        return self.filings.where(F.col("form").isin(QUARTERLY_FORM, ANNUAL_FORM))
 
     @property
     def named_facts(self) -> DataFrame:
-        """The facts of known concepts, with the ``concept``'s name."""
+        """The facts of known concepts, with the ``concept``'s name and the ``span`` that they report on."""
         names = self.concepts.select("concept_id", F.col("name").alias("concept"))
-        return self.facts.join(names, "concept_id").select("fact_id", "accn", "concept", "value")
+        span = F.struct(F.col("period_start").alias("start"), F.col("period_end").alias("end"))
+        return self.facts.join(names, "concept_id").select("fact_id", "accn", "concept", "value", span.alias("span"))
 
 
 def quarterly_facts(star: Star) -> DataFrame:

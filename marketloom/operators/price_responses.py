@@ -119,3 +119,25 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
         .groupBy("hour_start", "outcome")
         .agg(F.count("*").alias("responses"), F.sum("bars").alias("bars"))
     )
+
+
+def failing_tickers(responses: DataFrame) -> DataFrame:
+    """The tickers whose requests have brought no bars since their last success, or ever, and how the last failed."""
+    attempt = F.struct("fetched_at", "response_id")
+    attempts = _decode(responses, DATES_SCHEMA).select("ticker", attempt.alias("attempt"), "outcome", "status")
+    # Both uses below read this one shuffle, so the bodies are parsed once.
+    attempts = dedupe_by_key(attempts, ["attempt"], [])
+    is_ok = F.col("outcome") == "ok"
+    successes = attempts.where(is_ok).groupBy("ticker").agg(F.max("attempt").alias("success"))
+    return (
+        attempts.where(~is_ok)
+        .join(successes, "ticker", "left")
+        .where(F.isnull("success") | (F.col("attempt") > F.col("success")))
+        .groupBy("ticker", F.col("success.fetched_at").alias("last_success_at"))
+        .agg(
+            F.count("*").alias("failures"),
+            F.max("attempt.fetched_at").alias("last_attempt_at"),
+            F.max_by("outcome", "attempt").alias("last_outcome"),
+            F.max_by("status", "attempt").alias("last_status"),
+        )
+    )

@@ -21,10 +21,14 @@ Band = tuple[float, float]
 
 @dataclass(frozen=True)
 class PriceMove:
-    """The change of the unadjusted close between two exact days. No nearby day stands in for either."""
+    """The change of the close between two exact days. No nearby day stands in for either.
+
+    The close is as traded, or with ``adjusted`` corrected for splits and dividends.
+    """
 
     start: Day
     end: Day
+    adjusted: bool = False
 
     @property
     def periods(self) -> list[Period]:
@@ -32,7 +36,8 @@ class PriceMove:
 
     @property
     def aggregates(self) -> list[Column]:
-        start, end = (F.max(F.when(day.covers(F.col("dt")), F.col("close"))) for day in self.periods)
+        close = F.col("adj_close" if self.adjusted else "close")
+        start, end = (F.max(F.when(day.covers(F.col("dt")), close)) for day in self.periods)
         return [start.alias("start_price"), end.alias("end_price"), relative_change(start, end).alias("pct_change")]
 
 

@@ -7,12 +7,10 @@ from marketloom.functions.dates import Day, Period, as_day
 from marketloom.functions.measures import ratio_to_positive, simple_return
 from marketloom.operators.companies import ticker_companies
 from marketloom.operators.lookups import within
-from marketloom.operators.mart import METRICS, Star, filing_metric, filing_metrics
+from marketloom.operators.mart import ANNUAL_FORM, METRICS, Star, filing_metric, filing_metrics
 from marketloom.operators.merge import dedupe_by_key
 from marketloom.operators.ranking import exact_median
 
-ANNUAL_FORM = "10-K"
-
 
 def prices_with_fundamentals(prices: DataFrame, star: Star) -> DataFrame:
     """Every bar with the metrics of its company's latest report that was public by then.

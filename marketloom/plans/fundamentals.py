@@ -91,6 +91,28 @@ PARTITIONED_FACT_STORE_SQL = """
 """
 
 
+def current_period_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report's own figures, free of the prior-year and year-to-date ones that can win in the mart."""
+    return fundamentals.current_period_figures(Warehouse(spark, folder).star())
+
+
+CURRENT_PERIOD_FIGURES_SQL = f"""
+    SELECT accn, cik, ticker, form, fy, fp, {_METRICS}
+    FROM (
+        SELECT *, name AS concept
+        FROM (SELECT accn, cik, form, fy, fp FROM dim_filing WHERE form IN ('10-Q', '10-K'))
+        JOIN dim_entity USING (cik)
+        JOIN (SELECT * EXCLUDE (cik) FROM fact_numeric WHERE value IS NOT NULL AND period_end IS NOT NULL) USING (accn)
+        JOIN dim_concept USING (concept_id)
+        QUALIFY 1 = rank() OVER (
+            PARTITION BY accn, name
+            ORDER BY period_end DESC, (period_end - period_start) * if(form = '10-K', -1, 1) NULLS LAST
+        )
+    )
+    GROUP BY 1, 2, 3, 4, 5, 6 HAVING coalesce(shares_out, eps_diluted, revenue, net_income) IS NOT NULL
+"""
+
+
 def revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Year-over-year revenue growth for every company and fiscal period."""
     return fundamentals.revenue_growth(Warehouse(spark, folder).star())

@@ -13,7 +13,7 @@ from marketloom.sources.catalog import LISTINGS, PRICE_HISTORIES, PRICE_RESPONSE
 from marketloom.sources.warehouse import Warehouse
 
 RESPONSE_OUTCOMES_SQL = f"""
-    SELECT response_id, upper(ticker) AS ticker, fetched_at, json_extract(payload, '$[*]') AS bars,
+    SELECT response_id, upper(ticker) AS ticker, fetched_at, status, json_extract(payload, '$[*]') AS bars,
            CASE WHEN status IS NULL THEN 'timeout'
                 WHEN status <> 200 THEN 'http_error'
                 WHEN payload IS NULL THEN 'malformed'
@@ -48,6 +48,23 @@ DECODE_PRICE_PAYLOADS_SQL = f"""
 """
 
 
+def failing_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """The tickers whose latest price requests failed: those to retry, or to strike from the lists."""
+    return price_responses.failing_tickers(Warehouse(spark, folder).read(PRICE_RESPONSES))
+
+
+FAILING_TICKERS_SQL = f"""
+    SELECT ticker, last_success_at, count(*) AS failures, max(fetched_at) AS last_attempt_at,
+           last(outcome ORDER BY fetched_at, response_id) AS last_outcome,
+           last(status ORDER BY fetched_at, response_id) AS last_status
+    FROM (
+        SELECT *, max(fetched_at) FILTER (outcome = 'ok') OVER (PARTITION BY ticker) AS last_success_at
+        FROM ({RESPONSE_OUTCOMES_SQL})
+        QUALIFY bool_and(outcome <> 'ok') OVER (PARTITION BY ticker ORDER BY fetched_at DESC, response_id DESC)
+    ) GROUP BY 1, 2
+"""
+
+
 def land_price_history(spark: SparkSession, folder: str, start: Day = HISTORY_START) -> DataFrame:
     """Save each ticker's latest good response as its raw history, and return the saved bars."""
     source = Warehouse(spark, folder)

@@ -1,5 +1,7 @@
 """The price and volume screens, and what is built on them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.operators import indicators, market, screens
@@ -19,13 +21,18 @@ from marketloom.sources import exports, storage
 from marketloom.sources.catalog import PROFILE_RESPONSES
 from marketloom.sources.warehouse import Warehouse
 
-_TWO_WEEK_MOVES = """(
-    SELECT ticker, earlier.dt AS start_date, earlier.close AS start_price, later.dt AS end_date,
-           later.close AS end_price, end_price - start_price AS price_change,
-           price_change / nullif(start_price, 0) AS pct_change
-    FROM fact_price_daily earlier JOIN fact_price_daily later USING (ticker)
-    WHERE earlier.dt = '2025-11-04' AND later.dt = '2025-11-17'
-)"""
+
+def _two_week_moves(close: str) -> str:
+    return f"""(
+        SELECT ticker, earlier.dt AS start_date, earlier.{close} AS start_price, later.dt AS end_date,
+               later.{close} AS end_price, end_price - start_price AS price_change,
+               price_change / nullif(start_price, 0) AS pct_change
+        FROM fact_price_daily earlier JOIN fact_price_daily later USING (ticker)
+        WHERE earlier.dt = '2025-11-04' AND later.dt = '2025-11-17'
+    )"""
+
+
+_TWO_WEEK_MOVES = _two_week_moves("close")
 
 
 def price_change_screen(
@@ -44,6 +51,19 @@ PRICE_CHANGE_SCREEN_SQL = f"""
 """
 
 
+def adjusted_price_screen(
+    spark: SparkSession, folder: str, move: PriceMove = TWO_WEEK_MOVE, band: Band = BANDS["broad"]
+) -> DataFrame:
+    """The price screen on adjusted closes, in which a split or a dividend doesn't pass for a move."""
+    return price_change_screen(spark, folder, replace(move, adjusted=True), band)
+
+
+ADJUSTED_PRICE_SCREEN_SQL = f"""
+    SELECT * FROM {_two_week_moves("adj_close")}
+    WHERE pct_change BETWEEN -0.05 AND 0.30 ORDER BY pct_change DESC, ticker
+"""
+
+
 def volume_surge_screen(
     spark: SparkSession,
     folder: str,

@@ -29,6 +29,7 @@ STATEMENTS = {
     companies.security_master: companies.SECURITY_MASTER_SQL,
     companies.company_identity_groups: companies.COMPANY_IDENTITY_GROUPS_SQL,
     loading.decode_price_payloads: loading.DECODE_PRICE_PAYLOADS_SQL,
+    loading.failing_tickers: loading.FAILING_TICKERS_SQL,
     loading.land_price_history: loading.LAND_PRICE_HISTORY_SQL,
     loading.load_report: loading.LOAD_REPORT_SQL,
     loading.conform_bars: loading.CONFORM_BARS_SQL,
@@ -56,6 +57,7 @@ STATEMENTS = {
     prices.price_summary: prices.PRICE_SUMMARY_SQL,
     prices.monthly_bars: prices.MONTHLY_BARS_SQL,
     screens.price_change_screen: screens.PRICE_CHANGE_SCREEN_SQL,
+    screens.adjusted_price_screen: screens.ADJUSTED_PRICE_SCREEN_SQL,
     screens.volume_surge_screen: screens.VOLUME_SURGE_SCREEN_SQL,
     screens.read_result_csv: screens.STRONG_GAINS_SQL,
     screens.price_screen_stats: screens.PRICE_SCREEN_STATS_SQL,
@@ -88,6 +90,7 @@ STATEMENTS = {
     fundamentals.metric_history: fundamentals.METRIC_HISTORY_SQL,
     fundamentals.peer_revenue: fundamentals.PEER_REVENUE_SQL,
     fundamentals.partitioned_fact_store: fundamentals.PARTITIONED_FACT_STORE_SQL,
+    fundamentals.current_period_figures: fundamentals.CURRENT_PERIOD_FIGURES_SQL,
     fundamentals.revenue_growth: fundamentals.REVENUE_GROWTH_SQL,
     fundamentals.peer_revenue_ranks: fundamentals.PEER_REVENUE_RANKS_SQL,
     fundamentals.restated_facts: fundamentals.RESTATED_FACTS_SQL,
