@@ -4,4 +4,7 @@ A ``prices`` argument has the columns of the daily price table and one row per t
 is what makes a window over one ticker safe at any table size: it holds at most one row per calendar
 day. Groups that do grow with the data (a day, an industry, a landed file, a company) are only reduced
 by aggregates that combine before the shuffle, or are split as in ``ranking`` and ``correlations``.
+
+Most operators are lazy. Those that say they write something to shared storage at once do so to fix a
+sample, cut a lineage or learn a size; the DataFrame that they return reads that folder.
 """

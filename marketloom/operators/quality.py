@@ -77,7 +77,8 @@ def bar_revisions(raw_bars: DataFrame) -> DataFrame:
     """The bars whose close or volume changed between deliveries, with their first and last values.
 
     A ticker can land any number of times, so a bar's versions are first chained within each hour and the
-    hours then chained in turn. No window holds all versions of a bar.
+    hours then chained in turn. No window holds all versions of a bar. The bars in dispute are listed in
+    shared storage at once.
     """
 
     def differs(name: str) -> Column:

@@ -1,11 +1,11 @@
 """Exact ranks and medians within groups of any size.
 
 ``rank()`` and ``median()`` bring a whole group to one task, and a day or an industry can hold a large
-share of all rows. Here each group is cut into narrow bands of value. Counting the rows per band, which
-combines before the shuffle, tells how many rows precede each band, and only the distinct values within
-a band are sorted together. Bands depend on the value alone, so a retried task forms the same ones.
+share of all rows. Here equal values are first counted into one row, and the distinct values are cut into
+ranges of even size, as for a sort. A large group then spans many ranges, and only their totals meet.
 
-Inputs are read more than once and must give the same values each time. Group columns must not be null.
+The ranges come from a sample, so they are written to shared storage at once and stay the same for every
+task that reads them. Rows with a null in the group or the value take no part.
 """
 
 from collections.abc import Sequence
@@ -13,60 +13,53 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bands are 0.4% wide, which leaves about a thousandth of a bell-shaped group in the fullest one.
-BANDS_PER_LOG_UNIT = 256
-# Lifts the logarithm of even the smallest double above zero.
-LOG_OFFSET = 750
-
-
-def _with_band(rows: DataFrame, value: str) -> DataFrame:
-    """Add a ``band`` number that never falls as the value rises. Zero has a band of its own."""
-    magnitude = F.rint((F.log(F.abs(value)) + LOG_OFFSET) * BANDS_PER_LOG_UNIT)
-    return rows.withColumn("band", F.coalesce(F.signum(value) * magnitude, F.lit(0.0)))
-
-
-def _rows_before(partition: Sequence[str], order: Column) -> Column:
-    so_far = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("count").over(so_far) - F.col("count")
+from marketloom.sources import storage
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add ``name``: 1 plus the number of rows of the group with a greater ``value``; null for a null."""
-    ties = _with_band(rows.dropna(subset=[*group, value]).groupBy(*group, value).count(), value)
-    bands = (
-        ties.groupBy(*group, "band")
-        .agg(F.sum("count").alias("count"))
-        .select(*group, "band", _rows_before(group, F.desc("band")).alias("above_band"))
-    )
-    above_in_band = _rows_before([*group, "band"], F.desc(value))
-    ranks = ties.join(bands, [*group, "band"]).select(
-        *group, value, (F.col("above_band") + above_in_band + 1).alias(name)
-    )
+    """Add ``name``: 1 plus the number of rows of the group with a greater ``value``.
+
+    ``rows`` is read twice and must give the same values both times.
+    """
+    values, ranges = _cut_into_ranges(rows, group, value)
+    rank = F.col("total") - _rows_up_to(group, value) + 1
+    ranks = values.join(ranges, [*group, "range"]).select(*group, value, rank.alias(name))
     return rows.join(ranks, [*group, value], "left").select(*rows.columns, name)
 
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per group, ``name``: the median of the non-null values, halfway between the middle two if even."""
-    banded = _with_band(rows.select(*group, value).where(F.col(value).isNotNull()), value)
-    below, half = F.col("below_band"), F.col("half")
-    middle_bands = (
-        banded.groupBy(*group, "band")
-        .count()
-        .withColumns(
-            {
-                "below_band": _rows_before(group, F.asc("band")),
-                "half": F.sum("count").over(Window.partitionBy(*group)) / 2,
-            }
-        )
-        .where(half.between(below, below + F.col("count")))
-    )
-    candidates = banded.join(middle_bands, [*group, "band"]).groupBy(*group, "half", "below_band", value).count()
-    below_middle = F.min(below).over(Window.partitionBy(*group))
-    reached = F.col("reached")
+    """Per group, ``name``: the median ``value``, halfway between the middle two of an even number."""
+    values, ranges = _cut_into_ranges(rows, group, value)
+    half, reached = F.col("total") / 2, F.col("reached")
+    middle_ranges = ranges.where(half.between(F.col("before"), F.col("before") + F.col("size")))
     lower = F.min(F.when(reached >= half, F.col(value)))
     upper = F.min(F.when(reached > half, F.col(value)))
     return (
-        candidates.withColumn("reached", below_middle + _rows_before(group, F.asc(value)) + F.col("count"))
+        values.join(middle_ranges, [*group, "range"])
+        .withColumn("reached", _rows_up_to(group, value))
         .groupBy(*group)
         .agg(((lower + upper) / 2).alias(name))
     )
+
+
+def _cut_into_ranges(rows: DataFrame, group: Sequence[str], value: str) -> tuple[DataFrame, DataFrame]:
+    """Each group's distinct values, and its ranges.
+
+    A value has its ``count`` of rows and its ``range``. A range has its ``size`` in rows of the group, the
+    number of those ``before`` it, and their ``total``.
+    """
+    counted = rows.dropna(subset=[*group, value]).groupBy(*group, value).count()
+    values = storage.materialize(counted.repartitionByRange(*group, value).withColumn("range", F.spark_partition_id()))
+    size, whole_group = F.sum("count"), Window.partitionBy(*group)
+    ranges = values.groupBy(*group, "range").agg(
+        size.alias("size"),
+        (F.sum(size).over(whole_group.orderBy("range")) - size).alias("before"),
+        F.sum(size).over(whole_group).alias("total"),
+    )
+    return values, ranges
+
+
+def _rows_up_to(group: Sequence[str], value: str) -> Column:
+    """How many rows of the group have this value or a lower one."""
+    so_far = Window.partitionBy(*group, "range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return F.col("before") + F.sum("count").over(so_far)

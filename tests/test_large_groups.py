@@ -20,13 +20,17 @@ GROUPS = {
     "narrow": [1 + CHANCE.random() * 1e-9 for _ in range(200)],
     "tied": [CHANCE.choice([-1.0, -0.0, 0.0, 0.0, 1.0, None]) for _ in range(400)],
     "far apart": [-8.0, 5e-324, 1e300, 1.7e308],
+    "two halves": [1.0] * 50 + [2.0] * 50,
     "single": [3.0],
     "nulls": [None, None],
+    **{f"pair {number}": [1.0, 2.0] for number in range(100)},
 }
 
 
-@pytest.fixture
-def grouped(spark):
+@pytest.fixture(params=[1, 7, 60], ids=lambda ranges: f"{ranges} ranges")
+def grouped(spark, setting, request):
+    setting("spark.sql.shuffle.partitions", request.param)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [(name, value) for name, values in GROUPS.items() for value in values]
     return spark.createDataFrame(rows, "name string, value double")
 

@@ -15,7 +15,7 @@ from marketloom.sources import catalog
 from marketloom.sources.catalog import COMPANY_FACTS, PRICE_RESPONSES, PRICES, PROFILE_RESPONSES, RAW_BARS
 from marketloom.streaming import companies, monitors, prices
 from tests import odd_rows
-from tests.builders import arrow_table, company, document, fact, frame, raw_bar
+from tests.builders import arrow_table, company, document, fact, frame, raw_bar, response
 from tests.comparison import assert_matches_sql, assert_rows
 
 
@@ -132,3 +132,10 @@ def test_a_replaced_filing_takes_its_facts_to_another_mart_row(spark, tmp_path,
         companies.stream_company_facts(inbox.deliver([document(number, body)]), cik_map, warehouse).awaitTermination()
     mart = warehouse.read(catalog.MART).select("cik", "ticker", "fp", "revenue", "net_income")
     assert_rows(mart, [(2, "B", "FY", 5.0, 2.0)])
+
+
+def test_a_stream_reads_repeated_json_keys_as_a_batch_does(spark, setting, tmp_path, warehouse):
+    setting("spark.sql.variant.allowDuplicateKeys", "false")
+    stream = Inbox(spark, tmp_path, PROFILE_RESPONSES).deliver([response(1, "a", '{"name": "Old", "name": "New"}')])
+    companies.stream_profiles(stream, warehouse).awaitTermination()
+    assert_rows(warehouse.read(catalog.PROFILES).select("name"), [("New",)])
