@@ -21,6 +21,7 @@ from marketloom.operators.price_responses import HISTORY_START
 from marketloom.operators.screens import PriceMove, VolumeChange, price_change_screen, volume_surge_screen
 from marketloom.operators.summaries import price_summary
 from marketloom.session import get_session
+from marketloom.sources import storage
 from marketloom.sources.catalog import (
     CIK_MAP,
     COMPANY_FACTS,
@@ -58,7 +59,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("marketloom").setLevel(logging.INFO)
-    options.run(get_session(options.master), options)
+    spark = get_session(options.master)
+    with storage.scratch_folder(spark) as scratch:
+        options.scratch = scratch
+        options.run(spark, options)
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
@@ -74,7 +78,7 @@ def _listings(spark: SparkSession, options: Options) -> DataFrame:
 
 def _raw_bars(spark: SparkSession, options: Options) -> DataFrame:
     if options.price_files:
-        return scan_raw_prices(spark, options.price_files).raw_bars
+        return scan_raw_prices(spark, options.price_files, options.scratch).raw_bars
     return Warehouse(spark, options.input).read(RAW_BARS, missing_ok=True)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.measures import relative_change, varies
 from marketloom.operators.companies import ticker_industries
 from marketloom.operators.indicators import daily_returns, previous
-from marketloom.operators.ranking import exact_median
+from marketloom.operators.ranking import Distribution
 from marketloom.operators.screens import Band
 
 RETURN_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -64,15 +64,15 @@ def coverage_gaps(prices: DataFrame) -> DataFrame:
 
 def market_breadth(prices: DataFrame) -> DataFrame:
     """Per day, how many tickers rose, fell and stood still, and their mean and exact median return."""
-    returns, change = daily_returns(prices), F.col("daily_return")
-    counts = returns.groupBy("dt").agg(
-        F.count("*").alias("num_tickers"),
-        F.count_if(change > 0).alias("advancers"),
-        F.count_if(change < 0).alias("decliners"),
-        F.count_if(change == 0).alias("unchanged"),
-        F.avg(change).alias("avg_return"),
+    returns = Distribution(daily_returns(prices), ["dt"], "daily_return")
+    change, tickers = F.col("daily_return"), F.col("count")
+    directions = {"advancers": change > 0, "decliners": change < 0, "unchanged": change == 0}
+    counts = returns.values.groupBy("dt").agg(
+        F.sum(tickers).alias("num_tickers"),
+        *[F.sum(F.when(applies, tickers).otherwise(0)).alias(name) for name, applies in directions.items()],
+        (F.sum(change * tickers) / F.sum(tickers)).alias("avg_return"),
     )
-    return counts.join(exact_median(returns, ["dt"], "daily_return", "median_return"), "dt")
+    return counts.join(returns.median("median_return"), "dt")
 
 
 def industry_returns(prices: DataFrame, entities: DataFrame) -> DataFrame:

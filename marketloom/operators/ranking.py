@@ -10,56 +10,58 @@ task that reads them. Rows with a null in the group or the value take no part.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.sources import storage
 
 
-def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add ``name``: 1 plus the number of rows of the group with a greater ``value``.
+class Distribution:
+    """The distinct values of a column in each group.
 
-    ``rows`` is read twice and must give the same values both times.
+    ``values`` holds each with its ``count`` of rows and the number of its ``range``.
     """
-    values, ranges = _cut_into_ranges(rows, group, value)
-    rank = F.col("total") - _rows_up_to(group, value) + 1
-    ranks = values.join(ranges, [*group, "range"]).select(*group, value, rank.alias(name))
+
+    def __init__(self, rows: DataFrame, group: Sequence[str], value: str):
+        self._group, self._value = list(group), value
+        counted = rows.dropna(subset=[*group, value]).groupBy(*group, value).count()
+        ranged = counted.repartitionByRange(*group, value).withColumn("range", F.spark_partition_id())
+        self.values = storage.materialize(ranged)
+
+    def ranks(self, name: str) -> DataFrame:
+        """Per group and value, ``name``: 1 plus the number of rows with a greater value."""
+        rank = F.col("total") - F.col("reached") + 1
+        return self._accumulate(self._ranges()).select(*self._group, self._value, rank.alias(name))
+
+    def median(self, name: str) -> DataFrame:
+        """Per group, ``name``: the middle value, or halfway between the middle two."""
+        half, reached, value = F.col("total") / 2, F.col("reached"), F.col(self._value)
+        middle = self._ranges().where(half.between(F.col("before"), F.col("before") + F.col("size")))
+        lower, upper = F.min(F.when(reached >= half, value)), F.min(F.when(reached > half, value))
+        return self._accumulate(middle).groupBy(*self._group).agg(((lower + upper) / 2).alias(name))
+
+    def _ranges(self) -> DataFrame:
+        """Per group and range, its ``size`` in rows, the rows ``before`` it, and the group's ``total``."""
+        size, whole_group = F.sum("count"), Window.partitionBy(*self._group)
+        return self.values.groupBy(*self._group, "range").agg(
+            size.alias("size"),
+            (F.sum(size).over(whole_group.orderBy("range")) - size).alias("before"),
+            F.sum(size).over(whole_group).alias("total"),
+        )
+
+    def _accumulate(self, ranges: DataFrame) -> DataFrame:
+        """The values in these ranges, with the number of the group's rows ``reached`` up to and including each."""
+        place = [*self._group, "range"]
+        so_far = Window.partitionBy(*place).orderBy(self._value).rowsBetween(Window.unboundedPreceding, 0)
+        return self.values.join(ranges, place).withColumn("reached", F.col("before") + F.sum("count").over(so_far))
+
+
+def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add each row's rank in its group, by falling ``value``. ``rows`` must give the same values when read twice."""
+    ranks = Distribution(rows, group, value).ranks(name)
     return rows.join(ranks, [*group, value], "left").select(*rows.columns, name)
 
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per group, ``name``: the median ``value``, halfway between the middle two of an even number."""
-    values, ranges = _cut_into_ranges(rows, group, value)
-    half, reached = F.col("total") / 2, F.col("reached")
-    middle_ranges = ranges.where(half.between(F.col("before"), F.col("before") + F.col("size")))
-    lower = F.min(F.when(reached >= half, F.col(value)))
-    upper = F.min(F.when(reached > half, F.col(value)))
-    return (
-        values.join(middle_ranges, [*group, "range"])
-        .withColumn("reached", _rows_up_to(group, value))
-        .groupBy(*group)
-        .agg(((lower + upper) / 2).alias(name))
-    )
-
-
-def _cut_into_ranges(rows: DataFrame, group: Sequence[str], value: str) -> tuple[DataFrame, DataFrame]:
-    """Each group's distinct values, and its ranges.
-
-    A value has its ``count`` of rows and its ``range``. A range has its ``size`` in rows of the group, the
-    number of those ``before`` it, and their ``total``.
-    """
-    counted = rows.dropna(subset=[*group, value]).groupBy(*group, value).count()
-    values = storage.materialize(counted.repartitionByRange(*group, value).withColumn("range", F.spark_partition_id()))
-    size, whole_group = F.sum("count"), Window.partitionBy(*group)
-    ranges = values.groupBy(*group, "range").agg(
-        size.alias("size"),
-        (F.sum(size).over(whole_group.orderBy("range")) - size).alias("before"),
-        F.sum(size).over(whole_group).alias("total"),
-    )
-    return values, ranges
-
-
-def _rows_up_to(group: Sequence[str], value: str) -> Column:
-    """How many rows of the group have this value or a lower one."""
-    so_far = Window.partitionBy(*group, "range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    return F.col("before") + F.sum("count").over(so_far)
+    """The median ``value`` of each group."""
+    return Distribution(rows, group, value).median(name)

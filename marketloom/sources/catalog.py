@@ -189,4 +189,5 @@ MART = TableSpec(
 )
 
 STAR_SCHEMA = (ENTITIES, FILINGS, CONCEPTS, UNITS, NUMERIC_FACTS, TEXT_FACTS)
-STORED_TABLES = (PRICES, PRICE_HISTORIES, PROFILES, *STAR_SCHEMA, FILING_ARCHIVE, MART)
+LOADED_TABLES = (PRICES, PRICE_HISTORIES, PROFILES, *STAR_SCHEMA, FILING_ARCHIVE)
+STORED_TABLES = (*LOADED_TABLES, MART)

@@ -88,8 +88,10 @@ def list_price_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(_listing(*arrow_location(spark, folder)))
 
 
-def scan_raw_prices(spark: SparkSession, folder: str, bytes_per_task: int = BYTES_PER_TASK) -> PriceFolder:
-    """Read the price files directly in ``folder``, once. A missing folder has none.
+def scan_raw_prices(
+    spark: SparkSession, folder: str, scratch: str | None = None, bytes_per_task: int = BYTES_PER_TASK
+) -> PriceFolder:
+    """Read the price files directly in ``folder`` once, into shared storage. A missing folder has none.
 
     The row groups of a file larger than ``bytes_per_task`` are shared out among several tasks.
     """
@@ -104,7 +106,7 @@ def scan_raw_prices(spark: SparkSession, folder: str, bytes_per_task: int = BYTE
         .repartition(tasks, "file_name", "piece")
         .mapInArrow(lambda batches: _read_pieces(file_system, batches), from_arrow_schema(SCAN_SCHEMA))
     )
-    return PriceFolder(files, storage.materialize(raw_bars))
+    return PriceFolder(files, storage.materialize(raw_bars, scratch))
 
 
 def arrow_location(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:

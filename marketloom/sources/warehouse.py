@@ -13,9 +13,9 @@ from marketloom.sources.catalog import (
     CONCEPTS,
     ENTITIES,
     FILINGS,
+    LOADED_TABLES,
     NUMERIC_FACTS,
     PRICES,
-    STORED_TABLES,
     Feed,
     TableSpec,
 )
@@ -47,9 +47,11 @@ class Warehouse:
         self._buckets = buckets
 
     def path(self, spec: Feed | TableSpec) -> str:
+        """Where a table lies."""
         return f"{self.root}/{spec.name}.parquet"
 
     def has(self, spec: Feed | TableSpec) -> bool:
+        """Whether a table exists, here or in the seed."""
         return storage.exists(self.spark, self.path(spec)) or self._is_seeded(spec)
 
     def read(self, spec: Feed | TableSpec, missing_ok: bool = False) -> DataFrame:
@@ -84,7 +86,7 @@ class Warehouse:
         seed = self._seed.table(spec).scan() if self._is_seeded(spec) else None
         return ParquetTable(self.spark, spec, self.path(spec), seed, self._buckets)
 
-    def create_tables(self, specs: Iterable[TableSpec] = STORED_TABLES) -> dict[str, list[tuple[str, str]]]:
+    def create_tables(self, specs: Iterable[TableSpec] = LOADED_TABLES) -> dict[str, list[tuple[str, str]]]:
         """Create those of the tables that are absent, and return each table's columns and types."""
         described = {}
         for spec in specs:

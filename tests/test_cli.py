@@ -7,6 +7,7 @@ import pytest
 from marketloom import Warehouse
 from marketloom.cli import main
 from marketloom.plans import companies, filings, loading
+from marketloom.sources import storage
 from marketloom.sources.catalog import ENTITIES, MART, PRICES, PROFILES
 from tests.builders import company, write_price_file
 from tests.comparison import assert_matches_sql, assert_rows
@@ -41,6 +42,22 @@ def test_load_a_folder_of_files_and_show_a_ticker(spark, warehouse, tmp_path, ca
     assert "{'loaded': 1, 'rejected': 1}" in caplog.text and "1 tickers, 1 rows" in caplog.text
 
 
+def test_tables_created_from_a_seed_stand_alone(spark, odd_market, warehouse, capsys):
+    main(["create-tables", "--warehouse", warehouse.root, "--seed", odd_market])
+    assert "dim_unit: unit_id bigint, unit_key string, detail string" in capsys.readouterr().out
+    main(["sql", "SELECT DISTINCT ticker FROM mart_quarterly", "--warehouse", warehouse.root])
+    assert "|ZQVX " in capsys.readouterr().out
+    main(["superseded", "--warehouse", warehouse.root])
+    assert capsys.readouterr().out == ""
+
+
+def test_a_job_leaves_nothing_in_the_shared_folder(spark, odd_market, warehouse, tmp_path):
+    write_price_file(tmp_path / "abc.parquet")
+    before = set(storage.list_names(spark, storage.shared_folder(spark)))
+    main(["refresh-prices", "--input", odd_market, "--price-files", str(tmp_path), "--warehouse", warehouse.root])
+    assert set(storage.list_names(spark, storage.shared_folder(spark))) == before
+
+
 def test_missing_input_creates_an_empty_table(spark, warehouse, tmp_path):
     main(["load-prices", "--input", str(tmp_path / "gone"), "--warehouse", warehouse.root])
     assert_rows(Warehouse(spark, warehouse.root).read(PRICES), [])
