@@ -29,6 +29,7 @@ from marketloom.sources.catalog import (
     PRICE_RESPONSES,
     PROFILE_RESPONSES,
     RAW_BARS,
+    STORED_TABLES,
 )
 from marketloom.sources.company_facts import read_company_facts
 from marketloom.sources.exports import CSV_DIALECT, exported
@@ -193,8 +194,9 @@ def _cik(spark: SparkSession, options: Options) -> None:
 
 
 def _sql(spark: SparkSession, options: Options) -> None:
-    """Run a Spark SQL statement on the stored tables."""
-    _show(run_sql(_warehouse(spark, options), options.statement, dict(options.param)), options)
+    """Run a Spark SQL statement on the stored tables and those that the streams keep."""
+    tables = [*STORED_TABLES, monitors.FETCH_OUTCOMES, monitors.LATEST_BARS, monitors.moving_average_table()]
+    _show(run_sql(_warehouse(spark, options), options.statement, dict(options.param), tables), options)
 
 
 def _query(spark: SparkSession, options: Options) -> None:

@@ -1,5 +1,7 @@
 """Lookups and summaries on the price table."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.dates import Period
@@ -56,10 +58,11 @@ _NEWEST_BARS = "(FROM fact_price_daily QUALIFY row_number() OVER (PARTITION BY t
 RECENT_PRICES_BY_TICKER_SQL = f"SELECT * RENAME (dt AS date) FROM {_NEWEST_BARS}"
 
 
-def sql_over_views(spark: SparkSession, folder: str, ticker: str = TICKER, bars: int = 100) -> DataFrame:
-    """An example of SQL with parameters on the stored tables: one ticker's newest moving averages."""
-    parameters = {"ticker": ticker, "bars": bars}
-    return run_sql(Warehouse(spark, folder), NEWEST_AVERAGES_STATEMENT, parameters, tables=[PRICES])
+def sql_over_views(
+    spark: SparkSession, folder: str, statement: str = NEWEST_AVERAGES_STATEMENT, **parameters: Any
+) -> DataFrame:
+    """Any SQL statement on the stored tables, with named parameters. By default, one ticker's newest averages."""
+    return run_sql(Warehouse(spark, folder), statement, {"ticker": TICKER, "bars": 100} | parameters)
 
 
 NEWEST_AVERAGES_SQL = f"""

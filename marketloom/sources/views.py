@@ -33,5 +33,6 @@ def run_sql(
     tables: Iterable[TableSpec] = STORED_TABLES,
 ) -> DataFrame:
     """Run SQL on the stored tables. ``parameters`` are bound to its ``:name`` markers, never pasted in."""
-    register_views(warehouse, tables)
+    # Opening a table lists its files, so those that the statement doesn't mention stay closed.
+    register_views(warehouse, [spec for spec in tables if spec.name in statement.lower()])
     return warehouse.spark.sql(statement, args=dict(parameters or {}))

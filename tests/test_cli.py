@@ -101,6 +101,12 @@ def test_industry_labels_outlast_later_documents(spark, odd_market, warehouse, t
     assert_rows(warehouse.read(ENTITIES), [(7, None, "New", "Semi")])
 
 
+def test_sql_sees_what_a_stream_keeps(spark, odd_market, warehouse, capsys):
+    main(["stream", "latest-bars", "--input", odd_market, "--warehouse", warehouse.root])
+    main(["sql", "SELECT ticker, dt FROM LATEST_BARS", "--warehouse", warehouse.root])
+    assert "|SPY   |1999-12-31|" in capsys.readouterr().out
+
+
 def test_watching_the_volume_screen(spark, odd_market, warehouse, capsys):
     periods = ["--recent", "2025-11-10", "2025-11-18", "--baseline", "2025-10-01", "2025-11-09"]
     main(["watch-volume", "--input", odd_market, "--warehouse", warehouse.root, *periods, "--ratio", "0"])
