@@ -126,10 +126,13 @@ def _listing(file_system: fs.FileSystem, path: str) -> pa.Table:
 def _read_pieces(file_system: fs.FileSystem, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in batch.to_pylist():
-            # Failing to reach a file is no fault of the file: that fails the task, which Spark retries.
+            # Trouble in fetching a file, or with memory, is no fault of the file: Spark retries the task.
             with file_system.open_input_file(piece["path"]) as source:
+                content = pa.BufferReader(source.read_buffer()) if piece["pieces"] == 1 else source
                 try:
-                    yield from _read_piece(pq.ParquetFile(source), piece)
+                    yield from _read_piece(pq.ParquetFile(content), piece)
+                except MemoryError:
+                    raise
                 except (pa.ArrowException, OSError, ValueError) as error:
                     yield _scanned(piece, 1, {"fault": pa.array([str(error)])})
 
