@@ -93,6 +93,12 @@ def _create_tables(spark: SparkSession, options: Options) -> None:
         print(f"{table}: {', '.join(' '.join(column) for column in columns)}")
 
 
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Merge the small folders that appends have left in the tables."""
+    for spec in STORED_TABLES:
+        _warehouse(spark, options).table(spec).compact()
+
+
 def _superseded(spark: SparkSession, options: Options) -> None:
     """List the folders that later writes have replaced. Nothing is deleted."""
     for folder in _warehouse(spark, options).superseded_folders():
@@ -227,6 +233,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add("create-tables", _create_tables, stored)
+    add("compact", _compact, stored)
     add("superseded", _superseded, stored)
 
     daily = argparse.ArgumentParser(add_help=False, parents=[landed, stored, lists])

@@ -5,10 +5,11 @@ writes anew only the folders in which something changes. It takes effect whole o
 DataFrame that was read before it goes on seeing the earlier rows.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -79,14 +80,14 @@ class ParquetTable:
             nearby = base.within(self._partitions_touched(rows, base))
             changes = merge.effective_changes(self._rows(nearby), rows, key, [*compared, *newest_by], newest_by)
             changes = storage.materialize(changes, scratch)
-            self._rewrite(base, changes, self._partitions_touched(changes, nearby))
+            self._replace_keys(base, changes, self._partitions_touched(changes, nearby))
 
     def replace_groups(self, rows: DataFrame) -> None:
         """Where a key has many rows: replace all stored rows of each key that occurs in ``rows``."""
         base = self._begin_seeded()
         rows = self._conform(rows, base)
         if base.number:
-            self._rewrite(base, rows, self._partitions_touched(rows, base))
+            self._replace_keys(base, rows, self._partitions_touched(rows, base))
         else:
             self._write(base, rows)
 
@@ -97,9 +98,22 @@ class ParquetTable:
         self._write(base, new_rows, keep=base.folders)
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
+        """Make ``rows`` the whole content of the table. Folders that already hold just their share stay."""
         base = self._begin()
-        self._write(base, self._conform(rows, base))
+        rows = self._conform(rows, base)
+        if not base.number:
+            self._write(base, rows)
+            return
+        with storage.scratch_folder(self.spark) as scratch:
+            rows, stored = storage.materialize(rows, scratch), self._rows(base)
+            changed = self._partitions_of(rows.exceptAll(stored).unionByName(stored.exceptAll(rows)))
+            self._replace_partitions(base, rows.where(self._partition_name().isin(changed)), changed)
+
+    def compact(self) -> None:
+        """Bring each partition that appends have spread over several folders together in one."""
+        base = Snapshot.latest(self.spark, self.path)
+        scattered = {partition for partition, folders in Counter(base.partitions).items() if folders > 1}
+        self._replace_partitions(base, self._rows(base.within(scattered)), scattered)
 
     def _begin(self) -> Snapshot:
         base = Snapshot.latest(self.spark, self.path)
@@ -144,24 +158,32 @@ class ParquetTable:
             added["year"] = F.year(spec.year_of)
         return rows.withColumns(added).select(*self._layout().names)
 
-    def _partitions_touched(self, rows: DataFrame, stored: Snapshot) -> set[str]:
-        """The folders, such as ``year=2025/bucket=3``, of these rows and of the stored ones that they replace.
+    def _partition_name(self) -> Column:
+        """The folder of a row, such as ``year=2025/bucket=3``."""
+        parts = [
+            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)))
+            for name in self.spec.partition_columns
+        ]
+        return F.concat_ws("/", *parts)
 
-        There are at most as many as years times buckets, however many rows there are.
-        """
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        """The folders of these rows: at most as many as years times buckets, however many rows there are."""
+        partitions = rows.select(*self.spec.partition_columns).distinct()
+        return {row[0] for row in partitions.select(self._partition_name()).collect()}
+
+    def _partitions_touched(self, rows: DataFrame, stored: Snapshot) -> set[str]:
+        """The folders of these rows and of the stored ones that they replace."""
         if not self.spec.key_decides_partition:
             rows = self._rows(stored).join(rows, list(self.spec.key), "left_semi").unionByName(rows)
-        return {
-            "/".join(f"{name}={NULL_PARTITION if value is None else value}" for name, value in row.asDict().items())
-            for row in rows.select(*self.spec.partition_columns).distinct().collect()
-        }
+        return self._partitions_of(rows)
+
+    def _replace_keys(self, base: Snapshot, rows: DataFrame, partitions: set[str]) -> None:
+        merged = merge.replace_keys(self._rows(base.within(partitions)), rows, self.spec.key)
+        self._replace_partitions(base, merged, partitions)
 
-    def _rewrite(self, base: Snapshot, rows: DataFrame, partitions: set[str]) -> None:
-        """Write the given partitions anew, with ``rows`` in place of the stored rows of their keys."""
+    def _replace_partitions(self, base: Snapshot, rows: DataFrame, partitions: set[str]) -> None:
         if partitions:
-            touched = base.within(partitions)
-            untouched = sorted(set(base.folders) - set(touched.folders))
-            self._write(base, merge.replace_keys(self._rows(touched), rows, self.spec.key), keep=untouched)
+            self._write(base, rows, keep=base.within(set(base.partitions) - partitions).folders)
 
     def _write(self, base: Snapshot, rows: DataFrame, keep: Sequence[str] = ()) -> None:
         """Make the table consist of ``rows`` and the folders to ``keep``."""

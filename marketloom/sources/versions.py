@@ -38,9 +38,15 @@ class Snapshot:
     def paths(self) -> list[str]:
         return [f"{self.root}/{folder}" for folder in self.folders]
 
+    @property
+    def partitions(self) -> list[str]:
+        """Each folder's name below its version, such as ``year=2025/bucket=3``."""
+        return [folder.partition("/")[2] for folder in self.folders]
+
     def within(self, partitions: set[str]) -> "Snapshot":
-        """Only the folders of these partitions, to read from."""
-        return replace(self, folders=[folder for folder in self.folders if folder.partition("/")[2] in partitions])
+        """Only the folders of these partitions."""
+        folders = [folder for folder, partition in zip(self.folders, self.partitions) if partition in partitions]
+        return replace(self, folders=folders)
 
     def partition_folders(self, folder: str) -> list[str]:
         """The ``bucket=`` folders that were written under a folder, at any depth."""

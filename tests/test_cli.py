@@ -47,6 +47,7 @@ def test_tables_created_from_a_seed_stand_alone(spark, odd_market, warehouse, ca
     assert "dim_unit: unit_id bigint, unit_key string, detail string" in capsys.readouterr().out
     main(["sql", "SELECT DISTINCT ticker FROM mart_quarterly", "--warehouse", warehouse.root])
     assert "|ZQVX " in capsys.readouterr().out
+    main(["compact", "--warehouse", warehouse.root])
     main(["superseded", "--warehouse", warehouse.root])
     assert capsys.readouterr().out == ""
 

@@ -115,7 +115,7 @@ def test_the_fundamentals_run_reports_and_repeats(spark, odd_market):
     assert outcome.breaches.totals.keys() == {"null_key", "repeated_key", "orphan"}
     assert_matches_sql(spark.table("mart_quarterly"), filings.REFRESH_FUNDAMENTALS_SQL, odd_market)
 
-    kept = [*catalog.STAR_SCHEMA, catalog.FILING_ARCHIVE]
+    kept = [*catalog.STAR_SCHEMA, catalog.FILING_ARCHIVE, catalog.MART]
     written = table_files(warehouse, kept)
     fundamentals.refresh_fundamentals(*arguments)
     assert table_files(warehouse, kept) == written

@@ -129,6 +129,15 @@ def test_stored_rows_win_an_insert(spark, warehouse):
     assert before < files(units)
 
 
+def test_compacting_keeps_the_rows_in_fewer_files(spark, warehouse):
+    units = warehouse.table(UNITS)
+    for number in range(3):
+        units.insert_if_absent(frame(spark, UNITS, [(number,)]))
+    units.compact()
+    assert_rows(units.read().select("unit_id"), [(0,), (1,), (2,)])
+    assert len(units.read().inputFiles()) == 1
+
+
 def test_replacing_all_leaves_no_outdated_row(spark, warehouse):
     mart = warehouse.table(MART)
     for companies in (range(20), [3], []):
