@@ -41,6 +41,20 @@ def test_the_mart_takes_the_greatest_figure_and_no_amendment(star):
     assert_rows(mart.mart_quarterly(star).select("fp", "revenue"), [("Q2", 9.0), ("FY", 20.0), ("Q1", None)])
 
 
+def test_mart_lookups_are_ordered_with_nulls_last(spark, star):
+    # Ticker, period end and revenue of one report each.
+    reports = [("A", None, 5), ("A", day(9), None), ("A", day(1), 7), ("B", day(1), 7), (None, day(1), 8)]
+    entities = [(cik, ticker, None, "Semi") for cik, (ticker, _, _) in enumerate(reports)]
+    filings = [(str(cik), cik, "10-Q", "Q2", 2025, None, end) for cik, (_, end, _) in enumerate(reports)]
+    facts = [{"accn": str(cik), "concept_id": REVENUE, "value": value} for cik, (_, _, value) in enumerate(reports)]
+    tables = [(NUMERIC_FACTS, facts), (FILINGS, filings), (ENTITIES, entities)]
+    peers = mart.Star(*[frame(spark, spec, rows) for spec, rows in tables], star.concepts)
+
+    assert_rows(mart.metric_history(peers, "A", "revenue"), [(day(1), 7.0), (day(9), None), (None, 5.0)], ordered=True)
+    ranked = [(None, 8.0), ("A", 7.0), ("B", 7.0), ("A", 5.0), ("A", None)]
+    assert_rows(mart.peer_revenue(peers, "Semi", 2025, "Q2"), ranked, ordered=True)
+
+
 def test_current_figures_are_those_of_the_reported_period(star):
     assert_rows(fundamentals.current_period_figures(star).select("fp", "revenue"), [("Q2", 5.0), ("FY", 20.0)])
 

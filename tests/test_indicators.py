@@ -55,3 +55,24 @@ def test_features_never_look_ahead(spark, odd_market):
 def test_gaps_count_market_days(spark):
     table = prices(spark, series("A", days=[0, 7, 8], close=[1] * 3), series("B", days=[0, 2, 4, 7], close=[1] * 4))
     assert_rows(market.coverage_gaps(table), [("A", day(2), day(4), 2)])
+
+
+def test_a_split_of_exactly_the_least_ratio_counts_both_ways(spark):
+    table = prices(spark, series("A", close=[5, 4, 5, 4.01], adj_close=[4] * 4))
+    assert_rows(indicators.split_events(table).select("dt", "split_ratio"), [(day(1), 1.25), (day(2), 0.8)])
+
+
+def test_a_week_is_compared_only_with_the_one_just_before(spark):
+    table = prices(spark, series("A", days=[6, 7, 21], volume=[1, 3, 900]))
+    assert_rows(indicators.weekly_volume_surges(table, 3.0), [("A", day(7), 3.0, 1.0, 3.0, 1, 1)])
+
+
+def test_beta_needs_enough_returns_and_a_market_that_moves(spark):
+    table = prices(
+        spark,
+        series("MOVING", adj_close=[1, 2, 2, 6]),
+        series("FLAT", adj_close=[1] * 4),
+        series("SHORT", days=range(10, 13), adj_close=[1, 2, 2]),
+        series("STEADY", days=range(20, 24), adj_close=[1, 2, 4, 8]),
+    )
+    assert_rows(market.market_beta(table, 3), [("MOVING", 3, 0.0, 2.0, 1.0), ("FLAT", 3, 0.0, 0.0, None)])

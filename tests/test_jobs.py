@@ -79,6 +79,7 @@ def test_a_failed_fetch_stops_the_update(spark, warehouse):
 def test_landing_replaces_whole_histories_and_keeps_unknown_fields(spark, warehouse):
     first = [response(1, "a", [vendor_bar(1), vendor_bar(2)]), response(2, "b", [vendor_bar(3, split={"to": 2})])]
     second = [response(3, "A", [vendor_bar(4), vendor_bar(5, "2019-12-31")]), response(4, "b", [])]
+    second.append(response(5, "a", [vendor_bar(6)], hours=2))
     prices.land_price_history(frame(spark, PRICE_RESPONSES, first), warehouse)
     report = prices.land_price_history(frame(spark, PRICE_RESPONSES, second), warehouse, start="2020-01-01")
     assert_rows(report.rows, [("A", 1, "landed"), ("B", 0, "no_data")])
@@ -129,6 +130,16 @@ def test_facts_that_differ_only_in_start_or_unit_stay_apart(spark, warehouse):
     assert warehouse.read(catalog.NUMERIC_FACTS).dropna(subset=["created_at"]).count() == 4
 
 
+def test_a_filing_is_described_by_its_first_fact_in_the_latest_document(spark, warehouse):
+    periods = {(1, 5): ["Q1"], (2, 5): ["Q3", "Q2"], (3, 0): ["FY"]}
+    documents = [
+        document(number, company(1, Revenues=[fact(fp=fp) for fp in names]), hours)
+        for (number, hours), names in periods.items()
+    ]
+    fundamentals.upsert_filings(document_outline(frame(spark, COMPANY_FACTS, documents)), warehouse)
+    assert_rows(warehouse.read(catalog.FILINGS).select("fp"), [("Q3",)])
+
+
 def test_the_archive_gives_back_every_fact_as_reported(spark, warehouse):
     entries = [fact(filed="2025-08-01", note={"é": [1, None]}), fact(filed="2024-02-01"), fact(filed="2023-02-30")]
     entries += [fact("B-2", 'See "Note 1"\n'), fact("B-2", 'See "Note 1"\n'), fact(None, 1.25), 7, None]

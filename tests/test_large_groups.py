@@ -91,3 +91,13 @@ def test_correlations_do_not_depend_on_the_tiling(spark, block_size):
     table = prices(spark, *[series(ticker, history, adj_close=history.values()) for ticker, history in closes.items()])
     entities = frame(spark, ENTITIES, [(cik, ticker, None, "Semi") for cik, ticker in enumerate(closes)])
     assert_rows(peer_correlations(table, entities, 3, 30, block_size), expected)
+
+
+def test_a_nearly_constant_series_correlates_precisely_over_just_enough_days(spark):
+    wobble = np.array([0, 1, 3, 2]) * 1e-9
+    closes = {"A": np.cumprod([1, *(1.7 + wobble)]), "B": np.array([1, 2, 3, 9, 10.0])}
+    expected = float(np.corrcoef([values[1:] / values[:-1] - 1 for values in closes.values()])[0, 1])
+    table = prices(spark, *[series(ticker, adj_close=values.tolist()) for ticker, values in closes.items()])
+    entities = frame(spark, ENTITIES, [(1, "A", None, "Semi"), (2, "B", None, "Semi")])
+    found = peer_correlations(table, entities, min_days=4)
+    assert_rows(found, [("A", 1, "B", 4, expected), ("B", 1, "A", 4, expected)])

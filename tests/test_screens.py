@@ -46,6 +46,13 @@ def test_screen_statistics_break_ties_as_the_screen_lists_them(spark):
     assert_rows(screens.price_screen_stats(table, NEXT_DAY, (5, 6)), [(0, *[None] * 6)])
 
 
+def test_statistics_and_movers_include_a_ratio_at_the_threshold(spark):
+    table = prices(spark, series("A", volume=[1, 3]), series("B", volume=[100, 299]))
+    change = VolumeChange(Period.of(day(1)), Period.of(day(0)))
+    assert_rows(screens.volume_screen_stats(table, change, 3.0), [(1, 3.0, 3.0, 3.0, "A")])
+    assert_rows(screens.top_movers(table, NEXT_DAY, {"any": (-9, 9)}, change, 3.0), [("volume", 1, "A", 3.0)])
+
+
 def test_lookups_count_rows_and_ignore_the_arguments_case(spark):
     table = prices(spark, series("A", days=[0, 400, 9], close=[1, 3, 2]), series("B", close=[9]))
     assert_rows(lookups.recent_prices(table, "a", 2).select("date"), [(day(400),), (day(9),)], ordered=True)

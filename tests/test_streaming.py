@@ -139,3 +139,21 @@ def test_a_stream_reads_repeated_json_keys_as_a_batch_does(spark, setting, tmp_p
     stream = Inbox(spark, tmp_path, PROFILE_RESPONSES).deliver([response(1, "a", '{"name": "Old", "name": "New"}')])
     companies.stream_profiles(stream, warehouse).awaitTermination()
     assert_rows(warehouse.read(catalog.PROFILES).select("name"), [("New",)])
+
+
+def test_a_late_or_invalid_profile_replaces_nothing(spark, tmp_path, warehouse):
+    inbox = Inbox(spark, tmp_path, PROFILE_RESPONSES)
+    late = [response(1, "A", {"name": "Same time"}, hours=5), response(3, "a", {"name": "Older"}), response(9, "a", {})]
+    for rows in ([response(2, "a", {"name": "Kept"}, hours=5)], late):
+        companies.stream_profiles(inbox.deliver(rows), warehouse).awaitTermination()
+    assert_rows(warehouse.read(catalog.PROFILES).select("ticker", "name"), [("A", "Kept")])
+
+
+def test_a_late_document_adds_what_is_missing_and_overwrites_nothing(spark, tmp_path, warehouse):
+    inbox, cik_map = Inbox(spark, tmp_path, COMPANY_FACTS), frame(spark, catalog.CIK_MAP, [])
+    newer = company(1, "New", Note=[fact(val="new")])
+    older = company(1, "Old", Note=[fact(val="old"), fact("A-2", "only here")])
+    for rows in ([document(2, newer)], [document(1, older)]):
+        companies.stream_company_facts(inbox.deliver(rows), cik_map, warehouse).awaitTermination()
+    assert_rows(warehouse.read(catalog.ENTITIES).select("entity_name"), [("New",)])
+    assert_rows(warehouse.read(catalog.TEXT_FACTS).select("value_text"), [("new",), ("only here",)])
