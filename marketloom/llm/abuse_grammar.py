@@ -1,6 +1,6 @@
 """A grammar of abusive clauses, composed of five weighted finite-state transducers.
 
-Weights multiply along a path, and a clause scores as its best path. A path picks one word as the abuse; the
+Weights multiply along a path, and a clause scores as its best path. A path picks the abusive word; the
 transducers then weigh what kind it is, whether it is aimed at somebody, negated, or only reported.
 """
 
@@ -13,7 +13,7 @@ OTHER, INSULT, PEJORATIVE, VIOLENCE, INTENT = "other", "insult", "pejorative", "
 TARGET, NEGATION, REPORT, QUOTE, PAUSE = "target", "negation", "report", "quote", "pause"
 # The symbols that the insult and threat transducers write, and how much of each remains without a target.
 NAME_CALLING, SCORN, THREAT = "name_calling", "scorn", "threat"
-UNAIMED = {NAME_CALLING: 0.6, SCORN: 0.1, THREAT: 0.1}
+UNAIMED = {NAME_CALLING: 0.32, SCORN: 0.05, THREAT: 0.05}
 # How many words a cue such as "not" or "you" reaches.
 REACH = 4
 
@@ -65,19 +65,24 @@ def _threat_arc(left, symbol):
 
 
 def _negation_arc(left, symbol):
-    weight = 0.1 if left and symbol in UNAIMED else 1.0
+    weight = 0.05 if left and symbol in UNAIMED else 1.0
     return 0 if symbol == PAUSE else _reach_after(left, symbol, NEGATION), symbol, weight
 
 
 def _reported_arc(state, symbol):
     after_verb, in_quotes = state
-    weight = 0.2 if (after_verb or in_quotes) and symbol in UNAIMED else 1.0
+    weight = 0.1 if (after_verb or in_quotes) and symbol in UNAIMED else 1.0
     return (after_verb or symbol == REPORT, in_quotes != (symbol == QUOTE)), symbol, weight
 
 
 def _target_arc(state, symbol):
-    """``found`` is None before the abuse, its kind while it lacks a target, and TARGET once it has one."""
+    """``found`` is None before the abuse, its kind while it lacks a target, and TARGET once it has one.
+
+    Insults that pile up are taken to be aimed, as in "idiot loser".
+    """
     found, left = state
+    if symbol == found == NAME_CALLING:
+        return (TARGET, 0), symbol, 1.0
     if symbol in UNAIMED:
         return (TARGET, 0) if left else (symbol, REACH), symbol, float(found is None)
     if found is None:

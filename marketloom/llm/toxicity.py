@@ -18,7 +18,9 @@ from marketloom.llm.batches import broadcast, find_tokens, map_texts, to_numpy
 
 # A cue is a lower-case word, or its first letters and a star, which stands for all its inflections.
 STEM_LENGTHS = (5, 4)
-SEED_WEIGHT = 0.8
+SEED_WEIGHT = 0.95
+# How much a clause counts against the next stronger one of its text.
+CLAUSE_DISCOUNT = 0.8
 _ABUSIVE = (INSULT, PEJORATIVE, VIOLENCE)
 _WORD = r"\p{L}+(?:['’]\p{L}+)?"
 _TOKEN = regex.compile(_WORD + '|[,:"“”«»]')
@@ -58,7 +60,7 @@ def score_toxicity(documents: DataFrame, insults: Mapping[str, float] | None = N
     """One row per input row: ``doc_id``, ``score`` from 0 to 1, and the matched ``clauses``.
 
     A clause has its ``start`` and ``end`` in code points, its ``kind`` of abuse and its ``weight``. The score is
-    the chance that at least one is abusive, where each further clause counts half as much as the one before,
+    the chance that at least one is abusive, where each further clause counts less than the one before,
     so that faint matches don't add up to a verdict in a long text. A text without a match, as a null or empty
     one, scores 0. Repeated rows and null ids are scored like any other row.
     """
@@ -69,7 +71,7 @@ def score_toxicity(documents: DataFrame, insults: Mapping[str, float] | None = N
         "doc_id long, clauses array<struct<start: int, end: int, kind: string, weight: double>>",
     )
     weights = F.sort_array(F.col("clauses.weight"), asc=False)
-    discounted = F.transform(weights, lambda weight, rank: weight * F.pow(0.5, rank))
+    discounted = F.transform(weights, lambda weight, rank: weight * F.pow(CLAUSE_DISCOUNT, rank))
     harmless = F.aggregate(discounted, F.lit(1.0), lambda chance, weight: chance * (1 - weight))
     return matched.select("doc_id", (1 - harmless).alias("score"), "clauses")
 
