@@ -75,12 +75,13 @@ def standard_rules() -> dict[str, Column]:
     """Rules for prose in scripts that put spaces between words."""
     words = F.col("n_words")
     share = {name: F.try_divide(name, words) for name in _COUNTS}
+    plain = share["n_plain_words"] - share["n_stutters"]
     variety = F.try_divide("n_distinct_words", F.sqrt(words))
     return {
         "symbols": vote(share["n_symbols"] > 0.1),
         "letters": vote(share["n_letter_words"] < 0.8),
         "word_length": vote(~share["word_chars"].between(3, 10)),
-        "plain_words": vote(share["n_plain_words"] < 0.65, good=share["n_plain_words"] >= 0.85),
+        "plain_words": vote(plain < 0.65, good=plain >= 0.85),
         "shouting": vote(share["n_upper_words"] > 0.3),
         "exclamations": vote(share["n_exclamations"] > 0.2),
         "function_words": vote((share["n_function_words"] < 0.03) & (words >= 40), share["n_function_words"] >= 0.15),
