@@ -32,8 +32,8 @@ NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven t
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
     dozen half""".split()
 UNIT_SIGNS = "mm cm m km ft mg g kg lb lbs oz ml l min h mph kph percent inch inches foot feet yen".split()
-UNIT_NOUNS = """meter metre kilometer kilometre centimeter centimetre yard mile gram kilogram ounce pound ton liter litre
-    gallon cup second minute hour day week month year cent dollar euro peso rupee degree""".split()
+UNIT_NOUNS = """meter metre kilometer kilometre centimeter centimetre yard mile gram kilogram ounce pound ton liter
+    litre gallon cup second minute hour day week month year cent dollar euro peso rupee degree""".split()
 UNITS = [*UNIT_SIGNS, *UNIT_NOUNS, *[f"{noun}s" for noun in UNIT_NOUNS]]
 PRONOUNS = "he she him her his hers himself herself".split()
 

@@ -58,7 +58,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         F.listagg("ids").within_group("offset").alias("ids"),
         F.sort_array(F.collect_list(F.struct("offset", "doc_id"))).alias("parts"),
     )
-    return parts.select("sequence_id", "ids", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"))
+    return parts.withColumns({"doc_ids": F.col("parts.doc_id"), "offsets": F.col("parts.offset")}).drop("parts")
 
 
 def reduce_instance(histogram: Mapping[int, int], capacity: int) -> tuple[list[Pattern], dict[int, int]]:

@@ -136,7 +136,7 @@ def compact_windows(hashes: np.ndarray, lefts: np.ndarray, rights: np.ndarray, w
 
 
 def _signature_intervals(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The runs that start from ``earliest`` to ``latest`` words before the shingle at ``centre`` share ``signature``."""
+    """The runs that start from ``earliest`` to ``latest`` words before word ``centre`` share a ``signature``."""
     width = likeness.shingles
     factors = mix(np.arange(likeness.signatures * likeness.hashes_per_signature)) | np.uint64(1)
 
@@ -151,8 +151,8 @@ def _signature_intervals(texts: DataFrame, likeness: Likeness) -> DataFrame:
             tiles = [np.maximum(left, centre - width + 1) for left, centre, _ in trees]
             first = np.sort(np.concatenate(tiles))
             first = first[np.diff(first, prepend=-1) > 0]
-            met = np.stack([tree[:, np.searchsorted(tile, first, side="right") - 1] for tree, tile in zip(trees, tiles)])
-            centres, rights = met[:, 1], met[:, 2]
+            met = [tree[:, np.searchsorted(tile, first, side="right") - 1] for tree, tile in zip(trees, tiles)]
+            _, centres, rights = np.stack(met, axis=1)
             signature = mix(shingles[centres] * family[:, None]).sum(axis=0)
             parts.append((signature, centres[0], first, np.minimum(centres, rights - width).min(axis=0)))
         signature, centre, first, last = map(np.concatenate, zip(*parts))

@@ -54,9 +54,8 @@ WITH split AS (
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM split
 ), windows AS (
-    SELECT doc_id, place, n_words,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
-    FROM placed
+    SELECT doc_id, place, n_words, string_agg(word, ' ') OVER next_five AS five FROM placed
+    WINDOW next_five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
 ), repeated AS (
     SELECT doc_id, place FROM windows WHERE place + 4 <= n_words QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1
 ), covered AS (
@@ -160,7 +159,8 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, by a model that has not seen the fifth that is ``held_out``."""
     documents, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=5)
     model = language.train_language_model(documents.where(~held_out))
-    return language.identify_language(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    predicted = language.identify_language(documents, model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,11 +139,12 @@ def _blob(text: Column) -> Column:
 def _scan(due: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     by_version = {rule.version: rule for rule in rules}
 
+    def find(text: str, unseen: list[str]) -> list[tuple]:
+        due_rules = {version: by_version[version] for version in unseen}
+        return [(*span, rule.kind, version) for version, rule in due_rules.items() for span in rule.find(text)]
+
     def scan(batch: pa.RecordBatch) -> dict:
-        findings = [
-            [(*span, by_version[version].kind, version) for version in unseen for span in by_version[version].find(text)]
-            for text, unseen in zip(batch["text"].to_pylist(), batch["rule_versions"].to_pylist())
-        ]
+        findings = list(map(find, batch["text"].to_pylist(), batch["rule_versions"].to_pylist()))
         return {"blob": batch["blob"], "rule_versions": batch["rule_versions"], "findings": findings}
 
     return map_texts(due, scan, LEDGER_SCHEMA)

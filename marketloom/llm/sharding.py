@@ -77,7 +77,7 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: Sequence[str
         column if field.dataType == StringType() else F.to_json(F.struct(column))
         for field, column in zip(fields, columns)
     ]
-    packed = rows.select(F.struct(*columns).alias("row"), F.struct(*key).alias("key"), F.xxhash64(*content).alias("tie"))
+    packed = rows.select(F.struct(*columns), F.struct(*key), F.xxhash64(*content)).toDF("row", "key", "tie")
     placed = number_rows(packed, ["key"], ties=["tie"]).withColumn("position", position_of("number"))
     return placed.select(
         "row.*",

@@ -5,8 +5,9 @@ two fingerprints are at least as far apart as their largest coordinate differenc
 without ever losing a link, and only the survivors are compared bit by bit.
 
 The table also spreads the work. Pivots come in families that differ from zero only within some of the bits.
-Two close fingerprints agree in all the bits of at least one family, and so have equal coordinates in it: they
-meet in a cell by a plain shuffle. A crowded cell is divided again by pivots over its remaining bits.
+Two close fingerprints agree in all the bits of at least one family, and so have equal coordinates in it,
+counted from their distance to zero: they meet in a cell by a plain shuffle. A crowded cell is divided again by
+pivots over its remaining bits.
 """
 
 from collections.abc import Iterator, Sequence
@@ -101,7 +102,8 @@ def _cells(distinct: DataFrame, max_distance: int, cell_size: int, scratch: str)
     spark, fingerprint = distinct.sparkSession, F.col("fingerprint")
     # A larger cell than this has enough free bits to give every group one.
     fits = F.col("count") <= max(cell_size, 2 ** (max_distance + 1))
-    coordinates = F.transform("pivots", lambda pivot: F.bit_count(fingerprint.bitwiseXOR(pivot)) - F.bit_count(fingerprint))
+    to_zero = F.bit_count(fingerprint)
+    coordinates = F.transform("pivots", lambda pivot: F.bit_count(fingerprint.bitwiseXOR(pivot)) - to_zero)
     masks, settled = [_mask(range(BITS))], []
     crowded = distinct.select(fingerprint, F.lit(0).alias("cell"), F.lit(masks[0]).cast("long").alias("free"))
     while masks:

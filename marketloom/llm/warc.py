@@ -187,9 +187,8 @@ def _find_candidates(splits: Iterator[pa.RecordBatch], split_bytes: int) -> Iter
     """Each candidate's ``jump``: its first successor beyond the split, or null if its chain ends before that."""
     for file, stream, length, start in _opened(splits):
         magic, end = _GZIP_MAGIC if file.endswith(".gz") else _WARC_MAGIC, start + split_bytes
-        places = [start + hit.start() for hit in re.finditer(re.escape(magic), stream.read(split_bytes + len(magic) - 1))]
-        successors = {}
-        for place in places:
+        content, successors = stream.read(split_bytes + len(magic) - 1), {}
+        for place in (start + hit.start() for hit in re.finditer(re.escape(magic), content)):
             stream.seek(place)
             if _take_record(stream, file, length, with_block=False):
                 successors[place] = stream.tell()
