@@ -5,30 +5,46 @@
 through VARIANT keeps each value's JSON type and confines a fault to its own branch.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A number in the JSON grammar.
 JSON_NUMBER = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
-
-
-def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+# The standard grammar, without the parser's default limits on the length of a string or a number.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+# A VARIANT takes under eight times the bytes of its JSON, so a shorter text that fails to parse is malformed.
+_ALWAYS_FITS_BYTES = 16 << 20
+# No text can know this, so none can pass for its own end.
+_END_MARKER = uuid.uuid4().hex
+
+
+def with_json(rows: DataFrame, name: str, text: Column, schema: str, identity: str | None = None) -> DataFrame:
     """Add the column ``name``: ``text`` decoded as ``schema``, or null unless it is one JSON value.
 
     A branch that doesn't fit the schema is null. Of a key repeated in an object the last value counts,
-    for which this switches on a setting of the session.
+    for which this switches on a setting of the session. A well-formed text that outgrows a VARIANT
+    (128 MB) is not passed off as malformed: it fails the run, naming its value of the column ``identity``.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value. It reaches the end of this frame only if nothing trails.
-    framed = F.concat(F.lit('{"found":['), text, F.lit('],"complete":true}'))
-    frame_schema = f"struct<found: array<{schema}>, complete: boolean>"
-    parsed = F.try_variant_get(F.try_parse_json(framed), "$", frame_schema)
+    # The parser stops after the first value. The marker is this array's second element only if nothing trails.
+    framed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))
+    oversized = (F.octet_length(text) > _ALWAYS_FITS_BYTES) & (F.json_array_length(framed) == 2)
+    named = F.format_string(f" of {identity} %s", identity) if identity else F.lit("")
+    too_large = F.raise_error(F.format_string("The JSON%s is too large for Spark to decode.", named))
 
     def unframe(frame: Column) -> Column:
-        return F.when(frame["complete"] & (F.size(frame["found"]) == 1), F.get(frame["found"], 0))
+        complete = F.try_variant_get(frame, "$[1]", "string") == _END_MARKER
+        return F.when(complete, F.try_variant_get(frame, "$[0]", schema)).when(frame.isNull() & oversized, too_large)
 
     # Filters don't pass below a generator, so each text is parsed once however often the result is used.
-    return rows.withColumn(name, F.explode(F.transform(F.array(parsed), unframe)))
+    return rows.withColumn(name, F.explode(F.transform(F.array(F.from_json(framed, "variant", _STRICT)), unframe)))
 
 
 def json_number(value: Column) -> Column:

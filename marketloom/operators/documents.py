@@ -33,7 +33,7 @@ def document_outline(documents: DataFrame) -> DataFrame:
     head = [*DOCUMENT_ORDER, "well_formed", "cik", "entity_name"]
     opens_list = F.coalesce(F.col("position"), F.lit(0)) == 0
     return (
-        with_json(documents.dropDuplicates(["doc_id"]), "document", F.col("body"), DOCUMENT_SCHEMA)
+        with_json(documents.dropDuplicates(["doc_id"]), "document", F.col("body"), DOCUMENT_SCHEMA, "doc_id")
         .withColumns(
             {
                 "well_formed": document.isNotNull(),

@@ -28,7 +28,7 @@ def _decode(responses: DataFrame, schema: str) -> DataFrame:
         .when(F.size(bars) == 0, "empty")
         .otherwise("ok")
     )
-    decoded = with_json(responses, "bars", F.when(status == 200, F.col("body")), schema)
+    decoded = with_json(responses, "bars", F.when(status == 200, F.col("body")), schema, "response_id")
     return decoded.withColumns({"ticker": F.upper("ticker"), "outcome": outcome})
 
 

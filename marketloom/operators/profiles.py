@@ -14,7 +14,7 @@ def decode_profile_payloads(responses: DataFrame) -> DataFrame:
     """A profile for every valid response: status 200 and a JSON object with a non-empty ``name``."""
     profile = F.col("profile")
     return (
-        with_json(responses.where(F.col("status") == 200), "profile", F.col("body"), PROFILE_SCHEMA)
+        with_json(responses.where(F.col("status") == 200), "profile", F.col("body"), PROFILE_SCHEMA, "response_id")
         .select(
             F.upper("ticker").alias("ticker"),
             json_string(profile["name"]).alias("name"),

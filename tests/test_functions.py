@@ -1,5 +1,6 @@
 """Column expressions, on the inputs most likely to trip them."""
 
+import json
 from datetime import date
 
 import pytest
@@ -9,7 +10,8 @@ from marketloom.functions.dates import Period, day_start, hour_start, leading_da
 from marketloom.functions.json_values import json_integer, json_number, json_string, with_json
 from marketloom.functions.keys import cik_number, hash_id, normalize_cik
 from marketloom.functions.symbols import clean_symbol, file_ticker
-from tests.builders import at
+from marketloom.operators.documents import flatten_company_facts
+from tests.builders import at, company, fact
 from tests.comparison import assert_rows
 
 
@@ -79,3 +81,24 @@ def test_the_last_of_a_repeated_json_key_counts(spark):
 def test_json_values_keep_their_type(spark, function, expected):
     others = dict.fromkeys(["true", "null", "[7]", '{"a": 7}'])
     assert_maps(spark, lambda text: function(F.parse_json(text)), expected | others)
+
+
+def test_a_text_cannot_close_the_frame_around_it(spark):
+    # The broken texts are made up for the test.
+    broken = ['{"name":"X"}],"z":[1', '[{"date":"2025-11-17","close":1}]],"more":[2', '{},"end"]', "{}]", "{'a': 1}"]
+    decoded = with_json(texts(spark, broken), "found", F.col("text"), "variant")
+    assert decoded.where("found IS NULL").count() == len(broken)
+
+
+def test_a_document_with_a_very_long_text_loads_whole(spark):
+    before, after = json.dumps(company(1, Note=[fact(val="TEXT")], Revenues=[fact(val=5)])).split("TEXT")
+    body = F.concat(F.lit(before), F.repeat(F.lit("x"), (F.col("id") + 21_000_000).cast("int")), F.lit(after))
+    documents = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(at(0)).alias("fetched_at"), body.alias("body"))
+    found = flatten_company_facts(documents).select("concept", "value", F.length("value_text"))
+    assert_rows(found, [("Note", None, 21_000_000), ("Revenues", 5.0, None)])
+
+
+def test_json_beyond_the_engines_limit_fails_the_run_by_name(spark):
+    body = F.concat(F.lit('"'), F.repeat(F.lit("x"), (F.col("id") * 20_000_000).cast("int")), F.lit('"'))
+    with pytest.raises(Exception, match="JSON of id 7 is too large"):
+        with_json(spark.range(7, 8), "found", body, "string", "id").select(F.length("found")).collect()
