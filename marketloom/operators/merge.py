@@ -31,14 +31,6 @@ def absent_from(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataF
     return rows.alias("these").join(others.alias("others"), same_key, "left_anti")
 
 
-def replace_keys(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows, and the stored rows of all other keys.
-
-    This reads ``incoming`` twice, but when that is small the stored rows need no shuffle.
-    """
-    return absent_from(stored, incoming.select(*key).distinct(), key).unionByName(incoming)
-
-
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], newest_by: Sequence[str] = ()) -> DataFrame:
     """Per key the incoming row, whole, unless there is none or the stored one is newer by ``newest_by``.
 

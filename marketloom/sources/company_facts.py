@@ -12,7 +12,7 @@ def read_company_facts(spark: SparkSession, folder: str) -> DataFrame:
 
     ``fetched_at`` is the file's time. ``doc_id`` hashes its path and time, so a rewritten file is a new document.
     """
-    if storage.last_match(spark, folder, "*.json") is None:
+    if not storage.has_match(spark, folder, "*.json"):
         return storage.empty_frame(spark, COMPANY_FACTS.schema)
     return spark.read.text(f"{folder}/*.json", wholetext=True).select(
         F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("doc_id"),

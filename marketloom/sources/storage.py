@@ -8,11 +8,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# What Spark gives as the size of an input that it knows nothing about.
+UNKNOWN_SIZE = 2**63 - 1
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -40,11 +44,15 @@ def list_names(spark: SparkSession, path: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
-def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The name that sorts last among those matching a glob below ``folder``, if that is a folder."""
-    file_system, location = _locate(spark, folder)
-    matches = file_system.isDirectory(location) and file_system.globStatus(location.suffix(f"/{pattern}"))
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether any name in a folder matches a glob."""
+    return is_folder(spark, folder) and any(fnmatchcase(name, pattern) for name in list_names(spark, folder))
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
@@ -115,6 +123,13 @@ def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of what ``rows`` are computed from, as far as Spark knows it without running anything."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size())]
+    return sum(size for size in sizes if size < UNKNOWN_SIZE)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

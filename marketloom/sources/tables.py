@@ -1,8 +1,8 @@
 """Merging rows into a partitioned Parquet table, which has no ``MERGE INTO``.
 
 Rows lie in folders by a hash bucket of their ticker or company and, where they are dated, by year. A merge
-writes anew only the folders in which something changes. It takes effect whole or not at all, and a
-DataFrame that was read before it goes on seeing the earlier rows.
+appends new keys, and writes anew only the folders in which a stored row changes. It takes effect whole or not
+at all, and a DataFrame that was read before it goes on seeing the earlier rows.
 """
 
 from collections import Counter
@@ -19,8 +19,11 @@ from marketloom.sources import storage
 from marketloom.sources.catalog import TableSpec
 from marketloom.sources.versions import VERSION, Snapshot, new_version
 
-# Unless told otherwise, a new table gets one bucket for this many cores of the cluster that creates it.
-CORES_PER_BUCKET = 8
+# Unless told otherwise, a new table gets a bucket for every so many bytes of the input that it is made from.
+BYTES_PER_BUCKET = 64 << 20
+MAX_BUCKETS = 1024
+# A merge into a partition of this many folders takes the appended ones along, so a stream leaves no endless trail.
+CROWDED_PARTITION = 32
 # What Spark calls the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -51,13 +54,37 @@ class ParquetTable:
         """The rows with their provenance and partition columns. A filter on the latter prunes folders."""
         return self._rows(Snapshot.latest(self.spark, self.path))
 
-    def read_for(self, owners: DataFrame) -> DataFrame:
-        """The rows of the tickers or companies that occur in ``owners``. Only their buckets are read."""
+    def scan_for_sql(self) -> DataFrame:
+        """The rows with their partition columns, under a filter that states how those follow from the others.
+
+        Every row passes it, but from it and ``ticker = 'A'`` Spark deduces the one bucket to read.
+        """
+        spec, snapshot = self.spec, Snapshot.latest(self.spark, self.path)
+        rows = self._rows(snapshot).drop(*spec.provenance.names)
+        if snapshot.folders and spec.bucket_by:
+            rows = rows.where(F.col("bucket") == bucket_of(F.col(spec.bucket_by), snapshot.buckets))
+        if snapshot.folders and spec.year_of:
+            rows = rows.where(F.col("year").eqNullSafe(F.year(spec.year_of)))
+        return rows
+
+    def read_for(self, owners: DataFrame, since: Column | None = None) -> DataFrame:
+        """The rows of the tickers or companies that occur in ``owners``. Only their buckets are read.
+
+        ``since`` gives a day for each row of ``owners``. The years before a bucket's earliest one are then left out.
+        """
         snapshot, column = Snapshot.latest(self.spark, self.path), self.spec.bucket_by
-        buckets = [row[0] for row in owners.select(bucket_of(F.col(column), snapshot.buckets)).distinct().collect()]
-        rows = self._rows(snapshot).where(F.col("bucket").isin(buckets))
+        first_year = F.min(F.lit(0) if since is None else F.year(since))
+        buckets = dict(owners.groupBy(bucket_of(F.col(column), snapshot.buckets)).agg(first_year).collect())
+        rows = self._rows(snapshot).where(F.col("bucket").isin(list(buckets)))
+        if since is not None:
+            first_years = F.lit([buckets.get(bucket, 0) for bucket in range(snapshot.buckets)])
+            rows = rows.where(F.col("year") >= first_years[F.col("bucket")])
         return rows.join(owners.select(column).distinct(), column, "left_semi").select(*self.spec.schema.names)
 
+    def is_written(self) -> bool:
+        """Whether a write to this table has ever been completed."""
+        return Snapshot.latest(self.spark, self.path).number > 0
+
     def create(self) -> None:
         """Write the table out, empty or from its seed, unless it is there already."""
         if self._foreign_entry() is None and not (base := self._begin()).number:
@@ -69,7 +96,7 @@ class ParquetTable:
         With ``newest_by``, a row that is older than the stored one by those columns is passed over. So
         is a row that repeats the stored one in all but the ``ignore`` columns.
         """
-        base, key = self._begin(), self.spec.key
+        base, key = self._begin(rows), self.spec.key
         rows = self._conform(rows, base)
         if not base.number:
             self._write(base, merge.upsert(self._rows(base), rows, key, newest_by))
@@ -77,29 +104,33 @@ class ParquetTable:
         compared = [name for name in self.spec.schema.names if name not in (*ignore, *newest_by)]
         with storage.scratch_folder(self.spark) as scratch:
             rows = storage.materialize(rows, scratch)
-            nearby = base.within(self._partitions_touched(rows, base))
-            changes = merge.effective_changes(self._rows(nearby), rows, key, [*compared, *newest_by], newest_by)
+            stored = self._rows(self._nearby(base, rows))
+            changes = merge.effective_changes(stored, rows, key, [*compared, *newest_by], newest_by)
             changes = storage.materialize(changes, scratch)
-            self._replace_keys(base, changes, self._partitions_touched(changes, nearby))
+            if not changes.isEmpty():
+                self._replace(base, self._nearby(base, changes), changes.select(*key), changes)
 
-    def replace_groups(self, rows: DataFrame) -> None:
-        """Where a key has many rows: replace all stored rows of each key that occurs in ``rows``."""
-        base = self._begin_seeded()
+    def replace_groups(self, rows: DataFrame, owners: DataFrame | None = None) -> None:
+        """Make ``rows`` all that is stored of each ticker or company in ``owners``, by default in ``rows``."""
+        base = self._begin_seeded(rows)
+        owners = (rows if owners is None else owners).select(self.spec.bucket_by).distinct()
         rows = self._conform(rows, base)
-        if base.number:
-            self._replace_keys(base, rows, self._partitions_touched(rows, base))
-        else:
+        if not base.number:
             self._write(base, rows)
+            return
+        buckets = owners.select(bucket_of(F.col(self.spec.bucket_by), base.buckets)).distinct().collect()
+        endings = tuple(f"/bucket={bucket}" for (bucket,) in buckets)
+        self._replace(base, replace(base, folders=[one for one in base.folders if one.endswith(endings)]), owners, rows)
 
     def insert_if_absent(self, rows: DataFrame) -> None:
         """Append those of ``rows`` whose key is new. Stored rows win, and are not written again."""
-        base = self._begin_seeded()
+        base = self._begin_seeded(rows)
         new_rows = merge.absent_from(self._conform(rows, base), self._rows(base), self.spec.key)
         self._write(base, new_rows, keep=base.folders)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table. Folders that already hold just their share stay."""
-        base = self._begin()
+        base = self._begin(rows)
         rows = self._conform(rows, base)
         if not base.number:
             self._write(base, rows)
@@ -115,19 +146,21 @@ class ParquetTable:
         scattered = {partition for partition, folders in Counter(base.partitions).items() if folders > 1}
         self._replace_partitions(base, self._rows(base.within(scattered)), scattered)
 
-    def _begin(self) -> Snapshot:
+    def _begin(self, rows: DataFrame | None = None) -> Snapshot:
         base = Snapshot.latest(self.spark, self.path)
         if base.number:
             return base
         if self._foreign_entry() is not None:
             raise ValueError(f"{self.path} was written by another program; use it as the seed of a new table.")
-        cores = self.spark.sparkContext.defaultParallelism
-        return replace(base, buckets=self._buckets or max(cores // CORES_PER_BUCKET, 1))
+        if self._buckets or not self.spec.bucket_by:
+            return replace(base, buckets=self._buckets or 1)
+        size = sum(storage.input_bytes(source) for source in (rows, self._seed) if source is not None)
+        return replace(base, buckets=min(size // BYTES_PER_BUCKET + 1, MAX_BUCKETS))
 
-    def _begin_seeded(self) -> Snapshot:
+    def _begin_seeded(self, rows: DataFrame) -> Snapshot:
         if self._seed is not None:
             self.create()
-        return self._begin()
+        return self._begin(rows)
 
     def _foreign_entry(self) -> str | None:
         names = storage.list_names(self.spark, self.path)
@@ -138,14 +171,16 @@ class ParquetTable:
         fields = [field for field in (*self.spec.schema, *self.spec.provenance) if field.name not in partitions]
         return StructType([*fields, *[StructField(name, IntegerType()) for name in partitions]])
 
+    def _versioned_rows(self, snapshot: Snapshot) -> DataFrame:
+        return self.spark.read.schema(self._layout()).option("basePath", self.path).parquet(*snapshot.paths)
+
     def _rows(self, snapshot: Snapshot) -> DataFrame:
-        reader = self.spark.read.schema(self._layout())
         if snapshot.folders:
-            rows = reader.option("basePath", self.path).parquet(*snapshot.paths).drop(VERSION)
-            return rows.withMetadata("bucket", {"buckets": snapshot.buckets})
+            return self._versioned_rows(snapshot).drop(VERSION).withMetadata("bucket", {"buckets": snapshot.buckets})
         if not snapshot.number:
             if entry := self._foreign_entry():
-                return self._conform(reader.parquet(self.path), snapshot, has_year=entry.startswith("year="))
+                rows = self.spark.read.schema(self._layout()).parquet(self.path)
+                return self._conform(rows, snapshot, has_year=entry.startswith("year="))
             if self._seed is not None:
                 return self._conform(self._seed, snapshot, has_year="year" in self._seed.columns)
         return storage.empty_frame(self.spark, self._layout())
@@ -171,15 +206,20 @@ class ParquetTable:
         partitions = rows.select(*self.spec.partition_columns).distinct()
         return {row[0] for row in partitions.select(self._partition_name()).collect()}
 
-    def _partitions_touched(self, rows: DataFrame, stored: Snapshot) -> set[str]:
-        """The folders of these rows and of the stored ones that they replace."""
-        if not self.spec.key_decides_partition:
-            rows = self._rows(stored).join(rows, list(self.spec.key), "left_semi").unionByName(rows)
-        return self._partitions_of(rows)
-
-    def _replace_keys(self, base: Snapshot, rows: DataFrame, partitions: set[str]) -> None:
-        merged = merge.replace_keys(self._rows(base.within(partitions)), rows, self.spec.key)
-        self._replace_partitions(base, merged, partitions)
+    def _nearby(self, base: Snapshot, rows: DataFrame) -> Snapshot:
+        """The folders that can hold stored rows with the keys of these."""
+        return base.within(self._partitions_of(rows)) if self.spec.key_decides_partition else base
+
+    def _replace(self, base: Snapshot, nearby: Snapshot, outdated: DataFrame, rows: DataFrame) -> None:
+        """Add ``rows`` in place of the stored ones that match a row of ``outdated``, all of which lie ``nearby``."""
+        rewritten = set(nearby.appended_folders(CROWDED_PARTITION))
+        if nearby.folders:
+            matched = self._versioned_rows(nearby).join(outdated, outdated.columns, "left_semi")
+            folders = matched.select(VERSION, *self.spec.partition_columns).distinct()
+            names = folders.select(F.format_string(f"{VERSION}=%s/%s", VERSION, self._partition_name()))
+            rewritten |= {name for (name,) in names.collect()}
+        others = merge.absent_from(self._rows(replace(base, folders=sorted(rewritten))), outdated, outdated.columns)
+        self._write(base, others.unionByName(rows), keep=[folder for folder in base.folders if folder not in rewritten])
 
     def _replace_partitions(self, base: Snapshot, rows: DataFrame, partitions: set[str]) -> None:
         if partitions:

@@ -6,6 +6,7 @@ current folders. Superseded folders stay until their owner removes them.
 """
 
 import json
+from bisect import bisect_left
 from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
@@ -28,11 +29,19 @@ class Snapshot:
 
     @classmethod
     def latest(cls, spark: SparkSession, root: str) -> "Snapshot":
-        name = storage.last_match(spark, root, f"{COMMITS}/*.json")
-        if name is None:
+        """Commits are numbered without gaps, so a few probes find the last of however many there are."""
+
+        def is_absent(number: int) -> bool:
+            return not storage.exists(spark, _commit_path(root, number))
+
+        if not storage.is_folder(spark, root) or is_absent(1):
             return cls(spark, root, 0, [])
-        recorded = json.loads(storage.read_text(spark, f"{root}/{COMMITS}/{name}"))
-        return cls(spark, root, int(name.removesuffix(".json")), recorded["folders"], recorded["buckets"])
+        number = 1
+        while not is_absent(2 * number):
+            number *= 2
+        number += bisect_left(range(number + 1, 2 * number), True, key=is_absent)
+        recorded = json.loads(storage.read_text(spark, _commit_path(root, number)))
+        return cls(spark, root, number, recorded["folders"], recorded["buckets"])
 
     @property
     def paths(self) -> list[str]:
@@ -48,6 +57,13 @@ class Snapshot:
         folders = [folder for folder, partition in zip(self.folders, self.partitions) if partition in partitions]
         return replace(self, folders=folders)
 
+    def appended_folders(self, least: int) -> list[str]:
+        """All but the oldest folder of each partition that has at least this many."""
+        by_partition = {}
+        for folder, partition in zip(self.folders, self.partitions):
+            by_partition.setdefault(partition, []).append(folder)
+        return [folder for folders in by_partition.values() if len(folders) >= least for folder in folders[1:]]
+
     def partition_folders(self, folder: str) -> list[str]:
         """The ``bucket=`` folders that were written under a folder, at any depth."""
         if folder.rpartition("/")[2].startswith("bucket="):
@@ -64,7 +80,11 @@ class Snapshot:
     def commit(self, folders: list[str]) -> None:
         """Make ``folders`` the current ones. Raises ``FileExistsError`` if another writer has come first."""
         recorded = json.dumps({"folders": folders, "buckets": self.buckets})
-        storage.create_text(self.spark, f"{self.root}/{COMMITS}/{self.number + 1:012}.json", recorded)
+        storage.create_text(self.spark, _commit_path(self.root, self.number + 1), recorded)
+
+
+def _commit_path(root: str, number: int) -> str:
+    return f"{root}/{COMMITS}/{number:012}.json"
 
 
 def new_version() -> str:

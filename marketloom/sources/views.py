@@ -13,12 +13,15 @@ from marketloom.sources.warehouse import Warehouse
 def register_views(warehouse: Warehouse, tables: Iterable[TableSpec] = STORED_TABLES) -> list[str]:
     """Show those of the tables that exist to SQL, as they are now, and return their names.
 
+    A filter for one ticker, company or day skips the other folders by itself. For ranges, the view
+    ``<name>_partitioned`` also has the columns ``year`` and ``bucket``, as far as the table is stored by them.
     Where the mart has not been written, its view computes it from the star schema.
     """
     views = {}
     for spec in tables:
         if warehouse.has(spec):
-            views[spec.name] = warehouse.read(spec)
+            rows = warehouse.table(spec).scan_for_sql()
+            views[spec.name], views[f"{spec.name}_partitioned"] = rows.select(*spec.schema.names), rows
         elif spec is MART and all(map(warehouse.has, (NUMERIC_FACTS, FILINGS, ENTITIES, CONCEPTS))):
             views[spec.name] = mart_quarterly(warehouse.star())
     for name, rows in views.items():

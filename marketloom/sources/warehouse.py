@@ -37,7 +37,7 @@ class Warehouse:
     """Tables under one root, each a Parquet file or folder called ``<name>.parquet``.
 
     A table that is not written here yet starts from the one in ``seed``, which is never changed. New
-    tables get ``buckets`` hash buckets, by default as many as suit the size of the cluster.
+    tables get ``buckets`` hash buckets, by default as many as suit the size of their first input.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: "Warehouse | None" = None, buckets: int | None = None):
@@ -125,6 +125,10 @@ class Warehouse:
         last = attempts.groupBy("run").agg(F.max("attempt").alias("attempt"))
         return attempts.join(last, ["run", "attempt"], "left_semi").drop("attempt")
 
+    def read_attempts(self, name: str, run: str) -> DataFrame:
+        """What all attempts at one run have reported."""
+        return self.spark.read.parquet(f"{self.root}/reports/{name}/run={run}").drop("attempt")
+
     def _is_seeded(self, spec: Feed | TableSpec) -> bool:
         return isinstance(spec, TableSpec) and self._seed is not None and self._seed.has(spec)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketloom import Warehouse
 from marketloom.operators.lookups import ticker_history
-from marketloom.sources import storage
+from marketloom.sources import storage, tables
 from marketloom.sources.catalog import MART, NUMERIC_FACTS, PRICES, UNITS
 from marketloom.sources.tables import ParquetTable
 from marketloom.sources.versions import Snapshot
@@ -58,6 +58,41 @@ def test_the_table_does_without_its_superseded_folders(spark, warehouse, table):
     assert_rows(opens(table), MERGED)
 
 
+def test_new_keys_are_appended_and_a_correction_rewrites_only_its_own_folder(spark, warehouse, table):
+    stored = files(table)
+    table.upsert(frame(spark, PRICES, [("A", NEWER, 4.0)]))
+    (appended,) = files(table) - stored
+    assert warehouse.superseded_folders() == []
+    table.upsert(frame(spark, PRICES, [("A", NEWER, 5.0)]))
+    assert warehouse.superseded_folders() == [str(appended.parent)]
+    assert_rows(opens(table), [*STORED, ("A", NEWER, 5.0)])
+
+
+def test_appends_leave_no_endless_trail_of_folders(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "CROWDED_PARTITION", 3)
+    first = Snapshot.latest(spark, table.path).folders
+    later = [("A", date(2025, 2, number), 1.0) for number in range(1, 6)]
+    for row in later:
+        table.upsert(frame(spark, PRICES, [row]))
+        current = Snapshot.latest(spark, table.path).folders
+        assert set(first) < set(current) and len(current) <= len(first) + 2
+    assert_rows(opens(table), STORED + later)
+
+
+def test_a_new_table_gets_buckets_by_the_size_of_its_input(spark, sample_market, monkeypatch):
+    source = Warehouse(spark, sample_market)
+    monkeypatch.setattr(tables, "BYTES_PER_BUCKET", Path(source.path(PRICES)).stat().st_size // 2)
+    table = source.working_copy().table(PRICES)
+    table.create()
+    assert Snapshot.latest(spark, table.path).buckets == 3
+
+
+def test_the_last_of_any_number_of_commits_is_found(spark, tmp_path):
+    for number in range(1, 20):
+        Snapshot.latest(spark, str(tmp_path)).commit([str(number)])
+        assert Snapshot.latest(spark, str(tmp_path)).folders == [str(number)]
+
+
 def test_a_small_batch_rewrites_one_bucket_of_those_the_table_was_created_with(spark, tmp_path):
     stored = [(f"T{number}", NEW, 1.0) for number in range(200)]
     ParquetTable(spark, PRICES, str(tmp_path), buckets=16).upsert(frame(spark, PRICES, stored))
