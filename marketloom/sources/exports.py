@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from marketloom.sources import storage
-from marketloom.sources.versions import Snapshot, new_version
+from marketloom.sources.catalog import BIGINT, DATE, DOUBLE, PRICES, columns
+from marketloom.sources.versions import VERSION, Snapshot, new_version
 
 log = logging.getLogger(__name__)
 
@@ -18,17 +19,28 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# The columns of the lookups and screens.
+RESULT_COLUMNS = {
+    **{field.name: field.dataType for field in PRICES.schema},
+    **dict.fromkeys(["date", "start_date", "end_date"], DATE),
+    **dict.fromkeys(["start_price", "end_price", "price_change", "pct_change"], DOUBLE),
+    **dict.fromkeys(["avg_volume_xy", "avg_volume_zw", "actual_ratio"], DOUBLE),
+    **dict.fromkeys(["days_xy", "days_zw"], BIGINT),
+}
 
 
 def export_csv(rows: DataFrame, path: str) -> str | None:
-    """Write a result as CSV parts, in order, and return their folder. An empty result writes nothing.
+    """Write a result as CSV parts, in order, and return their folder. An empty result writes no CSV.
 
     The folder is a new one under ``path``. Once complete, it takes the place of any earlier export there.
+    After an empty result, none of the earlier ones is current.
     """
+    earlier, version = Snapshot.latest(rows.sparkSession, path), new_version()
     if rows.isEmpty():
+        if earlier.folders:
+            earlier.commit([])
         log.info("Nothing to export")
         return None
-    earlier, version = Snapshot.latest(rows.sparkSession, path), new_version()
     folder = f"{path.rstrip('/')}/{version}"
     rows.write.options(**CSV_DIALECT).csv(folder)
     earlier.commit([version])
@@ -43,11 +55,24 @@ def exported(rows: DataFrame, path: str | None) -> DataFrame:
     return rows
 
 
-def read_result_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back the export at ``path``. A missing one gives no rows; one with other columns is an error."""
-    folders = Snapshot.latest(spark, path).paths
-    if not folders:
+def read_result_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read the current export at ``path``, or else the ordinary CSV file or folder of files there.
+
+    With a ``schema``, a missing result gives no rows and one with other columns is an error. Without, the header
+    names the columns: those of ``RESULT_COLUMNS`` get their types, and Spark infers those of any others.
+    """
+    snapshot = Snapshot.latest(spark, path)
+    names = storage.list_names(spark, path)
+    is_plain = not snapshot.number and any(not name.startswith(("_", ".", f"{VERSION}=")) for name in names)
+    paths = [path] if is_plain else snapshot.paths
+    if not paths:
+        if schema is None:
+            raise FileNotFoundError(f"There is no result at {path}.")
         return storage.empty_frame(spark, schema)
     # With a null marker that no text holds, only a bare empty field is null and a quoted one stays text.
     reader = spark.read.options(**CSV_DIALECT, nullValue="\0null\0", enforceSchema=False, mode="FAILFAST")
-    return reader.schema(schema).csv(folders)
+    if schema is None:
+        has_others = not set(reader.csv(paths).columns) <= set(RESULT_COLUMNS)
+        found = reader.csv(paths, inferSchema=has_others).schema
+        schema = columns(**{field.name: RESULT_COLUMNS.get(field.name, field.dataType) for field in found})
+    return reader.schema(schema).csv(paths)
