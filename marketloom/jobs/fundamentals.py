@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketloom.jobs.integrity import check_star_schema
 from marketloom.operators import star
 from marketloom.operators.documents import DOCUMENT_ORDER, document_outline, raw_filings, skipped_input
-from marketloom.operators.mart import mart_quarterly
+from marketloom.operators.mart import mart_of_reports, mart_quarterly
 from marketloom.session import run_together
 from marketloom.sources import catalog, storage
 from marketloom.sources.views import register_views
@@ -80,6 +80,15 @@ def load_company_facts(
 
     The documents are parsed once, and the tables are written side by side from that.
     """
+    outline = document_outline(documents)
+    with storage.scratch_folder(warehouse.spark) as scratch:
+        outline = storage.materialize(outline if archive else outline.drop("fact_json"), scratch)
+        return _load_outline(outline, cik_map, warehouse, archive, run)
+
+
+def _load_outline(
+    outline: DataFrame, cik_map: DataFrame, warehouse: Warehouse, archive: bool, run: str | None
+) -> Report:
     steps = [
         partial(upsert_entities, cik_map=cik_map),
         upsert_filings,
@@ -90,20 +99,35 @@ def load_company_facts(
     ]
     if archive:
         steps.append(archive_raw_filings)
-    outline = document_outline(documents)
-    with storage.scratch_folder(warehouse.spark) as scratch:
-        outline = storage.materialize(outline if archive else outline.drop("fact_json"), scratch)
-        report = partial(warehouse.write_report, "skipped_facts", skipped_input(outline), run)
-        return run_together(warehouse.spark, report, *[partial(step, outline, warehouse) for step in steps])[0]
+    report = partial(warehouse.write_report, "skipped_facts", skipped_input(outline), run)
+    return run_together(warehouse.spark, report, *[partial(step, outline, warehouse) for step in steps])[0]
 
 
 def publish_mart(warehouse: Warehouse) -> None:
-    """Rebuild the quarterly wide table and show it to SQL.
+    """Rebuild the whole quarterly wide table and show it to SQL."""
+    warehouse.table(catalog.MART).replace_all(mart_quarterly(warehouse.star()))
+    register_views(warehouse, [catalog.MART])
+
 
-    A corrected filing can take its facts from one row to another company's, so the mart is not patched.
-    Rebuilding it scans three columns of the facts, which is less than merging into them does.
+def update_fundamentals(documents: DataFrame, cik_map: DataFrame, warehouse: Warehouse, run: str) -> None:
+    """Load a few documents, and compute anew the mart rows of just the companies that they affect.
+
+    Those companies are recorded under ``run`` before anything is merged. After a stop half way the tables no
+    longer tell whom a filing has left, but repeating the run finds the record.
     """
-    warehouse.table(catalog.MART).replace_all(mart_quarterly(warehouse.star()))
+    mart = warehouse.table(catalog.MART)
+    if not mart.is_written():
+        load_company_facts(documents, cik_map, warehouse, run=run)
+        publish_mart(warehouse)
+        return
+    with storage.scratch_folder(warehouse.spark) as scratch:
+        outline, before = storage.materialize(document_outline(documents).drop("fact_json"), scratch), warehouse.star()
+        warehouse.write_report("mart_companies", star.affected_companies(outline, before), run)
+        companies = warehouse.read_attempts("mart_companies", run)
+        _load_outline(outline, cik_map, warehouse, False, run)
+        after = warehouse.star()
+        reports = after.reports.join(companies, "cik", "left_semi")
+        mart.replace_groups(mart_of_reports(after, reports, scratch), companies)
     register_views(warehouse, [catalog.MART])
 
 

@@ -1,6 +1,6 @@
 """The quarterly wide table over the star schema, and the lookups on it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +39,8 @@ class Star:
         """The facts of known concepts, with the ``concept``'s name and the ``span`` that they report on."""
         names = self.concepts.select("concept_id", F.col("name").alias("concept"))
         span = F.struct(F.col("period_start").alias("start"), F.col("period_end").alias("end"))
-        return self.facts.join(names, "concept_id").select("fact_id", "accn", "concept", "value", span.alias("span"))
+        named = self.facts.join(names, "concept_id")
+        return named.select("fact_id", "accn", "concept", "unit_id", "value", span.alias("span"))
 
 
 def quarterly_facts(star: Star) -> DataFrame:
@@ -80,27 +81,29 @@ def mart_quarterly(star: Star) -> DataFrame:
     )
 
 
-def metric_history(star: Star, ticker: str, metric: str = "shares_out") -> DataFrame:
-    """One mart metric of the companies with exactly this ticker, oldest period first.
+def mart_of_reports(star: Star, reports: DataFrame, scratch: str | None = None) -> DataFrame:
+    """The mart rows that some of the star's ``reports`` make.
 
-    Their reports are listed in shared storage at once. Knowing that list to be short, Spark filters the
-    facts with it in the scan, instead of aggregating those of all companies.
+    The reports are listed in shared storage at once. Knowing that list's size, Spark filters the facts with it
+    in the scan when it is short, and in any case aggregates only the facts of those reports.
     """
+    reports = storage.materialize(reports, scratch)
+    return mart_quarterly(replace(star, facts=star.facts.join(reports, "accn", "left_semi"), filings=reports))
+
+
+def metric_history(star: Star, ticker: str, metric: str = "shares_out") -> DataFrame:
+    """One mart metric of the companies with exactly this ticker, oldest period first."""
     companies = star.entities.where(F.col("ticker") == ticker)
-    reports = storage.materialize(star.reports.join(companies, "cik", "left_semi"))
-    mart = mart_quarterly(Star(star.facts.join(reports, "accn", "left_semi"), reports, companies, star.concepts))
+    mart = mart_of_reports(replace(star, entities=companies), star.reports.join(companies, "cik", "left_semi"))
     return mart.select("period_end", metric).orderBy(F.asc_nulls_last("period_end"))
 
 
 def peer_revenue(star: Star, industry: str, fy: int, fp: str) -> DataFrame:
     """The revenue of one industry's companies in one fiscal period, highest first."""
-    return (
-        mart_quarterly(star)
-        .where((F.col("fy") == fy) & (F.col("fp") == fp))
-        .join(star.entities.where(F.col("industry") == industry), "cik", "left_semi")
-        .select("ticker", "revenue")
-        .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("ticker"))
-    )
+    peers = star.entities.where(F.col("industry") == industry)
+    reports = star.reports.where((F.col("fy") == fy) & (F.col("fp") == fp)).join(peers, "cik", "left_semi")
+    mart = mart_of_reports(replace(star, entities=peers), reports)
+    return mart.select("ticker", "revenue").orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("ticker"))
 
 
 def concept_facts(facts: DataFrame, concepts: DataFrame, namespace: str, name: str, year: int) -> DataFrame:

@@ -3,12 +3,15 @@
 Rows keep the ``fetched_at`` and ``doc_id`` of their document, by which a merge tells newer from older.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.keys import concept_id, fact_id, hash_id
 from marketloom.operators.companies import company_tickers
 from marketloom.operators.documents import DOCUMENT_ORDER, FACT_PLACE
+from marketloom.operators.mart import Star
 from marketloom.operators.merge import dedupe_by_key
 
 
@@ -51,6 +54,18 @@ def build_units(outline: DataFrame) -> DataFrame:
     return units.select(hash_id(F.col("unit_key")).alias("unit_id"), "*")
 
 
+def affected_companies(outline: DataFrame, stored: Star) -> DataFrame:
+    """The companies whose mart rows can change when the outline is merged into ``stored``, with why as ``status``."""
+    holders = stored.filings.join(_filed_facts(outline).select("accn").distinct(), "accn", "left_semi")
+    reasons = {"has_document": outline, "held_filing": holders}
+    new_concepts = build_concepts(outline).join(stored.concepts, "concept_id", "left_anti")
+    if not new_concepts.isEmpty():
+        waiting = stored.facts.join(new_concepts, "concept_id", "left_semi").select("accn").distinct()
+        reasons["concept_arrived"] = stored.filings.join(waiting, "accn", "left_semi")
+    companies = [rows.select("cik", F.lit(reason).alias("status")) for reason, rows in reasons.items()]
+    return reduce(DataFrame.union, companies).dropna().distinct()
+
+
 def _latest_facts(facts: DataFrame, *fields: str) -> DataFrame:
     """One row per ``fact_id``: the last entry in the latest document."""
     key = fact_id(*map(F.col, ("accn", "concept_id", "period_end", "period_start", "unit_key")))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from marketloom.jobs.fundamentals import load_company_facts, publish_mart
+from marketloom.jobs.fundamentals import update_fundamentals
 from marketloom.jobs.profiles import write_profiles
 from marketloom.sources.warehouse import Warehouse
 from marketloom.streaming.runner import start_stream
@@ -20,7 +20,6 @@ def stream_company_facts(
     """Keep the star schema and the mart current. A batch counts as done only once the mart reflects it."""
 
     def merge(batch: DataFrame, run: str) -> None:
-        load_company_facts(batch, cik_map, warehouse, run=run)
-        publish_mart(warehouse)
+        update_fundamentals(batch, cik_map, warehouse, run)
 
     return start_stream(documents, warehouse, "company_facts", merge, every)

@@ -17,6 +17,7 @@ from marketloom.operators.raw_bars import BAR_PRECEDENCE, accepted_bars, winning
 from marketloom.operators.screens import VolumeChange, measure
 from marketloom.sources import storage
 from marketloom.sources.catalog import BIGINT, DATE, DOUBLE, PRICES, STRING, TIMESTAMP, TableSpec, columns
+from marketloom.sources.tables import ParquetTable
 from marketloom.sources.warehouse import Warehouse
 from marketloom.streaming.runner import start_stream
 
@@ -31,8 +32,7 @@ LATEST_BARS = replace(PRICES, name="latest_bars", key=("ticker",), year_of=None)
 def stream_fetch_outcomes(responses: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Count responses per hour and outcome into ``FETCH_OUTCOMES``.
 
-    Spark's state store holds the counts and every response id seen, as a repeat may come at any time.
-    Use its RocksDB provider once the ids outgrow the executors' memory.
+    Spark's state store holds the counts and every response id seen, on disk, as a repeat may come at any time.
     """
 
     def merge(updated_hours: DataFrame, _: str) -> None:
@@ -100,7 +100,18 @@ def stream_moving_average(
             arrived = storage.materialize(winning_bars(accepted_bars(batch, scratch)), scratch)
             bars.upsert(arrived, newest_by=BAR_PRECEDENCE)
             touched = arrived.groupBy("ticker").agg(F.min("dt").alias("since"))
-            revised = moving_average(bars.read_for(arrived), span).join(touched, "ticker")
+            revised = moving_average(_bars_in_reach(bars, touched, span, scratch), span).join(touched, "ticker")
             averages.upsert(revised.where(F.col("dt") >= F.col("since")))
 
     return start_stream(raw_bars, warehouse, averages.spec.name, merge, every)
+
+
+def _bars_in_reach(bars: ParquetTable, touched: DataFrame, span: int, scratch: str) -> DataFrame:
+    """Each touched ticker's bars from ``since`` on, and at least the ``span - 1`` before, if it has that many.
+
+    Twice as many calendar days hold those unless trading has paused, so only such tickers cost the older years.
+    """
+    recent = bars.read_for(touched, since=F.date_sub("since", 2 * span))
+    earlier = recent.join(touched, "ticker").groupBy("ticker").agg(F.count_if(F.col("dt") < F.col("since")).alias("n"))
+    sparse = storage.materialize(earlier.where(F.col("n") < span - 1), scratch)
+    return recent.join(sparse, "ticker", "left_anti").unionByName(bars.read_for(sparse))

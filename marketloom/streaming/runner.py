@@ -5,18 +5,27 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from marketloom.session import setting
 from marketloom.sources.warehouse import Warehouse
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_stream(
     stream: DataFrame, warehouse: Warehouse, name: str, merge: Callable[[DataFrame, str], None], every: str | None
 ) -> StreamingQuery:
-    """Call ``merge`` with each batch of new or updated rows, and a run name that a replay of it shares."""
+    """Call ``merge`` with each batch of new or updated rows, and a run name that a replay of it shares.
+
+    No stream has a watermark, so any state only grows. It is kept in RocksDB, on disk rather than on the heap.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda batch, number: merge(batch, f"{name}-{number}"))
         .option("checkpointLocation", warehouse.checkpoint(name))
         .trigger(**trigger)
-        .start()
     )
+    # A query keeps the settings that it starts with.
+    with setting(stream.sparkSession, STATE_STORE, ON_DISK):
+        return writer.start()

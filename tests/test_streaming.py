@@ -5,15 +5,18 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marketloom import Period, Warehouse
+from marketloom.functions.keys import concept_id
 from marketloom.operators.screens import VolumeChange
 from marketloom.plans import companies as company_plans
 from marketloom.plans import filings, loading, streams
 from marketloom.plans.standard import RUNNING_WEEK
 from marketloom.sources import catalog
 from marketloom.sources.catalog import COMPANY_FACTS, PRICE_RESPONSES, PRICES, PROFILE_RESPONSES, RAW_BARS
-from marketloom.streaming import companies, monitors, prices
+from marketloom.sources.tables import ParquetTable
+from marketloom.streaming import companies, monitors, prices, runner
 from tests import odd_rows
 from tests.builders import arrow_table, company, document, fact, frame, raw_bar, response
 from tests.comparison import assert_matches_sql, assert_rows
@@ -157,3 +160,51 @@ def test_a_late_document_adds_what_is_missing_and_overwrites_nothing(spark, tmp_
         companies.stream_company_facts(inbox.deliver(rows), cik_map, warehouse).awaitTermination()
     assert_rows(warehouse.read(catalog.ENTITIES).select("entity_name"), [("New",)])
     assert_rows(warehouse.read(catalog.TEXT_FACTS).select("value_text"), [("new",), ("only here",)])
+
+
+def test_a_batch_recomputes_only_its_companies_even_after_a_stop(spark, tmp_path, warehouse, monkeypatch):
+    inbox, cik_map = Inbox(spark, tmp_path, COMPANY_FACTS), frame(spark, catalog.CIK_MAP, [])
+    first = [document(cik, company(cik, Revenues=[fact(f"A-{cik}", cik)])) for cik in (1, 2, 3)]
+    companies.stream_company_facts(inbox.deliver(first), cik_map, warehouse).awaitTermination()
+    stream = inbox.deliver([document(4, company(2, Revenues=[fact("A-1", 9, fp="FY")]))])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="replace_groups"):
+        patch.delattr(ParquetTable, "replace_groups")
+        companies.stream_company_facts(stream, cik_map, warehouse).awaitTermination()
+    companies.stream_company_facts(stream, cik_map, warehouse).awaitTermination()
+
+    mart = warehouse.read(catalog.MART).select("cik", "fp", "revenue")
+    assert_rows(mart, [(2, "Q2", 2.0), (2, "FY", 9.0), (3, "Q2", 3.0)])
+    assert_rows(warehouse.read_attempts("mart_companies", "company_facts-1").select("cik").distinct(), [(1,), (2,)])
+
+
+def test_a_new_concept_brings_other_companies_waiting_facts_into_the_mart(spark, tmp_path, warehouse):
+    inbox, cik_map = Inbox(spark, tmp_path, COMPANY_FACTS), frame(spark, catalog.CIK_MAP, [])
+    waiting = frame(spark, catalog.NUMERIC_FACTS, [{"fact_id": 0, "accn": "A-1", "value": 7}])
+    revenues = concept_id(F.lit("us-gaap"), F.lit("Revenues"))
+    warehouse.table(catalog.NUMERIC_FACTS).upsert(waiting.withColumn("concept_id", revenues))
+    for number, body in enumerate([company(1, Assets=[fact("A-1")]), company(2, Revenues=[fact("A-2", 5)])]):
+        companies.stream_company_facts(inbox.deliver([document(number, body)]), cik_map, warehouse).awaitTermination()
+    assert_rows(warehouse.read(catalog.MART).select("cik", "revenue"), [(1, 7.0), (2, 5.0)])
+
+
+def test_a_new_day_reads_old_years_only_for_a_ticker_that_needs_them(spark, tmp_path, warehouse):
+    inbox, averages = Inbox(spark, tmp_path, RAW_BARS), monitors.moving_average_table(2)
+
+    def average_after(*bars):
+        rows = [raw_bar(f"{ticker}.parquet", 0, date_text, close) for ticker, date_text, close in bars]
+        monitors.stream_moving_average(inbox.deliver(rows), warehouse, span=2).awaitTermination()
+        return warehouse.table(averages).scan().where("year = 2025").orderBy(F.desc("dt")).first().ma_2
+
+    average_after(("active", "2020-01-02", 1.0), ("active", "2025-11-14", 2.0), ("halted", "2020-01-02", 10.0))
+    assert average_after(("halted", "2025-11-17", 20.0)) == 15.0
+    for file in Path(warehouse.root).glob("*/*/year=2020/*/*.parquet"):
+        file.write_bytes(b"made unreadable for the test")
+    assert average_after(("active", "2025-11-18", 4.0)) == 3.0
+
+
+def test_response_ids_are_kept_on_disk(spark, tmp_path, warehouse):
+    stream = Inbox(spark, tmp_path, PRICE_RESPONSES).deliver([response(1, "a", [])])
+    query = monitors.stream_fetch_outcomes(stream, warehouse)
+    query.awaitTermination()
+    assert all("rocksdbSstFileSize" in state["customMetrics"] for state in query.lastProgress["stateOperators"])
+    assert "RocksDB" not in spark.conf.get(runner.STATE_STORE)
