@@ -102,9 +102,14 @@ def _common_sums(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _centred(returns: np.ndarray) -> np.ndarray:
+    """Each row less its median, which changes no correlation and keeps the sums of squares from cancelling."""
+    return returns - np.nanmedian(returns, axis=1, keepdims=True)
+
+
 def _correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """The number of common days of every two rows, and their correlation over those days or NaN."""
-    common, sum_x, sum_y, squares_x, squares_y, products = _common_sums(left, right)
+    common, sum_x, sum_y, squares_x, squares_y, products = _common_sums(_centred(left), _centred(right))
     eligible = (common >= min_days) & (squares_x > 0) & (squares_y > 0)
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = squares_x - sum_x**2 / common, squares_y - sum_y**2 / common

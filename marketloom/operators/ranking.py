@@ -28,11 +28,6 @@ class Distribution:
         ranged = counted.repartitionByRange(*group, value).withColumn("range", F.spark_partition_id())
         self.values = storage.materialize(ranged)
 
-    def ranks(self, name: str) -> DataFrame:
-        """Per group and value, ``name``: 1 plus the number of rows with a greater value."""
-        rank = F.col("total") - F.col("reached") + 1
-        return self._accumulate(self._ranges()).select(*self._group, self._value, rank.alias(name))
-
     def median(self, name: str) -> DataFrame:
         """Per group, ``name``: the middle value, or halfway between the middle two."""
         half, reached, value = F.col("total") / 2, F.col("reached"), F.col(self._value)
@@ -57,9 +52,31 @@ class Distribution:
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add each row's rank in its group, by falling ``value``. ``rows`` must give the same values when read twice."""
-    ranks = Distribution(rows, group, value).ranks(name)
-    return rows.join(ranks, [*group, value], "left").select(*rows.columns, name)
+    """Add each row's rank in its group, by falling ``value``.
+
+    The rows are written once, already in ranges, and ranked where they lie. Equal values may span ranges, so
+    each range is told how many rows come before it, and how many are greater than its top value.
+    """
+    place, falling = [*group, "range"], F.desc_nulls_last(value)
+    spread = rows.repartitionByRange(*group, falling, F.xxhash64(*rows.columns))
+    ranged = storage.materialize(spread.withColumn("range", F.spark_partition_id()))
+
+    size = F.sum("count")
+    before = F.sum(size).over(Window.partitionBy(*group).orderBy("range")) - size
+    bottom = F.min(F.struct(value, "count"))
+    counted = ranged.dropna(subset=[*group, value]).groupBy(*place, value).count()
+    ranges = counted.groupBy(*place).agg(
+        before.alias("before"),
+        F.array(F.max(value), bottom[value]).alias("edge"),
+        F.array(F.lit(0), size - bottom["count"]).alias("above"),
+    )
+    edges = ranges.select(*place, "before", F.inline(F.arrays_zip("edge", "above")))
+    greater = F.min(F.col("before") + F.col("above")).over(Window.partitionBy(*group, "edge"))
+    tops = edges.withColumn("greater", greater).groupBy(*place, "before").agg(F.min("greater").alias("greater"))
+
+    local = F.rank().over(Window.partitionBy(*place).orderBy(falling))
+    rank = F.when(F.col(value).isNull(), None).when(local == 1, F.col("greater") + 1).otherwise(F.col("before") + local)
+    return ranged.join(tops, place, "left").select(*rows.columns, rank.alias(name))
 
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:

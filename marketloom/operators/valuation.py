@@ -10,6 +10,7 @@ from marketloom.operators.lookups import within
 from marketloom.operators.mart import ANNUAL_FORM, METRICS, Star, filing_metric, filing_metrics
 from marketloom.operators.merge import dedupe_by_key
 from marketloom.operators.ranking import exact_median
+from marketloom.sources import storage
 
 
 def prices_with_fundamentals(prices: DataFrame, star: Star) -> DataFrame:
@@ -56,6 +57,7 @@ def peer_valuation(prices: DataFrame, star: Star, day: Day) -> DataFrame:
         .select("cik", "ticker", "industry", "close", "eps_diluted")
         .withColumn("pe_ratio", F.try_divide("close", "eps_diluted"))
     )
+    ratios = storage.materialize(ratios)
     medians = exact_median(ratios, ["industry"], "pe_ratio", "industry_median_pe")
     relative = F.try_divide("pe_ratio", "industry_median_pe")
     return ratios.join(medians, "industry").select(*ratios.columns, "industry_median_pe", relative.alias("relative_pe"))

@@ -43,6 +43,31 @@ def test_a_lookup_is_pushed_down_and_needs_no_shuffle(spark, by_year):
     assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = [01]", plan)
 
 
+@pytest.mark.parametrize(
+    ("source", "pruned"),
+    [
+        ("fact_price_daily WHERE ticker = :ticker", r"bucket#\d+ = [01]"),
+        ("fact_price_daily WHERE dt = '2025-11-17'", r"year#\d+ <=> 2025"),
+        ("fact_price_daily_partitioned WHERE year > 2023", r"year#\d+ > 2023"),
+    ],
+)
+def test_sql_reads_only_the_folders_that_it_needs(spark, by_year, sample_market, source, pruned):
+    statement = f"SELECT * FROM {source}"
+    found, plain = (QUERIES["sql_over_views"](spark, root, statement) for root in (by_year, sample_market))
+    assert re.search(rf"PartitionFilters: \[[^\]]*{pruned}", plan_of(found))
+    assert found.count() == plain.count() > 0
+
+
+def test_peer_revenue_aggregates_only_the_facts_of_the_wanted_reports(spark, sample_market):
+    plan = plan_of(QUERIES["peer_revenue"](spark, sample_market))
+    assert re.search(r"(?s)HashAggregate\(keys=\[accn#\d+\], functions=\[partial_max.*Join \[accn[^\n]*LeftSemi", plan)
+
+
+def test_daily_features_are_ranked_without_the_prices_or_a_join_on_values(spark, sample_market):
+    plan = plan_of(QUERIES["daily_features"](spark, sample_market))
+    assert PRICES.name not in plan and not re.search(r"Join \[[^\]]*return_20", plan)
+
+
 def test_a_concept_lookup_reads_one_year(spark, sample_market):
     plan = plan_of(QUERIES["partitioned_fact_store"](spark, sample_market))
     assert re.search(r"PartitionFilters: \[[^\]]*year#\d+ = 2024", plan)
@@ -63,7 +88,7 @@ def test_windows_over_a_ticker_share_one_shuffle(spark, by_year, name):
 
 @pytest.mark.parametrize("name", ["decode_price_payloads", "decode_profile_payloads", "flatten_company_facts"])
 def test_json_is_parsed_once(spark, sample_market, name):
-    assert plan_of(QUERIES[name](spark, sample_market)).count("parseJson") == 1
+    assert plan_of(QUERIES[name](spark, sample_market)).count("from_json") == 1
 
 
 @pytest.mark.parametrize("name", ANALYSES)
