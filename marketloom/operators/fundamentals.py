@@ -1,39 +1,120 @@
 """Analyses of reported figures: growth, standing among peers, restatements and coverage."""
 
+from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.measures import approx_distinct, ratio_to_positive
 from marketloom.operators.mart import ANNUAL_FORM, METRICS, Star, filing_metric
+from marketloom.operators.merge import dedupe_by_key
 from marketloom.operators.ranking import with_rank
+from marketloom.sources import storage
 
 FIGURE = ("cik", "concept_id", "unit_id", "period_start", "period_end")
+# The least and the most days from the first day of a fiscal period to its last.
+QUARTER_DAYS = (75, 120)
+YEAR_DAYS = (350, 380)
+
+
+def current_period_figures(star: Star, units: DataFrame) -> DataFrame:
+    """Per quarterly or annual report and ``currency``, the mart's metrics for the period that the report is about.
+
+    That period ends where the report's latest span ends, whatever its concept or value, leaving out spans that
+    end after the filing day. Only figures for the quarter or, in an annual report, the year up to then count. If
+    such a figure is absent or null, the metric is null: no prior-year or year-to-date one stands in. ``shares_out``
+    is the latest count from that day on. A report without any such amount has one row, with a null currency.
+    """
+    end, concept, value = F.col("span.end"), F.col("concept"), F.col("value")
+    spans = star.facts.where(F.col("period_start").isNotNull()).select("accn", "period_end").distinct()
+    elapsed = F.col("filed_date").isNull() | (F.col("period_end") <= F.col("filed_date"))
+    reports = star.reports.drop("period_end").join(spans, "accn", "left").groupBy("accn", "cik", "form", "fy", "fp")
+    reports = storage.materialize(reports.agg(F.max(F.when(elapsed, F.col("period_end"))).alias("period_end")))
+
+    days = F.datediff(end, "span.start")
+    full_length = F.when(F.col("form") == ANNUAL_FORM, days.between(*YEAR_DAYS)).otherwise(days.between(*QUARTER_DAYS))
+    is_count = concept == METRICS["shares_out"]
+    covers_period = (end == F.col("period_end")) & full_length
+    is_current = F.when(is_count, end >= F.coalesce("period_end", end)).otherwise(covers_period)
+    # The unit of a figure per share reads like ``USD / shares``.
+    currency = F.when(~is_count, F.trim(F.substring_index("unit_key", "/", 1)))
+    amounts = {metric: name for metric, name in METRICS.items() if metric != "shares_out"}
+    figures = (
+        star.named_facts.where(concept.isin(*METRICS.values()))
+        .join(reports, "accn")
+        .where(is_current)
+        .join(units, "unit_id", "left")
+        .groupBy("accn", is_count.alias("is_count"), currency.alias("currency"))
+        .agg(
+            F.max(F.when(is_count, F.struct(end, value)))["value"].alias("shares_out"),
+            *[F.max(F.when(concept == name, value)).alias(metric) for metric, name in amounts.items()],
+        )
+        .groupBy("accn")
+        .agg(
+            F.max("shares_out").alias("shares_out"),
+            F.collect_list(F.when(~F.col("is_count"), F.struct("currency", *amounts))).alias("by_currency"),
+        )
+    )
+    return (
+        reports.join(figures, "accn", "left")
+        .join(star.entities, "cik")
+        .select("*", F.inline_outer("by_currency"))
+        .select("accn", "cik", "ticker", "form", "fy", "fp", "period_end", "currency", *METRICS)
+    )
 
 
-def current_period_figures(star: Star) -> DataFrame:
-    """Per quarterly or annual report, each mart metric for the period that the report is about.
+def trailing_twelve_months(
+    facts: DataFrame, filings: DataFrame, concepts: DataFrame, names: Sequence[str] = ("Revenues", "NetIncomeLoss")
+) -> DataFrame:
+    """Each company's quarters of the named concepts as last reported, per unit, with the total of the last four.
 
-    A report repeats earlier periods for comparison, so of a concept's facts those that end last count.
-    Of these an annual report means the longest, and a quarterly one the shortest rather than year to date.
+    Fourth quarters are seldom reported. Where a year has exactly its first three, its remainder is ``derived`` as
+    their difference from it. ``ttm_value`` is null unless the four quarters adjoin. Restatements are reduced to one
+    figure per day first, so the calendar bounds each series' windows.
     """
+    series, start, end = ["cik", "concept", "unit_id"], F.col("period_start"), F.col("period_end")
+    wanted = concepts.where(F.col("name").isin(*names)).select("concept_id", F.col("name").alias("concept"))
+    days, is_year = F.datediff(end, start), F.col("is_year")
+    precedence = ["filed_date", "accn", "fact_id"]
+    reported = (
+        facts.dropna(subset=["cik", "unit_id", "value"])
+        .where(days.between(*QUARTER_DAYS) | days.between(*YEAR_DAYS))
+        .join(wanted, "concept_id")
+        .join(filings.select("accn", "filed_date").dropna(), "accn")
+        .select(*series, days.between(*YEAR_DAYS).alias("is_year"), start, end, "value", *precedence)
+    )
+    latest = dedupe_by_key(reported, [*series, "is_year", "period_end"], precedence)
 
-    def current(concept: str, preferred: Column) -> Column:
-        fact = F.struct("span.end", preferred.alias("preferred"), "value")
-        return F.max(F.when(F.col("concept") == concept, fact))["value"]
+    def adjoin(periods: Column, count: int) -> Column:
+        neighbours = pairwise(F.get(periods, place) for place in range(count))
+        gaps = [F.datediff(later["period_start"], earlier["period_end"]) for earlier, later in neighbours]
+        return reduce(and_, [gap == 1 for gap in gaps], F.size(periods) == count)
 
-    def figures(preferred: Column) -> Column:
-        return F.struct(*[current(concept, preferred).alias(metric) for metric, concept in METRICS.items()])
+    def total(periods: Column) -> Column:
+        return F.aggregate(periods, F.lit(0.0), lambda so_far, period: so_far + period["value"])
 
-    length = F.datediff("span.end", "span.start")
-    is_usable = F.col("concept").isin(*METRICS.values()) & F.col("value").isNotNull() & F.col("span.end").isNotNull()
+    in_series, period = Window.partitionBy(*series).orderBy(F.unix_date(end)), F.struct(start, end, "value")
+    quarters = F.collect_list(F.when(~is_year, period)).over(in_series.rangeBetween(-YEAR_DAYS[1], 0))
+    inside, last_four = F.col("inside"), F.col("last_four")
+    third_end = F.get(inside, 2)["period_end"]
+    lacks_only_last = adjoin(inside, 3) & (F.get(inside, 0)["period_start"] == start) & (third_end < end)
     return (
-        star.named_facts.where(is_usable)
-        .groupBy("accn")
-        .agg(figures(length).alias("longest"), figures(-length).alias("shortest"))
-        .join(star.reports, "accn")
-        .join(star.entities, "cik")
-        .withColumn("figures", F.when(F.col("form") == ANNUAL_FORM, F.col("longest")).otherwise(F.col("shortest")))
-        .select("accn", "cik", "ticker", "form", "fy", "fp", "figures.*")
+        latest.withColumn("inside", quarters)
+        .withColumn("inside", F.filter(inside, lambda quarter: quarter["period_end"] >= start))
+        .where(~is_year | lacks_only_last)
+        .select(
+            *series,
+            F.when(is_year, F.date_add(third_end, 1)).otherwise(start).alias("period_start"),
+            end,
+            F.when(is_year, F.col("value") - total(inside)).otherwise(F.col("value")).alias("value"),
+            is_year.alias("derived"),
+        )
+        .withColumn("last_four", F.collect_list(period).over(in_series.rowsBetween(-3, 0)))
+        .withColumn("ttm_value", F.when(adjoin(last_four, 4), total(last_four)))
+        .drop("last_four")
     )
 
 
@@ -64,7 +145,7 @@ def revenue_growth(star: Star) -> DataFrame:
 def peer_revenue_ranks(star: Star) -> DataFrame:
     """Each company's revenue rank and share among its industry, for every fiscal period."""
     peers = ["industry", "fy", "fp"]
-    revenues = fiscal_revenue(star).where(F.col("industry").isNotNull())
+    revenues = storage.materialize(fiscal_revenue(star).where(F.col("industry").isNotNull()))
     totals = revenues.groupBy(*peers).agg(F.count("*").alias("num_peers"), F.sum("revenue").alias("total"))
     share = ratio_to_positive(F.col("revenue"), F.col("total"))
     return (

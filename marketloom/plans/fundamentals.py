@@ -6,7 +6,7 @@ from marketloom.functions.dates import Day
 from marketloom.operators import fundamentals, mart, valuation
 from marketloom.plans import sql_parts as sql
 from marketloom.plans.standard import LAST_CLOSE, TICKER
-from marketloom.sources.catalog import CONCEPTS, FILINGS, MART, NUMERIC_FACTS
+from marketloom.sources.catalog import CONCEPTS, FILINGS, MART, NUMERIC_FACTS, UNITS
 from marketloom.sources.warehouse import Warehouse
 
 _METRICS = """
@@ -93,23 +93,77 @@ PARTITIONED_FACT_STORE_SQL = """
 
 def current_period_figures(spark: SparkSession, folder: str) -> DataFrame:
     """Each report's own figures, free of the prior-year and year-to-date ones that can win in the mart."""
-    return fundamentals.current_period_figures(Warehouse(spark, folder).star())
+    source = Warehouse(spark, folder)
+    return fundamentals.current_period_figures(source.star(), source.read(UNITS))
 
 
 CURRENT_PERIOD_FIGURES_SQL = f"""
-    SELECT accn, cik, ticker, form, fy, fp, {_METRICS}
-    FROM (
-        SELECT *, name AS concept
-        FROM (SELECT accn, cik, form, fy, fp FROM dim_filing WHERE form IN ('10-Q', '10-K'))
-        JOIN dim_entity USING (cik)
-        JOIN (SELECT * EXCLUDE (cik) FROM fact_numeric WHERE value IS NOT NULL AND period_end IS NOT NULL) USING (accn)
-        JOIN dim_concept USING (concept_id)
-        QUALIFY 1 = rank() OVER (
-            PARTITION BY accn, name
-            ORDER BY period_end DESC, (period_end - period_start) * if(form = '10-K', -1, 1) NULLS LAST
+    WITH reports AS (
+        SELECT accn, cik, ticker, form, fy, fp, (
+            SELECT max(fact.period_end) FROM fact_numeric fact
+            WHERE fact.accn = report.accn AND period_start IS NOT NULL AND (fact.period_end > filed_date) IS NOT TRUE
+        ) AS own_end
+        FROM dim_filing report JOIN dim_entity USING (cik) WHERE form IN ('10-Q', '10-K')
+    ), facts AS (
+        SELECT accn, form, own_end, name AS concept, period_end, period_end - period_start AS days, value,
+               trim(split_part(unit_key, '/', 1)) AS currency
+        FROM reports JOIN fact_numeric USING (accn) JOIN dim_concept USING (concept_id)
+        LEFT JOIN dim_unit USING (unit_id)
+    ), amounts AS (
+        SELECT accn, currency, {_METRICS} FROM facts
+        WHERE concept IN ('EarningsPerShareDiluted', 'Revenues', 'NetIncomeLoss') AND period_end = own_end
+              AND if(form = '10-K', days BETWEEN 350 AND 380, days BETWEEN 75 AND 120)
+        GROUP BY 1, 2
+    ), counts AS (
+        SELECT accn, value FROM facts
+        WHERE concept = 'EntityCommonStockSharesOutstanding' AND period_end >= coalesce(own_end, period_end)
+        QUALIFY row_number() OVER (PARTITION BY accn ORDER BY period_end DESC, value DESC NULLS LAST) = 1
+    )
+    SELECT accn, cik, ticker, form, fy, fp, own_end AS period_end, currency, value AS shares_out,
+           eps_diluted, revenue, net_income
+    FROM reports LEFT JOIN amounts USING (accn) LEFT JOIN counts USING (accn)
+"""
+
+
+def trailing_twelve_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Every company's quarterly revenue and net income, with derived fourth quarters and twelve-month totals."""
+    source = Warehouse(spark, folder)
+    return fundamentals.trailing_twelve_months(*map(source.read, (NUMERIC_FACTS, FILINGS, CONCEPTS)))
+
+
+TRAILING_TWELVE_MONTHS_SQL = """
+    WITH latest AS (
+        SELECT fact.cik, name AS concept, unit_id, period_start, fact.period_end, value,
+               CASE WHEN fact.period_end - period_start BETWEEN 75 AND 120 THEN 'quarter'
+                    WHEN fact.period_end - period_start BETWEEN 350 AND 380 THEN 'year' END AS kind
+        FROM fact_numeric fact JOIN dim_concept USING (concept_id) JOIN dim_filing USING (accn)
+        WHERE name IN ('Revenues', 'NetIncomeLoss') AND kind IS NOT NULL
+              AND fact.cik IS NOT NULL AND unit_id IS NOT NULL AND value IS NOT NULL AND filed_date IS NOT NULL
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY fact.cik, name, unit_id, kind, fact.period_end
+            ORDER BY filed_date DESC, accn DESC, fact_id DESC
         )
+    ), years AS (
+        SELECT cik, concept, unit_id, whole.period_start, whole.period_end, whole.value - sum(part.value) AS rest,
+               list(part.period_start ORDER BY part.period_end) AS starts,
+               list(part.period_end ORDER BY part.period_end) AS ends
+        FROM latest whole JOIN latest part USING (cik, concept, unit_id)
+        WHERE whole.kind = 'year' AND part.kind = 'quarter'
+              AND part.period_end BETWEEN whole.period_start AND whole.period_end
+        GROUP BY 1, 2, 3, 4, 5, whole.value
+    ), quarters AS (
+        SELECT * EXCLUDE (kind), false AS derived FROM latest WHERE kind = 'quarter'
+        UNION ALL SELECT cik, concept, unit_id, ends[3] + 1, period_end, rest, true FROM years
+        WHERE starts = [period_start, ends[1] + 1, ends[2] + 1] AND ends[3] < period_end
+    ), linked AS (
+        SELECT *, period_start - 1 = lag(period_end) OVER (PARTITION BY cik, concept, unit_id ORDER BY period_end)
+                   AS adjoins
+        FROM quarters
     )
-    GROUP BY 1, 2, 3, 4, 5, 6 HAVING coalesce(shares_out, eps_diluted, revenue, net_income) IS NOT NULL
+    SELECT * EXCLUDE (adjoins),
+           if(count_if(adjoins) OVER (series ROWS 2 PRECEDING) = 3, sum(value) OVER (series ROWS 3 PRECEDING), NULL)
+               AS ttm_value
+    FROM linked WINDOW series AS (PARTITION BY cik, concept, unit_id ORDER BY period_end)
 """
 
 

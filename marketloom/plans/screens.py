@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.operators import indicators, market, screens
+from marketloom.operators import backtest, indicators, market, screens
 from marketloom.operators.profiles import latest_names
 from marketloom.operators.screens import Band, PriceMove, VolumeChange
 from marketloom.plans import sql_parts as sql
@@ -191,3 +191,32 @@ WEEKLY_VOLUME_SURGES_SQL = """
     FROM weeks later JOIN weeks earlier ON earlier.ticker = later.ticker AND earlier.week_start = later.week_start - 7
     WHERE earlier.mean > 0 AND actual_ratio >= 3
 """
+
+
+def screen_forward_returns(spark: SparkSession, folder: str, threshold: float = 3.0) -> DataFrame:
+    """The gain, loss and volume screens over all of history: what their tickers then returned, against the market."""
+    bands = {name: BANDS[name] for name in ("gainers", "losers")}
+    return backtest.screen_forward_returns(Warehouse(spark, folder).prices(), bands, threshold)
+
+
+SCREEN_FORWARD_RETURNS_SQL = """
+    WITH bars AS (
+        SELECT ticker, dt, adj_close, row_number() OVER history AS place,
+               (adj_close - lag(adj_close, 9) OVER history) / lag(adj_close, 9) OVER history AS change,
+               avg(volume) OVER (history ROWS 4 PRECEDING) AS recent,
+               avg(volume) OVER (history ROWS BETWEEN 9 PRECEDING AND 5 PRECEDING) AS baseline
+        FROM fact_price_daily WHERE adj_close > 0 WINDOW history AS (PARTITION BY ticker ORDER BY dt)
+    ), outcomes AS (
+        SELECT bars.*, later.adj_close / bars.adj_close - 1 AS gain,
+               avg(later.adj_close / bars.adj_close - 1) OVER (PARTITION BY bars.dt, horizon) AS market
+        FROM (SELECT *, unnest([5, 20, 60]) AS horizon FROM bars) bars
+        JOIN bars later ON later.ticker = bars.ticker AND later.place = bars.place + horizon
+    ), signals AS (
+        SELECT 'gainers' AS screen, * FROM outcomes WHERE change BETWEEN 0.10 AND 0.50
+        UNION ALL SELECT 'losers', * FROM outcomes WHERE change BETWEEN -0.20 AND -0.05
+        UNION ALL SELECT 'volume', * FROM outcomes WHERE place > 9 AND baseline > 0 AND recent / baseline >= 3
+    )
+    SELECT screen, horizon, year(dt)::INT AS year, count(*) AS num_signals, avg(gain) AS avg_return,
+           avg((gain > 0)::INT) AS win_rate, avg(market) AS market_return
+    FROM signals GROUP BY ALL
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from marketloom.operators import fundamentals, mart, valuation
-from marketloom.sources.catalog import CONCEPTS, ENTITIES, FILINGS, NUMERIC_FACTS
+from marketloom.sources.catalog import CONCEPTS, ENTITIES, FILINGS, NUMERIC_FACTS, UNITS
 from tests.builders import day, frame, prices, series
 from tests.comparison import assert_rows
 
@@ -55,8 +55,9 @@ def test_mart_lookups_are_ordered_with_nulls_last(spark, star):
     assert_rows(mart.peer_revenue(peers, "Semi", 2025, "Q2"), ranked, ordered=True)
 
 
-def test_current_figures_are_those_of_the_reported_period(star):
-    assert_rows(fundamentals.current_period_figures(star).select("fp", "revenue"), [("Q2", 5.0), ("FY", 20.0)])
+def test_current_figures_are_those_of_the_reported_period(spark, star):
+    figures = fundamentals.current_period_figures(star, frame(spark, UNITS, []))
+    assert_rows(figures.select("fp", "revenue"), [("Q2", 5.0), ("FY", 20.0), ("Q1", None)])
 
 
 def test_a_bar_knows_only_the_last_report_filed_before_its_day(spark, star):

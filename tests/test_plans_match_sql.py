@@ -66,6 +66,7 @@ STATEMENTS = {
     screens.breakout_screen: screens.BREAKOUT_SCREEN_SQL,
     screens.daily_jump_history: screens.DAILY_JUMP_HISTORY_SQL,
     screens.weekly_volume_surges: screens.WEEKLY_VOLUME_SURGES_SQL,
+    screens.screen_forward_returns: screens.SCREEN_FORWARD_RETURNS_SQL,
     research.moving_average: research.MOVING_AVERAGE_SQL,
     research.moving_average_crossings: research.MOVING_AVERAGE_CROSSINGS_SQL,
     research.exponential_moving_average: research.EXPONENTIAL_MOVING_AVERAGE_SQL,
@@ -91,6 +92,7 @@ STATEMENTS = {
     fundamentals.peer_revenue: fundamentals.PEER_REVENUE_SQL,
     fundamentals.partitioned_fact_store: fundamentals.PARTITIONED_FACT_STORE_SQL,
     fundamentals.current_period_figures: fundamentals.CURRENT_PERIOD_FIGURES_SQL,
+    fundamentals.trailing_twelve_months: fundamentals.TRAILING_TWELVE_MONTHS_SQL,
     fundamentals.revenue_growth: fundamentals.REVENUE_GROWTH_SQL,
     fundamentals.peer_revenue_ranks: fundamentals.PEER_REVENUE_RANKS_SQL,
     fundamentals.restated_facts: fundamentals.RESTATED_FACTS_SQL,
