@@ -5,6 +5,7 @@ stands alone. So each field is measured by how far it strays beyond the figures
 it, in units of the ticker's usual daily range, and the stored history teaches how far is normal.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -27,6 +28,9 @@ MIN_LIMIT = 4.0
 PRIOR_BARS = 20
 # The usual daily range, as a logarithm, where there is no history to learn it from.
 DEFAULT_RANGE = 0.03
+# Nothing can bear out the newest bar yet. Splits and crashes seldom move a price by more than this factor.
+LARGEST_UNCONFIRMED_JUMP = 12
+WITNESSES = ("close", "adj_close", "volume")
 
 
 @dataclass(frozen=True)
@@ -54,7 +58,7 @@ def fit_tick_model(prices: DataFrame) -> TickModel:
     normal = _with_neighbours(prices).join(ranges, "ticker").agg(*quantiles).first().asDict()
     margins = dict.fromkeys(normal, PRICE_MARGIN) | {"wild_volume": VOLUME_MARGIN}
     limits = {name: max(margins[name] * (normal[name] or 0), MIN_LIMIT) for name in normal}
-    return TickModel(ranges, market_range, limits)
+    return TickModel(ranges, market_range, limits | {"unconfirmed_close": math.log(LARGEST_UNCONFIRMED_JUMP)})
 
 
 def flag_ticks(raw_bars: DataFrame, prices: DataFrame, model: TickModel) -> DataFrame:
@@ -64,13 +68,13 @@ def flag_ticks(raw_bars: DataFrame, prices: DataFrame, model: TickModel) -> Data
     otherwise the reason is a value that no real bar can have.
     """
     landed = conform_bars(raw_bars).where(F.col("dt").isNotNull())
-    timeline = landed.select(*BAR_KEY, "landed_at", "close", "volume").unionByName(
-        prices.select(*BAR_KEY, "close", "volume"), allowMissingColumns=True
+    timeline = landed.select(*BAR_KEY, "landed_at", *WITNESSES).unionByName(
+        prices.select(*BAR_KEY, *WITNESSES), allowMissingColumns=True
     )
     context = (
         _with_neighbours(dedupe_by_key(timeline, BAR_KEY, ["landed_at"]))
         .where(F.col("landed_at").isNotNull())
-        .drop("landed_at", "close", "volume")
+        .drop("landed_at", *WITNESSES)
         .join(model.ranges, "ticker", "left")
         .fillna({"usual_range": model.market_range})
     )
@@ -97,12 +101,12 @@ def detect_bad_ticks(raw_bars: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def _with_neighbours(bars: DataFrame) -> DataFrame:
-    """Add the nearest positive close and volume before and after each bar."""
+    """Add the nearest positive value of each of the ``WITNESSES`` before and after each bar."""
     nearest = "{look}(if({name} > 0, {name}, null)) IGNORE NULLS OVER (PARTITION BY ticker ORDER BY dt)"
     return bars.withColumns(
         {
             f"{side}_{name}": F.expr(nearest.format(look=look, name=name))
-            for name in ("close", "volume")
+            for name in WITNESSES
             for side, look in (("last", "lag"), ("next", "lead"))
         }
     )
@@ -110,7 +114,7 @@ def _with_neighbours(bars: DataFrame) -> DataFrame:
 
 def _distance(value: str, *witnesses: str) -> Column:
     """How far a figure lies outside the span of its witnesses, as a logarithm. Only positive figures count."""
-    own, *others = [F.when(F.col(name) > 0, F.col(name)) for name in (value, *witnesses)]
+    own, *others = [F.when(figure > 0, figure) for figure in map(F.expr, (value, *witnesses))]
     above, below = F.try_divide(own, reduce(F.greatest, others)), F.try_divide(reduce(F.least, others), own)
     return F.log(F.greatest(above, below, F.lit(1.0)))
 
@@ -118,11 +122,17 @@ def _distance(value: str, *witnesses: str) -> Column:
 def _strays() -> dict[str, Column]:
     usual = F.col("usual_range")
     has_both_neighbours = F.col("last_close").isNotNull() & F.col("next_close").isNotNull()
+    # An earlier delivery knows fewer splits and dividends than its neighbours' latest, so its factor is nearer to 1.
+    factors = [f"try_divide({side}adj_close, {side}close)" for side in ("", "last_", "next_")]
+    odd_adjustment = F.least(_distance(*factors, "1d"), _distance("adj_close", "last_adj_close", "next_adj_close"))
+    lone_jump = _distance("close", "last_close", "last_adj_close")
     return {
         "wild_open": _distance("open", "close", "last_close") / usual,
         "wild_high": _distance("high", "open", "close") / usual,
         "wild_low": _distance("low", "open", "close") / usual,
         # A split or a crash moves the level for good, so one of the neighbours agrees with the close.
         "wild_close": F.when(has_both_neighbours, _distance("close", "last_close", "next_close") / usual),
+        "unconfirmed_close": F.when(F.col("next_close").isNull(), lone_jump),
+        "wild_adj_close": odd_adjustment / usual,
         "wild_volume": _distance("volume", "last_volume", "next_volume"),
     }

@@ -19,7 +19,9 @@ TRAITS = ("volatility", "avg_price", "avg_volume")
 GRID_STEP = 0.25
 GRID_REACH = 4.0
 RESTARTS = 32
-MAX_PASSES = 50
+# A restart only proposes centres, so it may stop early. The refinement must converge.
+RESTART_PASSES = 50
+MAX_PASSES = 1000
 TOLERANCE = 1e-3
 
 
@@ -90,7 +92,7 @@ def _weighted_kmeans(
     while len(centres) < clusters:
         pull = weights * distances(centres).min(axis=1)
         centres = np.vstack([centres, random.choice(means, p=pull / pull.sum())])
-    for _ in range(MAX_PASSES):
+    for _ in range(RESTART_PASSES):
         members = (distances(centres).argmin(axis=1) == np.arange(clusters)[:, None]) * weights
         sizes = members.sum(axis=1, keepdims=True)
         before, centres = centres, np.where(sizes > 0, members @ means / np.maximum(sizes, 1), centres)
@@ -112,6 +114,6 @@ def _refine(points: DataFrame, centres: list[list[float]], clusters: int) -> lis
             index = divisible[0]
             means[index : index + 1] = groups[index]["least"], groups[index]["greatest"]
         elif len(means) == len(centres) and np.allclose(means, centres, rtol=0, atol=TOLERANCE):
-            break
+            return sorted(centres)
         centres = means
-    return sorted(centres)
+    raise RuntimeError(f"The clusters have not converged after {MAX_PASSES} passes.")

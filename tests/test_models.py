@@ -51,6 +51,13 @@ def test_there_are_as_many_clusters_as_distinct_points_allow(spark, volumes):
     assert sorted(row.cluster for row in found) == list(range(len(set(volumes))))
 
 
+def test_clusters_that_have_not_converged_are_not_returned(spark, tiny_market, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    monkeypatch.setattr(clustering, "GRID_REACH", 0.0)
+    with pytest.raises(RuntimeError, match="not converged"):
+        models.cluster_tickers(spark, tiny_market)
+
+
 def test_the_volume_forecast_beats_yesterdays_volume(spark, sample_market):
     forecast = models.forecast_volume(spark, sample_market)
     assert_matches_sql(forecast.drop("predicted_log_volume"), models.HELD_OUT_VOLUMES_SQL, sample_market)
@@ -111,7 +118,17 @@ def test_without_common_days_the_other_labels_decide(spark):
     assert_rows(inferred, [(1, "A", "Semi", None), (2, "B", None, "Semi")])
 
 
-def test_planted_errors_are_flagged_and_real_moves_are_not(spark):
+@pytest.mark.parametrize(
+    "newest",
+    [
+        ("unconfirmed_close", dict.fromkeys(["open", "high", "low", "close"], 100)),
+        ("unconfirmed_close", dict.fromkeys(["open", "high", "low", "close", "adjclose"], 0.01)),
+        ("wild_adj_close", {"adjclose": 100}),
+        (None, dict.fromkeys(["open", "high", "low", "close", "adjclose"], 0.25)),
+    ],
+    ids=["newest too high", "newest too low", "newest misadjusted", "newest split"],
+)
+def test_planted_errors_are_flagged_and_real_moves_are_not(spark, newest):
     # The history is made up for the test. It has a crash and a split, and errors are planted in the landed copy.
     chance, close, bars = random.Random(4), 50.0, []
     for number in range(300):
@@ -120,7 +137,8 @@ def test_planted_errors_are_flagged_and_real_moves_are_not(spark):
         high, low = max(opened, close) * 1.004, min(opened, close) * 0.996
         traded = chance.randrange(900, 1500) * (12 if number == 280 else 1)
         bars.append({"open": opened, "high": high, "low": low, "close": close, "volume": traded})
-    stored = [{"ticker": "A", "dt": day(number), **bar} for number, bar in enumerate(bars[:200])]
+        bars[-1]["adjclose"] = close * (0.5 if number < 270 else 1)
+    stored = [{"ticker": "A", "dt": day(at), "adj_close": bar["adjclose"], **bar} for at, bar in enumerate(bars[:200])]
     planted = {
         100: ("wild_open", {"open": 100}),
         210: ("wild_high", {"high": 10}),
@@ -129,13 +147,16 @@ def test_planted_errors_are_flagged_and_real_moves_are_not(spark):
         240: ("wild_volume", {"volume": 1000}),
         250: ("bad_volumes", {"volume": -1}),
         260: ("out_of_range", {"high": 0.97}),
+        290: ("wild_adj_close", {"adjclose": 100}),
+        299: newest,
     }
     for number, (_, factors) in planted.items():
         bars[number] |= {name: bars[number][name] * factor for name, factor in factors.items()}
     landed = [raw_bar("a.parquet", 0, str(day(number)), **bar) for number, bar in enumerate(bars)]
 
     flagged = bad_ticks.detect_bad_ticks(frame(spark, RAW_BARS, landed * 2), prices(spark, stored))
-    assert_rows(flagged.select("dt", "reason"), [(day(number), reason) for number, (reason, _) in planted.items()])
+    expected = [(day(number), reason) for number, (reason, _) in planted.items() if reason]
+    assert_rows(flagged.select("dt", "reason"), expected)
 
 
 @pytest.mark.parametrize("name", ["cluster_tickers", "forecast_volume", "infer_industry", "detect_bad_ticks"])
