@@ -3,6 +3,7 @@
 import argparse
 import logging
 import posixpath
+import re
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -13,11 +14,14 @@ from marketloom import plans
 from marketloom.functions.dates import Period, today
 from marketloom.functions.symbols import clean_symbol
 from marketloom.jobs.fundamentals import label_industries, refresh_fundamentals
+from marketloom.jobs.price_folder import refresh_price_folder
 from marketloom.jobs.prices import due_tickers, load_price_table, price_table_status, refresh_prices
 from marketloom.jobs.profiles import missing_profiles, refresh_profiles
+from marketloom.jobs.saved_screens import LEADERS_STATEMENT, follow_up_saved_screen
 from marketloom.operators.companies import resolve_cik
 from marketloom.operators.lookups import recent_prices, ticker_tail
 from marketloom.operators.price_responses import HISTORY_START
+from marketloom.operators.raw_bars import load_report
 from marketloom.operators.screens import PriceMove, VolumeChange, price_change_screen, volume_surge_screen
 from marketloom.operators.summaries import price_summary
 from marketloom.session import get_session
@@ -34,7 +38,7 @@ from marketloom.sources.catalog import (
 from marketloom.sources.company_facts import read_company_facts
 from marketloom.sources.exports import CSV_DIALECT, exported
 from marketloom.sources.listings import read_listings
-from marketloom.sources.price_files import scan_raw_prices
+from marketloom.sources.price_files import list_price_files, scan_raw_prices
 from marketloom.sources.views import run_sql
 from marketloom.sources.warehouse import Warehouse
 from marketloom.streaming import monitors
@@ -77,12 +81,36 @@ def _listings(spark: SparkSession, options: Options) -> DataFrame:
     return Warehouse(spark, options.input).read(LISTINGS)
 
 
-def _raw_bars(spark: SparkSession, options: Options) -> DataFrame:
+def _landed_prices(spark: SparkSession, options: Options) -> tuple[DataFrame, DataFrame]:
+    """The raw bars, and the loader's verdict on each of their files."""
     if options.price_files:
-        return scan_raw_prices(spark, options.price_files, options.scratch).raw_bars
+        scan = scan_raw_prices(spark, options.price_files, options.scratch)
+        return scan.raw_bars, scan.load_report()
+    raw_bars = Warehouse(spark, options.input).read(RAW_BARS, missing_ok=True)
+    return raw_bars, load_report(raw_bars)
+
+
+def _file_times(spark: SparkSession, options: Options) -> DataFrame:
+    if options.price_files:
+        return list_price_files(spark, options.price_files, options.scratch)
     return Warehouse(spark, options.input).read(RAW_BARS, missing_ok=True)
 
 
+def _parameter(text: str) -> int | float | date | str:
+    """A value as it is written. Single quotes keep one that looks like a number or a day as text."""
+    if re.fullmatch(r"-?(0|[1-9]\d{0,17})", text):
+        return int(text)
+    if re.fullmatch(r"-?\d*\.\d+([eE][+-]?\d+)?", text):
+        return float(text)
+    if re.fullmatch(r"\d{4}-\d\d-\d\d", text):
+        return date.fromisoformat(text)
+    return text[1:-1] if re.fullmatch("'.*'", text) else text
+
+
+def _parameters(options: Options) -> dict[str, int | float | date | str]:
+    return {name: _parameter(text) for name, text in options.param}
+
+
 def _show(rows: DataFrame, options: Options) -> None:
     exported(rows, options.export).show(options.rows, truncate=False)
 
@@ -109,29 +137,39 @@ def _worklist(spark: SparkSession, options: Options) -> None:
     """List the tickers whose prices or profiles should be fetched."""
     listings, warehouse = _listings(spark, options), _warehouse(spark, options)
     if options.kind == "prices":
-        _show(due_tickers(listings, _raw_bars(spark, options), warehouse, options.run_day), options)
+        _show(due_tickers(listings, _file_times(spark, options), warehouse, options.run_day), options)
     else:
         _show(missing_profiles(listings, warehouse), options)
 
 
 def _refresh_prices(spark: SparkSession, options: Options) -> None:
     """The daily update: land the histories of the due tickers, load all files and summarise."""
+    raw_bars, files = _landed_prices(spark, options)
     refresh_prices(
         _listings(spark, options),
         Warehouse(spark, options.input).read(PRICE_RESPONSES, missing_ok=options.load_only),
-        _raw_bars(spark, options),
+        raw_bars,
         _warehouse(spark, options),
         options.run_day,
         options.start_date,
         fetch=not options.load_only,
         load=not options.fetch_only,
+        files=files,
     )
 
 
+def _refresh_price_folder(spark: SparkSession, options: Options) -> None:
+    """The daily update of a folder of per-ticker files: write those of the due tickers, and load all."""
+    landed = _listings(spark, options), Warehouse(spark, options.input).read(PRICE_RESPONSES)
+    warehouse = _warehouse(spark, options)
+    _show(refresh_price_folder(*landed, options.folder, warehouse, options.run_day, options.start_date).rows, options)
+
+
 def _load_prices(spark: SparkSession, options: Options) -> None:
     """Upsert landed price files into the price table."""
     warehouse = _warehouse(spark, options)
-    load_price_table(_raw_bars(spark, options), warehouse)
+    raw_bars, files = _landed_prices(spark, options)
+    load_price_table(raw_bars, warehouse, files)
     price_table_status(warehouse)
     if options.show:
         ticker_tail(warehouse.prices(), options.show).show()
@@ -202,7 +240,13 @@ def _cik(spark: SparkSession, options: Options) -> None:
 def _sql(spark: SparkSession, options: Options) -> None:
     """Run a Spark SQL statement on the stored tables and those that the streams keep."""
     tables = [*STORED_TABLES, monitors.FETCH_OUTCOMES, monitors.LATEST_BARS, monitors.moving_average_table()]
-    _show(run_sql(_warehouse(spark, options), options.statement, dict(options.param), tables), options)
+    _show(run_sql(_warehouse(spark, options), options.statement, _parameters(options), tables), options)
+
+
+def _follow_up(spark: SparkSession, options: Options) -> None:
+    """Run SQL on a screen saved as CSV, which it sees as saved_screen. By default, trace the leaders' prices."""
+    warehouse = _warehouse(spark, options)
+    _show(follow_up_saved_screen(warehouse, options.csv, _parameters(options), options.statement), options)
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -220,7 +264,7 @@ def build_parser() -> argparse.ArgumentParser:
     stored, landed, lists, shown = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
     stored.add_argument("--seed", help="folder of existing tables to start from; it is only read")
-    stored.add_argument("--buckets", type=int, help="hash buckets of new tables; by default one per eight cores")
+    stored.add_argument("--buckets", type=int, help="hash buckets of new tables; by default they follow the input's size")
     landed.add_argument("--input", required=True, help="folder of the landed input tables")
     lists.add_argument("--lists", nargs="+", help="CSV and text symbol lists, in place of the listings table")
     shown.add_argument("--rows", type=int, default=20, help="how many rows to print")
@@ -247,6 +291,11 @@ def build_parser() -> argparse.ArgumentParser:
     stage.add_argument("--fetch-only", action="store_true", help="land histories without loading them")
     stage.add_argument("--load-only", action="store_true", help="load what has landed")
 
+    command = add("refresh-price-folder", _refresh_price_folder, landed, stored, lists, shown)
+    command.add_argument("folder", help="folder of per-ticker Parquet files")
+    command.add_argument("--run-day", type=day, default=today(), help="by default today, in UTC")
+    command.add_argument("--start-date", type=day, default=HISTORY_START, help="first day of the written histories")
+
     command = add("load-prices", _load_prices, stored)
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", help="folder of the landed input tables")
@@ -285,9 +334,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("cik", _cik, landed, shown).add_argument("tickers", nargs="+")
 
-    command = add("sql", _sql, stored, shown)
-    command.add_argument("statement")
-    command.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="binds :NAME")
+    bound = argparse.ArgumentParser(add_help=False)
+    param_help = "binds :NAME to an integer, a decimal, a yyyy-mm-dd day or text; 'quoted' is always text"
+    bound.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help=param_help)
+    add("sql", _sql, stored, bound, shown).add_argument("statement")
+
+    command = add("follow-up", _follow_up, stored, bound, shown)
+    command.add_argument("csv", help="CSV file with a header, a folder of such files, or an export")
+    command.add_argument("--statement", default=LEADERS_STATEMENT, help="the default takes min_change, leaders, since")
 
     command = add("query", _query, shown)
     command.add_argument("name", choices=sorted(plans.by_name()), metavar="name", help="one of %(choices)s")

@@ -44,14 +44,21 @@ class PriceRefresh:
     status: PriceTableStatus | None
 
 
-def write_raw_prices(histories: DataFrame, requested: DataFrame, warehouse: Warehouse) -> Report:
+def write_raw_prices(
+    histories: DataFrame, requested: DataFrame, warehouse: Warehouse, run_day: Day | None = None
+) -> Report:
     """Replace the whole raw history of each ticker in ``histories``; all others keep theirs.
 
-    The report gives each ``requested`` ticker as ``landed`` or as ``no_data``.
+    The report gives each ``requested`` ticker as ``landed`` or as ``no_data``. A history counts as landed no
+    earlier than ``run_day``, so the report's ``fetched_at`` is what tells that its response was an old one.
     """
     with storage.scratch_folder(warehouse.spark) as scratch:
         histories = storage.materialize(histories, scratch)
-        sizes = histories.groupBy("ticker").agg(F.count("*").alias("bars"), F.lit("landed").alias("status"))
+        sizes = histories.groupBy("ticker").agg(
+            F.count("*").alias("bars"), F.max("landed_at").alias("fetched_at"), F.lit("landed").alias("status")
+        )
+        if run_day is not None:
+            histories = histories.withColumn("landed_at", F.greatest("landed_at", day_start(run_day)))
         outcomes = requested.join(sizes, "ticker", "left").fillna({"bars": 0, "status": "no_data"})
         report, _ = run_together(
             warehouse.spark,
@@ -82,9 +89,7 @@ def land_due_prices(
     """Land the histories of the due tickers. Those that get one are not due again on ``run_day``."""
     with storage.scratch_folder(warehouse.spark) as scratch:
         due = storage.materialize(due_tickers(listings, files, warehouse, run_day), scratch)
-        histories = latest_histories(responses_for(responses, due), start)
-        landed_today = histories.withColumn("landed_at", F.greatest("landed_at", day_start(run_day)))
-        return write_raw_prices(landed_today, due, warehouse)
+        return write_raw_prices(latest_histories(responses_for(responses, due), start), due, warehouse, run_day)
 
 
 def upsert_prices(bars: DataFrame, warehouse: Warehouse, keep_newer: bool = False) -> None:
@@ -132,11 +137,15 @@ def refresh_prices(
     start: Day = HISTORY_START,
     fetch: bool = True,
     load: bool = True,
+    files: DataFrame | None = None,
 ) -> PriceRefresh:
-    """Run the update, or only one of its two stages. A stage that fails raises, and no later one runs."""
+    """Run the update, or only one of its two stages. A stage that fails raises, and no later one runs.
+
+    ``files`` is the ``load_report`` of the raw bars, if that is at hand.
+    """
     with storage.scratch_folder(warehouse.spark) as scratch:
         # Both stages decide on this list of files, so the bars themselves are read just once more, to load.
-        files = storage.materialize(load_report(raw_bars), scratch)
+        files = storage.materialize(load_report(raw_bars) if files is None else files, scratch)
         fetched = land_due_prices(listings, responses, files, warehouse, run_day, start) if fetch else None
         loaded = load_price_table(raw_bars, warehouse, files) if load else None
     return PriceRefresh(fetched, loaded, price_table_status(warehouse) if load else None)

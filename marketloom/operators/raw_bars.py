@@ -80,4 +80,4 @@ def supersede(report: DataFrame, history_report: DataFrame) -> DataFrame:
     fetched = history_report.select("ticker", F.col("landed_at").alias("fetched_at"))
     status = F.when(F.col("landed_at") < F.col("fetched_at"), "superseded").otherwise(F.col("status"))
     marked = report.join(fetched, "ticker", "left").withColumn("status", status)
-    return history_report.unionByName(marked.drop("fetched_at"))
+    return history_report.unionByName(marked.drop("fetched_at"), allowMissingColumns=True)

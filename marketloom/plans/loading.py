@@ -73,12 +73,12 @@ def land_price_history(spark: SparkSession, folder: str, start: Day = HISTORY_ST
     return warehouse.read(PRICE_HISTORIES).drop("landed_at", "other_fields")
 
 
-_HISTORIES = f"""(
+LATEST_HISTORIES_SQL = f"""(
     FROM ({RESPONSE_BARS_SQL}) WHERE dt IS NULL OR dt >= '2000-01-01'
     QUALIFY rank() OVER (PARTITION BY ticker ORDER BY landed_at DESC, response_id DESC) = 1
 )"""
 LAND_PRICE_HISTORY_SQL = f"""
-    SELECT ticker, date, open, high, low, close, adj_close AS adjclose, volume, divcash FROM {_HISTORIES}
+    SELECT ticker, date, open, high, low, close, adj_close AS adjclose, volume, divcash FROM {LATEST_HISTORIES_SQL}
 """
 
 
@@ -125,7 +125,7 @@ def refresh_prices(spark: SparkSession, folder: str, run_day: Day = RUN_DAY) ->
 
 
 REFRESH_PRICES_SQL = f"""
-    WITH fetched AS (FROM {_HISTORIES} SEMI JOIN ({PRICE_WORKLIST_SQL}) USING (ticker)),
+    WITH fetched AS (FROM {LATEST_HISTORIES_SQL} SEMI JOIN ({PRICE_WORKLIST_SQL}) USING (ticker)),
     files AS (
         FROM {sql.FILE_BARS} ANTI JOIN fetched USING (ticker)
         UNION ALL SELECT ticker || '.parquet', landed_at, {sql.PRICE_COLUMNS} FROM fetched

@@ -1,32 +1,37 @@
-"""Reading a folder of per-ticker Parquet files that another program wrote.
+"""A folder of per-ticker Parquet files, which another program may have written.
 
 Such files disagree on column types, and some are broken. Spark's reader then either fails the whole scan
 or drops files without a word, and it reads a missing column as nulls. So here each task opens its files
 with Arrow, casts them to one schema and turns a failure into a row that names the fault.
 """
 
+import io
 import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketloom.functions.symbols import PRICE_FILE_SUFFIX, file_ticker
-from marketloom.operators.raw_bars import accepted_bars, conform_bars
+from marketloom.operators.raw_bars import FILE_KEY, accepted_bars, conform_bars, load_report
 from marketloom.sources import storage
 
 # The functions that run in tasks travel with them, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BYTES_PER_TASK = 128 * 1024 * 1024
+NAMES_PER_BATCH = 100_000
+# The subfolder in which the files that newer ones have replaced are kept, by run.
+REPLACED = "_replaced"
 
 FILE_FIELDS = [pa.field("file_name", pa.string()), pa.field("landed_at", pa.timestamp("us", "UTC"))]
 REQUIRED_FIELDS = [
@@ -34,7 +39,7 @@ REQUIRED_FIELDS = [
     *[pa.field(name, pa.float64()) for name in ("open", "high", "low", "close", "adjclose")],
     pa.field("volume", pa.int64()),
 ]
-SCAN_SCHEMA = pa.schema([*FILE_FIELDS, *REQUIRED_FIELDS, pa.field("fault", pa.string())])
+SCAN_SCHEMA = pa.schema([*FILE_FIELDS, *REQUIRED_FIELDS, ("fault", pa.string()), ("cause", pa.string())])
 LISTING_SCHEMA = pa.schema([*FILE_FIELDS, pa.field("path", pa.string()), pa.field("size", pa.int64())])
 
 
@@ -42,7 +47,7 @@ LISTING_SCHEMA = pa.schema([*FILE_FIELDS, pa.field("path", pa.string()), pa.fiel
 class PriceFolder:
     """A scanned folder: its price ``files``, and their rows as ``raw_bars`` for the loader.
 
-    An unreadable file has a raw bar with a ``fault`` and no date, for which the loader rejects it.
+    A file that can't be read has a raw bar with a ``fault`` and no date, for which the loader rejects it.
     """
 
     files: DataFrame
@@ -53,8 +58,30 @@ class PriceFolder:
         return accepted_bars(self.raw_bars).drop("landed_at")
 
     def faults(self) -> DataFrame:
-        """What went wrong with each unreadable file."""
-        return self.raw_bars.select("file_name", "fault").dropna().distinct()
+        """Each file that can't be read, as ``unreadable`` or for a ``missing_column``, with the ``cause`` in words."""
+        faulty = self.raw_bars.where(F.col("fault").isNotNull()).groupBy("file_name")
+        return faulty.agg(F.min(F.struct("fault", "cause")).alias("first")).select("file_name", "first.*")
+
+    def load_report(self) -> DataFrame:
+        """The loader's verdict on every file, also one without rows. A rejected one has its ``fault`` and ``cause``."""
+        counts = load_report(self.raw_bars.where(F.col("fault").isNull())).select("file_name", "row_count", "bad_rows")
+        undated = F.col("bad_rows") > 0
+        fault = F.coalesce("fault", F.when(undated, "bad_date"))
+        cause = F.coalesce("cause", F.when(undated, F.format_string("Rows without a valid date: %d", "bad_rows")))
+        return (
+            self.files.join(counts, "file_name", "left")
+            .join(self.faults(), "file_name", "left")
+            .fillna({"row_count": 0, "bad_rows": 0})
+            .select(
+                *FILE_KEY,
+                file_ticker(F.col("file_name")).alias("ticker"),
+                "row_count",
+                "bad_rows",
+                F.when(fault.isNull(), "loaded").otherwise("rejected").alias("status"),
+                fault.alias("fault"),
+                cause.alias("cause"),
+            )
+        )
 
     def report(self) -> DataFrame:
         """Per file, whether it is ``loaded`` or ``rejected``, and for a loaded one what it holds."""
@@ -83,9 +110,24 @@ class PriceFolder:
         )
 
 
-def list_price_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Name, time, path and size of the price files directly in ``folder``. None is opened."""
-    return spark.createDataFrame(_listing(*arrow_location(spark, folder)))
+class FetchError(Exception):
+    """The file system failed to deliver a file. That is no fault of the file, so the task fails and is retried."""
+
+
+def list_price_files(spark: SparkSession, folder: str, scratch: str | None = None) -> DataFrame:
+    """Name, time, path and size of the price files that are now directly in ``folder``. None is opened.
+
+    The names pass to the tasks a batch at a time, and the tasks write the list to shared storage.
+    """
+    (file_system, path), schema = arrow_location(spark, folder), from_arrow_schema(LISTING_SCHEMA)
+    names = (name for name in storage.list_names(spark, folder) if name.endswith(PRICE_FILE_SUFFIX))
+    listing = storage.new_folder(spark, scratch)
+    while batch := list(islice(names, NAMES_PER_BATCH)):
+        paths = spark.createDataFrame(pa.table({"path": [f"{path}/{name}" for name in batch]}))
+        paths.mapInArrow(lambda batches: _describe(file_system, batches), schema).write.mode("append").parquet(listing)
+    if not storage.exists(spark, listing):
+        return storage.empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(listing)
 
 
 def scan_raw_prices(
@@ -95,11 +137,9 @@ def scan_raw_prices(
 
     The row groups of a file larger than ``bytes_per_task`` are shared out among several tasks.
     """
-    file_system, path = arrow_location(spark, folder)
-    listing = _listing(file_system, path)
-    total_bytes = pc.sum(listing["size"], min_count=0).as_py()
+    (file_system, _), files = arrow_location(spark, folder), list_price_files(spark, folder, scratch)
+    total_bytes = files.agg(F.sum("size")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / bytes_per_task))
-    files = spark.createDataFrame(listing)
     raw_bars = (
         files.withColumn("pieces", F.floor(F.col("size") / bytes_per_task) + 1)
         .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
@@ -109,38 +149,96 @@ def scan_raw_prices(
     return PriceFolder(files, storage.materialize(raw_bars, scratch))
 
 
+def write_price_files(rows: DataFrame, folder: str) -> None:
+    """Write the rows of each ``file_name`` as that file in ``folder``, where it appears only when complete.
+
+    A file of that name is not destroyed but kept under ``REPLACED``, until the folder's owner removes it.
+    """
+    spark = rows.sparkSession
+    (file_system, path), run = arrow_location(spark, folder), storage.unique_name()
+    file_system.create_dir(path)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attempt = f"{run}-{TaskContext.get().taskAttemptId()}"
+        for name, runs in files_of(batches):
+            draft, target, first = f"{path}/.{attempt}.draft", f"{path}/{name}", next(runs)
+            with pq.ParquetWriter(draft, first.schema, filesystem=file_system) as writer:
+                writer.write_batch(first)
+                for more in runs:
+                    writer.write_batch(more)
+            if file_system.get_file_info(target).is_file:
+                file_system.create_dir(f"{path}/{REPLACED}/{attempt}")
+                file_system.move(target, f"{path}/{REPLACED}/{attempt}/{name}")
+            file_system.move(draft, target)
+            yield pa.record_batch({"file_name": [name]})
+
+    by_file = rows.repartition("file_name").sortWithinPartitions("file_name", "date")
+    by_file.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+
+
+def files_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
+    """Batches sorted by ``file_name`` as each name with the batches of its other columns, one file after another."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch["file_name"]).run_ends.to_pylist()
+            yield from (batch[start:end] for start, end in zip([0, *ends], ends))
+
+    for name, of_file in groupby(runs(), lambda run: run["file_name"][0].as_py()):
+        if "/" in name or name in ("", ".", ".."):
+            raise ValueError(f"{name!r} can't be the name of a file.")
+        yield name, (run.drop_columns("file_name") for run in of_file)
+
+
 def arrow_location(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a folder."""
     return fs.FileSystem.from_uri(storage.full_uri(spark, folder).replace("s3a://", "s3://", 1))
 
 
-def _listing(file_system: fs.FileSystem, path: str) -> pa.Table:
-    files = [
-        {"file_name": entry.base_name, "landed_at": entry.mtime, "path": entry.path, "size": entry.size}
-        for entry in file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        if entry.is_file and entry.base_name.endswith(PRICE_FILE_SUFFIX)
-    ]
-    return pa.Table.from_pylist(files, LISTING_SCHEMA)
+def _describe(file_system: fs.FileSystem, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        files = [
+            {"file_name": entry.base_name, "landed_at": entry.mtime, "path": entry.path, "size": entry.size}
+            for entry in file_system.get_file_info(batch["path"].to_pylist())
+            if entry.is_file
+        ]
+        yield pa.RecordBatch.from_pylist(files, LISTING_SCHEMA)
+
+
+class _Fetched(io.RawIOBase):
+    """A file whose read errors are ``FetchError``, as Arrow reports damaged content as ``OSError`` too."""
+
+    def __init__(self, source: pa.NativeFile):
+        self._source = source
+        self.seek, self.tell = source.seek, source.tell
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self._source.read(size)
+        except (pa.ArrowException, OSError) as error:
+            raise FetchError(error) from error
 
 
 def _read_pieces(file_system: fs.FileSystem, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in batch.to_pylist():
-            # Trouble in fetching a file, or with memory, is no fault of the file: Spark retries the task.
             with file_system.open_input_file(piece["path"]) as source:
-                content = pa.BufferReader(source.read_buffer()) if piece["pieces"] == 1 else source
                 try:
-                    yield from _read_piece(pq.ParquetFile(content), piece)
+                    yield from _read_piece(pq.ParquetFile(_Fetched(source), pre_buffer=False), piece)
                 except MemoryError:
                     raise
                 except (pa.ArrowException, OSError, ValueError) as error:
-                    yield _scanned(piece, 1, {"fault": pa.array([str(error)])})
+                    yield _faulty(piece, "unreadable", str(error))
 
 
 def _read_piece(file: pq.ParquetFile, piece: dict) -> Iterator[pa.RecordBatch]:
     written_as = {name.lower(): name for name in file.schema_arrow.names}
     if missing := [field.name for field in REQUIRED_FIELDS if field.name not in written_as]:
-        raise ValueError(f"Missing columns: {', '.join(missing)}")
+        yield _faulty(piece, "missing_column", f"Missing columns: {', '.join(missing)}")
+        return
     wanted = [written_as[field.name] for field in REQUIRED_FIELDS]
     for group in range(piece["piece"], file.num_row_groups, piece["pieces"]):
         for rows in file.iter_batches(row_groups=[group], columns=wanted, use_threads=False):
@@ -156,6 +254,10 @@ def _cast(values: pa.Array, to: pa.DataType) -> pa.Array:
     return values.cast(to)
 
 
+def _faulty(piece: dict, fault: str, cause: str) -> pa.RecordBatch:
+    return _scanned(piece, 1, {"fault": pa.array([fault]), "cause": pa.array([cause])})
+
+
 def _scanned(piece: dict, length: int, values: dict[str, pa.Array]) -> pa.RecordBatch:
     """A batch of the scan: the file's name and time, the given columns, and nulls in all others."""
     values = values | {field.name: pa.repeat(pa.scalar(piece[field.name], field.type), length) for field in FILE_FIELDS}

@@ -9,7 +9,7 @@ from marketloom.cli import main
 from marketloom.plans import companies, filings, loading
 from marketloom.sources import storage
 from marketloom.sources.catalog import ENTITIES, MART, PRICES, PROFILES
-from tests.builders import company, write_price_file
+from tests.builders import company, prices, series, write_price_file
 from tests.comparison import assert_matches_sql, assert_rows
 
 
@@ -119,3 +119,26 @@ def test_lookups_in_landed_input(spark, odd_market, capsys):
     assert "|BRK-B |0000000030|" in capsys.readouterr().out
     main(["query", "worklist_counts", odd_market])
     assert "universe_count" in capsys.readouterr().out
+
+
+def test_parameters_have_the_types_that_they_are_written_in(spark, warehouse, capsys):
+    values = {"n": "3", "x": "0.1", "d": "2025-11-17", "t": "0012", "q": "'7'"}
+    statement = "SELECT concat_ws(' ', typeof(:x), typeof(:d), typeof(:t), typeof(:q), :q) FROM range(9) LIMIT :n"
+    bindings = [word for pair in values.items() for word in ("--param", *pair)]
+    main(["sql", statement, *bindings, "--warehouse", warehouse.root])
+    assert capsys.readouterr().out.count("double date string string 7") == 3
+
+
+def test_following_up_a_saved_screen(spark, warehouse, tmp_path, capsys):
+    warehouse.table(PRICES).upsert(prices(spark, series("NA", close=[1, 10, 12, 99]), series("B", close=[1] * 4)))
+    rows = ["ticker,start_price,end_date,pct_change", "B,1,2025-01-08,0.2", "NA,8,2025-01-08,0.5"]
+    (tmp_path / "screen.csv").write_text("\n".join(rows))
+    bindings = "--param min_change 0.1 --param leaders 1 --param since 2025-01-07".split()
+    main(["follow-up", str(tmp_path / "screen.csv"), *bindings, "--warehouse", warehouse.root])
+    shown = [line.replace(" ", "") for line in capsys.readouterr().out.splitlines() if "2025" in line]
+    assert sorted(shown) == ["|1|NA|0.5|2025-01-07|10.0|NULL|0.25|", "|1|NA|0.5|2025-01-08|12.0|NULL|0.5|"]
+
+
+def test_updating_a_price_folder(spark, odd_market, warehouse, tmp_path):
+    main(["refresh-price-folder", str(tmp_path / "files"), "--input", odd_market, "--warehouse", warehouse.root])
+    assert (tmp_path / "files" / "aaa.parquet").is_file() and not warehouse.read(PRICES).isEmpty()

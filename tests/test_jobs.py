@@ -12,7 +12,7 @@ from marketloom.operators.documents import document_outline
 from marketloom.plans import filings, loading
 from marketloom.sources import catalog
 from marketloom.sources.catalog import CIK_MAP, COMPANY_FACTS, LISTINGS, PRICE_RESPONSES, PRICES, RAW_BARS
-from tests.builders import company, document, fact, frame, raw_bar, response
+from tests.builders import at, company, document, fact, frame, raw_bar, response
 from tests.comparison import assert_matches_sql, assert_rows
 
 
@@ -163,3 +163,10 @@ def test_the_archive_of_the_sample_market_is_complete(spark, sample_market):
     archive = filings.archive_raw_filings(spark, sample_market)
     found = archive.selectExpr("* EXCEPT (facts_json)", "json_array_length(facts_json) AS entries")
     assert_matches_sql(found, counted, sample_market)
+
+
+def test_an_old_response_is_reported_with_its_own_time(spark, warehouse):
+    responses = frame(spark, PRICE_RESPONSES, [response(1, "spy", [{"date": "2025-11-14"}], hours=-30)])
+    listings, files = frame(spark, LISTINGS, []), frame(spark, RAW_BARS, [])
+    run = prices.refresh_prices(listings, responses, files, warehouse, "2025-11-20", load=False)
+    assert_rows(run.fetched.rows.where("status = 'landed'").select("ticker", "fetched_at"), [("SPY", at(-30))])
