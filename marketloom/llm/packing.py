@@ -55,7 +55,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed ``token_pieces``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = packed.groupBy("sequence_id").agg(
-        F.listagg("ids").within_group("offset").alias("ids"),
+        F.expr("listagg(ids) WITHIN GROUP (ORDER BY `offset`)").alias("ids"),
         F.sort_array(F.collect_list(F.struct("offset", "doc_id"))).alias("parts"),
     )
     return parts.withColumns({"doc_ids": F.col("parts.doc_id"), "offsets": F.col("parts.offset")}).drop("parts")
