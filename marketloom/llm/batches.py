@@ -7,7 +7,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SPACE = r"\x20\x09-\x0D"
-# The seed of Spark's xxhash64, so that tasks and expressions give a string the same hash.
-HASH_SEED = 42
 SLICE_BYTES = 2 << 20
 _ODD_FACTOR = 0x9E3779B97F4A7C15
 
@@ -26,15 +23,15 @@ Kernel = Callable[[pa.RecordBatch], Mapping[str, object]]
 def map_slices(rows: DataFrame, kernel: Kernel, schema: str, sized_by: str, size: int = SLICE_BYTES) -> DataFrame:
     """Turn each slice of ``rows`` into the columns of ``schema``.
 
-    A slice holds about ``size`` bytes or elements of the column ``sized_by``, which bounds a task's working
-    memory by that size plus its longest row. Rows are never cut.
+    The column ``sized_by`` gives each row's size, as a number or by its bytes. A slice holds about ``size`` in
+    all, which bounds a task's working memory by that plus its largest row. Rows are never cut.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            measure = pc.list_value_length if pa.types.is_nested(batch[sized_by].type) else pc.binary_length
-            slice_of_row = offsets(measure(batch[sized_by]).to_numpy())[:-1] // size
+            sizes = batch[sized_by] if pa.types.is_integer(batch[sized_by].type) else pc.binary_length(batch[sized_by])
+            slice_of_row = offsets(sizes.to_numpy())[:-1] // size
             _, starts, counts = np.unique(slice_of_row, return_index=True, return_counts=True)
             for start, count in zip(starts, counts):
                 yield pa.RecordBatch.from_pydict(kernel(batch.slice(start, count)), schema=arrow_schema)
@@ -73,6 +70,20 @@ def to_numpy(values: pa.Array) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False)
 
 
+def to_binary(records: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Runs of ``counts`` records as one binary value each. Spark moves these far faster than a row per record."""
+    buffers = [None, pa.py_buffer(offsets(counts) * records.itemsize), pa.py_buffer(records.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers)
+
+
+def from_binary(values: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The records in non-null binary or text ``values``, end to end, and where each value's begin."""
+    values = pa.chunked_array(values).cast(pa.large_binary()).combine_chunks()
+    _, ends, data = values.buffers()
+    ends = np.frombuffer(ends, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer((data or b"")[ends[0] : ends[-1]], dtype), (ends - ends[0]) // np.dtype(dtype).itemsize
+
+
 class Words(NamedTuple):
     """The words of several texts: text ``i`` is ``vocabulary[codes[bounds[i]:bounds[i + 1]]]``."""
 
@@ -115,9 +126,17 @@ def find_tokens(texts: pa.Array, pattern: str) -> Words:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """The unsigned XXH64 of each string's UTF-8."""
-    encoded = to_numpy(strings.cast(pa.large_binary()))
-    return np.fromiter((xxhash.xxh64_intdigest(string, HASH_SEED) for string in encoded), np.uint64, len(encoded))
+    """A 64-bit hash of each string."""
+    data, bounds = from_binary(strings, np.uint8)
+    return mix(span_hashes(data + np.uint8(1), bounds[:-1], bounds[1:]))
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``hash_strings`` of the words of all texts, without building the words, and where each text's begin."""
+    data, bounds = from_binary(pc.binary_join_element_wise(texts, *pa.array(["", " "], texts.type)), np.uint8)
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    return mix(span_hashes(data + np.uint8(1), starts, ends)), np.searchsorted(starts, bounds)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -130,8 +149,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A polynomial hash of ``hashes[i:i + width]`` for every ``i`` at which that many are left."""
-    count = max(len(hashes) - width + 1, 0)
-    powers = np.cumprod(np.full(len(hashes), _ODD_FACTOR, np.uint64))
-    inverse_powers = np.cumprod(np.full(count, pow(_ODD_FACTOR, -1, 1 << 64), np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
-    return (sums[width : width + count] - sums[:count]) * inverse_powers
+    return span_hashes(hashes, slice(None, -width), slice(width, None))
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    """A polynomial hash of each ``values[start:end]``, from prefix sums."""
+    powers = np.cumprod(np.broadcast_to(np.uint64(_ODD_FACTOR), len(values) + 1))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(np.multiply(values, powers[:-1], out=sums[1:]), out=sums[1:])
+    # Multiplying by the remaining powers, then dividing by all, leaves nothing that depends on the place.
+    return (sums[ends] - sums[starts]) * powers[::-1][starts] * np.uint64(pow(int(powers[-1]), -1, 1 << 64))

@@ -1,63 +1,31 @@
-"""Passages that repeat across documents, word for word or nearly, by compact windows.
+"""Passages that repeat across documents, word for word or nearly.
 
-Under one hash function, the Cartesian tree of a text's shingle hashes groups all its subsequences by their
-min-hash: a node is the compact window of those that contain it and stay within its subtree (Peng, Wang and Deng,
-SIGMOD 2023). Only about two nodes per passage length are wide enough to matter. Intersecting the windows of
-several hash functions gives intervals of passages that share a whole signature; these are joined across
-documents, merged, and verified on the words.
-
-A signature's intervals are paired with its first holder only, so a passage that a third of the corpus shares
-costs one pair per holder. Passages that turn out unlike that holder's are then matched with each other word for
-word, so no exact repeat is ever lost.
+``compact_windows`` finds the runs of words that share a min-hash signature. Here they are verified on the words
+and merged into passages. A signature's runs are paired with its first holder only, so a passage that a third of
+the corpus shares costs one pair per holder. Runs that turn out unlike that holder's are then matched with each
+other word for word, so no exact repeat is ever lost.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.llm.batches import (
-    SPACE,
-    Words,
-    hash_strings,
-    map_slices,
-    map_texts,
-    mix,
-    offsets,
-    ranges,
-    split_words,
-    window_hashes,
-)
+from marketloom.llm import compact_windows
+from marketloom.llm.batches import SPACE, from_binary, map_slices, map_texts, mix, offsets, ranges, window_hashes
+from marketloom.llm.compact_windows import NO_WORD, Likeness, coded_words
+from marketloom.session import setting
 from marketloom.sources import storage
 
-# How many words the two ends of a near-duplicate may have moved against each other.
+# How many words the two ends of a near-duplicate run may have moved against each other.
 DRIFT = 5
-# A source's excerpts begin and end at multiples of this, so that its many partners ask for the same few.
+# Excerpts begin and end at multiples of this, so that the many partners of a source ask for the same few.
 EXCERPT_GRID = 32
-_NO_WORD = 0
+# Overlapping alignments with one source share their excerpts, this many at a time.
+ALIGNMENTS_PER_ROW = 256
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-@dataclass(frozen=True)
-class Likeness:
-    """Two runs of ``min_words`` words are alike if their sets of shingles have this Jaccard ``similarity``.
-
-    They are compared if all min-hashes of one of the ``signatures`` agree. With the defaults that happens to 98%
-    of the pairs at the threshold, and a longer passage has many such chances.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    signatures: int = 4
-    hashes_per_signature: int = 2
-
-    @property
-    def shingles(self) -> int:
-        return self.min_words - self.shingle_words + 1
+_PAIR = ["doc_id", "source_doc_id"]
 
 
 def repeated_passages(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -71,12 +39,15 @@ def repeated_passages(documents: DataFrame, likeness: Likeness = Likeness()) ->
     """
     texts = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     with storage.scratch_folder(documents.sparkSession) as scratch:
-        candidates = _candidates(_signature_intervals(texts, likeness), scratch)
-        verdicts = _step(_verify(_with_excerpts(candidates, texts, likeness, scratch), likeness), scratch)
+        candidates = _with_excerpts(_candidates(texts, likeness, scratch), texts, scratch)
+        verdicts = _step(_verify(candidates, likeness), scratch)
 
         unlike = verdicts.where(F.col("similarity").isNull()).select("wording", "doc_id", "first")
-        holders = unlike.groupBy("wording").agg(F.min(F.struct("doc_id", "first")).alias("source"))
-        identical = unlike.join(_step(holders, scratch), "wording").where(F.col("doc_id") > F.col("source.doc_id"))
+        holders = unlike.groupBy("wording").agg(
+            F.min(F.struct("doc_id", "first")).alias("source"), F.max("doc_id").alias("latest")
+        )
+        holders = _step(holders.where(F.col("source.doc_id") < F.col("latest")), scratch)
+        identical = unlike.join(holders, "wording").where(F.col("doc_id") > F.col("source.doc_id"))
         identical = identical.select(
             "doc_id",
             F.col("source.doc_id").alias("source_doc_id"),
@@ -86,7 +57,7 @@ def repeated_passages(documents: DataFrame, likeness: Likeness = Likeness()) ->
             F.lit(1.0).alias("similarity"),
         )
         runs = verdicts.where(F.col("similarity").isNotNull()).drop("wording").unionByName(identical)
-        passages = _overlapping(runs, ["doc_id", "source_doc_id"], likeness.min_words - 1).agg(
+        passages = _in_stretches(runs, likeness).groupBy(*_PAIR, "stretch").agg(
             F.min("first").alias("start_word"),
             (F.max("last") + likeness.min_words).alias("end_word"),
             F.min(F.col("first") + F.col("shift")).alias("source_start_word"),
@@ -113,151 +84,92 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     return rows.select(F.col("row").withField("text", shortened).alias("row")).select("row.*")
 
 
-def compact_windows(hashes: np.ndarray, lefts: np.ndarray, rights: np.ndarray, width: int) -> np.ndarray:
-    """The nodes of the Cartesian trees of ``hashes[left:right]`` that span at least ``width`` places.
+def _candidates(texts: DataFrame, likeness: Likeness, scratch: str) -> DataFrame:
+    """Overlapping ``alignments`` of a document with a source, and the excerpt of either that they need."""
+    with storage.scratch_folder(texts.sparkSession) as index:
+        intervals = _step(compact_windows.signature_intervals(texts, likeness), index)
+        holders = _step(compact_windows.first_holders(intervals), index)
+        aligned = _in_stretches(compact_windows.alignments(intervals, holders), likeness)
+        begin, end = F.col("first") - DRIFT, F.col("last") + likeness.min_words + DRIFT
+
+        def excerpt(doc_id: str, shift: Column) -> Column:
+            low, high = F.floor(F.min(begin + shift) / EXCERPT_GRID), F.ceil(F.max(end + shift) / EXCERPT_GRID)
+            edges = (low * EXCERPT_GRID).alias("begin"), (high * EXCERPT_GRID).alias("end")
+            return F.struct(F.col(doc_id).alias("doc_id"), *edges)
+
+        grouped = aligned.groupBy(*_PAIR, "stretch", F.floor(F.col("place") / ALIGNMENTS_PER_ROW).alias("part")).agg(
+            F.collect_list(F.struct("shift", "first", "last")).alias("alignments"),
+            F.sum(end - begin).alias("words_to_compare"),
+            excerpt("doc_id", F.lit(0)).alias("own_excerpt"),
+            excerpt("source_doc_id", F.col("shift")).alias("other_excerpt"),
+        )
+        return _step(grouped.drop("stretch", "part"), scratch)
 
-    Returns the rows ``left``, ``centre`` and ``right``, ordered by centre. All trees are built together, level by
-    level from the root. Of equal minima the leftmost is the parent, and one level takes them all, so a text
-    that repeats itself makes no deep tree.
-    """
-    nodes = [np.zeros((3, 0), np.int64)]
-    while (wide := rights - lefts >= width).any():
-        lefts, rights = lefts[wide], rights[wide]
-        places, bounds = ranges(lefts, rights - lefts), offsets(rights - lefts)
-        values = hashes[places]
-        minima = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, bounds[:-1]), rights - lefts))
-        centres, trees = places[minima], np.searchsorted(bounds, minima, side="right") - 1
-        is_first = np.diff(trees, prepend=-1) > 0
-        starts = np.where(is_first, lefts[trees], np.roll(centres, 1) + 1)
-        nodes.append(np.stack([starts, centres, rights[trees]])[:, rights[trees] - starts >= width])
-        lefts, rights = np.concatenate([starts, centres[np.roll(is_first, -1)] + 1]), np.concatenate([centres, rights])
-    windows = np.concatenate(nodes, axis=1)
-    return windows[:, np.argsort(windows[1])]
-
-
-def _signature_intervals(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The runs that start from ``earliest`` to ``latest`` words before word ``centre`` share a ``signature``."""
-    width = likeness.shingles
-    factors = mix(np.arange(likeness.signatures * likeness.hashes_per_signature)) | np.uint64(1)
-
-    def intervals(batch: pa.RecordBatch) -> dict:
-        words = split_words(batch["text"])
-        shingles = _shingles(_word_hashes(words), likeness.shingle_words)
-        extents = words.bounds[:-1], words.bounds[1:] - likeness.shingle_words + 1
-        parts = []
-        for family in factors.reshape(likeness.signatures, -1):
-            trees = [compact_windows(shingles * factor, *extents, width) for factor in family]
-            # A tree's windows tile the starts of the runs, so their intersections begin wherever one of them does.
-            tiles = [np.maximum(left, centre - width + 1) for left, centre, _ in trees]
-            first = np.sort(np.concatenate(tiles))
-            first = first[np.diff(first, prepend=-1) > 0]
-            met = [tree[:, np.searchsorted(tile, first, side="right") - 1] for tree, tile in zip(trees, tiles)]
-            _, centres, rights = np.stack(met, axis=1)
-            signature = mix(shingles[centres] * family[:, None]).sum(axis=0)
-            parts.append((signature, centres[0], first, np.minimum(centres, rights - width).min(axis=0)))
-        signature, centre, first, last = map(np.concatenate, zip(*parts))
-        rows = words.text_of(centre)
-        return {
-            "signature": signature.view(np.int64),
-            "doc_id": batch["doc_id"].take(rows),
-            "centre": centre - words.bounds[rows],
-            "earliest": centre - first,
-            "latest": centre - last,
-        }
 
-    return map_texts(texts, intervals, "signature long, doc_id long, centre int, earliest int, latest int", 1 << 19)
-
-
-def _candidates(intervals: DataFrame, scratch: str) -> DataFrame:
-    """The runs starting from ``first`` to ``last`` may be like those ``shift`` words further on in the source."""
-    doc_id, source = F.col("doc_id"), F.col("source_doc_id")
-    intervals = _step(intervals, scratch)
-    holders = intervals.groupBy("signature").agg(F.min(doc_id).alias("source_doc_id"), F.max(doc_id).alias("doc_id"))
-    sources = _step(holders.where(source < doc_id).drop("doc_id"), scratch)
-    shared = _step(intervals.join(sources, "signature"), scratch)
-    anchors = _step(shared.where(doc_id == source).groupBy("signature").agg(F.min("centre").alias("anchor")), scratch)
-    aligned = shared.join(anchors, "signature").select(
-        doc_id,
-        source,
-        (F.col("anchor") - F.col("centre")).alias("shift"),
-        (F.col("centre") - F.col("earliest")).alias("first"),
-        (F.col("centre") - F.col("latest")).alias("last"),
-    )
-    # The source's own intervals elsewhere stay, as its partners may be word-for-word copies of those.
-    others = aligned.where((doc_id != source) | (F.col("shift") != 0))
-    merged = _overlapping(others, ["doc_id", "source_doc_id", "shift"], 1)
-    return _step(merged.agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("stretch"), scratch)
-
-
-def _overlapping(intervals: DataFrame, key: list[str], reach: int):
-    """Group the intervals of each key into stretches, in which each begins within ``reach`` of an earlier end."""
-    in_order = Window.partitionBy(*key).orderBy("first", "last")
-    earlier_end = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = intervals.withColumn("begins", F.col("first") > earlier_end + reach)
-    return marked.withColumn("stretch", F.count_if("begins").over(in_order)).groupBy(*key, "stretch")
-
-
-def _with_excerpts(candidates: DataFrame, texts: DataFrame, likeness: Likeness, scratch: str) -> DataFrame:
-    """Add the hashed words of both sides, ``own`` and ``other``, aligned and with ``DRIFT`` more at each end."""
-    begin, end, shift = F.col("first") - DRIFT, F.col("last") + likeness.min_words + DRIFT, F.col("shift")
-    lead = F.pmod(begin + shift, F.lit(EXCERPT_GRID))
-
-    def excerpt(doc_id: str, begin: Column, end: Column) -> Column:
-        return F.struct(F.col(doc_id).alias("doc_id"), begin.alias("begin"), end.alias("end"))
+def _in_stretches(runs: DataFrame, likeness: Likeness) -> DataFrame:
+    """Give the intervals of a document and source a ``place`` in order, and one ``stretch`` where runs overlap."""
+    in_order = Window.partitionBy(*_PAIR).orderBy("first", "last", "shift")
+    earlier_end = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + likeness.min_words
+    marked = runs.withColumns({"place": F.row_number().over(in_order), "begins": F.col("first") >= earlier_end})
+    return marked.withColumn("stretch", F.count_if("begins").over(in_order))
+
+
+def _with_excerpts(candidates: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
+    """Add the coded words of both excerpts, ``own`` and ``other``, with ``NO_WORD`` beyond the ends of a text."""
 
     def cut(batch: pa.RecordBatch) -> dict:
-        words = split_words(batch["text"])
-        hashes, wanted = _word_hashes(words), batch["wanted"].flatten()
+        (words, bounds), wanted = coded_words(batch["text"]), batch["wanted"].flatten()
         rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["wanted"]).to_numpy())
         excerpts = []
         for row, begin, end in zip(rows, wanted.field("begin").to_pylist(), wanted.field("end").to_pylist()):
-            inside = hashes[words.bounds[row] : words.bounds[row + 1]][max(begin, 0) : end]
+            inside = words[bounds[row] : bounds[row + 1]][max(begin, 0) : end]
             excerpts.append((bytes(4 * max(-begin, 0)) + inside.tobytes()).ljust(4 * (end - begin), b"\0"))
         return {"excerpt": wanted, "words": excerpts}
 
-    sides = {
-        "own_excerpt": excerpt("doc_id", begin, end),
-        "other_excerpt": excerpt(
-            "source_doc_id", begin + shift - lead, end + shift + F.pmod(-end - shift, F.lit(EXCERPT_GRID))
-        ),
-    }
-    wanted = candidates.select(F.explode(F.array(*sides.values())).alias("excerpt"))
+    wanted = candidates.select(F.explode(F.array("own_excerpt", "other_excerpt")).alias("excerpt"))
     wanted = wanted.groupBy("excerpt.doc_id").agg(F.collect_set("excerpt").alias("wanted"))
-    schema = "excerpt struct<doc_id: long, begin: int, end: int>, words binary"
+    schema = "excerpt struct<doc_id: long, begin: long, end: long>, words binary"
     excerpts = _step(map_texts(texts.join(wanted, "doc_id"), cut, schema).distinct(), scratch)
-    paired = (
-        candidates.withColumns(sides)
-        .join(excerpts.toDF("own_excerpt", "own"), "own_excerpt")
-        .join(excerpts.toDF("other_excerpt", "other"), "other_excerpt")
-    )
-    return paired.select(*candidates.columns, "own", F.substring("other", 4 * lead + 1, F.length("own")).alias("other"))
+    with_own = candidates.join(excerpts.toDF("own_excerpt", "own"), "own_excerpt")
+    return with_own.join(excerpts.toDF("other_excerpt", "other"), "other_excerpt")
 
 
 def _verify(candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """The stretches of runs that are like the source's, and for each other run the hash of its ``wording``."""
-    width = likeness.shingles
+    """The intervals of runs that are like the source's, and for each other run the hash of its ``wording``."""
+    width = likeness.width
 
     def verify(batch: pa.RecordBatch) -> dict:
-        own, other = (np.frombuffer(b"".join(batch[side].to_pylist()), "<u4") for side in ("own", "other"))
-        ours, theirs = (_shingles(side, likeness.shingle_words) for side in (own, other))
-        first, counts = batch["first"].to_numpy(), batch["last"].to_numpy() - batch["first"].to_numpy() + 1
-        rows, numbers = np.repeat(np.arange(len(batch)), counts), ranges(first, counts)
-        starts = ranges(offsets(pc.binary_length(batch["own"]).to_numpy() // 4)[:-1] + DRIFT, counts)
-
-        union = _distinct_counts(np.stack([ours, theirs], axis=1), width)[starts]
-        sizes = sum(_distinct_counts(side[:, None], width)[starts] for side in (ours, theirs))
-        similarity = (sizes - union) / union
+        row = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["alignments"]).to_numpy())
+        doc_id, source_doc_id = (batch[name].to_numpy()[row] for name in _PAIR)
+        shift, first, last = (column.to_numpy() for column in batch["alignments"].flatten().flatten())
+        counts = last - first + 1
+        lengths = counts + likeness.min_words - 1 + 2 * DRIFT
+
+        def aligned_words(side: str, begins: np.ndarray) -> np.ndarray:
+            words, bounds = from_binary(batch[side], "<u4")
+            origins = bounds[:-1] - batch[f"{side}_excerpt"].field("begin").to_numpy()
+            return words[ranges(origins[row] + begins, lengths)]
+
+        own, other = aligned_words("own", first - DRIFT), aligned_words("other", first + shift - DRIFT)
+        ours, theirs = likeness.shingles(own), likeness.shingles(other)
+        alignment, numbers = np.repeat(np.arange(len(row)), counts), ranges(first, counts)
+        starts = ranges(offsets(lengths)[:-1] + DRIFT, counts)
+
         in_source = np.any([ours == np.roll(theirs, drift) for drift in range(-DRIFT, DRIFT + 1)], axis=0)
-        alike = (
-            (similarity >= likeness.similarity)
-            & (in_source[starts] & in_source[starts + width - 1])
-            & ((other[starts] != _NO_WORD) & (other[starts + likeness.min_words - 1] != _NO_WORD))
-            & (batch["doc_id"].to_numpy() != batch["source_doc_id"].to_numpy())[rows]
+        eligible = (
+            (in_source[starts] & in_source[starts + width - 1])
+            & ((other[starts] != NO_WORD) & (other[starts + likeness.min_words - 1] != NO_WORD))
+            & (doc_id != source_doc_id)[alignment]
         )
-        heads = np.flatnonzero(~(alike & np.roll(alike, 1)) | (np.diff(rows, prepend=-1) > 0))
+        similarity = np.zeros(len(starts))
+        similarity[eligible] = _jaccard(ours, theirs, starts[eligible], width)
+        alike = eligible & (similarity >= likeness.similarity)
+        heads = np.flatnonzero(~(alike & np.roll(alike, 1)) | (np.diff(alignment, prepend=-1) > 0))
         wording = window_hashes(mix(own), likeness.min_words)[starts[heads]]
         return {
-            **{name: batch[name].take(rows[heads]) for name in ("doc_id", "source_doc_id", "shift")},
+            "doc_id": doc_id[alignment[heads]],
+            "source_doc_id": source_doc_id[alignment[heads]],
+            "shift": shift[alignment[heads]],
             "first": numbers[heads],
             "last": np.maximum.reduceat(numbers, heads),
             "similarity": pa.array(np.minimum.reduceat(similarity, heads), mask=~alike[heads]),
@@ -265,10 +177,21 @@ def _verify(candidates: DataFrame, likeness: Likeness) -> DataFrame:
         }
 
     schema = "doc_id long, source_doc_id long, shift int, first int, last int, similarity double, wording long"
-    return map_slices(candidates, verify, schema, "own", 1 << 18)
+    return map_slices(candidates, verify, schema, "words_to_compare", 1 << 17)
+
 
+def _jaccard(ours: np.ndarray, theirs: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The exact similarity of the two sets of ``width`` shingles at each start. Equal runs need no counting."""
+    similarity, differences = np.ones(len(starts)), offsets(ours != theirs)
+    unequal = differences[starts + width] > differences[starts]
+    sizes = np.minimum(np.diff(starts[unequal], append=len(ours)), width)
+    both = np.stack([ours, theirs], axis=1)[ranges(starts[unequal], sizes)]
+    union, own, other = (_distinct(side, width)[offsets(sizes)[:-1]] for side in (both, both[:, :1], both[:, 1:]))
+    similarity[unequal] = (own + other - union) / union
+    return similarity
 
-def _distinct_counts(values: np.ndarray, width: int) -> np.ndarray:
+
+def _distinct(values: np.ndarray, width: int) -> np.ndarray:
     """For each row of a matrix, the number of distinct values in it and the next ``width - 1`` rows.
 
     A value counts for the windows that hold it but not its previous occurrence.
@@ -280,20 +203,7 @@ def _distinct_counts(values: np.ndarray, width: int) -> np.ndarray:
     return np.cumsum(entering - np.bincount(places + 1, minlength=len(values) + 1))
 
 
-def _word_hashes(words: Words) -> np.ndarray:
-    return np.maximum(hash_strings(words.vocabulary).astype("<u4"), _NO_WORD + 1)[words.codes]
-
-
-def _shingles(word_hashes: np.ndarray, shingle_words: int) -> np.ndarray:
-    return mix(window_hashes(mix(word_hashes), shingle_words))
-
-
 def _step(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write a step's result to shared storage, and have Spark free the step's shuffle files straight away."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return storage.materialize(rows, folder)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)

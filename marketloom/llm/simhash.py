@@ -12,19 +12,22 @@ pivots over its remaining bits.
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.batches import hash_strings, map_slices, map_texts, offsets, ranges, split_words
+from marketloom.llm.batches import map_slices, map_texts, offsets, ranges, split_words, to_numpy
 from marketloom.operators.components import connected_components
 from marketloom.sources import storage
 
 BITS = 64
+# The seed of Spark's xxhash64, so that SQL gives a shingle the same hash.
+HASH_SEED = 42
 FILTER_PIVOTS = 32
 _MEMBERS_PER_SLICE = 1 << 15
 
@@ -40,9 +43,10 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
         words = split_words(pc.ascii_lower(batch["text"]))
         counts = np.maximum(words.counts - shingle_words + 1, np.minimum(words.counts, 1))
         starts, ends = ranges(words.bounds[:-1], counts), np.repeat(words.bounds[1:], counts)
-        spelled = words.vocabulary.take(words.codes)
+        spelled = words.vocabulary.cast(pa.binary()).take(words.codes)
         parts = [spelled.take(pa.array(starts + step, mask=starts + step >= ends)) for step in range(shingle_words)]
-        hashes = hash_strings(pc.binary_join_element_wise(*parts, pa.scalar(" ", spelled.type), null_handling="skip"))
+        shingles = to_numpy(pc.binary_join_element_wise(*parts, b" ", null_handling="skip"))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, len(shingles))
         result, filled = np.zeros(len(batch), np.uint64), counts > 0
         firsts = offsets(counts)[:-1][filled]
         for bit in np.arange(BITS, dtype=np.uint64):
@@ -120,7 +124,7 @@ def _cells(distinct: DataFrame, max_distance: int, cell_size: int, scratch: str)
         crowded = shared.where(~fits)
         masks = [row.free for row in crowded.select("free").distinct().collect()]
     members = F.sort_array(F.collect_list(fingerprint))
-    return reduce(DataFrame.union, settled).groupBy("cell").agg(members.alias("members")).select("members")
+    return reduce(DataFrame.union, settled).groupBy("cell").agg(members.alias("members"), F.count("*").alias("size"))
 
 
 def _spanning_links(cells: DataFrame, max_distance: int) -> DataFrame:
@@ -128,7 +132,7 @@ def _spanning_links(cells: DataFrame, max_distance: int) -> DataFrame:
     pivots = np.array(walsh_pivots(range(BITS))[-FILTER_PIVOTS:]).view(np.uint64)
 
     def link(batch: pa.RecordBatch) -> dict:
-        sizes = pc.list_value_length(batch["members"]).to_numpy()
+        sizes = batch["size"].to_numpy()
         members = batch["members"].flatten().to_numpy().view(np.uint64)
         table = np.bitwise_count(members[:, None] ^ pivots).astype(np.int8)
         cell_ends, roots = np.repeat(offsets(sizes)[1:], sizes), np.arange(len(members))
@@ -141,7 +145,7 @@ def _spanning_links(cells: DataFrame, max_distance: int) -> DataFrame:
         linked, signed = members != members[roots], members.view(np.int64)
         return {"node": signed[linked], "neighbour": signed[roots[linked]]}
 
-    return map_slices(cells, link, "node long, neighbour long", "members", _MEMBERS_PER_SLICE)
+    return map_slices(cells, link, "node long, neighbour long", "size", _MEMBERS_PER_SLICE)
 
 
 def _unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
