@@ -87,7 +87,7 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-TEXT_CHECKS_SQL = "SELECT doc_id, strlen(coalesce(text, '')) + 1 AS size FROM documents"
+TEXT_SIZES_SQL = "SELECT doc_id, strlen(coalesce(text, '')) + 1 AS size FROM documents"
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
