@@ -264,7 +264,7 @@ def build_parser() -> argparse.ArgumentParser:
     stored, landed, lists, shown = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
     stored.add_argument("--seed", help="folder of existing tables to start from; it is only read")
-    stored.add_argument("--buckets", type=int, help="hash buckets of new tables; by default they follow the input's size")
+    stored.add_argument("--buckets", type=int, help="hash buckets of new tables; by default as the input's size needs")
     landed.add_argument("--input", required=True, help="folder of the landed input tables")
     lists.add_argument("--lists", nargs="+", help="CSV and text symbol lists, in place of the listings table")
     shown.add_argument("--rows", type=int, default=20, help="how many rows to print")

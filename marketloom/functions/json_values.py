@@ -7,7 +7,7 @@ through VARIANT keeps each value's JSON type and confines a fault to its own bra
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A number in the JSON grammar.
@@ -25,6 +25,11 @@ _ALWAYS_FITS_BYTES = 16 << 20
 _END_MARKER = uuid.uuid4().hex
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key count in the queries that this session runs."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_json(rows: DataFrame, name: str, text: Column, schema: str, identity: str | None = None) -> DataFrame:
     """Add the column ``name``: ``text`` decoded as ``schema``, or null unless it is one JSON value.
 
@@ -32,7 +37,7 @@ def with_json(rows: DataFrame, name: str, text: Column, schema: str, identity: s
     for which this switches on a setting of the session. A well-formed text that outgrows a VARIANT
     (128 MB) is not passed off as malformed: it fails the run, naming its value of the column ``identity``.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    allow_repeated_keys(rows.sparkSession)
     # The parser stops after the first value. The marker is this array's second element only if nothing trails.
     framed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))
     oversized = (F.octet_length(text) > _ALWAYS_FITS_BYTES) & (F.json_array_length(framed) == 2)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.functions.json_values import allow_repeated_keys
 from marketloom.operators.mart import Star
 from marketloom.sources import storage
 from marketloom.sources.catalog import (
@@ -83,6 +84,8 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> ParquetTable:
         """A table to write to."""
+        # A stream's batch belongs to a session of its own, but is decoded in this one when it is merged.
+        allow_repeated_keys(self.spark)
         seed = self._seed.table(spec).scan() if self._is_seeded(spec) else None
         return ParquetTable(self.spark, spec, self.path(spec), seed, self._buckets)
 

@@ -82,7 +82,7 @@ def test_landing_replaces_whole_histories_and_keeps_unknown_fields(spark, wareho
     second.append(response(5, "a", [vendor_bar(6)], hours=2))
     prices.land_price_history(frame(spark, PRICE_RESPONSES, first), warehouse)
     report = prices.land_price_history(frame(spark, PRICE_RESPONSES, second), warehouse, start="2020-01-01")
-    assert_rows(report.rows, [("A", 1, "landed"), ("B", 0, "no_data")])
+    assert_rows(report.rows, [("A", 1, at(3), "landed"), ("B", 0, None, "no_data")])
     stored = warehouse.read(catalog.PRICE_HISTORIES).select("ticker", "close", "other_fields")
     assert_rows(stored, [("A", 4.0, None), ("B", 3.0, '{"split":{"to":2}}')])
 
