@@ -98,7 +98,25 @@ def test_an_empty_table(spark):
     assert_rows(remove_passages(documents(spark, []), passages_in(spark, [])), [])
 
 
-def test_the_sample_corpus(spark, sample_market):
+def near_duplicate_words(rows):
+    """Every word in a run that is like any run of any earlier document with the same first and last shingle."""
+    earlier, covered = defaultdict(set), set()
+    for doc_id, text in sorted(rows):
+        shingles = [hash(shingle) for shingle in zip(*[text[step:] for step in range(5)])]
+        runs = [tuple(shingles[start : start + 46]) for start in range(len(text) - 49)]
+        for start, run in enumerate(runs):
+            if any(len({*run} & {*other}) >= 0.8 * len({*run, *other}) for other in earlier.get((run[0], run[-1]), ())):
+                covered.update((doc_id, place) for place in range(start, start + 50))
+        for run in runs:
+            earlier[run[0], run[-1]].add(run)
+    return covered
+
+
+def test_the_sample_corpus_against_brute_force(spark, sample_market):
     table = read(sample_market, "documents")
+    rows = list(zip(table["doc_id"], map(words_of, table["text"])))
     found = queries.duplicate_passages(spark, sample_market).collect()
-    assert_exact_repeats_covered(found, zip(table["doc_id"], map(words_of, table["text"])))
+    assert_exact_repeats_covered(found, rows)
+    covered = {(row.doc_id, place) for row in found for place in range(row.start_word, row.end_word)}
+    expected = near_duplicate_words(rows)
+    assert len(covered & expected) > 0.995 * len(expected)
