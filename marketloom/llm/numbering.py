@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RANGES_PER_PARTITION = 16
@@ -13,14 +13,25 @@ def number_rows(rows: DataFrame, key: Sequence[str], within: Sequence[str] = (),
 
     Rows are ordered by the hash of ``key``, then by ``key`` and ``ties``, so the numbers depend on the rows
     alone and a repeated task gives the same ones. The hashes are cut into even ranges, each numbered on its
-    own. Only the ranges' sizes meet in one task, and the number of shuffle partitions bounds those.
+    own. The ranges' sizes are added up in two levels, so a task sees only the square root of their number.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*key)
-    ranged = rows.withColumn("range", F.shiftright(key_hash, 64 - (RANGES_PER_PARTITION * partitions).bit_length()))
-    cell = [*within, "range"]
-    earlier = F.sum("count").over(Window.partitionBy(*within).orderBy("range")) - F.col("count")
-    starts = ranged.groupBy(*cell).count().select(*cell, earlier.alias("earlier"))
-    place = F.row_number().over(Window.partitionBy(*cell).orderBy(key_hash, *key, *ties)) - 1
-    numbered = ranged.join(starts.hint("shuffle_hash"), cell)
-    return numbered.select(*rows.columns, (F.col("earlier") + place).alias("number"))
+    bits = (RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    key_hash, size = F.xxhash64(*key), F.col("count")
+    ranged, cell = rows.withColumn("range", F.shiftright(key_hash, 64 - bits)), [*within, "range"]
+
+    def sum_before(order: str, *group: str) -> Column:
+        return F.sum(size).over(Window.partitionBy(*within, *group).orderBy(order)) - size
+
+    starts = (
+        ranged.groupBy(*cell)
+        .count()
+        .withColumn("section", F.shiftright("range", bits // 2))
+        .withColumn("in_section", sum_before("range", "section"))
+        .groupBy(*within, "section")
+        .agg(F.sum(size).alias("count"), F.collect_list(F.struct("range", "in_section")).alias("ranges"))
+        .withColumn("before_section", sum_before("section"))
+        .select(*within, "before_section", F.inline("ranges"))
+    )
+    in_range = F.row_number().over(Window.partitionBy(*cell).orderBy(key_hash, *key, *ties)) - 1
+    number = F.col("before_section") + F.col("in_section") + in_range
+    return ranged.join(starts.hint("shuffle_hash"), cell).select(*rows.columns, number.alias("number"))
