@@ -164,15 +164,14 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of every document lies in the training sequences."""
-    return pack_documents(read_table(spark, folder, "documents")).drop("ids")
+    """Where each piece of every document lies in the training sequences, with the checksum of its ids."""
+    return packing.pack_pieces(standard_pieces(read_table(spark, folder, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenise ``documents`` with the standard vocabulary and pack them into sequences of the standard length."""
+def standard_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``token_pieces`` with the standard vocabulary and sequence length."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokenization.token_pieces(documents, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT, word_by_word=True)
-    return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
+    return tokenization.token_pieces(documents, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT, word_by_word=True)
 
 
 def duplicate_passages(spark: SparkSession, folder: str) -> DataFrame:
