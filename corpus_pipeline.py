@@ -8,7 +8,7 @@ rows without one go in the first stage, and of repeated rows one is left after t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.llm import decontamination, quality, queries, secret_scan, simhash
+from marketloom.llm import decontamination, packing, quality, queries, secret_scan, simhash
 from marketloom.sources import storage
 
 
@@ -39,7 +39,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a training sequence."""
-    return queries.pack_documents(docs)
+    return packing.pack_pieces(queries.standard_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
