@@ -11,6 +11,7 @@ the capacity alone. The whole corpus is thus packed as one instance, and Spark d
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import islice, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -117,32 +118,38 @@ class _Stock:
 
     def up_to(self, longest: int) -> Iterator[int]:
         """The pieces no longer than this, shortest first. No rule looks at more than three of a length."""
-        for length in self.lengths[: bisect_right(self.lengths, longest)]:
+        for length in takewhile(lambda length: length <= longest, self.lengths):
             yield from [length] * min(self.counts[length], 3)
 
 
 def _dominating_set(stock: _Stock, length: int, capacity: int) -> Counter | None:
     """A set with a piece of this length into whose members any other set with that piece can be divided."""
-    room = capacity - length
     stock.add(length, -1)
-    fitting = list(stock.up_to(room))
+    partners = _dominating_partners(stock, capacity - length)
     stock.add(length, 1)
-    if len(fitting) < 2 or fitting[-1] == room or fitting[0] + fitting[1] > room:
-        return Counter([length, *fitting[-1:]])
-    if len(fitting) > 2 and sum(fitting[:3]) <= room:
+    return None if partners is None else Counter([length, *partners])
+
+
+def _dominating_partners(stock: _Stock, room: int) -> list[int] | None:
+    shortest = list(islice(stock.up_to(room), 3))
+    if not shortest:
+        return []
+    longest = stock.lengths[bisect_right(stock.lengths, room) - 1]
+    if longest == room or len(shortest) == 1 or sum(shortest[:2]) > room:
+        return [longest]
+    if len(shortest) == 3 and sum(shortest) <= room:
         return None
     # Two more pieces fit, but never three.
+    fitting = list(stock.up_to(room))
     pairs = [
         (longer, fitting[partners - 1])
         for place, longer in enumerate(fitting)
         if (partners := bisect_right(fitting, room - longer, hi=place))
     ]
-    if all(longer + shorter <= fitting[-1] for longer, shorter in pairs):
-        return Counter([length, fitting[-1]])
-    longest, partner = pairs[-1]
-    if longest == fitting[-1] and all(shorter <= partner for _, shorter in pairs):
-        return Counter([length, longest, partner])
-    return None
+    if all(longer + shorter <= longest for longer, shorter in pairs):
+        return [longest]
+    leader, partner = pairs[-1]
+    return [longest, partner] if leader == longest and all(shorter <= partner for _, shorter in pairs) else None
 
 
 def _runs_by_length(patterns: list[Pattern]) -> pa.Table:
