@@ -5,7 +5,7 @@ pounds" are the same. Windows of the templates are hash-joined, and windows that
 consistency: who is Tom in one place of the item must be the same person wherever the item says Tom.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from marketloom.llm.batches import (
     mix,
     offsets,
     ranges,
+    span_hashes,
     to_numpy,
     window_hashes,
 )
@@ -41,58 +42,83 @@ LITERAL, PRONOUN, NUMBER, UNIT, NAME = range(5)
 # The filter that spares most windows of the corpus the shuffle takes at most 32 MiB, however large the benchmark.
 MAX_FILTER_BITS = 1 << 28
 _TOKEN = r"[$€£¥]?\d+(?:[.,]\d+)*%?|[\pL\pM]+"
+_WINDOWS = "id long, tokens int, place int, key long, slots array<long>"
 
 
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
-    window: int = 8,
     min_tokens: int = 13,
+    fragment_tokens: int = 8,
     min_item_tokens: int = 5,
     min_consistency: float = 0.8,
 ) -> DataFrame:
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that the document contains.
 
-    Tokens are numbers and runs of letters; punctuation is ignored. A document contains an item if consistent
-    matches cover ``min_tokens`` of the item's tokens, or all of a shorter one. A match is consistent if the
-    distinct slot values on either side number at least ``min_consistency`` of their distinct pairings.
+    Tokens are numbers and runs of letters; punctuation is ignored. A document contains an item if its matches
+    cover ``min_tokens`` of the item's tokens, or all of a shorter one. They may do so in pieces, as after an edit,
+    if each has ``fragment_tokens`` that no other item has. A match counts if it holds a whole window as it stands,
+    or if its slots are consistent: the distinct values on either side must number at least ``min_consistency`` of
+    their distinct pairings.
 
     Columns: ``doc_id``, ``item_id``, ``matched_tokens``, ``item_tokens``, and ``reparameterised``, which says that
-    a slot's value differs. Items under ``min_item_tokens``, so null and empty ones, are too common to match. Of
-    items with equal texts the least id is reported. Repeated rows count once, and null ids as one id.
+    a slot's value differs. A window that several items share, such as an instruction or a common template, counts
+    for the one with the least id, so matches don't multiply with the items. Items under ``min_item_tokens``, so
+    null and empty ones, are too common to match. Repeated rows count once, and null ids as one id.
     """
-    # A copy put wholly in lower or upper case has no names left, so items are also indexed without theirs.
-    spellings = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))
-    items = spellings.groupBy("text").agg(F.min("item_id").alias("id"))
-    widths = range(min(min_item_tokens, window), window + 1)
-    item_windows = _windows(items, widths, lambda keys, width, tokens: np.minimum(tokens, window) == width)
-    item_windows = storage.materialize(item_windows)
-
-    widths = [row[0] for row in item_windows.select(F.size("slots")).distinct().collect()] or [window]
-    known = broadcast(documents.sparkSession, _KeyFilter(item_windows.select("key")))
-    texts = documents.select(F.col("doc_id").alias("id"), "text")
-    doc_windows = _windows(texts, widths, lambda keys, width, tokens: known.value.may_hold(keys))
-
-    found = doc_windows.toDF("doc_id", "doc_tokens", "doc_place", "key", "found")
-    wanted = item_windows.toDF("item_id", "item_tokens", "place", "key", "wanted")
-    pair = ["doc_id", "item_id", "item_tokens"]
+    index = storage.materialize(_index(benchmark, min_tokens, fragment_tokens, min_item_tokens))
+    widths = [row[0] for row in index.select(F.size("slots")).distinct().collect()] or [min_tokens]
+    known = broadcast(documents.sparkSession, _KeyFilter(index.select("key")))
+
+    def known_windows(batch: pa.RecordBatch) -> dict:
+        return _Templates(batch).windows(widths, lambda width, starts, keys: known.value.may_hold(keys))
+
+    found = map_texts(documents.select(F.col("doc_id").alias("id"), "text"), known_windows, _WINDOWS, 4 << 20)
+    found = found.toDF("doc_id", "doc_tokens", "doc_place", "key", "found")
+    wanted = index.toDF("item_id", "item_tokens", "place", "key", "wanted")
+    pair, needed = ["doc_id", "item_id", "item_tokens"], F.least(F.lit(min_tokens), "item_tokens")
     tokens = found.join(wanted, "key").select(
         *pair,
         (F.col("doc_place") - F.col("place")).alias("shift"),
         "place",
+        ((F.size("wanted") == needed) & (F.col("wanted") == F.col("found"))).alias("verbatim"),
         F.posexplode(F.arrays_zip("wanted", "found")).alias("step", "slot"),
     )
     alignments = tokens.groupBy(*pair, "shift").agg(
+        F.bool_or("verbatim").alias("verbatim"),
         F.collect_set(F.col("place") + F.col("step")).alias("places"),
         F.collect_set(F.when(F.col("slot.wanted") != 0, F.col("slot"))).alias("slots"),
     )
-    matches = alignments.where(_consistency(F.col("slots")) >= min_consistency).groupBy(*pair)
-    covered = matches.agg(
+    matches = alignments.where(F.col("verbatim") | (_consistency(F.col("slots")) >= min_consistency))
+    covered = matches.groupBy(*pair).agg(
         F.size(F.array_distinct(F.flatten(F.collect_set(F.sort_array("places"))))).alias("matched_tokens"),
         F.bool_or(F.exists("slots", lambda slot: slot["wanted"] != slot["found"])).alias("reparameterised"),
     )
-    enough = F.col("matched_tokens") >= F.least(F.lit(min_tokens), "item_tokens")
-    return covered.where(enough).select("doc_id", "item_id", "matched_tokens", "item_tokens", "reparameterised")
+    enough = covered.where(F.col("matched_tokens") >= needed)
+    return enough.select("doc_id", "item_id", "matched_tokens", "item_tokens", "reparameterised")
+
+
+def _index(benchmark: DataFrame, min_tokens: int, fragment_tokens: int, min_item_tokens: int) -> DataFrame:
+    """The items' windows, once for each template and way of filling its slots with equal or different values."""
+
+    def item_windows(batch: pa.RecordBatch) -> dict:
+        templates = _Templates(batch)
+
+        def wanted(width: int, starts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+            tokens = templates.tokens.counts[templates.tokens.text_of(starts)]
+            return (np.minimum(tokens, min_tokens) == width) | ((width == fragment_tokens) & (tokens >= min_tokens))
+
+        return templates.windows({fragment_tokens, min_tokens, *range(min_item_tokens, min_tokens)}, wanted, roles=True)
+
+    # A copy put wholly in lower or upper case has no names left, so items are also indexed without theirs.
+    spellings = F.explode(F.array("text", F.lower("text"))).alias("text")
+    items = benchmark.select(F.col("item_id").alias("id"), spellings)
+    windows = map_texts(items, item_windows, f"{_WINDOWS}, roles long")
+    alike = windows.groupBy("key", "roles").agg(
+        F.min(F.struct("id", "tokens", "place", "key", "slots")).alias("first"), F.max("id").alias("last_id")
+    )
+    is_whole = F.size("first.slots") == F.least(F.lit(min_tokens), "first.tokens")
+    return alike.where(is_whole | F.col("first.id").eqNullSafe(F.col("last_id"))).select("first.*")
 
 
 def _consistency(slots: Column) -> Column:
@@ -109,38 +135,47 @@ def _token_types(spelled: pa.Array, lower: pa.Array) -> np.ndarray:
     return np.select([is_number, among(UNITS), among(PRONOUNS), is_name], [NUMBER, UNIT, PRONOUN, NAME], LITERAL)
 
 
-def _windows(texts: DataFrame, widths: Sequence[int], wanted: Callable[..., np.ndarray]) -> DataFrame:
-    """The windows that ``wanted(keys, width, tokens of the text)`` selects, with hashes of their ``slots``.
+class _Templates:
+    """The texts of a batch as tokens, each with a hash of its value and one of what the template keeps of it."""
 
-    A window that is mostly placeholders would match any table of figures, so it is keyed by its own tokens.
-    """
+    def __init__(self, batch: pa.RecordBatch):
+        self._ids, self.tokens = batch["id"], find_tokens(batch["text"], _TOKEN)
+        lower, codes = pc.utf8_lower(self.tokens.vocabulary), self.tokens.codes
+        values, types = hash_strings(lower), _token_types(self.tokens.vocabulary, lower)
+        self._values, self._template = values[codes], np.where(types == LITERAL, values, mix(types))[codes]
+        self._is_slot, self._literals_before = (types > PRONOUN)[codes], offsets((types == LITERAL)[codes])
+
+    def windows(self, widths: Iterable[int], wanted: Callable[..., np.ndarray], roles: bool = False) -> dict:
+        """The windows that ``wanted(width, starts, keys)`` selects, with the values of their ``slots``.
 
-    def windows(batch: pa.RecordBatch) -> dict:
-        tokens = find_tokens(batch["text"], _TOKEN)
-        lower = pc.utf8_lower(tokens.vocabulary)
-        values, types = hash_strings(lower), _token_types(tokens.vocabulary, lower)
-        template = np.where(types == LITERAL, values, mix(types))[tokens.codes]
-        literals = offsets((types == LITERAL)[tokens.codes])
+        A window that is mostly placeholders would match any table of figures, so it is keyed by its own tokens.
+        """
         selected = []
         for width in widths:
-            starts = tokens.window_starts(width)
-            telling = 2 * (literals[starts + width] - literals[starts]) >= width
-            templated, verbatim = (window_hashes(hashes, width)[starts] for hashes in (template, values[tokens.codes]))
-            keys = mix(np.where(telling, templated, verbatim))
-            chosen = wanted(keys, width, np.repeat(tokens.counts, tokens.counts)[starts])
+            starts = self.tokens.window_starts(width)
+            telling = 2 * (self._literals_before[width:] - self._literals_before[:-width]) >= width
+            templated, verbatim = window_hashes(self._template, width), window_hashes(self._values, width)
+            keys = mix(np.where(telling, templated, verbatim)[starts])
+            chosen = wanted(width, starts, keys)
             selected.append((starts[chosen], keys[chosen], np.full(chosen.sum(), width)))
         starts, keys, sizes = map(np.concatenate, zip(*selected))
-        rows, codes = tokens.text_of(starts), tokens.codes[ranges(starts, sizes)]
-        slots = np.where(types[codes] > PRONOUN, values[codes].view(np.int64), 0)
+        rows, places = self.tokens.text_of(starts), ranges(starts, sizes)
+        slots = np.where(self._is_slot[places], self._values[places].view(np.int64), 0)
         return {
-            "id": batch["id"].take(rows),
-            "tokens": tokens.counts[rows],
-            "place": starts - tokens.bounds[rows],
+            "id": self._ids.take(rows),
+            "tokens": self.tokens.counts[rows],
+            "place": starts - self.tokens.bounds[rows],
             "key": keys.view(np.int64),
             "slots": pa.ListArray.from_arrays(offsets(sizes), slots),
+            **({"roles": span_hashes(mix(self._roles()), starts, starts + sizes).view(np.int64)} if roles else {}),
         }
 
-    return map_texts(texts, windows, "id long, tokens int, place int, key long, slots array<long>", 4 << 20)
+    def _roles(self) -> np.ndarray:
+        """For each slot, how many tokens back its value first occurs in its text."""
+        places = np.arange(len(self._values))
+        value_in_text = self._values + mix(self.tokens.text_of(places))
+        _, firsts, value = np.unique(value_in_text, return_index=True, return_inverse=True)
+        return np.where(self._is_slot, places - firsts[value], 0)
 
 
 class _KeyFilter:
