@@ -96,7 +96,8 @@ def scan_secrets(
     ranked = found.withColumn("rank", F.array_position(current, F.col("rule_version"))).where(F.col("rank") > 0)
     finding = F.struct("kind", "start", "end", "secret_start").alias("finding")
     ordered = F.sort_array(F.collect_set(F.struct("start", "rank", finding)))["finding"]
-    by_path = paths.join(ranked.groupBy("blob").agg(ordered.alias("findings")), "blob", "left")
+    # Spark splits a much-copied blob in a join with a written table, but not in one with an aggregate.
+    by_path = paths.join(storage.materialize(ranked.groupBy("blob").agg(ordered.alias("findings"))), "blob", "left")
     return by_path.select("key.*", "blob", F.coalesce("findings", F.array()).alias("findings"))
 
 
@@ -113,7 +114,7 @@ def redact_secrets(documents: DataFrame, scanned: DataFrame, mask: str = "[REDAC
 
     Overlapping secrets share one mask. All other text, null texts and all other columns stay as they are.
     """
-    secrets = scanned.where(F.size("findings") > 0).select("blob", "findings").distinct()
+    secrets = storage.materialize(scanned.where(F.size("findings") > 0).select("blob", "findings").distinct())
     rows = documents.select(F.struct("*").alias("row"), _blob(F.col("text")).alias("blob"))
     text = F.col("row.text")
 
