@@ -15,8 +15,9 @@ from marketloom.operators.merge import dedupe_by_key
 from marketloom.operators.price_responses import fetch_outcomes
 from marketloom.operators.raw_bars import BAR_PRECEDENCE, accepted_bars, winning_bars
 from marketloom.operators.screens import VolumeChange, measure
+from marketloom.session import run_together
 from marketloom.sources import storage
-from marketloom.sources.catalog import BIGINT, DATE, DOUBLE, PRICES, STRING, TIMESTAMP, TableSpec, columns
+from marketloom.sources.catalog import BIGINT, DATE, DOUBLE, INT, PRICES, STRING, TIMESTAMP, TableSpec, columns
 from marketloom.sources.tables import ParquetTable
 from marketloom.sources.warehouse import Warehouse
 from marketloom.streaming.runner import start_stream
@@ -27,6 +28,8 @@ FETCH_OUTCOMES = TableSpec(
     key=("hour_start", "outcome"),
 )
 LATEST_BARS = replace(PRICES, name="latest_bars", key=("ticker",), year_of=None)
+# Each ticker's first year, negated so that the greatest value wins a merge.
+HISTORY_STARTS = TableSpec("starts", columns(ticker=STRING, seniority=INT), key=("ticker",), bucket_by="ticker")
 
 
 def stream_fetch_outcomes(responses: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -94,14 +97,19 @@ def stream_moving_average(
     """Keep moving averages current. A ticker's are revised from its earliest bar in the batch onwards."""
     averages = warehouse.table(moving_average_table(span))
     bars = warehouse.table(replace(PRICES, name=f"{averages.spec.name}_bars"))
+    starts = warehouse.table(replace(HISTORY_STARTS, name=f"{averages.spec.name}_starts"))
 
     def merge(batch: DataFrame, _: str) -> None:
         with storage.scratch_folder(warehouse.spark) as scratch:
             arrived = storage.materialize(winning_bars(accepted_bars(batch, scratch)), scratch)
-            bars.upsert(arrived, newest_by=BAR_PRECEDENCE)
             touched = arrived.groupBy("ticker").agg(F.min("dt").alias("since"))
-            revised = moving_average(_bars_in_reach(bars, touched, span, scratch), span).join(touched, "ticker")
-            averages.upsert(revised.where(F.col("dt") >= F.col("since")))
+            run_together(
+                warehouse.spark,
+                lambda: bars.upsert(arrived, newest_by=BAR_PRECEDENCE),
+                lambda: starts.upsert(touched.withColumn("seniority", -F.year("since")), newest_by=["seniority"]),
+            )
+            history = _bars_in_reach(bars, touched.join(starts.read_for(touched), "ticker"), span, scratch)
+            averages.upsert(moving_average(history, span).join(touched, "ticker").where(F.col("dt") >= F.col("since")))
 
     return start_stream(raw_bars, warehouse, averages.spec.name, merge, every)
 
@@ -111,7 +119,10 @@ def _bars_in_reach(bars: ParquetTable, touched: DataFrame, span: int, scratch: s
 
     Twice as many calendar days hold those unless trading has paused, so only such tickers cost the older years.
     """
-    recent = bars.read_for(touched, since=F.date_sub("since", 2 * span))
-    earlier = recent.join(touched, "ticker").groupBy("ticker").agg(F.count_if(F.col("dt") < F.col("since")).alias("n"))
-    sparse = storage.materialize(earlier.where(F.col("n") < span - 1), scratch)
-    return recent.join(sparse, "ticker", "left_anti").unionByName(bars.read_for(sparse))
+    reach = F.date_sub("since", 2 * span)
+    recent = bars.read_for(touched, since=reach)
+    has_older = touched.where(-F.col("seniority") < F.year(reach))
+    earlier = F.count_if(F.col("dt") < F.col("since")).alias("earlier")
+    counted = recent.join(has_older, "ticker").groupBy("ticker").agg(earlier)
+    paused = storage.materialize(counted.where(F.col("earlier") < span - 1), scratch)
+    return recent.join(paused, "ticker", "left_anti").unionByName(bars.read_for(paused))

@@ -199,7 +199,7 @@ def test_a_new_day_reads_old_years_only_for_a_ticker_that_needs_them(spark, tmp_
     assert average_after(("halted", "2025-11-17", 20.0)) == 15.0
     for file in Path(warehouse.root).glob("*/*/year=2020/*/*.parquet"):
         file.write_bytes(b"made unreadable for the test")
-    assert average_after(("active", "2025-11-18", 4.0)) == 3.0
+    assert average_after(("active", "2025-11-18", 4.0), ("newly listed", "2025-11-17", 9.0)) == 3.0
 
 
 def test_response_ids_are_kept_on_disk(spark, tmp_path, warehouse):
