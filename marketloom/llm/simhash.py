@@ -10,6 +10,7 @@ counted from their distance to zero: they meet in a cell by a plain shuffle. A c
 pivots over its remaining bits.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import combinations, repeat
@@ -72,9 +73,13 @@ def near_duplicates(
     with storage.scratch_folder(documents.sparkSession) as scratch:
         links = _spanning_links(_cells(distinct, max_distance, cell_size, scratch), max_distance)
         components = connected_components(links).withColumnRenamed("node", "fingerprint")
-    names = distinct.join(components, "fingerprint").groupBy("component").agg(F.min("first_id").alias("least_id"))
-    named = distinct.join(components.join(names, "component"), "fingerprint", "left")
-    named = storage.materialize(named.select("fingerprint", F.coalesce("least_id", "first_id").alias("component_id")))
+        members = components.join(distinct, "fingerprint")
+        # Spark splits a hot key in a join with a written table, but not in one with an aggregate.
+        names = storage.materialize(members.groupBy("component").agg(F.min("first_id").alias("least_id")), scratch)
+        renamed = storage.materialize(components.join(names, "component"), scratch)
+        named = distinct.join(renamed, "fingerprint", "left")
+        component_id = F.coalesce("least_id", "first_id").alias("component_id")
+        named = storage.materialize(named.select("fingerprint", component_id))
     return printed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
@@ -91,19 +96,19 @@ def _mask(bits: Sequence[int]) -> int:
     return int.from_bytes(sum(1 << bit for bit in bits).to_bytes(BITS // 8, "big"), "big", signed=True)
 
 
-def _families(free: int, max_distance: int) -> Iterator[tuple[int, int, list[int]]]:
+def _families(free: int, max_distance: int) -> Iterator[dict]:
     """For cells whose members can differ only in the ``free`` bits: each family's pivots and the bits it leaves free.
 
     The bits fall into ``max_distance + 2`` groups, of which a close pair agrees in at least two.
     """
     bits = [bit for bit in range(BITS) if free >> bit & 1]
     for one, other in combinations([bits[group :: max_distance + 2] for group in range(max_distance + 2)], 2):
-        yield free, free & ~_mask(one + other), walsh_pivots(one + other)
+        yield {"free": free & ~_mask(one + other), "pivots": walsh_pivots(one + other)}
 
 
 def _cells(distinct: DataFrame, max_distance: int, cell_size: int, scratch: str) -> DataFrame:
     """Lists of ``members``, none longer than ``cell_size``, such that every close pair shares one."""
-    spark, fingerprint = distinct.sparkSession, F.col("fingerprint")
+    fingerprint = F.col("fingerprint")
     # A larger cell than this has enough free bits to give every group one.
     fits = F.col("count") <= max(cell_size, 2 ** (max_distance + 1))
     to_zero = F.bit_count(fingerprint)
@@ -111,13 +116,11 @@ def _cells(distinct: DataFrame, max_distance: int, cell_size: int, scratch: str)
     masks, settled = [_mask(range(BITS))], []
     crowded = distinct.select(fingerprint, F.lit(0).alias("cell"), F.lit(masks[0]).cast("long").alias("free"))
     while masks:
-        # The families depend on the distance and the depth, not on the size of the data.
-        families = [family for free in masks for family in _families(free, max_distance)]
-        table = spark.createDataFrame(pa.table(list(zip(*families)), names=["free", "still_free", "pivots"]))
-        cell = F.xxhash64("cell", "still_free", coordinates)
-        placed = crowded.join(F.broadcast(table), "free").select(
-            fingerprint, cell.alias("cell"), F.col("still_free").alias("free")
-        )
+        # How many families there are depends on the distance and the depth, not on the size of the data.
+        families = json.dumps({free: list(_families(free, max_distance)) for free in masks})
+        by_mask = F.from_json(F.lit(families), "map<string, array<struct<free: long, pivots: array<long>>>>")
+        placed = crowded.select(fingerprint, "cell", F.inline(by_mask[F.col("free").cast("string")]))
+        placed = placed.select(fingerprint, F.xxhash64("cell", "free", coordinates).alias("cell"), "free")
         shared = placed.join(placed.groupBy("cell").count().where(F.col("count") > 1), "cell")
         shared = storage.materialize(shared, scratch)
         settled.append(shared.where(fits))
