@@ -104,6 +104,16 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) ->
     )
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """``read_warc``'s records, each revisit with the ``payload`` of its response, or null if that is not among them."""
+    records, is_revisit = storage.materialize(records), F.col("record_type").eqNullSafe("revisit")
+    revisits, others = records.where(is_revisit), records.where(~is_revisit)
+    responses = others.select(F.col("record_id").alias("refers_to"), "payload")
+    # Spark splits a much-revisited response in a join with a written table, but not in one with an aggregate.
+    wanted = responses.join(revisits.select("refers_to").distinct(), "refers_to", "left_semi").distinct()
+    return others.unionByName(revisits.drop("payload").join(storage.materialize(wanted), "refers_to", "left"))
+
+
 def header_field(header: Column, name: str) -> Column:
     """The value of a field in a WARC or HTTP header, or null."""
     return F.nullif(F.regexp_extract(header, rf"(?i)\n{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))

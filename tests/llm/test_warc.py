@@ -67,6 +67,14 @@ def test_only_payloads_of_a_thousand_bytes_are_revisited(spark, tmp_path):
     assert_rows(queries.warc_round_trip(spark, str(tmp_path)), expected)
 
 
+def test_revisits_get_their_payloads_back(spark, tmp_path):
+    rows = [(1, "a" * 1000), (2, "a" * 1000), (2, "a" * 1000), (3, "b"), (None, "a" * 1000)]
+    warc.write_warc(pages(spark, rows), str(tmp_path / "out"))
+    records = warc.read_warc(spark, str(tmp_path / "out"))
+    assert_rows(payloads(records.where("record_type = 'revisit'")), [(1, b"")])
+    assert_rows(payloads(warc.resolve_revisits(records)), [(page_id, html.encode()) for page_id, html in rows])
+
+
 def test_a_file_is_standard_and_a_url_cannot_add_fields(spark, tmp_path):
     table = pages(spark, ["<p>hi</p>"], url="http://example.org/\r\nWARC-Type: forged")
     warc.write_warc(table, str(tmp_path / "out"), crawled_at=datetime(2025, 1, 2, tzinfo=timezone.utc))
