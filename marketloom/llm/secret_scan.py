@@ -116,19 +116,21 @@ def redact_secrets(documents: DataFrame, scanned: DataFrame, mask: str = "[REDAC
     """
     secrets = storage.materialize(scanned.where(F.size("findings") > 0).select("blob", "findings").distinct())
     rows = documents.select(F.struct("*").alias("row"), _blob(F.col("text")).alias("blob"))
-    text = F.col("row.text")
 
-    def cover(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["end"] + 1, span["secret_start"] - done["end"])
-        piece = F.when(span["secret_start"] >= done["end"], F.concat(before, F.lit(mask))).otherwise("")
-        return F.struct(F.concat(done["text"], piece).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
-
-    redacted = F.aggregate(
-        F.sort_array(F.arrays_zip("findings.secret_start", "findings.end")),
-        F.struct(F.lit("").alias("text"), F.lit(0).alias("end")),
-        cover,
-        lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)),
-    )
+    def cover(text: str, findings: list[dict]) -> str:
+        pieces, done = [], 0
+        for start, end in sorted((finding["secret_start"], finding["end"]) for finding in findings):
+            pieces += [text[done:start], mask] if start >= done else []
+            done = max(done, end)
+        return "".join([*pieces, text[done:]])
+
+    @F.arrow_udf("string")
+    def covered(texts: pa.Array, findings: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), findings.to_pylist())
+        return pa.array([text and cover(text, found) for text, found in pairs], pa.string())
+
+    text = F.col("row.text")
+    redacted = covered(F.when(F.col("findings").isNotNull(), F.make_valid_utf8(text)), "findings")
     masked = F.col("row").withField("text", F.coalesce(redacted, text))
     return rows.join(secrets, "blob", "left").select(masked.alias("row")).select("row.*")
 
