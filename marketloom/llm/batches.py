@@ -18,15 +18,16 @@ SLICE_BYTES = 2 << 20
 _ODD_FACTOR = 0x9E3779B97F4A7C15
 
 Kernel = Callable[[pa.RecordBatch], Mapping[str, object]]
+Schema = StructType | str
 
 
-def map_slices(rows: DataFrame, kernel: Kernel, schema: str, sized_by: str, size: int = SLICE_BYTES) -> DataFrame:
+def map_slices(rows: DataFrame, kernel: Kernel, schema: Schema, sized_by: str, size: int = SLICE_BYTES) -> DataFrame:
     """Turn each slice of ``rows`` into the columns of ``schema``.
 
     The column ``sized_by`` gives each row's size, as a number or by its bytes. A slice holds about ``size`` in
     all, which bounds a task's working memory by that plus its largest row. Rows are never cut.
     """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -39,7 +40,7 @@ def map_slices(rows: DataFrame, kernel: Kernel, schema: str, sized_by: str, size
     return rows.mapInArrow(run, schema)
 
 
-def map_texts(rows: DataFrame, kernel: Kernel, schema: str, size: int = SLICE_BYTES) -> DataFrame:
+def map_texts(rows: DataFrame, kernel: Kernel, schema: Schema, size: int = SLICE_BYTES) -> DataFrame:
     """``map_slices`` by the column ``text``, with nulls as empty texts and broken UTF-8 as U+FFFD."""
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     return map_slices(rows.withColumn("text", text), kernel, schema, "text", size)

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marketloom.llm.batches import SPACE, Words, map_texts, mix, split_words, to_numpy, window_hashes
 from marketloom.llm.function_words import FUNCTION_WORDS
@@ -50,16 +51,21 @@ def judge_quality(
     threshold: float = 0.5,
     min_words: int = 10,
     max_repeat_percent: int = 20,
+    with_rows: bool = False,
 ) -> DataFrame:
     """One row per input row: its ``text_signals``, ``votes``, ``quality``, ``base_failed`` and ``kept``.
 
     A document with under ``min_words`` words, or over ``max_repeat_percent`` of them in repeated windows, has
     ``base_failed``; so null and empty texts have. Any other is ``kept`` if ``quality``, the posterior, reaches
     ``threshold``. Repeated rows and null ids are judged like any other row.
+
+    ``with_rows`` adds the input row as the struct ``row``. That measures the texts a second time, but spares
+    whoever filters the corpus a join, and so a shuffle of all texts.
     """
     votes = F.struct(*[rule.alias(name) for name, rule in (rules or standard_rules()).items()])
-    voted = storage.materialize(text_signals(documents)).withColumn("votes", votes)
-    quality = fit_label_model(voted.select("votes.*")).posterior(F.col("votes"))
+    signals = text_signals(documents) if with_rows else storage.materialize(text_signals(documents))
+    quality = fit_label_model(signals.select(votes.alias("votes")).select("votes.*")).posterior(F.col("votes"))
+    voted = (text_signals(documents, with_rows) if with_rows else signals).withColumn("votes", votes)
     words = F.col("n_words")
     base_failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
     judged = voted.withColumns({"quality": quality, "base_failed": base_failed})
@@ -118,7 +124,7 @@ def fit_label_model(votes: DataFrame, tolerance: float = 1e-8) -> LabelModel:
     return LabelModel(float(good_share), dict(zip(votes.columns, accuracies.tolist())))
 
 
-def text_signals(documents: DataFrame) -> DataFrame:
+def text_signals(documents: DataFrame, with_rows: bool = False) -> DataFrame:
     """Per input row, ``doc_id`` and the counts that rules look at, all zero for a null or empty text.
 
     ``word_chars`` counts the code points in words and ``n_symbols`` those among ``#*$%&|<>``. ``n_dup_lines``
@@ -126,13 +132,12 @@ def text_signals(documents: DataFrame) -> DataFrame:
     in a five-word window which the text has more than once, the first occurrence included.
     """
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
-    counted = documents.select("doc_id", "text", lines.alias("lines")).select(
-        "doc_id",
-        "text",
-        F.size("lines").alias("n_lines"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
-    )
-    return map_texts(counted, _count_words, ", ".join(f"{name} long" for name in ("doc_id", *_COUNTS)))
+    carried = {"doc_id": F.col("doc_id"), **({"row": F.struct("*")} if with_rows else {})}
+    counted = documents.select(*carried.values(), "text", lines).toDF(*carried, "text", "lines")
+    n_lines = F.size("lines")
+    counted = counted.withColumns({"n_lines": n_lines, "n_dup_lines": n_lines - F.size(F.array_distinct("lines"))})
+    schema = StructType([*counted.select(*carried).schema, *[StructField(name, LongType()) for name in _COUNTS]])
+    return map_texts(counted.drop("lines"), _count_words, schema)
 
 
 def _count_words(batch: pa.RecordBatch) -> dict:
@@ -154,7 +159,7 @@ def _count_words(batch: pa.RecordBatch) -> dict:
     texts = np.repeat(np.arange(len(batch)), words.counts)
     word_in_text = texts * len(spelled) + words.codes
     return {
-        **{name: batch[name] for name in ("doc_id", "n_lines", "n_dup_lines")},
+        **{name: batch[name] for name in batch.schema.names},
         **{name: words.totals(values[words.codes]) for name, values in per_word.items()},
         "n_words": words.counts,
         "n_repeat_words": words.totals(_in_repeated_window(words, word_in_text)),

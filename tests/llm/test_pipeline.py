@@ -33,10 +33,10 @@ def write_tables(spark, folder, rows):
 def test_each_stage_makes_its_own_decisions_and_no_others(spark, tmp_path):
     folder = write_tables(spark, tmp_path, ROWS)
     docs = original = queries.read_table(spark, folder, "documents")
-    for (_, stage), extra in zip(corpus_pipeline.STAGES, [[9, 20, 30], [30], [], []]):
+    for (_, stage), extra in zip(corpus_pipeline.STAGES, [[None, 9, 20, 30], [30], [], []]):
         docs = storage.materialize(stage(spark, docs, folder))
         assert docs.schema == original.schema
-        assert sorted(row.doc_id for row in docs.collect()) == sorted([*range(10), *extra, 40, 50])
+        assert_rows(docs.select("doc_id"), zip([*range(10), *extra, 40, 50]))
     (changed,) = docs.subtract(original).collect()
     assert changed.text == f"{prose(40)} password=[REDACTED] {prose(41)}" and changed.n_chars == len(changed.text)
     assert_rows(corpus_pipeline.run(spark, folder), as_tuples(corpus_pipeline.pack_sequences(spark, docs, folder)))
