@@ -169,9 +169,11 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standard_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``token_pieces`` with the standard vocabulary and sequence length."""
+    """``token_pieces`` with the standard vocabulary, whose ids take two bytes, and sequence length."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return tokenization.token_pieces(documents, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT, word_by_word=True)
+    return tokenization.token_pieces(
+        documents, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT, word_by_word=True, id_bytes=2
+    )
 
 
 def duplicate_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,19 +16,26 @@ _WORDS_PER_CALL = 2000
 
 
 def token_pieces(
-    documents: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, word_by_word: bool = False
+    documents: DataFrame,
+    tokenizer_file: str,
+    max_tokens: int,
+    end_id: int,
+    word_by_word: bool = False,
+    id_bytes: int = 4,
 ) -> DataFrame:
     """Encode each text, add ``end_id``, and cut only what is longer than ``max_tokens`` into pieces of that size.
 
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``, ``ids``
-    (little-endian unsigned 32-bit integers) and their ``ids_crc32``. A null or empty text is one piece holding
-    ``end_id``. Repeated rows and null ids are encoded like any other row.
+    (little-endian unsigned integers of ``id_bytes``) and ``ids_crc32``, their checksum as 32-bit integers. A null
+    or empty text is one piece holding ``end_id``. Repeated rows and null ids are encoded like any other row.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, which only the submitting machine needs.
     ``word_by_word`` encodes each distinct word once, several times faster. It gives the same ids if, and only
     if, the tokenizer splits at white space and drops it.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    if max(end_id, *tokenizer.get_vocab().values()) >= 256**id_bytes:
+        raise ValueError(f"The ids of {tokenizer_file} don't fit into {id_bytes} bytes.")
     tokenizer.no_truncation()
     tokenizer.no_padding()
     encoder = broadcast(documents.sparkSession, _Encoder(tokenizer))
@@ -39,14 +46,14 @@ def token_pieces(
         counts = -(-totals // max_tokens)
         rows, pieces = np.repeat(np.arange(len(batch)), counts), ranges(np.zeros(len(batch), int), counts)
         lengths = np.minimum(totals[rows] - pieces * max_tokens, max_tokens)
-        packed = [piece.tobytes() for piece in np.split(ids, offsets(lengths)[1:-1])]
+        parts = np.split(ids, offsets(lengths)[1:-1])
         return {
             "doc_id": batch["doc_id"].take(rows),
             "piece": pieces,
             "start": pieces * max_tokens,
             "length": lengths,
-            "ids": packed,
-            "ids_crc32": [zlib.crc32(piece) for piece in packed],
+            "ids": [part.astype(f"<u{id_bytes}").tobytes() for part in parts],
+            "ids_crc32": [zlib.crc32(part) for part in parts],
         }
 
     schema = "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long"

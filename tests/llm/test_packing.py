@@ -99,6 +99,14 @@ def test_remembering_and_forgetting_words_changes_no_id(spark, setting, monkeypa
     assert_rows(pieces, pieces_by_hand(rows, vocabulary(), 64))
 
 
+def test_narrow_ids_keep_their_values_and_checksum_or_are_refused(spark):
+    table = documents(spark, [prose(0)])
+    (narrow,), (wide,) = queries.standard_pieces(table).collect(), token_pieces(table, vocabulary(), 2048, 0).collect()
+    assert np.frombuffer(narrow.ids, "<u2").astype("<u4").tobytes() == wide.ids and narrow.ids_crc32 == wide.ids_crc32
+    with pytest.raises(ValueError, match="fit"):
+        token_pieces(table, vocabulary(), 2048, 0, id_bytes=1)
+
+
 def test_sequences_hold_every_piece_of_odd_rows_where_they_say(spark):
     pieces = token_pieces(documents(spark, ODD_ROWS), vocabulary(), 512, 0)
     packed = pack_pieces(pieces.withColumns(dict.fromkeys(["offset", "row", "number", "run"], F.lit("extra"))), 512)
