@@ -2,7 +2,7 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder that holds the tables.
 All but the last return documents with the columns that they were given. A document is known by its ``doc_id``:
-rows without one go in the first stage, and of repeated rows one is left after the second.
+the second stage drops rows without one, and leaves one of repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +14,14 @@ from marketloom.sources import storage
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality rules accept. Null and empty texts go."""
-    return _only(docs, quality.judge_quality(docs).where("kept"))
+    return quality.judge_quality(docs, with_rows=True).where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of linked SimHash fingerprints."""
     linked = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
-    return _only(docs, linked.where(F.col("doc_id") == F.col("component_id"))).dropDuplicates(["doc_id"])
+    firsts = linked.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("first_id"))
+    return docs.join(firsts, docs["doc_id"] == firsts["first_id"], "left_semi").dropDuplicates(["doc_id"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    """One row per piece of a document, with its 16-bit token ids and its place in a training sequence."""
     return packing.pack_pieces(queries.standard_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
@@ -59,8 +60,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = storage.materialize(stage(spark, docs, sf_dir), scratch)
         _, last_stage = STAGES[-1]
         return storage.materialize(last_stage(spark, docs, sf_dir))
-
-
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    ids = chosen.select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(ids, docs["doc_id"] == ids["chosen_id"], "left_semi")
