@@ -22,8 +22,8 @@ from marketloom.sources import storage
 DRIFT = 5
 # Excerpts begin and end at multiples of this, so that the many partners of a source ask for the same few.
 EXCERPT_GRID = 32
-# Overlapping alignments with one source share their excerpts, this many at a time.
-ALIGNMENTS_PER_ROW = 256
+# Texts are compared in sections of this many runs, so no excerpt grows with the length of a text.
+SECTION_RUNS = 512
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PAIR = ["doc_id", "source_doc_id"]
 
@@ -85,32 +85,38 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, likeness: Likeness, scratch: str) -> DataFrame:
-    """Overlapping ``alignments`` of a document with a source, and the excerpt of either that they need."""
+    """The ``alignments`` of a section of a document with one of a source, and the excerpt of either that they need."""
+    first, last, shift, section = F.col("first"), F.col("last"), F.col("shift"), F.col("section")
+    sections = F.sequence(F.floor((first + shift) / SECTION_RUNS), F.floor((last + shift) / SECTION_RUNS))
+    inside = {
+        "first": F.greatest(first, section * SECTION_RUNS - shift),
+        "last": F.least(last, (section + 1) * SECTION_RUNS - 1 - shift),
+    }
+    begin, end = first - DRIFT, last + likeness.min_words + DRIFT
+
+    def excerpt(doc_id: str, moved: Column) -> Column:
+        low, high = F.floor(F.min(begin + moved) / EXCERPT_GRID), F.ceil(F.max(end + moved) / EXCERPT_GRID)
+        edges = (low * EXCERPT_GRID).alias("begin"), (high * EXCERPT_GRID).alias("end")
+        return F.struct(F.col(doc_id).alias("doc_id"), *edges)
+
     with storage.scratch_folder(texts.sparkSession) as index:
         intervals = _step(compact_windows.signature_intervals(texts, likeness), index)
-        holders = _step(compact_windows.first_holders(intervals), index)
-        aligned = _in_stretches(compact_windows.alignments(intervals, holders), likeness)
-        begin, end = F.col("first") - DRIFT, F.col("last") + likeness.min_words + DRIFT
-
-        def excerpt(doc_id: str, shift: Column) -> Column:
-            low, high = F.floor(F.min(begin + shift) / EXCERPT_GRID), F.ceil(F.max(end + shift) / EXCERPT_GRID)
-            edges = (low * EXCERPT_GRID).alias("begin"), (high * EXCERPT_GRID).alias("end")
-            return F.struct(F.col(doc_id).alias("doc_id"), *edges)
-
-        grouped = aligned.groupBy(*_PAIR, "stretch", F.floor(F.col("place") / ALIGNMENTS_PER_ROW).alias("part")).agg(
-            F.collect_list(F.struct("shift", "first", "last")).alias("alignments"),
+        aligned = compact_windows.alignments(intervals, _step(compact_windows.first_holders(intervals), index))
+        divided = aligned.withColumn("section", F.explode(sections)).withColumns(inside)
+        grouped = divided.groupBy(*_PAIR, section, F.floor(first / SECTION_RUNS).alias("own_section")).agg(
+            F.collect_set(F.struct(shift, first, last)).alias("alignments"),
             F.sum(end - begin).alias("words_to_compare"),
             excerpt("doc_id", F.lit(0)).alias("own_excerpt"),
-            excerpt("source_doc_id", F.col("shift")).alias("other_excerpt"),
+            excerpt("source_doc_id", shift).alias("other_excerpt"),
         )
-        return _step(grouped.drop("stretch", "part"), scratch)
+        return _step(grouped.drop("section", "own_section"), scratch)
 
 
 def _in_stretches(runs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Give the intervals of a document and source a ``place`` in order, and one ``stretch`` where runs overlap."""
-    in_order = Window.partitionBy(*_PAIR).orderBy("first", "last", "shift")
+    """Give the intervals of a document and source one ``stretch`` as long as their runs overlap."""
+    in_order = Window.partitionBy(*_PAIR).orderBy("first", "last")
     earlier_end = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + likeness.min_words
-    marked = runs.withColumns({"place": F.row_number().over(in_order), "begins": F.col("first") >= earlier_end})
+    marked = runs.withColumn("begins", F.col("first") >= earlier_end)
     return marked.withColumn("stretch", F.count_if("begins").over(in_order))
 
 

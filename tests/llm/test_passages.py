@@ -85,6 +85,13 @@ def test_a_passage_of_many_documents_gives_one_row_for_each(spark):
     assert_rows(passages_in(spark, texts), [(doc_id, 20, 90, 0, 20, 1.0) for doc_id in range(1, 399)])
 
 
+def test_a_long_copy_and_a_patchwork_of_far_apart_pieces(spark):
+    source = [f"word{place}" for place in range(20_000)]
+    patchwork = [word for start in range(19_000, -1, -1000) for word in source[start : start + 60]]
+    pieces = [(2, 60 * number, 60 * number + 60, 0, 19_000 - 1000 * number, 1.0) for number in range(20)]
+    assert_rows(passages_in(spark, [source, source[7:], patchwork]), [(1, 0, 19_993, 0, 7, 1.0), *pieces])
+
+
 def test_odd_rows_lose_only_their_later_copies(spark):
     ending = " ".join(words_of(prose(1, 40_000))[-60:])
     table = documents(spark, [*ODD_ROWS, (30, f" Before\n{ending}\n\nafter "), (31, "again " * 70)], clashing=True)
