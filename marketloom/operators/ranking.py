@@ -1,8 +1,8 @@
 """Exact ranks and medians within groups of any size.
 
 ``rank()`` and ``median()`` bring a whole group to one task, and a day or an industry can hold a large
-share of all rows. Here equal values are first counted into one row, and the distinct values are cut into
-ranges of even size, as for a sort. A large group then spans many ranges, and only their totals meet.
+share of all rows. Here the rows, or for a median their distinct values, are cut into ranges of even size,
+as for a sort. A large group then spans many ranges, and only their totals meet.
 
 The ranges come from a sample, so they are written to shared storage at once and stay the same for every
 task that reads them. Rows with a null in the group or the value take no part.
