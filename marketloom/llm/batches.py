@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 SPACE = r"\x20\x09-\x0D"
 SLICE_BYTES = 2 << 20
+# Spark's default of 64 MB is held outside the heap, by the executor and again by each Python worker.
+BATCH_BYTES = 8 << 20
 _ODD_FACTOR = 0x9E3779B97F4A7C15
 
 Kernel = Callable[[pa.RecordBatch], Mapping[str, object]]
@@ -25,8 +27,10 @@ def map_slices(rows: DataFrame, kernel: Kernel, schema: Schema, sized_by: str, s
     """Turn each slice of ``rows`` into the columns of ``schema``.
 
     The column ``sized_by`` gives each row's size, as a number or by its bytes. A slice holds about ``size`` in
-    all, which bounds a task's working memory by that plus its largest row. Rows are never cut.
+    all, which bounds a task's working memory by that plus its largest row. Rows are never cut. To the same end,
+    this lowers the session's limit on the size of an Arrow batch.
     """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,6 +40,7 @@ def map_slices(rows: DataFrame, kernel: Kernel, schema: Schema, sized_by: str, s
             _, starts, counts = np.unique(slice_of_row, return_index=True, return_counts=True)
             for start, count in zip(starts, counts):
                 yield pa.RecordBatch.from_pydict(kernel(batch.slice(start, count)), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
