@@ -5,22 +5,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketloom.sources import storage
+
 RANGES_PER_PARTITION = 16
 
 
-def number_rows(rows: DataFrame, key: Sequence[str], within: Sequence[str] = (), ties: Sequence[str] = ()) -> DataFrame:
+def number_rows(rows: DataFrame, key: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add ``number``, counting from 0 among the rows that agree in the non-null columns ``within``.
 
-    Rows are ordered by the hash of ``key``, then by ``key`` and ``ties``, so the numbers depend on the rows
-    alone and a repeated task gives the same ones. The hashes are cut into even ranges, each numbered on its
-    own. The ranges' sizes are added up in two levels, so a task sees only the square root of their number.
+    Rows are ordered by the hash of ``key``. Rows that share one are ordered by a hash of their content and of
+    which copy of it they are, so even a third of the table with a null id, or as copies of one row, is spread
+    over all tasks. The numbers depend on the rows alone, and a repeated task gives the same ones.
+    """
+    hashed, order = rows.withColumn("hash", F.xxhash64(*key)), ["hash"]
+    shared = storage.materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    if not shared.isEmpty():
+        copies = _number_copies(hashed.join(shared, "hash", "left_semi").drop("hash"))
+        copies, order = copies.withColumn("hash", F.xxhash64("content", "copy")), ["hash", "content", "copy"]
+        hashed = hashed.join(shared, "hash", "left_anti").unionByName(copies, allowMissingColumns=True)
+    return _number_in_ranges(hashed, order, within).select(*rows.columns, "number")
+
+
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """Add the hash of each row's ``content``, and which ``copy`` of that it is.
+
+    Nothing tells copies apart but the order in which they arrive, which is written down so that it holds for
+    repeated tasks. As copies are interchangeable, that order does not show in the result.
+    """
+    marks = {"content": F.xxhash64(F.to_json(F.struct("*"))), "arrival": F.xxhash64(F.monotonically_increasing_id())}
+    numbered = _number_in_ranges(storage.materialize(rows.withColumns(marks)), ["arrival"], ["content"])
+    return numbered.drop("arrival").withColumnRenamed("number", "copy")
+
+
+def _number_in_ranges(rows: DataFrame, order: Sequence[str], within: Sequence[str]) -> DataFrame:
+    """Add ``number`` by an ``order`` without ties whose first column is a hash.
+
+    The hashes are cut into even ranges, each numbered on its own. The ranges' sizes are added up in two levels,
+    so a task sees only the square root of their number.
     """
     bits = (RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
-    key_hash, size = F.xxhash64(*key), F.col("count")
-    ranged, cell = rows.withColumn("range", F.shiftright(key_hash, 64 - bits)), [*within, "range"]
+    ranged, cell, size = rows.withColumn("range", F.shiftright(order[0], 64 - bits)), [*within, "range"], F.col("count")
 
-    def sum_before(order: str, *group: str) -> Column:
-        return F.sum(size).over(Window.partitionBy(*within, *group).orderBy(order)) - size
+    def sum_before(column: str, *group: str) -> Column:
+        return F.sum(size).over(Window.partitionBy(*within, *group).orderBy(column)) - size
 
     starts = (
         ranged.groupBy(*cell)
@@ -32,6 +59,6 @@ def number_rows(rows: DataFrame, key: Sequence[str], within: Sequence[str] = (),
         .withColumn("before_section", sum_before("section"))
         .select(*within, "before_section", F.inline("ranges"))
     )
-    in_range = F.row_number().over(Window.partitionBy(*cell).orderBy(key_hash, *key, *ties)) - 1
+    in_range = F.row_number().over(Window.partitionBy(*cell).orderBy(*order)) - 1
     number = F.col("before_section") + F.col("in_section") + in_range
     return ranged.join(starts.hint("shuffle_hash"), cell).select(*rows.columns, number.alias("number"))

@@ -11,7 +11,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from marketloom.llm.batches import mix
 from marketloom.llm.numbering import number_rows
@@ -59,8 +58,7 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: Sequence[str
 
     Shards differ by one row at most, and slots count from 0 without gaps. The result depends on the rows and
     ``seed`` alone, not on files, partitions or the cluster. Copies of a text are scattered like any other rows.
-    Null and repeated keys are allowed and every such row gets a slot of its own, but rows with one key are
-    numbered in one task: if ids repeat by the million, name more columns as the ``key``.
+    Rows with a null or repeated ``key`` each get a slot of their own, and are spread over all tasks too.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -70,15 +68,8 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: Sequence[str
     def position_of(row_numbers: pd.Series) -> pd.Series:
         return pd.Series(permutation.position_of(row_numbers.to_numpy()))
 
-    fields = [field for field in rows.schema if field.name.lower() not in _ADDED]
-    columns = [F.col(f"`{field.name}`") for field in fields]
-    # Maps can be neither hashed nor sorted, but their JSON can.
-    content = [
-        column if field.dataType == StringType() else F.to_json(F.struct(column))
-        for field, column in zip(fields, columns)
-    ]
-    packed = rows.select(F.struct(*columns), F.struct(*key), F.xxhash64(*content)).toDF("row", "key", "tie")
-    placed = number_rows(packed, ["key"], ties=["tie"]).withColumn("position", position_of("number"))
+    packed = rows.select(F.struct(*[f"`{name}`" for name in rows.drop(*_ADDED).columns]), F.struct(*key))
+    placed = number_rows(packed.toDF("row", "key"), ["key"]).withColumn("position", position_of("number"))
     return placed.select(
         "row.*",
         F.col("number").alias("row_number"),

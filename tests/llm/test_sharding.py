@@ -55,6 +55,16 @@ def test_the_layout_of_the_input_does_not_matter(spark, setting):
     assert all(Permutation(400).row_at([slot * 7 + shard]) == number for *_, number, shard, slot in expected)
 
 
+def test_null_ids_and_copies_of_one_row_are_spread_over_the_tasks(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [*[(None, f"text {number}") for number in range(900)], *[(7, "copy")] * 900, *enumerate("abc" * 300, 10)]
+    sharded = assign_shards(documents(spark, rows), 5).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.slot * 5 + row.shard for row in sharded) == list(range(2700))
+    for doc_id in (None, 7):
+        assert max(Counter(row.task for row in sharded if row.doc_id == doc_id).values()) < 450
+    assert_rows(assign_shards(documents(spark, rows[::-1]).repartition(3), 5), [row[:-1] for row in sharded])
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(documents(spark, map(str, range(90))), 3), str(tmp_path / "shards"))
     for shard in range(3):
