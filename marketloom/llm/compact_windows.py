@@ -31,7 +31,9 @@ from marketloom.llm.batches import (
 )
 
 BLOCK_BYTES = 3 << 20
-NO_WORD = 0
+NO_WORD, WORD_BYTES = 0, 4
+# How many words the two ends of a near-duplicate run may have moved against each other.
+DRIFT = 5
 # The runs that start from ``earliest`` to ``latest`` words before word ``centre`` have this signature.
 _INTERVAL = np.dtype([("signature", "<u8"), ("centre", "<i4"), ("earliest", "<u2"), ("latest", "<u2")])
 # Where a signature first occurs, and whether another document has it too.
@@ -61,6 +63,12 @@ class Likeness:
         """The number of shingles in a run."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def edit_words(self) -> int:
+        """How many words one edit inside a run may replace, add or drop: one, with the defaults."""
+        spare_shingles = int(self.width * (1 - self.similarity) / (1 + self.similarity) + 1e-9)
+        return max(min(spare_shingles - self.shingle_words + 1, self.min_words - 2 * self.shingle_words, DRIFT), 0)
+
     def shingles(self, words: np.ndarray) -> np.ndarray:
         return mix(window_hashes(words, self.shingle_words))
 

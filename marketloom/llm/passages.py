@@ -1,25 +1,25 @@
 """Passages that repeat across documents, word for word or nearly.
 
 ``compact_windows`` finds the runs of words that share a min-hash signature. Here they are verified on the words
-and merged into passages. A signature's runs are paired with its first holder only, so a passage that a third of
-the corpus shares costs one pair per holder. Runs that turn out unlike that holder's are then matched with each
-other word for word, so no exact repeat is ever lost.
+and merged into passages. A signature's runs are paired with its first holder, so a passage that a third of the
+corpus shares costs one pair per holder. Runs that turn out unlike that holder's then look for a source among all
+other holders with ``single_edits``, so an unlike holder hides neither an exact repeat nor one with an edit.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.llm import compact_windows
-from marketloom.llm.batches import SPACE, from_binary, map_slices, map_texts, mix, offsets, ranges, window_hashes
-from marketloom.llm.compact_windows import NO_WORD, Likeness, coded_words
+from marketloom.llm import compact_windows, single_edits
+from marketloom.llm.batches import SPACE, from_binary, map_slices, map_texts, offsets, ranges, to_binary
+from marketloom.llm.compact_windows import DRIFT, NO_WORD, WORD_BYTES, Likeness, coded_words
 from marketloom.session import setting
 from marketloom.sources import storage
 
-# How many words the two ends of a near-duplicate run may have moved against each other.
-DRIFT = 5
 # Excerpts begin and end at multiples of this, so that the many partners of a source ask for the same few.
 EXCERPT_GRID = 32
 # Texts are compared in sections of this many runs, so no excerpt grows with the length of a text.
@@ -39,24 +39,14 @@ def repeated_passages(documents: DataFrame, likeness: Likeness = Likeness()) ->
     """
     texts = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     with storage.scratch_folder(documents.sparkSession) as scratch:
-        candidates = _with_excerpts(_candidates(texts, likeness, scratch), texts, scratch)
-        verdicts = _step(_verify(candidates, likeness), scratch)
-
-        unlike = verdicts.where(F.col("similarity").isNull()).select("wording", "doc_id", "first")
-        holders = unlike.groupBy("wording").agg(
-            F.min(F.struct("doc_id", "first")).alias("source"), F.max("doc_id").alias("latest")
-        )
-        holders = _step(holders.where(F.col("source.doc_id") < F.col("latest")), scratch)
-        identical = unlike.join(holders, "wording").where(F.col("doc_id") > F.col("source.doc_id"))
-        identical = identical.select(
-            "doc_id",
-            F.col("source.doc_id").alias("source_doc_id"),
-            (F.col("source.first") - F.col("first")).alias("shift"),
-            "first",
-            F.col("first").alias("last"),
-            F.lit(1.0).alias("similarity"),
-        )
-        runs = verdicts.where(F.col("similarity").isNotNull()).drop("wording").unionByName(identical)
+        verdicts = _verify(_candidates(texts, likeness, scratch), texts, likeness, scratch)
+        alike = F.col("similarity").isNotNull()
+        differing = verdicts.where(F.length("words") > 0)
+        differing = differing.withColumns({"origin": F.col("first") - DRIFT, "seeks": ~alike})
+        equal, edited = single_edits.earlier_sources(differing, likeness, partial(_step, folder=scratch))
+        edited = _verify(_step(_in_sections(edited, likeness), scratch), texts, likeness, scratch)
+
+        runs = verdicts.union(edited).where(alike).drop("words").unionByName(equal.withColumn("similarity", F.lit(1.0)))
         passages = _in_stretches(runs, likeness).groupBy(*_PAIR, "stretch").agg(
             F.min("first").alias("start_word"),
             (F.max("last") + likeness.min_words).alias("end_word"),
@@ -85,6 +75,14 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, likeness: Likeness, scratch: str) -> DataFrame:
+    """The runs that share a signature, lined up with its first holder and divided into sections."""
+    with storage.scratch_folder(texts.sparkSession) as index:
+        intervals = _step(compact_windows.signature_intervals(texts, likeness), index)
+        aligned = compact_windows.alignments(intervals, _step(compact_windows.first_holders(intervals), index))
+        return _step(_in_sections(aligned, likeness), scratch)
+
+
+def _in_sections(aligned: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``alignments`` of a section of a document with one of a source, and the excerpt of either that they need."""
     first, last, shift, section = F.col("first"), F.col("last"), F.col("shift"), F.col("section")
     sections = F.sequence(F.floor((first + shift) / SECTION_RUNS), F.floor((last + shift) / SECTION_RUNS))
@@ -99,17 +97,14 @@ def _candidates(texts: DataFrame, likeness: Likeness, scratch: str) -> DataFrame
         edges = (low * EXCERPT_GRID).alias("begin"), (high * EXCERPT_GRID).alias("end")
         return F.struct(F.col(doc_id).alias("doc_id"), *edges)
 
-    with storage.scratch_folder(texts.sparkSession) as index:
-        intervals = _step(compact_windows.signature_intervals(texts, likeness), index)
-        aligned = compact_windows.alignments(intervals, _step(compact_windows.first_holders(intervals), index))
-        divided = aligned.withColumn("section", F.explode(sections)).withColumns(inside)
-        grouped = divided.groupBy(*_PAIR, section, F.floor(first / SECTION_RUNS).alias("own_section")).agg(
-            F.collect_set(F.struct(shift, first, last)).alias("alignments"),
-            F.sum(end - begin).alias("words_to_compare"),
-            excerpt("doc_id", F.lit(0)).alias("own_excerpt"),
-            excerpt("source_doc_id", shift).alias("other_excerpt"),
-        )
-        return _step(grouped.drop("section", "own_section"), scratch)
+    divided = aligned.withColumn("section", F.explode(sections)).withColumns(inside)
+    grouped = divided.groupBy(*_PAIR, section, F.floor(first / SECTION_RUNS).alias("own_section")).agg(
+        F.collect_set(F.struct(shift, first, last)).alias("alignments"),
+        F.sum(end - begin).alias("words_to_compare"),
+        excerpt("doc_id", F.lit(0)).alias("own_excerpt"),
+        excerpt("source_doc_id", shift).alias("other_excerpt"),
+    )
+    return grouped.drop("section", "own_section")
 
 
 def _in_stretches(runs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -129,7 +124,8 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, scratch: str) -> Dat
         excerpts = []
         for row, begin, end in zip(rows, wanted.field("begin").to_pylist(), wanted.field("end").to_pylist()):
             inside = words[bounds[row] : bounds[row + 1]][max(begin, 0) : end]
-            excerpts.append((bytes(4 * max(-begin, 0)) + inside.tobytes()).ljust(4 * (end - begin), b"\0"))
+            before = bytes(WORD_BYTES * max(-begin, 0))
+            excerpts.append((before + inside.tobytes()).ljust(WORD_BYTES * (end - begin), b"\0"))
         return {"excerpt": wanted, "words": excerpts}
 
     wanted = candidates.select(F.explode(F.array("own_excerpt", "other_excerpt")).alias("excerpt"))
@@ -140,8 +136,11 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, scratch: str) -> Dat
     return with_own.join(excerpts.toDF("other_excerpt", "other"), "other_excerpt")
 
 
-def _verify(candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """The intervals of runs that are like the source's, and for each other run the hash of its ``wording``."""
+def _verify(candidates: DataFrame, texts: DataFrame, likeness: Likeness, scratch: str) -> DataFrame:
+    """Intervals of runs with their least ``similarity`` to the source's, which is null where they are unlike.
+
+    An interval that differs from the source at all has its coded ``words``, with a margin of ``DRIFT``.
+    """
     width = likeness.width
 
     def verify(batch: pa.RecordBatch) -> dict:
@@ -170,8 +169,10 @@ def _verify(candidates: DataFrame, likeness: Likeness) -> DataFrame:
         similarity = np.zeros(len(starts))
         similarity[eligible] = _jaccard(ours, theirs, starts[eligible], width)
         alike = eligible & (similarity >= likeness.similarity)
-        heads = np.flatnonzero(~(alike & np.roll(alike, 1)) | (np.diff(alignment, prepend=-1) > 0))
-        wording = window_hashes(mix(own), likeness.min_words)[starts[heads]]
+        differs = similarity < 1
+        changes = (alike != np.roll(alike, 1)) | (differs != np.roll(differs, 1))
+        heads = np.flatnonzero(changes | (np.diff(alignment, prepend=-1) > 0))
+        sizes = (np.diff(heads, append=len(starts)) + likeness.min_words - 1 + 2 * DRIFT) * differs[heads]
         return {
             "doc_id": doc_id[alignment[heads]],
             "source_doc_id": source_doc_id[alignment[heads]],
@@ -179,11 +180,12 @@ def _verify(candidates: DataFrame, likeness: Likeness) -> DataFrame:
             "first": numbers[heads],
             "last": np.maximum.reduceat(numbers, heads),
             "similarity": pa.array(np.minimum.reduceat(similarity, heads), mask=~alike[heads]),
-            "wording": pa.array(wording.view(np.int64), mask=alike[heads]),
+            "words": to_binary(own[ranges(starts[heads] - DRIFT, sizes)], sizes),
         }
 
-    schema = "doc_id long, source_doc_id long, shift int, first int, last int, similarity double, wording long"
-    return map_slices(candidates, verify, schema, "words_to_compare", 1 << 17)
+    schema = "doc_id long, source_doc_id long, shift int, first int, last int, similarity double, words binary"
+    compared = _with_excerpts(candidates, texts, scratch)
+    return _step(map_slices(compared, verify, schema, "words_to_compare", 1 << 17), scratch)
 
 
 def _jaccard(ours: np.ndarray, theirs: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:

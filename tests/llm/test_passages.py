@@ -63,6 +63,16 @@ def test_an_earlier_partial_holder_hides_no_exact_repeat(spark):
     assert_rows(found, [(40 + number, 0, 50, 20 + number, 0, 1.0) for number in range(20)])
 
 
+def test_earlier_partial_holders_hide_no_repeat_with_an_edit(spark):
+    texts, expected = [], []
+    for seed, (added, dropped) in enumerate([(["edited"], 1), (["edited"], 0), ([], 1)] * 4):
+        passage, at = words(seed, 50 + dropped - len(added)), 7 + 3 * seed
+        partial = [passage[:-2] + words(100 + seed, 30), words(200 + seed, 30) + passage[2:]]
+        texts += [*partial, passage + words(300 + seed, 9), passage[:at] + added + passage[at + dropped :]]
+        expected.append((len(texts) - 1, 0, 50, len(texts) - 2, 0, 41 / 51))
+    assert_rows(passages_in(spark, texts, signatures=12), expected)
+
+
 def test_repetitive_texts_against_brute_force(spark):
     chance = random.Random(2)
     blocks = [chance.choices("abc", k=chance.randint(2, 14)) for _ in range(12)]
