@@ -184,8 +184,9 @@ def _verify(candidates: DataFrame, texts: DataFrame, likeness: Likeness, scratch
         }
 
     schema = "doc_id long, source_doc_id long, shift int, first int, last int, similarity double, words binary"
-    compared = _with_excerpts(candidates, texts, scratch)
-    return _step(map_slices(compared, verify, schema, "words_to_compare", 1 << 17), scratch)
+    with storage.scratch_folder(texts.sparkSession) as excerpts:
+        compared = _with_excerpts(candidates, texts, excerpts)
+        return _step(map_slices(compared, verify, schema, "words_to_compare", 1 << 17), scratch)
 
 
 def _jaccard(ours: np.ndarray, theirs: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:

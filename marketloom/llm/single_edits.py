@@ -17,10 +17,10 @@ from marketloom.llm.compact_windows import WORD_BYTES, Likeness
 # ``span`` words from ``start`` on, of which the first ``head`` and the last ``tail`` decide the cell.
 _SPAN = ["doc_id", "stretch", "start", "span", "seeks", "head", "tail"]
 
+Step = Callable[[DataFrame], DataFrame]
 
-def earlier_sources(
-    stretches: DataFrame, likeness: Likeness, step: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
+
+def earlier_sources(stretches: DataFrame, likeness: Likeness, step: Step) -> tuple[DataFrame, DataFrame]:
     """Alignments of the seeking runs with an equal earlier run, and of the others with one that is an edit away.
 
     A row of ``stretches`` stands for the runs of ``doc_id`` that start from ``first`` to ``last``. It says whether
@@ -30,10 +30,7 @@ def earlier_sources(
     """
     run, edit = likeness.min_words, likeness.edit_words
     doc_id, _, start, span, seeks, head, tail = map(F.col, _SPAN)
-    stretches = stretches.withColumn("stretch", F.xxhash64("origin", "words"))
-    stretches = step(
-        stretches.groupBy("doc_id", "stretch", "first", "last", "origin", "words").agg(F.max(seeks).alias("seeks"))
-    )
+    stretches, copies = _without_copies(stretches, step)
 
     def words(skipped: Column | int, count: Column) -> Column:
         return F.substring("words", (start - F.col("origin") + skipped) * WORD_BYTES + 1, count * WORD_BYTES)
@@ -45,8 +42,8 @@ def earlier_sources(
         placed = spans.select(*_SPAN, cell.alias("cell"))
         cells = placed.groupBy("cell").agg(source.alias("source"), F.max(F.when(seeks, doc_id)).alias("latest"))
         # Spark splits a crowded cell in a join with a written table, but not in one with an aggregate.
-        live = step(cells.where(F.col("source.doc_id") < F.col("latest")).drop("latest"))
-        return step(placed.join(live, "cell", how).drop("cell"))
+        met = placed.join(step(cells.where(F.col("source.doc_id") < F.col("latest"))), "cell", how)
+        return step(met.where(doc_id <= F.coalesce("latest", doc_id)).drop("cell", "latest"))
 
     around_gap, wording = F.xxhash64(words(0, head), words(span - tail, tail)), F.xxhash64(words(0, span))
     first_document, first_holder = F.struct(F.min(doc_id).alias("doc_id")), F.min(F.struct(doc_id, start, span))
@@ -59,7 +56,7 @@ def earlier_sources(
     ends = dict.fromkeys(("head", "tail"), F.lit(likeness.shingle_words))
     spans = spans.withColumn("start", F.explode(starts)).withColumns({"seeks": seeks & (span == run), **ends})
     spans = meet(with_words(meet(spans, around_gap, first_document)), wording, first_holder, "left")
-    equal = _alignments(spans.where(seeks & has_source), run)
+    equal = _alignments(spans.where(seeks & has_source), run).unionByName(copies)
     if not edit:
         return equal, equal.limit(0)
 
@@ -77,6 +74,18 @@ def earlier_sources(
     return equal, _alignments(spans.where(seeks & has_source), run)
 
 
+def _without_copies(stretches: DataFrame, step: Step) -> tuple[DataFrame, DataFrame]:
+    """The stretches that no earlier document has, each with an id, and alignments of the seeking copies with them."""
+    hashed = stretches.withColumn("content", F.xxhash64("words", F.expr("first - origin"), F.expr("last - origin")))
+    holders = step(hashed.groupBy("content").agg(F.min(F.struct("doc_id", "first")).alias("source")))
+    held, is_copy = hashed.join(holders, "content"), F.col("source.doc_id") < F.col("doc_id")
+    originals = held.where(~is_copy).withColumn("stretch", F.xxhash64("content", "origin"))
+    originals = originals.groupBy("doc_id", "stretch", "first", "last", "origin", "words")
+    source = F.col("source.doc_id").alias("source_doc_id"), (F.col("source.first") - F.col("first")).alias("shift")
+    copies = held.where(is_copy & F.col("seeks")).select("doc_id", *source, "first", "last")
+    return step(originals.agg(F.max("seeks").alias("seeks"))), copies
+
+
 def _alignments(served: DataFrame, run: int) -> DataFrame:
     """Line each run up with either end of its earliest source, and merge neighbours into intervals."""
     sources = served.groupBy("doc_id", "start").agg(F.min("source").alias("source"))

@@ -40,7 +40,7 @@ def test_the_size_of_an_edit_follows_from_the_similarity():
 
 @pytest.mark.parametrize("similarity, edit_words", [(0.8, 1), (0.7, 2)])
 def test_exactly_the_runs_with_a_close_earlier_one_get_a_source(spark, similarity, edit_words):
-    likeness, texts = Likeness(20, 2, similarity), list(variants(60))
+    likeness, texts = Likeness(20, 2, similarity), [*variants(60), *variants(9)]
     assert likeness.edit_words == edit_words
     rows = [
         (doc_id, 0, len(text) - 20, -DRIFT, doc_id % 4 > 0, np.pad(text, DRIFT).astype("<u4").tobytes())
