@@ -4,6 +4,8 @@
 and merged into passages. A signature's runs are paired with its first holder, so a passage that a third of the
 corpus shares costs one pair per holder. Runs that turn out unlike that holder's then look for a source among all
 other holders with ``single_edits``, so an unlike holder hides neither an exact repeat nor one with an edit.
+A longer passage can bear larger edits than a run, so all candidates, alike or not, are also merged along their
+alignment and searched with ``long_stretches``.
 """
 
 from functools import partial
@@ -11,31 +13,34 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketloom.llm import compact_windows, single_edits
-from marketloom.llm.batches import SPACE, from_binary, map_slices, map_texts, offsets, ranges, to_binary
+from marketloom.llm import compact_windows, long_stretches, single_edits
+from marketloom.llm.batches import SPACE, from_binary, map_slices, map_texts, mix, offsets, ranges, to_binary, to_numpy
 from marketloom.llm.compact_windows import DRIFT, NO_WORD, WORD_BYTES, Likeness, coded_words
 from marketloom.session import setting
 from marketloom.sources import storage
 
 # Excerpts begin and end at multiples of this, so that the many partners of a source ask for the same few.
 EXCERPT_GRID = 32
-# Texts are compared in sections of this many runs, so no excerpt grows with the length of a text.
+# Runs are compared in sections of this many, so their excerpts don't grow with the length of a text.
 SECTION_RUNS = 512
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PAIR = ["doc_id", "source_doc_id"]
+_STRETCH = np.dtype([("row", "<i8"), ("shift", "<i8"), ("first", "<i8"), ("last", "<i8"), ("similarity", "<f8")])
 
 
 def repeated_passages(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The passages of each document that a document with a smaller id has too.
 
     One row per passage and source: ``doc_id``, ``start_word`` and ``end_word`` (exclusive), ``source_doc_id``,
-    ``source_start_word`` and ``similarity``. A passage is a union of overlapping runs of ``min_words`` words, each
-    of which is like a run of the source and begins and ends with one of its shingles; ``similarity`` is the least
-    among them. Repeats within one document don't count. Null, empty and shorter texts have no passages, rows
-    with a null id are ignored, and repeated rows count once.
+    ``source_start_word`` and ``similarity``. A passage is a union of overlapping stretches of ``min_words`` words
+    or more, each of which is like a stretch of the source and begins and ends with one of its shingles.
+    ``similarity`` is the least among its alike runs of ``min_words`` and the longer stretches that add to them.
+    Not every holder of a passage is listed as a source: the earliest stands for the later ones. Repeats within
+    one document don't count. Null, empty and shorter texts have no passages, rows with a null id are ignored,
+    and repeated rows count once.
     """
     texts = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     with storage.scratch_folder(documents.sparkSession) as scratch:
@@ -43,18 +48,24 @@ def repeated_passages(documents: DataFrame, likeness: Likeness = Likeness()) ->
         alike = F.col("similarity").isNotNull()
         differing = verdicts.where(F.length("words") > 0)
         differing = differing.withColumns({"origin": F.col("first") - DRIFT, "seeks": ~alike})
-        equal, edited = single_edits.earlier_sources(differing, likeness, partial(_step, folder=scratch))
+        equal, edited, framed = single_edits.earlier_sources(differing, likeness, partial(_step, folder=scratch))
         edited = _verify(_step(_in_sections(edited, likeness), scratch), texts, likeness, scratch)
 
-        runs = verdicts.union(edited).where(alike).drop("words").unionByName(equal.withColumn("similarity", F.lit(1.0)))
+        runs = verdicts.union(edited).drop("words").unionByName(equal.withColumn("similarity", F.lit(1.0)))
+        runs = runs.unionByName(framed, allowMissingColumns=True)
+        runs = _step(runs.where(F.col("source_doc_id") < F.col("doc_id")), scratch)
+        longer = _verify_longer(_step(_in_regions(runs, likeness), scratch), texts, likeness, scratch)
+
+        runs = runs.where(alike).withColumn("is_run", F.lit(True)).unionByName(longer, allowMissingColumns=True)
         passages = _in_stretches(runs, likeness).groupBy(*_PAIR, "stretch").agg(
             F.min("first").alias("start_word"),
             (F.max("last") + likeness.min_words).alias("end_word"),
             F.min(F.col("first") + F.col("shift")).alias("source_start_word"),
             F.min("similarity").alias("similarity"),
+            (F.count("is_run") > 0).alias("has_runs"),
         )
         columns = ["doc_id", "start_word", "end_word", "source_doc_id", "source_start_word", "similarity"]
-        return _step(passages.select(*columns))
+        return _step(_without_later_holders(_step(passages, scratch)).select(*columns))
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -91,22 +102,56 @@ def _in_sections(aligned: DataFrame, likeness: Likeness) -> DataFrame:
         "last": F.least(last, (section + 1) * SECTION_RUNS - 1 - shift),
     }
     begin, end = first - DRIFT, last + likeness.min_words + DRIFT
-
-    def excerpt(doc_id: str, moved: Column) -> Column:
-        low, high = F.floor(F.min(begin + moved) / EXCERPT_GRID), F.ceil(F.max(end + moved) / EXCERPT_GRID)
-        edges = (low * EXCERPT_GRID).alias("begin"), (high * EXCERPT_GRID).alias("end")
-        return F.struct(F.col(doc_id).alias("doc_id"), *edges)
-
     divided = aligned.withColumn("section", F.explode(sections)).withColumns(inside)
     grouped = divided.groupBy(*_PAIR, section, F.floor(first / SECTION_RUNS).alias("own_section")).agg(
         F.collect_set(F.struct(shift, first, last)).alias("alignments"),
         F.sum(end - begin).alias("words_to_compare"),
-        excerpt("doc_id", F.lit(0)).alias("own_excerpt"),
-        excerpt("source_doc_id", shift).alias("other_excerpt"),
+        _excerpt("doc_id", begin, end).alias("own_excerpt"),
+        _excerpt("source_doc_id", begin + shift, end + shift).alias("other_excerpt"),
     )
     return grouped.drop("section", "own_section")
 
 
+def _in_regions(runs: DataFrame, likeness: Likeness) -> DataFrame:
+    """Merge the intervals of a document and source that one stretch could span, and list the ``known`` alike ones.
+
+    Their ``reach`` is the widest gap that all their words could make up for, and two runs more for those that
+    happen to share no signature.
+    """
+    first, shift, reach = F.col("first"), F.col("shift"), F.col("reach")
+    end = F.col("last") + likeness.min_words
+
+    def earlier(high: Column, in_order: WindowSpec) -> Column:
+        return F.max(high).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    def divide(rows: DataFrame, name: str, within: list[str], low: Column, high: Column) -> DataFrame:
+        in_order = Window.partitionBy(*within).orderBy(low)
+        marked = rows.withColumn("begins", low > earlier(high, in_order) + reach)
+        return marked.withColumn(name, F.count_if("begins").over(in_order))
+
+    pair = Window.partitionBy(*_PAIR)
+    fresh = F.greatest(end - F.greatest(first, earlier(end, pair.orderBy(first))), F.lit(0))
+    widest_gap = F.ceil(F.sum("fresh").over(pair) * (1 / likeness.similarity - 1))
+    runs = runs.withColumn("fresh", fresh).withColumn("reach", widest_gap + 2 * likeness.min_words)
+    runs = divide(divide(runs, "line", _PAIR, shift, shift), "region", [*_PAIR, "line"], first, end)
+    regions = runs.groupBy(*_PAIR, "line", "region").agg(
+        F.max(F.struct(end - first, shift))["shift"].alias("shift"),
+        F.collect_set(F.when(F.col("similarity").isNotNull(), F.struct(first, end.alias("end")))).alias("known"),
+        _excerpt("doc_id", F.greatest(first - reach, F.lit(0)), end + reach).alias("own_excerpt"),
+        _excerpt("source_doc_id", F.greatest(first + shift - reach, F.lit(0)), end + shift + reach).alias(
+            "other_excerpt"
+        ),
+    )
+    return regions.drop("line", "region")
+
+
+def _excerpt(doc_id: str, begin: Column, end: Column) -> Column:
+    """The excerpt that holds the words from ``begin`` to ``end`` of every row of a group."""
+    low, high = F.floor(F.min(begin) / EXCERPT_GRID), F.ceil(F.max(end) / EXCERPT_GRID)
+    edges = (low * EXCERPT_GRID).alias("begin"), (high * EXCERPT_GRID).alias("end")
+    return F.struct(F.col(doc_id).alias("doc_id"), *edges)
+
+
 def _in_stretches(runs: DataFrame, likeness: Likeness) -> DataFrame:
     """Give the intervals of a document and source one ``stretch`` as long as their runs overlap."""
     in_order = Window.partitionBy(*_PAIR).orderBy("first", "last")
@@ -115,6 +160,17 @@ def _in_stretches(runs: DataFrame, likeness: Likeness) -> DataFrame:
     return marked.withColumn("stretch", F.count_if("begins").over(in_order))
 
 
+def _without_later_holders(passages: DataFrame) -> DataFrame:
+    """Leave out what the search around unlike runs found again, if it lies within a passage of an earlier source."""
+    earlier = passages.select("doc_id", F.struct("source_doc_id", "start_word", "end_word")).toDF("owner", "earlier")
+    found_again = (
+        ((F.col("owner") == F.col("doc_id")) & ~F.col("has_runs"))
+        & (F.col("earlier.source_doc_id") < F.col("source_doc_id"))
+        & ((F.col("earlier.start_word") <= F.col("start_word")) & (F.col("end_word") <= F.col("earlier.end_word")))
+    )
+    return passages.join(earlier, found_again, "left_anti")
+
+
 def _with_excerpts(candidates: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
     """Add the coded words of both excerpts, ``own`` and ``other``, with ``NO_WORD`` beyond the ends of a text."""
 
@@ -189,6 +245,42 @@ def _verify(candidates: DataFrame, texts: DataFrame, likeness: Likeness, scratch
         return _step(map_slices(compared, verify, schema, "words_to_compare", 1 << 17), scratch)
 
 
+def _verify_longer(regions: DataFrame, texts: DataFrame, likeness: Likeness, scratch: str) -> DataFrame:
+    """The alike stretches that add to a region's known runs, each as the interval of the runs that it holds."""
+
+    def verify(batch: pa.RecordBatch) -> dict:
+        def shingles_of(side: str) -> tuple[np.ndarray, np.ndarray]:
+            """The shingles of all excerpts, which differ from region to region, and where each excerpt's begin."""
+            words, bounds = from_binary(batch[side], "<u4")
+            counts = np.maximum(np.diff(offsets(words != NO_WORD)[bounds]) - likeness.shingle_words + 1, 0)
+            salts = np.repeat(mix(np.arange(len(batch))), counts)
+            return likeness.shingles(words)[ranges(bounds[:-1], counts)] + salts, offsets(counts)
+
+        (ours, own_bounds), (theirs, other_bounds) = shingles_of("own"), shingles_of("other")
+        begins, source_begins = (batch[f"{side}_excerpt"].field("begin").to_numpy() for side in ("own", "other"))
+        shifts, moves = batch["shift"].to_numpy(), source_begins - begins
+        matches = np.flatnonzero(to_numpy(pc.is_in(pa.array(ours), pa.array(theirs))))
+        edges = matches.searchsorted(own_bounds)
+        rows = np.flatnonzero(np.diff(edges))
+        found = []
+        for row in rows[matches[edges[rows + 1] - 1] - matches[edges[rows]] + 1 >= likeness.width]:
+            own, other = ours[own_bounds[row] : own_bounds[row + 1]], theirs[other_bounds[row] : other_bounds[row + 1]]
+            begin, joined = begins[row], np.zeros(len(own) + likeness.shingle_words - 1, bool)
+            for known in batch["known"][row].as_py():
+                joined[max(known["first"] - begin, 0) : known["end"] - begin - 1] = True
+            stretches = long_stretches.alike_stretches(own, other, shifts[row] - moves[row], joined, likeness)
+            for start, end, source_start, similarity in stretches:
+                shift = moves[row] + source_start - start
+                found.append((row, shift, begin + start, begin + end - likeness.min_words, similarity))
+        found = np.array(found, _STRETCH)
+        pairs = {name: batch[name].take(found["row"]) for name in _PAIR}
+        return pairs | {name: found[name] for name in _STRETCH.names[1:]}
+
+    schema = "doc_id long, source_doc_id long, shift long, first long, last long, similarity double"
+    with storage.scratch_folder(texts.sparkSession) as excerpts:
+        return _step(map_slices(_with_excerpts(regions, texts, excerpts), verify, schema, "own", 1 << 18), scratch)
+
+
 def _jaccard(ours: np.ndarray, theirs: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """The exact similarity of the two sets of ``width`` shingles at each start. Equal runs need no counting."""
     similarity, differences = np.ones(len(starts)), offsets(ours != theirs)

@@ -20,9 +20,12 @@ _SPAN = ["doc_id", "stretch", "start", "span", "seeks", "head", "tail"]
 Step = Callable[[DataFrame], DataFrame]
 
 
-def earlier_sources(stretches: DataFrame, likeness: Likeness, step: Step) -> tuple[DataFrame, DataFrame]:
+def earlier_sources(stretches: DataFrame, likeness: Likeness, step: Step) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Alignments of the seeking runs with an equal earlier run, and of the others with one that is an edit away.
 
+    The third result aligns those others with the earliest run that has their first and last shingle, whatever
+    lies between: it may be part of the source of a longer passage.
+
     A row of ``stretches`` stands for the runs of ``doc_id`` that start from ``first`` to ``last``. It says whether
     it ``seeks`` a source or only offers itself as one, and has the coded ``words`` from word ``origin`` on, with a
     margin of ``likeness.edit_words``. ``step`` writes a result to shared storage. The words stay with their
@@ -57,11 +60,14 @@ def earlier_sources(stretches: DataFrame, likeness: Likeness, step: Step) -> tup
     spans = spans.withColumn("start", F.explode(starts)).withColumns({"seeks": seeks & (span == run), **ends})
     spans = meet(with_words(meet(spans, around_gap, first_document)), wording, first_holder, "left")
     equal = _alignments(spans.where(seeks & has_source), run).unionByName(copies)
+    spans = with_words(spans.where(~has_source))
+    spans = meet(spans, around_gap, first_holder)
+    framed = _alignments(spans.where(seeks & has_source), run)
     if not edit:
-        return equal, equal.limit(0)
+        return equal, equal.limit(0), framed
 
     stride = isqrt(run)
-    spans = with_words(spans.where(~has_source))
+    spans = with_words(spans)
     spans = spans.withColumn("head", F.explode(F.sequence(head, run - tail - edit, F.lit(stride))))
     spans = spans.withColumn("tail", F.greatest(tail, run - head - (stride + edit - 1)))
     spans = with_words(meet(spans, around_gap, first_document))
@@ -71,7 +77,7 @@ def earlier_sources(stretches: DataFrame, likeness: Likeness, step: Step) -> tup
     spans = spans.withColumn("gap", F.explode(F.sequence(F.when(seeks, 0).otherwise(widest), widest)))
     spans = spans.withColumn("head", F.explode(F.sequence(head, run - tail - F.col("gap"))))
     spans = meet(spans.withColumn("tail", run - head - F.col("gap")), around_gap, first_holder)
-    return equal, _alignments(spans.where(seeks & has_source), run)
+    return equal, _alignments(spans.where(seeks & has_source), run), framed
 
 
 def _without_copies(stretches: DataFrame, step: Step) -> tuple[DataFrame, DataFrame]:

@@ -56,6 +56,25 @@ def test_sparse_edits_stay_inside_one_passage_and_dense_ones_do_not(spark):
     assert_rows(found, [(1, 0, 300, 0, 0, 41 / 51), (3, 0, 81, 0, 0, 41 / 51)])
 
 
+def test_a_longer_passage_bears_an_edit_that_none_of_its_runs_does(spark):
+    texts, expected = [], []
+    edits = [(90, 2, 2, 80 / 92), (90, 3, 0, 82 / 93), (90, 0, 8, 74 / 90), (58, 2, 2, 48 / 60), (57, 2, 2, None)]
+    for seed, (size, added, dropped, similarity) in enumerate([*edits, (3000, 300, 0, 2992 / 3300)]):
+        source, at = words(seed, size), (size - dropped) // 2
+        copy = source[:at] + words(100 + seed, added) + source[at + dropped :]
+        texts += [words(200 + seed, 170) + source, words(300 + seed, 7) + copy + words(400 + seed, 20)]
+        if similarity:
+            expected.append((2 * seed + 1, 7, 7 + len(copy), 2 * seed, 170, similarity))
+    assert_rows(passages_in(spark, texts), expected)
+
+
+def test_earlier_partial_holders_hide_no_longer_passage(spark):
+    source = words(0, 90)
+    partial = [words(100 + at, 50) + source[at : at + 49] + words(200 + at, 50) for at in range(42)]
+    copy = source[:44] + ["two", "edits"] + source[46:]
+    assert_rows(passages_in(spark, [*partial, source, copy]), [(43, 0, 90, 42, 0, 80 / 92)])
+
+
 def test_an_earlier_partial_holder_hides_no_exact_repeat(spark):
     passages = [words(seed, 50) for seed in range(20)]
     partial = [passage[:48] + words(100 + seed, 60) for seed, passage in enumerate(passages)]
@@ -84,10 +103,12 @@ def test_repetitive_texts_against_brute_force(spark):
         return [set(zip(text[at : at + 14], text[at + 1 :], text[at + 2 :])) for at in range(len(text) - 15)]
 
     for row in found:
-        own, theirs = runs(texts[row.doc_id][row.start_word : row.end_word]), runs(texts[row.source_doc_id])
+        passage, source = texts[row.doc_id][row.start_word : row.end_word], texts[row.source_doc_id]
+        own, theirs = runs(passage), runs(source)
         alike = [at for at, run in enumerate(own) if any(len(run & one) / len(run | one) >= 0.8 for one in theirs)]
         assert row.source_doc_id < row.doc_id and row.similarity >= 0.8
-        assert len({at + step for at in alike for step in range(16)}) == row.end_word - row.start_word
+        longer = words_in_alike_stretches(passage, source, 16, 3)
+        assert len({at + step for at in alike for step in range(16)} | longer) == row.end_word - row.start_word
 
 
 def test_a_passage_of_many_documents_gives_one_row_for_each(spark):
@@ -137,3 +158,32 @@ def test_the_sample_corpus_against_brute_force(spark, sample_market):
     covered = {(row.doc_id, place) for row in found for place in range(row.start_word, row.end_word)}
     expected = near_duplicate_words(rows)
     assert len(covered & expected) > 0.995 * len(expected)
+
+
+def words_in_alike_stretches(text, source, size=50, shingle=5):
+    """Every word in a stretch of any length that is like one of the source with the same first and last shingle."""
+    ours, theirs = (list(zip(*[side[step:] for step in range(shingle)])) for side in (text, source))
+    pairs = [(at, there) for at, one in enumerate(ours) for there, other in enumerate(theirs) if one == other]
+    covered = set()
+    for start, source_start in pairs:
+        for end, source_end in reversed(pairs):
+            if end + shingle - start < size or covered.issuperset(range(start, end + shingle)):
+                break
+            own, other = set(ours[start : end + 1]), set(theirs[source_start : source_end + 1])
+            if len(own & other) / len(own | other) >= 0.8:
+                covered.update(range(start, end + shingle))
+    return covered
+
+
+def test_edited_copies_against_brute_force_over_all_lengths(spark):
+    chance, texts, expected = random.Random(5), [], set()
+    for seed in range(40):
+        source = words(seed, chance.randint(70, 200))
+        copy = source.copy()
+        for edit in range(chance.randint(1, 5)):
+            at = chance.randrange(len(copy))
+            copy[at : at + chance.randint(0, 4)] = words(1000 + 10 * seed + edit, chance.randint(2, 4))
+        texts += [source, copy]
+        expected |= {(2 * seed + 1, place) for place in words_in_alike_stretches(copy, source)}
+    found = passages_in(spark, texts).collect()
+    assert {(row.doc_id, place) for row in found for place in range(row.start_word, row.end_word)} == expected

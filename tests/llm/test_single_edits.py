@@ -48,7 +48,7 @@ def test_exactly_the_runs_with_a_close_earlier_one_get_a_source(spark, similarit
     ]
     equal, edited = (
         [(row, start) for row in aligned.collect() for start in range(row.first, row.last + 1)]
-        for aligned in earlier_sources(spark.createDataFrame(rows, STRETCHES), likeness, storage.materialize)
+        for aligned in earlier_sources(spark.createDataFrame(rows, STRETCHES), likeness, storage.materialize)[:2]
     )
     for row, start in equal:
         assert texts[row.doc_id][start:][:20] == texts[row.source_doc_id][start + row.shift :][:20]
