@@ -3,6 +3,7 @@
 Texts become templates in which those tokens are typed placeholders, so that "Tom buys 3 kg" and "Ann buys 12
 pounds" are the same. Windows of the templates are hash-joined, and windows that line up are checked for slot
 consistency: who is Tom in one place of the item must be the same person wherever the item says Tom.
+Items with the same template are indexed and lined up once, and told apart only for that check.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -21,7 +22,6 @@ from marketloom.llm.batches import (
     mix,
     offsets,
     ranges,
-    span_hashes,
     to_numpy,
     window_hashes,
 )
@@ -57,37 +57,50 @@ def find_contamination(
 
     Tokens are numbers and runs of letters; punctuation is ignored. A document contains an item if its matches
     cover ``min_tokens`` of the item's tokens, or all of a shorter one. They may do so in pieces, as after an edit,
-    if each has ``fragment_tokens`` that no other item has. A match counts if it holds a whole window as it stands,
-    or if its slots are consistent: the distinct values on either side must number at least ``min_consistency`` of
-    their distinct pairings.
+    if each has ``fragment_tokens``. A match counts if it holds a whole window as it stands, or if its slots are
+    consistent: the distinct values on either side must number at least ``min_consistency`` of their distinct
+    pairings.
 
     Columns: ``doc_id``, ``item_id``, ``matched_tokens``, ``item_tokens``, and ``reparameterised``, which says that
-    a slot's value differs. A window that several items share, such as an instruction or a common template, counts
-    for the one with the least id, so matches don't multiply with the items. Items under ``min_item_tokens``, so
-    null and empty ones, are too common to match. Repeated rows count once, and null ids as one id.
+    a slot's value differs. Each item is judged as if it were the only one, so a document gets a row for every
+    repeat of an item and every item of a template that it fits. Items under ``min_item_tokens``, so null and empty
+    ones, are too common to match. Repeated rows count once, and null ids as one id.
     """
-    index = storage.materialize(_index(benchmark, min_tokens, fragment_tokens, min_item_tokens))
-    widths = [row[0] for row in index.select(F.size("slots")).distinct().collect()] or [min_tokens]
-    known = broadcast(documents.sparkSession, _KeyFilter(index.select("key")))
+    index, members = _index(benchmark, min_tokens, fragment_tokens, min_item_tokens)
+    keys = index.select("key").distinct()
+    widths = [row[0] for row in index.select("width").distinct().collect()] or [min_tokens]
+    known = broadcast(documents.sparkSession, _KeyFilter(keys))
 
     def known_windows(batch: pa.RecordBatch) -> dict:
         return _Templates(batch).windows(widths, lambda width, starts, keys: known.value.may_hold(keys))
 
     found = map_texts(documents.select(F.col("doc_id").alias("id"), "text"), known_windows, _WINDOWS, 4 << 20)
-    found = found.toDF("doc_id", "doc_tokens", "doc_place", "key", "found")
-    wanted = index.toDF("item_id", "item_tokens", "place", "key", "wanted")
-    pair, needed = ["doc_id", "item_id", "item_tokens"], F.least(F.lit(min_tokens), "item_tokens")
-    tokens = found.join(wanted, "key").select(
-        *pair,
-        (F.col("doc_place") - F.col("place")).alias("shift"),
-        "place",
-        ((F.size("wanted") == needed) & (F.col("wanted") == F.col("found"))).alias("verbatim"),
-        F.posexplode(F.arrays_zip("wanted", "found")).alias("step", "slot"),
+    # Inside a struct, a null id joins like any other.
+    found = found.select(F.struct("id"), "place", "key", "slots").toDF("doc", "doc_place", "key", "found")
+    found = storage.materialize(found.join(keys, "key", "left_semi"))
+
+    place, needed = F.col("place"), F.least(F.lit(min_tokens), "item_tokens")
+    windows = found.join(_candidates(found, index, needed), "doc").join(index, ["template", "key"])
+    tokens = windows.select("*", F.posexplode("found").alias("step", "value"))
+    is_whole = (F.col("width") == needed) & (F.col("step") == 0)
+    lined_up = tokens.groupBy("doc", "template", "item_tokens", (F.col("doc_place") - place).alias("shift")).agg(
+        F.collect_set(F.when(is_whole, F.struct(place, "found"))).alias("wholes"),
+        F.collect_set(F.struct((place + F.col("step")).alias("place"), "value")).alias("tokens"),
     )
-    alignments = tokens.groupBy(*pair, "shift").agg(
-        F.bool_or("verbatim").alias("verbatim"),
-        F.collect_set(F.col("place") + F.col("step")).alias("places"),
-        F.collect_set(F.when(F.col("slot.wanted") != 0, F.col("slot"))).alias("slots"),
+
+    def is_verbatim(window: Column) -> Column:
+        return F.slice("values", window["place"] + 1, needed) == window["found"]
+
+    def paired(token: Column) -> Column:
+        return F.struct(F.get("values", token["place"]).alias("wanted"), token["value"].alias("found"))
+
+    pair = ["doc_id", "item_id", "item_tokens"]
+    slots = F.filter(F.transform("tokens", paired), lambda slot: slot["wanted"] != 0)
+    by_item = lined_up.join(members, "template").withColumn("doc_id", F.col("doc.id"))
+    alignments = by_item.groupBy(*pair, "shift").agg(
+        F.bool_or(F.exists("wholes", is_verbatim)).alias("verbatim"),
+        F.array_distinct(F.flatten(F.collect_list("tokens.place"))).alias("places"),
+        F.array_distinct(F.flatten(F.collect_list(slots))).alias("slots"),
     )
     matches = alignments.where(F.col("verbatim") | (_consistency(F.col("slots")) >= min_consistency))
     covered = matches.groupBy(*pair).agg(
@@ -98,8 +111,10 @@ def find_contamination(
     return enough.select("doc_id", "item_id", "matched_tokens", "item_tokens", "reparameterised")
 
 
-def _index(benchmark: DataFrame, min_tokens: int, fragment_tokens: int, min_item_tokens: int) -> DataFrame:
-    """The items' windows, once for each template and way of filling its slots with equal or different values."""
+def _index(
+    benchmark: DataFrame, min_tokens: int, fragment_tokens: int, min_item_tokens: int
+) -> tuple[DataFrame, DataFrame]:
+    """The windows of each distinct ``template``, and the items that have it, with the ``values`` of their slots."""
 
     def item_windows(batch: pa.RecordBatch) -> dict:
         templates = _Templates(batch)
@@ -108,17 +123,35 @@ def _index(benchmark: DataFrame, min_tokens: int, fragment_tokens: int, min_item
             tokens = templates.tokens.counts[templates.tokens.text_of(starts)]
             return (np.minimum(tokens, min_tokens) == width) | ((width == fragment_tokens) & (tokens >= min_tokens))
 
-        return templates.windows({fragment_tokens, min_tokens, *range(min_item_tokens, min_tokens)}, wanted, roles=True)
+        return templates.windows({fragment_tokens, min_tokens, *range(min_item_tokens, min_tokens)}, wanted)
 
     # A copy put wholly in lower or upper case has no names left, so items are also indexed without theirs.
     spellings = F.explode(F.array("text", F.lower("text"))).alias("text")
-    items = benchmark.select(F.col("item_id").alias("id"), spellings)
-    windows = map_texts(items, item_windows, f"{_WINDOWS}, roles long")
-    alike = windows.groupBy("key", "roles").agg(
-        F.min(F.struct("id", "tokens", "place", "key", "slots")).alias("first"), F.max("id").alias("last_id")
-    )
-    is_whole = F.size("first.slots") == F.least(F.lit(min_tokens), "first.tokens")
-    return alike.where(is_whole | F.col("first.id").eqNullSafe(F.col("last_id"))).select("first.*")
+    items = benchmark.select("item_id", spellings).withColumn("id", F.xxhash64("text"))
+    texts = items.select("id", "text").distinct()
+    window = F.struct("place", "key", F.size("slots").alias("width"), F.col("tokens").alias("item_tokens"))
+    templates = map_texts(texts, item_windows, _WINDOWS).groupBy("id")
+    templates = templates.agg(F.sort_array(F.collect_list(window)).alias("windows"))
+    values = map_texts(texts, lambda batch: _Templates(batch).slot_values(), "id long, values array<long>")
+    with storage.scratch_folder(benchmark.sparkSession) as scratch:
+        templates = storage.materialize(templates.withColumn("template", F.xxhash64("windows")), scratch)
+        index = templates.select("template", F.inline("windows")).distinct()
+        members = items.join(templates, "id").join(values, "id").select("template", "item_id", "values").distinct()
+        return storage.materialize(index), storage.materialize(members)
+
+
+def _candidates(found: DataFrame, index: DataFrame, needed: Column) -> DataFrame:
+    """Each ``doc`` with every ``template`` of which its windows cover the ``needed`` tokens.
+
+    Documents with the same keys are resolved together, so that a phrase which many of them share with many
+    templates doesn't pair them all.
+    """
+    keyed = found.groupBy("doc").agg(F.sort_array(F.collect_set("key")).alias("keys"))
+    keyed = keyed.withColumn("profile", F.xxhash64("keys"))
+    windows = keyed.select("profile", F.explode("keys").alias("key")).distinct().join(index, "key")
+    tokens = windows.withColumn("token", F.explode(F.sequence("place", F.col("place") + F.col("width") - 1)))
+    covered = tokens.groupBy("profile", "template", "item_tokens").agg(F.count_distinct("token").alias("covered"))
+    return keyed.join(covered.where(F.col("covered") >= needed), "profile").select("doc", "template")
 
 
 def _consistency(slots: Column) -> Column:
@@ -145,7 +178,7 @@ class _Templates:
         self._values, self._template = values[codes], np.where(types == LITERAL, values, mix(types))[codes]
         self._is_slot, self._literals_before = (types > PRONOUN)[codes], offsets((types == LITERAL)[codes])
 
-    def windows(self, widths: Iterable[int], wanted: Callable[..., np.ndarray], roles: bool = False) -> dict:
+    def windows(self, widths: Iterable[int], wanted: Callable[..., np.ndarray]) -> dict:
         """The windows that ``wanted(width, starts, keys)`` selects, with the values of their ``slots``.
 
         A window that is mostly placeholders would match any table of figures, so it is keyed by its own tokens.
@@ -167,15 +200,12 @@ class _Templates:
             "place": starts - self.tokens.bounds[rows],
             "key": keys.view(np.int64),
             "slots": pa.ListArray.from_arrays(offsets(sizes), slots),
-            **({"roles": span_hashes(mix(self._roles()), starts, starts + sizes).view(np.int64)} if roles else {}),
         }
 
-    def _roles(self) -> np.ndarray:
-        """For each slot, how many tokens back its value first occurs in its text."""
-        places = np.arange(len(self._values))
-        value_in_text = self._values + mix(self.tokens.text_of(places))
-        _, firsts, value = np.unique(value_in_text, return_index=True, return_inverse=True)
-        return np.where(self._is_slot, places - firsts[value], 0)
+    def slot_values(self) -> dict:
+        """Per text, the ``values`` of its tokens, with 0 for those that are no slots."""
+        values = np.where(self._is_slot, self._values.view(np.int64), 0)
+        return {"id": self._ids, "values": pa.ListArray.from_arrays(self.tokens.bounds, values)}
 
 
 class _KeyFilter:

@@ -146,12 +146,16 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that contain a benchmark item: how many items, and the one of which most is there."""
+    """The documents that contain a benchmark item: how many items, and the one of which most is there.
+
+    Of items that are there to the same extent, one with its own numbers, names and units comes first.
+    """
     found = decontamination.find_contamination(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     )
     share = (F.col("matched_tokens") / F.col("item_tokens")).alias("matched_share")
-    fullest = F.max(F.struct(share, "item_id", "reparameterised")).alias("fullest")
+    rank = F.struct(share, ~F.col("reparameterised"), "item_id")
+    fullest = F.max_by(F.struct(share, "item_id", "reparameterised"), rank).alias("fullest")
     return found.groupBy("doc_id").agg(F.count("*").alias("n_items"), fullest).select("doc_id", "n_items", "fullest.*")
 
 
