@@ -1,5 +1,6 @@
 """Checks of primary and foreign keys, which Parquet tables don't enforce."""
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
@@ -8,6 +9,8 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class UniqueKey:
@@ -33,14 +36,37 @@ def _labelled(key: UniqueKey, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(key.table_name).alias("table_name"), F.lit(",".join(key.columns)).alias("key_name"), "*")
 
 
-def offending_keys(keys: Iterable[UniqueKey]) -> DataFrame:
-    """Every key value, as JSON, with the ``status`` ``null_key`` or ``repeated_key``, and its number of rows."""
+def _value_counts(key: UniqueKey, rows_per_task: int) -> DataFrame:
+    """The ``count`` of each key value, with at most about ``rows_per_task`` values in any task.
+
+    Keys are nearly unique and compress well, so a task that Spark sizes by bytes would hold millions of them.
+    Each input partition's rows are counted apart first, so that those of a frequent value don't meet in one task.
+    """
+    cores = key.rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(key.rows.count() / rows_per_task))
+    return (
+        key.rows.select(*key.columns, F.spark_partition_id().alias("input_partition"))
+        .repartition(tasks, *key.columns, "input_partition")
+        .groupBy(*key.columns, "input_partition")
+        .count()
+        .drop("input_partition")
+        .repartition(tasks, *key.columns)
+        .groupBy(*key.columns)
+        .agg(F.zeroifnull(F.sum("count")).alias("count"))
+    )
+
+
+def offending_keys(keys: Iterable[UniqueKey], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Every key value, as JSON, with the ``status`` ``null_key`` or ``repeated_key``, and its number of rows.
+
+    The tables' rows are counted at once, to give each table a task for every ``rows_per_task`` of them.
+    """
 
     def offenders(key: UniqueKey) -> DataFrame:
         value = F.to_json(F.struct(*key.columns), {"ignoreNullFields": "false"})
         has_null = reduce(or_, map(F.isnull, key.columns))
         status = F.when(has_null, "null_key").when(F.col("count") > 1, "repeated_key")
-        counts = key.rows.groupBy(*key.columns).count().where(status.isNotNull())
+        counts = _value_counts(key, rows_per_task).where(status.isNotNull())
         return counts.select(value.alias("key_value"), F.col("count").alias("occurrences"), status.alias("status"))
 
     return reduce(DataFrame.unionByName, [_labelled(key, offenders(key)) for key in keys])
