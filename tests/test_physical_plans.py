@@ -86,6 +86,15 @@ def test_windows_over_a_ticker_share_one_shuffle(spark, by_year, name):
     assert plan_of(QUERIES[name](spark, by_year)).count("Exchange") == 1
 
 
+def test_keys_are_spread_before_they_are_counted_and_combined_before_they_meet(spark, tiny_market):
+    *branches, _ = plan_of(QUERIES["offending_keys"](spark, tiny_market)).split("FileScan")
+    assert len(branches) == 8
+    for branch in branches:
+        _, gathered, spread = branch.split("Exchange")
+        assert re.search(r"input_partition#\d+, \d+\), REPARTITION_BY_NUM", spread) and "Aggregate" not in spread
+        assert "REPARTITION_BY_NUM" in gathered and "Aggregate" in gathered
+
+
 @pytest.mark.parametrize("name", ["decode_price_payloads", "decode_profile_payloads", "flatten_company_facts"])
 def test_json_is_parsed_once(spark, sample_market, name):
     assert plan_of(QUERIES[name](spark, sample_market)).count("from_json") == 1
