@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 500_000
+# A counting task of more than this many times the rows would need about as much memory as the scan saves.
+MAX_TASK_STRETCH = 4
 
 
 @dataclass(frozen=True)
@@ -36,21 +38,32 @@ def _labelled(key: UniqueKey, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(key.table_name).alias("table_name"), F.lit(",".join(key.columns)).alias("key_name"), "*")
 
 
+def _task_counts(spark: SparkSession, needed: int) -> tuple[int, int]:
+    """How many tasks count the scanned keys, and how many sum those counts.
+
+    A scan task streams its rows to a limited number of partitions; for more, it holds its whole input split in
+    memory. So the first number stays at that limit for as long as its tasks stay small.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    streamed = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    counting = min(needed, streamed) if needed <= streamed * MAX_TASK_STRETCH else needed
+    return max(cores, counting), max(cores, needed)
+
+
 def _value_counts(key: UniqueKey, rows_per_task: int) -> DataFrame:
-    """The ``count`` of each key value, with at most about ``rows_per_task`` values in any task.
+    """The ``count`` of each key value. No task counts much over ``MAX_TASK_STRETCH`` times ``rows_per_task`` values.
 
     Keys are nearly unique and compress well, so a task that Spark sizes by bytes would hold millions of them.
     Each input partition's rows are counted apart first, so that those of a frequent value don't meet in one task.
     """
-    cores = key.rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(key.rows.count() / rows_per_task))
+    counting, summing = _task_counts(key.rows.sparkSession, math.ceil(key.rows.count() / rows_per_task))
     return (
         key.rows.select(*key.columns, F.spark_partition_id().alias("input_partition"))
-        .repartition(tasks, *key.columns, "input_partition")
+        .repartition(counting, *key.columns, "input_partition")
         .groupBy(*key.columns, "input_partition")
         .count()
         .drop("input_partition")
-        .repartition(tasks, *key.columns)
+        .repartition(summing, *key.columns)
         .groupBy(*key.columns)
         .agg(F.zeroifnull(F.sum("count")).alias("count"))
     )

@@ -1,5 +1,6 @@
 """Key checks stay exact while no task holds more than a bounded number of key values."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from marketloom.jobs.integrity import check_unique_keys
 from marketloom.operators.integrity import UniqueKey, key_violations, offending_keys
 from tests.comparison import assert_rows
+from tests.test_physical_plans import plan_of
 
 
 def test_a_large_table_is_checked_in_tasks_of_bounded_size(spark, setting, warehouse):
@@ -35,3 +37,18 @@ def test_values_are_counted_across_input_partitions(spark, rows_per_task):
     decoded = offenders.withColumn("value", F.from_json("key_value", rows.schema))
     assert_rows(decoded.select("value.*", "occurrences", "status"), expected)
     assert_rows(key_violations(keys, offenders), [("bars", "ticker,day", 604, 202, 2, 300)])
+
+
+@pytest.mark.parametrize(
+    "size, spread, gathered", [(2_000, 200, 200), (2_010, 200, 201), (8_000, 200, 800), (8_010, 801, 801)]
+)
+def test_the_scan_streams_its_keys_as_long_as_counting_tasks_stay_small(spark, size, spread, gathered):
+    offenders = offending_keys([UniqueKey("facts", spark.range(size), ("id",))], rows_per_task=10)
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(offenders)) == [str(gathered), str(spread)]
+
+
+def test_counts_are_exact_when_fewer_tasks_count_than_sum(spark):
+    rows = spark.range(2_100, numPartitions=3).select(F.nullif(F.col("id") % 2_000, F.lit(0)).alias("id"))
+    offenders = offending_keys([UniqueKey("facts", rows, ("id",))], rows_per_task=10)
+    expected = [('{"id":null}', 2, "null_key"), *[(f'{{"id":{value}}}', 2, "repeated_key") for value in range(1, 100)]]
+    assert_rows(offenders.select("key_value", "occurrences", "status"), expected)
