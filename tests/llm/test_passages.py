@@ -4,13 +4,16 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, strategies
 
 from marketloom.llm import queries
 from marketloom.llm.compact_windows import Likeness, compact_windows
-from marketloom.llm.passages import remove_passages, repeated_passages
+from marketloom.llm.passages import _with_excerpts, remove_passages, repeated_passages
+from marketloom.sources import storage
 from tests.comparison import as_tuples, assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, read, words, words_of
+from tests.test_physical_plans import plan_of
 
 
 def passages_in(spark, texts, **options):
@@ -132,6 +135,29 @@ def test_odd_rows_lose_only_their_later_copies(spark):
     assert_rows(remove_passages(table, found), as_tuples(documents(spark, [*shortened, (31, " ")], clashing=True)))
 
 
+def test_a_repeated_id_counts_once_and_a_null_id_not_at_all(spark):
+    rows = [(None, prose(1)), (0, None), (1, prose(1)), (1, prose(1)), (2, prose(1)), (2, prose(1)), (2, None), (2, "")]
+    assert_rows(repeated_passages(documents(spark, rows)), [(2, 0, 120, 1, 0, 1.0)])
+
+
+@pytest.mark.parametrize("copies", [1, 3])
+def test_excerpts_are_shuffled_to_drop_copies_only_if_an_id_repeats(spark, tmp_path, monkeypatch, copies):
+    plans, materialize = [], storage.materialize
+
+    def recorded(rows, folder):
+        plans.append(plan_of(rows))
+        return materialize(rows, folder)
+
+    monkeypatch.setattr(storage, "materialize", recorded)
+    excerpt = "struct<doc_id: long, begin: long, end: long>"
+    pairs = [((1, 0, 32), (0, 0, 32)), ((2, 0, 32), (1, 0, 32))]
+    candidates = spark.createDataFrame(pairs, f"own_excerpt {excerpt}, other_excerpt {excerpt}")
+    texts = documents(spark, [*enumerate([prose(1), prose(1), prose(2)])] * copies)
+    found = _with_excerpts(candidates, texts, str(tmp_path))
+    assert_rows(found.selectExpr("own_excerpt.doc_id", "own = other"), [(1, True), (2, False)])
+    assert ("hashpartitioning(excerpt#" in "".join(plans)) == (copies > 1)
+
+
 def test_an_empty_table(spark):
     assert_rows(remove_passages(documents(spark, []), passages_in(spark, [])), [])
 

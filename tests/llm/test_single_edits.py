@@ -1,13 +1,16 @@
 """The search for equal and singly edited runs, against all pairs."""
 
 import random
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketloom.llm.compact_windows import DRIFT, Likeness
 from marketloom.llm.single_edits import earlier_sources
 from marketloom.sources import storage
+from tests.test_physical_plans import plan_of
 
 STRETCHES = "doc_id long, first int, last int, origin int, seeks boolean, words binary"
 
@@ -61,3 +64,39 @@ def test_exactly_the_runs_with_a_close_earlier_one_get_a_source(spark, similarit
         for start in range(last + 1)
         if seeks and any(within_one_edit(texts[doc_id][start:][:20], text, likeness) for text in texts[:doc_id])
     }
+
+
+def stretches_of(spark, texts):
+    rows = [
+        (doc_id, 0, len(text) - 20, -DRIFT, doc_id % 4 > 0, np.pad(text, DRIFT).astype("<u4").tobytes())
+        for doc_id, text in texts
+    ]
+    return spark.createDataFrame(rows, STRETCHES)
+
+
+def test_uncrowded_spans_are_shuffled_once_per_meeting_and_fetch_their_words_three_times(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.shuffle.partitions", "2")
+    plans = []
+
+    def step(rows):
+        plans.append(plan_of(rows))
+        return storage.materialize(rows)
+
+    # Only two texts have the same vocabulary, so no cell is crowded.
+    texts = [(doc_id, [word + doc_id // 2 * 100 for word in text]) for doc_id, text in enumerate(variants(600))]
+    earlier_sources(stretches_of(spark, texts), Likeness(20, 2), step)
+    assert len(re.findall(r"Exchange hashpartitioning\((cell|lot)#", "".join(plans))) == 5
+    assert len(re.findall(r"Join \[[^]]*stretch#", "".join(plans))) == 3
+
+
+def test_crowded_cells_give_the_same_sources_as_the_others(spark, monkeypatch):
+    # Some ids come twice, with the same text or with another.
+    stretches = stretches_of(spark, [*enumerate(variants(40)), *enumerate(variants(5)), *enumerate(variants(9), 20)])
+
+    def sources(crowded):
+        monkeypatch.setattr("marketloom.llm.single_edits.crowded_rows", lambda *_: crowded)
+        return [sorted(found.collect()) for found in earlier_sources(stretches, Likeness(20, 2), storage.materialize)]
+
+    uncrowded = sources(None)
+    assert all(uncrowded) and sources(F.col("lot") % 2 == 0) == uncrowded
