key_violations: shuffle a unique key value once instead of twice

Symptom: Checking the keys of 0.11 GB of tables wrote and read 86 MB of shuffle.
Evidence: Every value was counted per input partition and then summed, so 5.6 million rows took a second shuffle of 45 MB although only 1.0 million values offend.
Fix: A count by hash slot finds the frequent values, and only they and null keys are counted per input partition. Others are complete after one shuffle, dealt by month so that they compress, and go on only if repeated. offending_keys shares the step; nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 427 -> 402 s, shuffle 1.13 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.25 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1528 -> 1293 s, shuffle 7.49 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.52 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 285 -> 201 MB; with hot keys, at 1 GB of input CPU 420 -> 414 s, shuffle 1.09 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.28 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.operators.skew import crowded_rows
+
 ROWS_PER_TASK = 500_000
 # A counting task of more than this many times the rows would need about as much memory as the scan saves.
 MAX_TASK_STRETCH = 4
@@ -38,6 +40,10 @@ def _labelled(key: UniqueKey, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(key.table_name).alias("table_name"), F.lit(",".join(key.columns)).alias("key_name"), "*")
 
 
+def _has_null(key: UniqueKey) -> Column:
+    return reduce(or_, map(F.isnull, key.columns))
+
+
 def _task_counts(spark: SparkSession, needed: int) -> tuple[int, int]:
     """How many tasks count the scanned keys, and how many sum those counts.
 
@@ -51,18 +57,31 @@ def _task_counts(spark: SparkSession, needed: int) -> tuple[int, int]:
 
 
 def _value_counts(key: UniqueKey, rows_per_task: int) -> DataFrame:
-    """The ``count`` of each key value. No task counts much over ``MAX_TASK_STRETCH`` times ``rows_per_task`` values.
+    """The ``count`` of each key value that may be repeated or has a null.
 
     Keys are nearly unique and compress well, so a task that Spark sizes by bytes would hold millions of them.
-    Each input partition's rows are counted apart first, so that those of a frequent value don't meet in one task.
+    Here none counts much over ``MAX_TASK_STRETCH`` times ``rows_per_task``. Null and frequent values are counted
+    per input partition first, so that their rows don't meet in one task. Any other value is complete after the
+    first shuffle, and enters the second only if it is repeated.
     """
-    counting, summing = _task_counts(key.rows.sparkSession, math.ceil(key.rows.count() / rows_per_task))
+    needed = math.ceil(key.rows.count() / rows_per_task)
+    counting, summing = _task_counts(key.rows.sparkSession, needed)
+    # The days of a month go to the same task. Neighbouring rows then stay together, and compress in the shuffle.
+    day = next((name for name, kind in key.rows.dtypes if name in key.columns and kind == "date"), None)
+    others = [name for name in key.columns if name != day]
+    month = F.year(day) * 12 + F.month(day) if day else F.lit(0)
+    is_spread = _has_null(key)
+    if needed > 1 and (crowded := crowded_rows(key.rows, [*others, month], counting)) is not None:
+        is_spread |= crowded
+    # One column holds either, the partition as a negative number, as a second would enlarge the tasks' hash tables.
+    part = "month_or_input_partition"
     return (
-        key.rows.select(*key.columns, F.spark_partition_id().alias("input_partition"))
-        .repartition(counting, *key.columns, "input_partition")
-        .groupBy(*key.columns, "input_partition")
+        key.rows.select(*key.columns, F.when(is_spread, -1 - F.spark_partition_id()).otherwise(month).alias(part))
+        .repartition(counting, *others, part)
+        .groupBy(*key.columns, part)
         .count()
-        .drop("input_partition")
+        .where((F.col("count") > 1) | (F.col(part) < 0))
+        .drop(part)
         .repartition(summing, *key.columns)
         .groupBy(*key.columns)
         .agg(F.zeroifnull(F.sum("count")).alias("count"))
@@ -77,8 +96,7 @@ def offending_keys(keys: Iterable[UniqueKey], rows_per_task: int = ROWS_PER_TASK
 
     def offenders(key: UniqueKey) -> DataFrame:
         value = F.to_json(F.struct(*key.columns), {"ignoreNullFields": "false"})
-        has_null = reduce(or_, map(F.isnull, key.columns))
-        status = F.when(has_null, "null_key").when(F.col("count") > 1, "repeated_key")
+        status = F.when(_has_null(key), "null_key").when(F.col("count") > 1, "repeated_key")
         counts = _value_counts(key, rows_per_task).where(status.isNotNull())
         return counts.select(value.alias("key_value"), F.col("count").alias("occurrences"), status.alias("status"))
 

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,3 +53,43 @@ def test_counts_are_exact_when_fewer_tasks_count_than_sum(spark):
     offenders = offending_keys([UniqueKey("facts", rows, ("id",))], rows_per_task=10)
     expected = [('{"id":null}', 2, "null_key"), *[(f'{{"id":{value}}}', 2, "repeated_key") for value in range(1, 100)]]
     assert_rows(offenders.select("key_value", "occurrences", "status"), expected)
+
+
+def shuffled_rows(rows) -> list[int]:
+    """Run a query, and give the number of rows in each of its shuffles, the last one first."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for index in range(node.children().size()):
+            yield from below(node.children().apply(index))
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+def test_only_repeated_values_are_shuffled_a_second_time(spark):
+    rows = spark.range(20_010, numPartitions=3).select((F.col("id") % 20_000).alias("id"))
+    assert shuffled_rows(offending_keys([UniqueKey("facts", rows, ("id",))], rows_per_task=5_000)) == [10, 20_010]
+
+
+def test_a_frequent_value_is_still_counted_per_input_partition(spark):
+    rows = spark.range(20_000, numPartitions=5).select(F.least("id", F.lit(0)).alias("id"))
+    offenders = offending_keys([UniqueKey("facts", rows, ("id",))], rows_per_task=5_000)
+    assert shuffled_rows(offenders) == [5, 20_000]
+    assert_rows(offenders.select("key_value", "occurrences"), [('{"id":0}', 20_000)])
+
+
+@pytest.mark.parametrize("rows_per_task", [2, 10_000])
+def test_the_days_of_a_month_are_shuffled_together_and_counted_apart(spark, rows_per_task):
+    days = [date(2025, 1, 30), date(2025, 1, 31), date(2025, 2, 1), None]
+    values = [(ticker, day) for ticker in ("A", "", None) for day in days]
+    values += [("A", days[1]), ("", days[2]), ("A", None)]
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(values, 4), "ticker string, dt date")
+    keys = [UniqueKey("bars", rows, ("ticker", "dt")), UniqueKey("empty", rows.limit(0), ("ticker", "dt"))]
+    offenders = offending_keys(keys, rows_per_task)
+    assert re.search(r"Exchange hashpartitioning\(ticker#\d+, month", plan_of(offenders))
+    totals = [("bars", "ticker,dt", 15, 7, 2, 2), ("empty", "ticker,dt", 0, 0, 0, 0)]
+    assert_rows(key_violations(keys, offenders), totals)
