@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from marketloom.jobs.integrity import check_star_schema
 from marketloom.operators import star
-from marketloom.operators.documents import DOCUMENT_ORDER, document_outline, raw_filings, skipped_input
+from marketloom.operators.documents import (
+    DOCUMENT_ORDER,
+    can_parse_in_place,
+    document_outline,
+    raw_filings,
+    skipped_input,
+)
 from marketloom.operators.mart import mart_of_reports, mart_quarterly
 from marketloom.session import run_together
 from marketloom.sources import catalog, storage
@@ -80,10 +86,14 @@ def load_company_facts(
 
     The documents are parsed once, and the tables are written side by side from that.
     """
-    outline = document_outline(documents)
+    outline = document_outline(documents) if archive else _outline_to_merge(documents)
     with storage.scratch_folder(warehouse.spark) as scratch:
-        outline = storage.materialize(outline if archive else outline.drop("fact_json"), scratch)
-        return _load_outline(outline, cik_map, warehouse, archive, run)
+        return _load_outline(storage.materialize(outline, scratch), cik_map, warehouse, archive, run)
+
+
+def _outline_to_merge(documents: DataFrame) -> DataFrame:
+    """An outline that may hold copies. Unlike the archive, the star schema takes one row per key from it anyway."""
+    return document_outline(documents, in_place=can_parse_in_place(documents)).drop("fact_json")
 
 
 def _load_outline(
@@ -99,7 +109,7 @@ def _load_outline(
     ]
     if archive:
         steps.append(archive_raw_filings)
-    report = partial(warehouse.write_report, "skipped_facts", skipped_input(outline), run)
+    report = partial(warehouse.write_report, "skipped_facts", skipped_input(outline).distinct(), run)
     return run_together(warehouse.spark, report, *[partial(step, outline, warehouse) for step in steps])[0]
 
 
@@ -121,7 +131,7 @@ def update_fundamentals(documents: DataFrame, cik_map: DataFrame, warehouse: War
         publish_mart(warehouse)
         return
     with storage.scratch_folder(warehouse.spark) as scratch:
-        outline, before = storage.materialize(document_outline(documents).drop("fact_json"), scratch), warehouse.star()
+        outline, before = storage.materialize(_outline_to_merge(documents), scratch), warehouse.star()
         warehouse.write_report("mart_companies", star.affected_companies(outline, before), run)
         companies = warehouse.read_attempts("mart_companies", run)
         _load_outline(outline, cik_map, warehouse, False, run)

@@ -20,20 +20,50 @@ FACT_SCHEMA = """struct<
 DOCUMENT_ORDER = ("fetched_at", "doc_id")
 FACT_PLACE = ("ns", "concept", "unit_key", "position")
 FACT_FIELDS = ("accn", "form", "fp", "fy", "period_start", "period_end", "filed_date", "frame", "value", "value_text")
+# Beyond this share of copies, or this many times a core's even share in one task, shuffling the bodies pays.
+MAX_COPY_SHARE = 0.1
+MAX_TASK_SHARE = 4
+
+
+def can_parse_in_place(documents: DataFrame) -> bool:
+    """Whether the rows that repeat a ``doc_id`` are few and true copies, and the scan spreads the bodies well."""
+    measured = documents.select(
+        "doc_id",
+        F.spark_partition_id().alias("task"),
+        F.octet_length("body").alias("size"),
+        F.xxhash64("fetched_at", "body").alias("content"),
+    )
+    by_id = measured.groupBy("doc_id").agg(
+        F.min("task").alias("task"),
+        F.sum("size").alias("size"),
+        (F.sum("size") - F.max("size")).alias("copied"),
+        (F.min("content") != F.max("content")).alias("differs"),
+    )
+    totals = F.sum("size").alias("size"), F.sum("copied").alias("copied"), F.max("differs").alias("differs")
+    size, copied, differs, largest = by_id.groupBy("task").agg(*totals).agg(*totals, F.max("size")).first()
+    if differs or not size:
+        return False
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return copied <= MAX_COPY_SHARE * size and largest <= MAX_TASK_SHARE * size / cores
 
 
-def document_outline(documents: DataFrame) -> DataFrame:
+def document_outline(documents: DataFrame, in_place: bool = False) -> DataFrame:
     """Every leaf of every document as a row, from which all star-schema tables are derived.
 
     A fact has a ``position`` in its list. A branch that ends early, such as a concept without units, is a
     row with nulls from there on. A document that can't be used is one row with a null ``cik``.
+
+    A repeated ``doc_id`` counts once, for which all bodies are shuffled. With ``in_place`` they are parsed where
+    they are read, and a copy gives its document's rows again.
     """
+    if not in_place:
+        documents = documents.dropDuplicates(["doc_id"])
     document, fact, text = F.col("document"), F.col("fact"), F.col("text")
     cik_text = F.coalesce(json_string(document["cik"]), json_integer(document["cik"]).cast("string"))
     head = [*DOCUMENT_ORDER, "well_formed", "cik", "entity_name"]
     opens_list = F.coalesce(F.col("position"), F.lit(0)) == 0
     return (
-        with_json(documents.dropDuplicates(["doc_id"]), "document", F.col("body"), DOCUMENT_SCHEMA, "doc_id")
+        with_json(documents, "document", F.col("body"), DOCUMENT_SCHEMA, "doc_id")
         .withColumns(
             {
                 "well_formed": document.isNotNull(),

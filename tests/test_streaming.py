@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from marketloom import Period, Warehouse
 from marketloom.functions.keys import concept_id
+from marketloom.operators.documents import can_parse_in_place
 from marketloom.operators.screens import VolumeChange
 from marketloom.plans import companies as company_plans
 from marketloom.plans import filings, loading, streams
 from marketloom.plans.standard import RUNNING_WEEK
-from marketloom.sources import catalog
+from marketloom.sources import catalog, storage
 from marketloom.sources.catalog import COMPANY_FACTS, PRICE_RESPONSES, PRICES, PROFILE_RESPONSES, RAW_BARS
 from marketloom.sources.tables import ParquetTable
 from marketloom.streaming import companies, monitors, prices, runner
 from tests import odd_rows
 from tests.builders import arrow_table, company, document, fact, frame, raw_bar, response
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.test_physical_plans import plan_of
 
 
 class Inbox:
@@ -137,6 +139,54 @@ def test_a_replaced_filing_takes_its_facts_to_another_mart_row(spark, tmp_path,
     assert_rows(mart, [(2, "B", "FY", 5.0, 2.0)])
 
 
+def test_documents_are_parsed_without_a_shuffle_and_their_copies_count_once(spark, tmp_path, warehouse, monkeypatch):
+    plans, materialize = [], storage.materialize
+
+    def recorded(rows, folder=None):
+        plans.append(plan_of(rows))
+        return materialize(rows, folder)
+
+    monkeypatch.setattr(storage, "materialize", recorded)
+    # One file is spread well enough for one core.
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    inbox, cik_map = Inbox(spark, tmp_path, COMPANY_FACTS), frame(spark, catalog.CIK_MAP, [])
+    for number in (0, 100):
+        bodies = [company(cik, Revenues=[fact(f"A-{cik}", number + cik), fact(None)]) for cik in range(1, 21)]
+        rows = [document(number + place, body) for place, body in enumerate([None, "", *bodies])]
+        companies.stream_company_facts(inbox.deliver([*rows, *rows[:3]]), cik_map, warehouse).awaitTermination()
+
+    assert ["Exchange" in plan for plan in plans if "from_json" in plan] == [False, False]
+    assert_rows(warehouse.read(catalog.MART).select("cik", "revenue"), [(cik, 100.0 + cik) for cik in range(1, 21)])
+    assert [warehouse.read(spec).count() for spec in catalog.STAR_SCHEMA] == [20, 20, 1, 1, 20, 0]
+    skipped = warehouse.read_report("skipped_facts").groupBy("status").count()
+    assert_rows(skipped, [("fact_without_accn", 40), ("malformed_document", 4)])
+
+
+@pytest.mark.parametrize(
+    "more, in_place",
+    [
+        ([document(0, company(10)), document(50, None), document(50, None)], True),
+        ([document(0, company(10))] * 20, False),
+        ([document(0, company(11))], False),
+        ([document(0, None)], False),
+        ([document(0, company(10), hours=1)], False),
+        ([document(None, company(cik), hours=0) for cik in (1, 2)], False),
+    ],
+    ids=["few_copies", "many_copies", "other_body", "null_body", "other_time", "null_ids"],
+)
+def test_documents_are_still_shuffled_unless_repeats_are_few_true_copies(spark, monkeypatch, more, in_place):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    rows = [document(number, company(number + 10)) for number in range(40)]
+    assert can_parse_in_place(frame(spark, COMPANY_FACTS, [*rows, *more])) == in_place
+
+
+def test_documents_are_not_left_to_one_task_of_many(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    rows = frame(spark, COMPANY_FACTS, [document(number, company(number)) for number in range(40)])
+    assert can_parse_in_place(rows.repartition(8))
+    assert not can_parse_in_place(rows.coalesce(1)) and not can_parse_in_place(rows.limit(0))
+
+
 def test_a_stream_reads_repeated_json_keys_as_a_batch_does(spark, setting, tmp_path, warehouse):
     setting("spark.sql.variant.allowDuplicateKeys", "false")
     stream = Inbox(spark, tmp_path, PROFILE_RESPONSES).deliver([response(1, "a", '{"name": "Old", "name": "New"}')])
